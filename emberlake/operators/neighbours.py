@@ -108,7 +108,7 @@ def nearest_texts(
     questions = numbered.where(F.isnull("match")).drop("match").withColumnRenamed("number", "left")
 
     def best(scores: DataFrame) -> DataFrame:
-        narrowed = scores.select("left", "match", "similarity")
+        narrowed = scores.select("left", "match", "similarity").where(F.col("similarity") > 0)
         return top_k(narrowed, ["left"], [F.desc("similarity"), "match"], count, "match_rank")
 
     candidates = _forest_candidates(questions, corpus, keys, trees, max(bucket_size, count))

@@ -39,6 +39,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def create(self) -> str:
+        """Create the folder unless it exists, and return its path."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+        return self.path
+
     def make(self, name: str) -> str:
         """Create a subfolder unless it exists, and return its path."""
         self._files.mkdirs(self._entry(name))

@@ -41,10 +41,11 @@ class Inbox:
 
     def stream_csv(self, csv: CsvFormat) -> DataFrame:
         """The typed rows of arriving CSV deliveries, with their ``delivery_id``."""
-        cells = csv.cells(self.spark.readStream, self._folder.path, [_DELIVERY])
+        cells = csv.cells(self.spark.readStream, self._folder.create(), [_DELIVERY])
         return _with_delivery_id(csv.typed(cells, _DELIVERY))
 
     def stream_parquet(self, schema: StructType) -> DataFrame:
         """The rows of arriving Parquet deliveries, with their ``delivery_id``."""
         columns = StructType([*schema.fields, StructField(_DELIVERY, StringType())])
-        return _with_delivery_id(self.spark.readStream.schema(columns).parquet(self._folder.path))
+        rows = self.spark.readStream.schema(columns).parquet(self._folder.create())
+        return _with_delivery_id(rows)
