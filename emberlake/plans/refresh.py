@@ -1,6 +1,6 @@
 """Running the layers in order. A task that fails publishes nothing, and stops those that read it."""
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -21,6 +21,9 @@ from emberlake.sources.versioned import VersionedTable
 
 SKIPPED = "SKIPPED"
 
+GOLD_TABLES = {"gold_summary": SUMMARY, "gold_resolution": RESOLUTION}
+DERIVED_TABLES = {"silver": SILVER, **GOLD_TABLES}
+
 
 class BatchRefresh(NamedTuple):
     """What readers see after a batch. A table that was never published has None for its size."""
@@ -34,31 +37,48 @@ class BatchRefresh(NamedTuple):
     resolution_rows: int | None
 
 
-def _outcome(job: Callable[..., Run], *arguments) -> Run:
+def load_bronze(
+    spark: SparkSession,
+    input_path: str,
+    lake: Lake,
+    csv: CsvFormat = INCIDENT_CSV,
+    rules: RuleSet = STANDARD_RULES,
+) -> Run:
+    """Load a full CSV extract into the lake, and return the logged run even if it failed."""
+    try:
+        with logged_job(spark, BRONZE_JOB, lake.run_log) as run:
+            load = load_extract(spark, input_path, lake.bronze, lake.quarantine, csv, rules)
+            run.input_records, run.output_records = load.total_records, load.valid_records
+            run.published_version_path = load.published_path
+    except JobError as error:
+        return error.run
+    return run
+
+
+def build_table(spark: SparkSession, lake: Lake, table: str) -> Run:
+    """Build one of the ``DERIVED_TABLES``, and return the logged run even if it failed."""
+    source, target = {
+        "silver": (lake.bronze, lake.silver),
+        "gold_summary": (lake.silver, lake.summary),
+        "gold_resolution": (lake.silver, lake.resolution),
+    }[table]
     try:
-        return job(*arguments)
+        return DERIVED_TABLES[table].build(spark, source, target, lake.run_log)
     except JobError as error:
         return error.run
 
 
-def _skipped_gold() -> dict[str, Run]:
-    return {
-        "gold_summary": Run(SUMMARY.job_name, status=SKIPPED),
-        "gold_resolution": Run(RESOLUTION.job_name, status=SKIPPED),
-    }
+def _skipped(tables: Iterable[str]) -> dict[str, Run]:
+    return {table: Run(DERIVED_TABLES[table].job_name, status=SKIPPED) for table in tables}
 
 
 def refresh_downstream(spark: SparkSession, lake: Lake) -> dict[str, Run]:
     """Rebuild Silver from current Bronze, then the two independent Gold tables side by side."""
-    silver = _outcome(SILVER.build, spark, lake.bronze, lake.silver, lake.run_log)
+    silver = build_table(spark, lake, "silver")
     if silver.status != SUCCESS:
-        return {"silver": silver, **_skipped_gold()}
-    summary, resolution = concurrently(
-        spark,
-        partial(_outcome, SUMMARY.build, spark, lake.silver, lake.summary, lake.run_log),
-        partial(_outcome, RESOLUTION.build, spark, lake.silver, lake.resolution, lake.run_log),
-    )
-    return {"silver": silver, "gold_summary": summary, "gold_resolution": resolution}
+        return {"silver": silver, **_skipped(GOLD_TABLES)}
+    gold = concurrently(spark, *[partial(build_table, spark, lake, table) for table in GOLD_TABLES])
+    return {"silver": silver, **dict(zip(GOLD_TABLES, gold, strict=True))}
 
 
 def refresh_all(
@@ -69,17 +89,9 @@ def refresh_all(
     rules: RuleSet = STANDARD_RULES,
 ) -> dict[str, Run]:
     """Take a CSV extract through Bronze and Silver to both Gold tables; return each task's run."""
-
-    def load_bronze() -> Run:
-        with logged_job(spark, BRONZE_JOB, lake.run_log) as run:
-            load = load_extract(spark, input_path, lake.bronze, lake.quarantine, csv, rules)
-            run.input_records, run.output_records = load.total_records, load.valid_records
-            run.published_version_path = load.published_path
-        return run
-
-    bronze = _outcome(load_bronze)
+    bronze = load_bronze(spark, input_path, lake, csv, rules)
     if bronze.status != SUCCESS:
-        return {"bronze": bronze, "silver": Run(SILVER.job_name, status=SKIPPED), **_skipped_gold()}
+        return {"bronze": bronze, **_skipped(DERIVED_TABLES)}
     return {"bronze": bronze, **refresh_downstream(spark, lake)}
 
 
