@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import elapsed_micros, micros
 from emberlake.incidents import KEY, cause, duration_seconds, has_cause
 from emberlake.operators.asof import asof_join
-from emberlake.operators.joins import join_groups
-from emberlake.operators.running import running, with_range_blocks
+from emberlake.operators.joins import as_lookup, join_groups
+from emberlake.operators.running import accumulate, in_blocks
 from emberlake.scratch import materialize
 
 
@@ -32,17 +32,16 @@ def rank_causes(silver: DataFrame) -> DataFrame:
             (F.coalesce(F.sum(duration_seconds()), F.lit(0)) / 60).alias("total_minutes"),
         )
     )
-    causes = with_range_blocks(counted, ["category", *order], "block")
-    ranked = running(
+    causes = in_blocks(counted, ["category"], order)
+    ranked = accumulate(
         causes,
         ["category"],
         order,
-        F.col("block"),
         {"cause_rank": (F.sum, F.lit(1)), "covered": (F.sum, F.col("incident_count"))},
     )
     totals = causes.groupBy("category").agg(F.sum("incident_count").alias("total"))
     share = F.col("covered") / F.col("total")
-    return join_groups(ranked, totals, ["category"]).select(
+    return join_groups(ranked, as_lookup(totals), ["category"]).select(
         *counted.columns, "cause_rank", share.alias("cumulative_share")
     )
 
@@ -76,6 +75,7 @@ def recurrences(silver: DataFrame, within: timedelta = timedelta(days=7)) -> Dat
         incidents.select(KEY, *keys, "created_at"),
         incidents.drop("created_at"),
         keys,
+        row_id=KEY,
         row_time="created_at",
         event_time="resolved_at",
         prefer=[KEY],

@@ -80,6 +80,7 @@ def repeated_reports(
         on_timelines("left"),
         on_timelines("right").drop(*_PLACE),
         ["timeline"],
+        row_id=KEY,
         row_time=F.timestamp_micros(F.unix_micros("created_at") - micros(within)),
         event_time="created_at",
         prefer=[KEY],

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.times import mean_minutes, utc_month
 from emberlake.incidents import KEY, duration_seconds
-from emberlake.operators.quantiles import histogram, observations, quantile, with_ranks
+from emberlake.operators.quantiles import histogram, observations, quantile, with_ranks_in_blocks
 from emberlake.operators.ranking import top_k
 from emberlake.plans.gold import resolved_incidents
-from emberlake.scratch import materialize
 
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 HORIZONS_MINUTES = (15, 60, 240, 1440, 10080)
 
 # An approximate median is within one part in this many of the middle rank.
 MEDIAN_ACCURACY = 1_000
-_PERCENTILE_BLOCK_SECONDS = 3_600
 
 
 def percentiles(silver: DataFrame) -> DataFrame:
@@ -28,9 +26,8 @@ def percentiles(silver: DataFrame) -> DataFrame:
         .withColumn("all_services", F.explode(F.lit([False, True])))
         .withColumn("service", F.when(~F.col("all_services"), F.col("service")))
     )
-    durations = materialize(histogram(scoped, keys, duration_seconds()))
     return (
-        with_ranks(durations, keys, block_width=_PERCENTILE_BLOCK_SECONDS)
+        with_ranks_in_blocks(histogram(scoped, keys, duration_seconds()), keys)
         .groupBy(*keys)
         .agg(
             observations().alias("resolved_incident_count"),

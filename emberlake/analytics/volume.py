@@ -6,7 +6,7 @@ Windows here run over daily totals, so a hot service brings them no more rows th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import DAY, mean_minutes, utc_month
+from emberlake.functions.times import mean_minutes, utc_month
 from emberlake.operators.quantiles import observations, quantile, value_total, with_ranks
 from emberlake.operators.running import running
 from emberlake.operators.subtotals import subtotals
@@ -73,12 +73,7 @@ def gaps_between(silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("incidents"))
     )
     chained = running(
-        moments,
-        ["service"],
-        order=["second"],
-        block=F.floor(second / DAY.total_seconds()),
-        totals={"previous": (F.max, second)},
-        include_current=False,
+        moments, ["service"], ["second"], {"previous": (F.max, second)}, include_current=False
     )
     # One incident of each second follows a real gap, or none if it is the first. The rest follow 0.
     arrivals = F.stack(

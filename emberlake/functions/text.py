@@ -1,5 +1,7 @@
 """Normalisation of free text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,10 +24,17 @@ def fold_text(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), " {2,}", " ")
 
 
+def _words(text: Column | str) -> Column:
+    """Words are found before lower-casing, which can add combining marks that would split them."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+
+
 def distinct_words(text: Column | str) -> Column:
-    """The different lower-cased words of the whole text; an empty array for null.
+    """The different lower-cased words of the whole text; an empty array for null."""
+    return F.array_distinct(F.transform(_words(text), lambda word: F.lower(word)))
+
 
-    Words are found before lower-casing, which can add combining marks that would split them.
-    """
-    found = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
-    return F.array_remove(F.array_distinct(F.split(F.lower(F.concat_ws(" ", found)), " ")), "")
+def word_hashes(text: Column | str, scope: Sequence[str]) -> Column:
+    """The :func:`distinct_words` as 64-bit hashes, equal only for rows that agree on ``scope``."""
+    hashes = F.transform(_words(text), lambda word: F.xxhash64(*scope, F.lower(word)))
+    return F.array_distinct(hashes)

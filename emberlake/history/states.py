@@ -15,7 +15,7 @@ from emberlake.operators.rules import RuleSet, keep_valid
 from emberlake.operators.upsert import upsert
 from emberlake.plans.silver import bad_derived_fields, bad_lifecycle, enrich
 from emberlake.scratch import materialize
-from emberlake.sources.deliveries import Delivery, applied_rows
+from emberlake.sources.deliveries import Delivery, applied_only, applied_rows
 
 FULL_LOAD = 0
 
@@ -24,7 +24,8 @@ def valid_batch_rows(
     rows: DataFrame, deliveries: Sequence[Delivery], rules: RuleSet = STANDARD_RULES
 ) -> DataFrame:
     """The valid rows of the applied deliveries, each delivery judged by itself."""
-    return keep_valid(applied_rows(rows, deliveries), rules, within=["batch_no"])
+    valid = keep_valid(applied_only(rows, deliveries), rules, within=["delivery_id"])
+    return applied_rows(valid, deliveries)
 
 
 def all_states(bronze: DataFrame, updates: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.text import fold_text, is_blank
 from emberlake.incidents import KEY, OPEN, RESOLVED, cause
+from emberlake.operators.joins import join_groups
 from emberlake.operators.neighbours import nearest_texts
 from emberlake.operators.ranking import first_per_group
 
@@ -23,8 +24,8 @@ def similar_resolved(silver: DataFrame, count: int = 3) -> DataFrame:
     outcomes = texts.where(F.col("status") == RESOLVED).select(
         F.col(KEY).alias("match"), "root_cause", "resolution"
     )
-    return matches.join(outcomes, "match").select(
-        KEY,
+    return join_groups(matches, outcomes, ["match"]).select(
+        F.col("question").alias(KEY),
         "match_rank",
         F.col("match").alias("match_incident_id"),
         "similarity",

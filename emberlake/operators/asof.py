@@ -1,24 +1,20 @@
 """As-of join: match each row to the nearest event of its key, without pairing rows and events."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import micros
-from emberlake.operators.joins import join_groups
 from emberlake.operators.ranking import first_per_group
 from emberlake.operators.running import running
 
-BLOCK = timedelta(minutes=10)
-
 
 def asof_join(
     rows: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
     *,
+    row_id: str,
     row_time: Column | str,
     event_time: str,
     prefer: Sequence[Column | str],
@@ -28,27 +24,28 @@ def asof_join(
     """Add the struct ``name``: the last event of the row's key at or before ``row_time``, or null.
 
     With ``forward`` it is the first event at or after that time. Among events at one instant the
-    first in the order ``prefer`` is taken. Only different instants are sorted, in short blocks of
-    time, so neither a hot key nor a burst at one instant ends up in one task.
+    first in the order ``prefer`` is taken. Rows and events are laid on one timeline, along which
+    the latest event is carried. Rows at one instant are ordered by ``row_id``, so neither a hot key
+    nor a burst at one instant ends up in one task.
     """
     direction = -1 if forward else 1
     details = [column for column in events.columns if column not in keys]
-    timed_rows = rows.withColumn("_tick", F.unix_micros(row_time) * direction)
-    timed_events = events.withColumn("_tick", F.unix_micros(event_time) * direction)
-    instant = [*keys, "_tick"]
-
-    offers = first_per_group(timed_events.where(F.isnotnull(event_time)), instant, prefer).select(
-        *instant, F.struct("_tick", F.struct(*details).alias("event")).alias("_offer")
+    timed_events = events.where(F.isnotnull(event_time)).withColumn(
+        "_tick", F.unix_micros(event_time) * direction
+    )
+    offers = first_per_group(timed_events, [*keys, "_tick"], prefer).select(
+        *keys, "_tick", F.struct("_tick", F.struct(*details).alias("event")).alias("_nearest")
+    )
+    requests = rows.withColumns(
+        {"_tick": F.unix_micros(row_time) * direction, "_request": F.xxhash64(row_id)}
     )
-    requests = timed_rows.where(F.isnotnull("_tick")).select(*instant).distinct()
+    # Nulls sort first: an offer precedes the requests of its instant, and follows those with none.
     timeline = running(
-        offers.unionByName(requests, allowMissingColumns=True),
+        requests.unionByName(offers, allowMissingColumns=True),
         keys,
-        order=["_tick", F.isnull("_offer")],
-        block=F.floor(F.col("_tick") / micros(BLOCK)),
-        totals={"_nearest": (F.max, F.col("_offer"))},
+        order=["_tick", "_request"],
+        totals={"_nearest": (F.max, F.col("_nearest"))},
     )
-    answers = timeline.where(F.isnull("_offer") & F.isnotnull("_nearest")).select(
-        *instant, F.col("_nearest.event").alias(name)
+    return timeline.where(F.isnotnull("_request")).select(
+        *rows.columns, F.col("_nearest.event").alias(name)
     )
-    return join_groups(timed_rows, answers, instant, "left").drop("_tick")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.rows import names_where
-from emberlake.operators.joins import join_groups
+from emberlake.operators.joins import as_lookup, join_counted, join_groups
+from emberlake.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,16 +30,9 @@ def describe_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Gives ``row_count``, ``distinct_rows``, the comma-joined ``conflicting_columns``, and
     ``frequency_rank``, a dense rank in which 1 is the most repeated.
     """
-    repeats = repeated_keys(rows, keys)
-    # N rows have fewer than sqrt(2N) different counts, so one task can rank those.
-    ranks = (
-        repeats.select("row_count")
-        .distinct()
-        .withColumn("frequency_rank", F.row_number().over(Window.orderBy(F.desc("row_count"))))
-    )
     conflicts = names_where({name: _varies(name) for name in rows.columns if name not in keys})
-    described = (
-        join_groups(rows, repeats, keys, "left_semi")
+    described = materialize(
+        join_counted(rows, repeated_keys(rows, keys), keys, "row_count", "left_semi")
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
@@ -48,4 +42,10 @@ def describe_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             conflicts.alias("conflicting_columns"),
         )
     )
-    return join_groups(described, ranks, ["row_count"])
+    # N rows have fewer than sqrt(2N) different counts, so one task can rank those.
+    ranks = (
+        described.select("row_count")
+        .distinct()
+        .withColumn("frequency_rank", F.row_number().over(Window.orderBy(F.desc("row_count"))))
+    )
+    return join_groups(described, as_lookup(ranks), ["row_count"])

@@ -1,15 +1,11 @@
 """Operators on time intervals."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import time_cell
-from emberlake.operators.running import Accumulation, running
-
-BLOCK = timedelta(minutes=10)
+from emberlake.operators.running import BLOCK, Accumulation, accumulate, in_blocks, running
 
 
 def merge_intervals(
@@ -18,36 +14,34 @@ def merge_intervals(
     """Merge the intervals of each key that overlap or touch, and aggregate ``totals`` over them.
 
     An interval opens a period if all earlier ones ended before it. Periods are first assembled
-    inside blocks of time. Only the two pieces at the edges of a block are then stitched to their
-    neighbours, so no task sees more of a key than one block, or two rows for each block.
+    inside evenly filled blocks. Only the two pieces at the edges of a block are then stitched to
+    their neighbours, so no task sees more of a key than one block, or two rows for each block.
     """
     merged = [
         F.max(end).alias(end),
         *[combine(name).alias(name) for name, (combine, _) in totals.items()],
     ]
-    block = time_cell(start, BLOCK)
     starts = (
         rows.withColumns({name: value for name, (_, value) in totals.items()})
         .groupBy(*keys, start)
         .agg(*merged)
     )
-    reached = running(
-        starts, keys, [start], block, {"_reach": (F.max, F.col(end))}, include_current=False
-    )
+    reach = {"_reach": (F.max, F.col(end))}
+    blocks = in_blocks(starts, keys, [start])
+    reached = accumulate(blocks, keys, [start], reach, include_current=False)
 
     opening = F.when(F.isnull("_reach") | (F.col("_reach") < F.col(start)), F.col(start))
-    in_block = Window.partitionBy(*keys, "_block")
+    in_block = Window.partitionBy(*keys, BLOCK)
     pieces = (
-        reached.withColumn("_block", block)
-        .withColumn("_opened", F.max(opening).over(in_block.orderBy(start)))
-        .groupBy(*keys, "_block", "_opened")
+        reached.withColumn("_opened", F.max(opening).over(in_block.orderBy(start)))
+        .groupBy(*keys, BLOCK, "_opened")
         .agg(*merged)
     )
 
     is_inner = F.col("_opened") < F.max("_opened").over(in_block)
-    stitching = Window.partitionBy(*keys, "_inner_of").orderBy("_block", "_opened")
+    stitching = Window.partitionBy(*keys, "_inner_of").orderBy(BLOCK, "_opened")
     return (
-        pieces.withColumn("_inner_of", F.when(is_inner, F.col("_block")))
+        pieces.withColumn("_inner_of", F.when(is_inner, F.col(BLOCK)))
         .withColumn(start, F.max("_opened").over(stitching))
         .groupBy(*keys, "_inner_of", start)
         .agg(*merged)
@@ -70,7 +64,5 @@ def concurrency(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> D
         .agg(F.count_if(F.col("step") > 0).alias("started"), F.count("*").alias("_edges"))
     )
     change = 2 * F.col("started") - F.col("_edges")
-    levels = running(
-        steps, keys, ["instant"], time_cell("instant", BLOCK), {"active": (F.sum, change)}
-    )
+    levels = running(steps, keys, ["instant"], {"active": (F.sum, change)})
     return levels.where(F.col("started") > 0).drop("_edges")

@@ -1,13 +1,43 @@
-"""Equi-joins that stay balanced when one key holds much of the data."""
+"""Equi-joins that broadcast only what was measured, and stay balanced when one key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.partitions import spread
+from emberlake.operators.partitions import is_small, spread
+from emberlake.scratch import materialize_measuring
 
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+HOT_KEY_ROWS = 100_000
+TILE = "_tile"
 TILE_ROWS = 256
+_HASH_ENTRY_BYTES = 96
+
+
+def hashed_bytes(columns: Sequence[str]) -> Column:
+    """A generous estimate of the room that these columns of a row take in a broadcast table."""
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in columns])
+    return F.octet_length(text) + 16 * len(columns) + _HASH_ENTRY_BYTES
+
+
+def broadcast_if_fits(table: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if the sum of its :func:`hashed_bytes` allows it."""
+    return F.broadcast(table) if size_bytes <= MAX_BROADCAST_BYTES else table
+
+
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_measuring(table, F.coalesce(F.sum(hashed_bytes(table.columns)), F.lit(0)))
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Compute and measure the smaller side of a join before that join is planned.
+
+    Adaptive execution learns the size of a side only once the other is being shuffled too. Measured
+    beforehand, a table that fits is broadcast and spares the other side its shuffle altogether. A
+    larger one is joined by shuffling.
+    """
+    return table if is_small(table) else broadcast_if_fits(*_measured(table))
 
 
 def join_groups(
@@ -25,24 +55,64 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def _crowded(counts: DataFrame, keys: Sequence[str], count: str, tile_rows: int) -> DataFrame:
+    """The keys with more rows than one tile takes, and how many ``_tiles`` each needs."""
+    tiles = F.ceil(F.col(count) / tile_rows).alias("_tiles")
+    return as_lookup(counts.where(F.col(count) > tile_rows).select(*keys, tiles))
+
+
+def _salt(
+    left: DataFrame, right: DataFrame, crowded: DataFrame, keys: Sequence[str], salt: Column
+) -> tuple[DataFrame, DataFrame]:
+    tiles = F.coalesce("_tiles", F.lit(1))
+
+    def tiled(side: DataFrame, tile: Column) -> DataFrame:
+        return join_groups(side, crowded, keys, "left").withColumn(TILE, tile).drop("_tiles")
+
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    return tiled(left, F.pmod(salt, tiles)), tiled(right, every_tile)
+
+
+def join_counted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], count: str, how: str
+) -> DataFrame:
+    """:func:`join_groups` for ``groups`` whose column ``count`` tells how many rows each has.
+
+    The groups are measured, and broadcast if they fit. Otherwise the hot ones, which can only be
+    few, are salted. That holds even where adaptive execution splits nothing, as under a cache or
+    in a stream. Copies may be equal in every column, so their salt is the partition they are in,
+    which a retry does not change.
+    """
+    if is_small(groups):
+        return join_groups(rows, groups, keys, how)
+    groups, size_bytes = _measured(groups)
+    if size_bytes <= MAX_BROADCAST_BYTES:
+        return join_groups(rows, F.broadcast(groups), keys, how)
+    hot = _crowded(groups, keys, count, HOT_KEY_ROWS)
+    if how == "left_anti":
+        return join_groups(join_groups(rows, hot, keys, how), groups, keys, how)
+    salted, copied = _salt(rows, groups, hot, keys, F.spark_partition_id())
+    return join_groups(salted, copied, [*keys, TILE], how).drop(TILE)
+
+
+def into_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``TILE`` to both sides, so that the work of a crowded key can be shared among tasks.
+
+    The key's left rows are salted by ``left_id`` into tiles of about ``tile_rows``, and its right
+    rows are copied to each. A left and a right row with equal keys meet in exactly one tile.
+    """
+    counts = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return _salt(left, right, _crowded(counts, keys, "_rows", tile_rows), keys, F.xxhash64(left_id))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Many-to-many inner join that shares the matches of a crowded key among tasks.
 
-    Such a key has few bytes and many matches, which adaptive execution cannot see. Its left rows
-    are salted by ``left_id`` into tiles of about ``tile_rows``, and its right rows go to each.
+    Such a key has few bytes and many matches, which adaptive execution cannot see.
     """
-    crowded = (
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        .where(F.col("_tiles") > 1)
-    )
-    tiles = F.coalesce("_tiles", F.lit(1))
-
-    def tiled(side: DataFrame, tile: Column) -> DataFrame:
-        return join_groups(side, crowded, keys, "left").withColumn("_tile", tile).drop("_tiles")
-
-    salted = tiled(left, F.pmod(F.xxhash64(left_id), tiles))
-    copied = tiled(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread(salted, *keys, "_tile").join(copied, [*keys, "_tile"]).drop("_tile")
+    salted, copied = into_tiles(left, right, keys, left_id, tile_rows)
+    return spread(salted, *keys, TILE).join(copied, [*keys, TILE]).drop(TILE)

@@ -1,77 +1,122 @@
 """The most similar texts to each of many questions, in time close to linear.
 
-Candidates come from an LSH forest (Bawa, Condie and Ganesan, 2005). In each tree a word set is
-sorted by a hash of its own, and sets that begin alike share a bucket. A crowded bucket is never cut
-short: it is split by a longer beginning until its parts are small, and every part is searched in
-full. A question that the forest leaves short of matches gets an exact search.
+A key with few texts is one bucket, and its search is exact. A crowded key becomes an LSH forest
+(Bawa, Condie and Ganesan, 2005): in each tree it is split by min-hashes, which tend to keep similar
+texts together, until every bucket is small. No bucket is cut short, and each is searched in full.
+A question that the forest leaves short of matches gets an exact search.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.rows import evaluated_once
-from emberlake.operators.joins import join_groups, tiled_join
-from emberlake.operators.partitions import spread
+from emberlake.functions.text import word_hashes
+from emberlake.operators.joins import TILE, as_lookup, into_tiles, join_groups, tiled_join
+from emberlake.operators.partitions import spread, use_all_cores
 from emberlake.operators.ranking import top_k
-from emberlake.operators.similarity import with_shared_words, with_similarity
-from emberlake.scratch import materialize
-
-TREES = 8
-BUCKET_SIZE = 32
-
-# How many leading words name a bucket at each level of a tree. The last level takes them all.
-_LEVELS = (0, 1, 2, 3, 4, 6, 9, 2**30)
-
+from emberlake.scratch import materialize, materialize_measuring
+
+TREES = 4
+BUCKET_SIZE = 2_048
+
+# Texts that still crowd a bucket after this many min-hashes are near copies of each other. Any part
+# of them serves a question about as well as another, so they are then split evenly.
+_MIN_HASH_LEVELS = 6
+_SCORES = "question string, match string, similarity double"
+
+
+def _bucket_search(count: int) -> Callable[[pa.Table], pa.Table]:
+    """The search of one bucket. As a closure it runs on executors that lack this package."""
+
+    def search(bucket: pa.Table) -> pa.Table:
+        questions = bucket.filter(bucket["asks"])
+        corpus = bucket.filter(pc.invert(bucket["asks"])).sort_by("id")
+        offered, asked = (side["tokens"].combine_chunks() for side in (corpus, questions))
+        sizes, tokens = offered.value_lengths().to_numpy(), offered.flatten().to_numpy()
+        by_token = np.argsort(tokens)
+        holders = np.repeat(np.arange(len(sizes)), sizes)[by_token]
+        starts, ends = (
+            np.searchsorted(tokens[by_token], asked.flatten().to_numpy(), side).tolist()
+            for side in ("left", "right")
+        )
+        postings = (holders[start:end] for start, end in zip(starts, ends, strict=True))
+
+        askers, matches, scores = [], [], []
+        for asker, size in enumerate(asked.value_lengths().to_pylist()):
+            meetings = np.concatenate([next(postings) for _ in range(size)])
+            common = np.bincount(meetings, minlength=len(sizes))
+            similarity = common / (size + sizes - common)
+            for _ in range(min(count, np.count_nonzero(common))):
+                best = similarity.argmax()
+                askers.append(asker)
+                matches.append(best)
+                scores.append(similarity[best])
+                similarity[best] = 0
+        return pa.table(
+            {
+                "question": questions["id"].take(np.array(askers, int)),
+                "match": corpus["id"].take(np.array(matches, int)),
+                "similarity": np.array(scores, float),
+            }
+        )
 
-def _buckets(sets: DataFrame, keys: Sequence[str], side: str, trees: int) -> DataFrame:
-    """Each set's ``bucket`` at every level of every tree, with the ``parent`` that it is part of."""
+    return search
 
-    def bucket(length: int) -> Column:
-        return F.xxhash64(*keys, "tree", F.lit(length), F.slice("path", 1, length))
 
-    path = F.sort_array(F.transform("shared", lambda token: F.xxhash64("tree", token)))
-    return (
-        spread(sets, side)
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .withColumn("path", evaluated_once(path))
-        .select(side, evaluated_once(F.array(*map(bucket, _LEVELS))).alias("descent"))
-        .select(side, "descent", F.posexplode("descent").alias("level", "bucket"))
-        .select(side, "bucket", F.get("descent", F.col("level") - 1).alias("parent"))
+def _with_parts(texts: DataFrame, bucket_size: int) -> DataFrame:
+    """Add into how many ``parts`` each text's bucket must be split; null if it is small enough."""
+    crowded = (
+        texts.where(~F.col("asks"))
+        .groupBy("bucket")
+        .agg(F.ceil(2 * F.count("*") / bucket_size).alias("parts"))
+        .where(F.col("parts") > 2)
     )
+    return join_groups(texts, as_lookup(crowded), ["bucket"], "left")
 
 
-def _forest_candidates(
-    questions: DataFrame, corpus: DataFrame, keys: Sequence[str], trees: int, bucket_size: int
-) -> DataFrame:
-    """Pairs that share the first bucket, on their way down a tree, that is not crowded."""
-    filed = _buckets(corpus, keys, "right", trees)
-    crowded = materialize(
-        filed.groupBy("bucket").count().where(F.col("count") > bucket_size).select("bucket")
-    )
-    roots_too = crowded.toDF("parent").withColumn("reached", F.lit(True))
+def _forest(crowded: DataFrame, trees: int, bucket_size: int) -> list[DataFrame]:
+    """Place the texts of crowded buckets in a small bucket of each tree, level by level."""
+    texts = crowded.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    texts = texts.withColumn("bucket", F.xxhash64("bucket", "tree")).drop("tree")
+    min_hash = F.array_min(F.transform("tokens", lambda token: F.xxhash64("bucket", token)))
 
-    def leaves(buckets: DataFrame) -> DataFrame:
-        reached = join_groups(buckets, roots_too, ["parent"], "left").where(
-            F.isnull("parent") | F.col("reached")
-        )
-        return reached.join(crowded, "bucket", "left_anti").drop("parent", "reached")
+    def split(by) -> DataFrame:
+        part = F.pmod(F.xxhash64("bucket", by), F.greatest("parts", F.lit(8)))
+        return texts.withColumn("bucket", F.xxhash64("bucket", part)).drop("parts")
 
-    asked = leaves(_buckets(questions, keys, "left", trees))
-    return spread(asked.join(leaves(filed), "bucket").select("left", "right"), "left").distinct()
+    settled = []
+    for _ in range(_MIN_HASH_LEVELS):
+        level, size = materialize_measuring(split(min_hash), F.count("*"))
+        if not size:
+            return settled
+        level = _with_parts(level, bucket_size)
+        settled.append(level.where(F.isnull("parts")).drop("parts"))
+        texts = level.where(F.isnotnull("parts"))
+    return [*settled, split("id")]
 
 
 def _exact_scores(questions: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The similarity of each question to every set that shares a word with it."""
-    meetings = tiled_join(
-        questions.select("left", "size", F.explode("shared").alias("token")),
-        corpus.select("match", F.col("size").alias("_size"), F.explode("shared").alias("token")),
-        ["token"],
-        "left",
+    """The similarity of each question to every text that shares a word with it."""
+
+    def postings(texts: DataFrame, side: str) -> DataFrame:
+        size, token = F.size("tokens").alias(f"{side}_size"), F.explode("tokens").alias("token")
+        return texts.select(F.col("id").alias(side), size, token)
+
+    asked = postings(questions, "question")
+    offered = join_groups(
+        postings(corpus, "match"), as_lookup(asked.select("token").distinct()), ["token"]
+    )
+    common, words = F.count("*"), F.max(F.col("question_size") + F.col("match_size"))
+    return (
+        tiled_join(offered, asked, ["token"], "match")
+        .groupBy("question", "match")
+        .agg((common / (words - common)).alias("similarity"))
     )
-    common, words = F.count("*"), F.max(F.col("size") + F.col("_size"))
-    return meetings.groupBy("left", "match").agg((common / (words - common)).alias("similarity"))
 
 
 def nearest_texts(
@@ -87,38 +132,41 @@ def nearest_texts(
 ) -> DataFrame:
     """Up to ``count`` matches for each question, among the other texts with its ``keys``.
 
-    Gives the question's ``identity``, ``match_rank``, the identity of the ``match``, and their
-    exact ``similarity``. More ``trees`` or a larger ``bucket_size`` miss the very best match less
-    often. A question has fewer than ``count`` matches only if fewer texts share a word with it.
+    Gives the string ``identity`` of the ``question`` and of its ``match``, the exact Jaccard
+    ``similarity`` of their words, and the ``match_rank``. More ``trees`` or a larger
+    ``bucket_size`` miss the very best match less often. A question has fewer than ``count`` matches
+    only if fewer texts share a word with it.
     """
-    word_set = [*keys, "size", "shared"]
-    narrow = texts.select(identity, *keys, text, is_question)
-    sets = materialize(with_shared_words(narrow, keys, text, identity, side=is_question))
-    asking = sets.where(F.col(is_question))
-
-    # Of the texts with the same shared words, only the shortest can be among anyone's best.
-    offered = sets.where(~F.col(is_question)).withColumnRenamed(identity, "match")
-    offered = top_k(offered, [*keys, "shared"], ["size", "match"], count, "_rank")
-    numbered = materialize(
-        offered.select(*word_set, "match")
-        .unionByName(asking.select(*word_set).distinct(), allowMissingColumns=True)
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    corpus = numbered.where(F.isnotnull("match")).withColumnRenamed("number", "right")
-    questions = numbered.where(F.isnull("match")).drop("match").withColumnRenamed("number", "left")
 
     def best(scores: DataFrame) -> DataFrame:
-        narrowed = scores.select("left", "match", "similarity").where(F.col("similarity") > 0)
-        return top_k(narrowed, ["left"], [F.desc("similarity"), "match"], count, "match_rank")
-
-    candidates = _forest_candidates(questions, corpus, keys, trees, max(bucket_size, count))
-    found = materialize(best(with_similarity(candidates, questions.drop(*keys), corpus.drop(*keys))))
-    satisfied = found.where(F.col("match_rank") == count)
-    matches = found.join(satisfied, "left", "left_semi").unionByName(
-        best(_exact_scores(questions.join(satisfied, "left", "left_anti"), corpus))
+        return top_k(scores, ["question"], [F.desc("similarity"), "match"], count, "match_rank")
+
+    worded = use_all_cores(texts.select(identity, *keys, text, is_question), identity).select(
+        F.col(identity).alias("id"),
+        F.col(is_question).alias("asks"),
+        F.xxhash64(*keys).alias("bucket"),
+        word_hashes(text, keys).alias("tokens"),
     )
-    return (
-        join_groups(asking, questions, word_set)
-        .join(matches, "left")
-        .select(identity, "match_rank", "match", "similarity")
+    by_key = _with_parts(materialize(worded).where(F.size("tokens") > 0), bucket_size)
+    whole, crowded = by_key.where(F.isnull("parts")), by_key.where(F.isnotnull("parts"))
+    forest = _forest(crowded, trees, bucket_size)
+    placed = reduce(DataFrame.unionByName, forest, whole.drop("parts"))
+
+    asks = F.col("asks")
+    questions, corpus = into_tiles(
+        placed.where(asks), placed.where(~asks), ["bucket"], "id", bucket_size
+    )
+    scores = (
+        spread(questions.unionByName(corpus), "bucket", TILE)
+        .groupBy("bucket", TILE)
+        .applyInArrow(_bucket_search(count), _SCORES)
     )
+    if not forest:
+        return best(scores)
+
+    # A question that met whole buckets in vain has only rare words, so its exact search is cheap.
+    found = materialize(best(scores.repartition("question").distinct()))
+    satisfied = found.where(F.col("match_rank") == count).select(F.col("question").alias("id"))
+    short = materialize(crowded.where(asks).join(satisfied, "id", "left_anti"))
+    kept = found.join(short.select(F.col("id").alias("question")), "question", "left_anti")
+    return kept.unionByName(best(_exact_scores(short, crowded.where(~asks))))

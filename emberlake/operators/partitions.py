@@ -2,6 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 
+SMALL_BYTES = 8 * 1024 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, from the sizes of the files read and as if no filter dropped a row."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table comes from so little input that preparing it costs more than it saves."""
+    return _estimated_bytes(rows) <= SMALL_BYTES
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions, which adaptive execution then leaves unmerged."""
@@ -10,6 +23,8 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by ``key`` only if the rows come from fewer files than there are cores."""
+    """Shuffle by ``key`` only if the input has too few files and bytes to give each core a part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    if len(rows.inputFiles()) >= cores or _estimated_bytes(rows) >= cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, key)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.operators.joins import join_groups
-from emberlake.operators.running import running
+from emberlake.operators.running import accumulate, in_blocks
 
 
 def histogram(rows: DataFrame, keys: Sequence[Column | str], value: Column) -> DataFrame:
@@ -27,23 +27,25 @@ def _ranked_weight() -> Column:
     return F.when(F.isnotnull("value"), F.col("weight")).otherwise(0)
 
 
-def with_ranks(counts: DataFrame, keys: Sequence[str], block_width: int | None = None) -> DataFrame:
+def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram the cumulative weights that :func:`quantile` reads.
 
     One task sorts a group's different values, whose number is limited by their range and not by
-    the rows behind them. Where groups are few and their range is wide, ``block_width`` shares each
-    group among tasks, in blocks of that many consecutive values.
+    the rows behind them.
     """
-    if block_width is None:
-        group = Window.partitionBy(*keys).orderBy("value")
-        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return counts.withColumns(
-            {"_through": observations().over(so_far), "_size": observations().over(whole)}
-        )
-    block = F.floor(F.col("value") / block_width)
-    ranked = running(counts, keys, ["value"], block, {"_through": (F.sum, _ranked_weight())})
-    return join_groups(ranked, counts.groupBy(*keys).agg(observations().alias("_size")), keys)
+    group = Window.partitionBy(*keys).orderBy("value")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {"_through": observations().over(so_far), "_size": observations().over(whole)}
+    )
+
+
+def with_ranks_in_blocks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`with_ranks` for a few groups with many different values, each shared among tasks."""
+    blocks = in_blocks(counts, keys, ["value"])
+    ranked = accumulate(blocks, keys, ["value"], {"_through": (F.sum, _ranked_weight())})
+    return join_groups(ranked, blocks.groupBy(*keys).agg(observations().alias("_size")), keys)
 
 
 def observations() -> Column:

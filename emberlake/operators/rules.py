@@ -6,6 +6,7 @@ passes a minimum and fails a range. Text compares exactly.
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from emberlake.functions.rows import any_of
 from emberlake.operators.duplicates import repeated_keys
-from emberlake.operators.joins import join_groups
+from emberlake.operators.joins import join_counted
 
 ISSUES = "quality_issues"
 UNIQUE = "unique"
@@ -138,7 +139,7 @@ class RuleSet:
         """Build a set from the ``rules`` list of a YAML file."""
         return cls.from_entries(yaml.safe_load(Path(path).read_bytes())["rules"])
 
-    @property
+    @cached_property
     def row_rules(self) -> "RuleSet":
         """The rules that judge each row by itself."""
         return RuleSet(rule for rule in self.rules if rule.check != UNIQUE)
@@ -159,10 +160,12 @@ class RuleSet:
         for rule in self.rules:
             rule.require_fit(schema)
 
+    @cached_property
     def rejects(self) -> Column:
         """Whether a row breaks any rule."""
         return any_of(rule.violation() for rule in self.rules)
 
+    @cached_property
     def issues(self) -> Column:
         """The distinct ids of the rules that a row breaks, in order; empty for a clean row."""
         no_issue = F.lit(None).cast("string")
@@ -171,17 +174,20 @@ class RuleSet:
         return F.array_except(verdicts, F.array(no_issue))
 
 
-def _repeated_values(rows: DataFrame, column: str, within: Sequence[str]) -> DataFrame:
-    return repeated_keys(rows.where(F.isnotnull(column)), [*within, column])
+def _join_repeats(
+    rows: DataFrame, among: DataFrame, column: str, within: Sequence[str], how: str
+) -> DataFrame:
+    """Join rows to the values of ``column`` that occur more than once ``among`` some rows."""
+    keys, count = [*within, column], _repeat_count(column)
+    repeats = repeated_keys(among.where(F.isnotnull(column)), keys)
+    return join_counted(rows, repeats.withColumnRenamed("row_count", count), keys, count, how)
 
 
 def mark_repeats(rows: DataFrame, columns: Iterable[str], within: Sequence[str] = ()) -> DataFrame:
     """Add what uniqueness checks on ``columns`` read: how often each repeated value occurs."""
     marked = rows
     for column in sorted(set(columns)):
-        repeats = _repeated_values(rows, column, within)
-        repeats = repeats.withColumnRenamed("row_count", _repeat_count(column))
-        marked = join_groups(marked, repeats, [*within, column], "left")
+        marked = _join_repeats(marked, rows, column, within, "left")
     return marked
 
 
@@ -193,16 +199,15 @@ def tag_issues(rows: DataFrame, rules: RuleSet, within: Sequence[str] = ()) -> D
     """
     rules.require_fit(rows.schema)
     marked = mark_repeats(rows, rules.unique_columns, within)
-    return marked.select(*rows.columns, rules.issues().alias(ISSUES))
+    return marked.select(*rows.columns, rules.issues.alias(ISSUES))
 
 
 def keep_valid(rows: DataFrame, rules: RuleSet, within: Sequence[str] = ()) -> DataFrame:
     """The rows to which :func:`tag_issues` would give no issue, found without building tags."""
     rules.require_fit(rows.schema)
-    valid = rows.where(~rules.row_rules.rejects())
+    valid = rows.where(~rules.row_rules.rejects)
     for column in rules.unique_columns:
-        repeats = _repeated_values(rows, column, within)
-        valid = join_groups(valid, repeats, [*within, column], "left_anti")
+        valid = _join_repeats(valid, rows, column, within, "left_anti")
     return valid
 
 

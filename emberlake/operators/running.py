@@ -1,8 +1,9 @@
 """Running aggregates that never sort a whole key in one task.
 
-An ordinary window sends all rows of a key to a single task. Here the order is cut into blocks.
-Each block is totalled, the totals are accumulated (one row for each block), and every block then
-runs its own window, starting from what the blocks before it add up to.
+An ordinary window sends all rows of a key to a single task. Here the table is cut, in the order of
+key and position, into evenly filled blocks, so a hot key spans many of them however its rows bunch
+up. Each block is totalled, the totals are accumulated (one row for each key and block), and every
+block then runs its own window, starting from what the blocks before it add up to.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,54 +13,70 @@ from pyspark.sql import functions as F
 
 from emberlake.scratch import materialize
 
+BLOCK = "_block"
+
 # An aggregate that can be applied to its own results (sum, min, max), and the value it reads.
 Accumulation = tuple[Callable[[Column | str], Column], Column]
 
 
-def running(
-    rows: DataFrame,
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add ``BLOCK``, a number that never falls along ``order`` within a key.
+
+    Spark draws the boundaries from a sample, so the result is stored to keep them fixed.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+
+
+def accumulate(
+    blocks: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column,
     totals: Mapping[str, Accumulation],
     *,
     include_current: bool = True,
 ) -> DataFrame:
-    """Add each of ``totals``, accumulated in ``order`` among the rows with equal ``keys``.
+    """:func:`running`, for rows that are already :func:`in_blocks` by the same keys and order."""
 
-    ``order`` must have no ties within a key, and ``block`` must never fall along it.
-    """
-    values = {name: value for name, (_, value) in totals.items()}
-    placed = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
+    def combined(over=None) -> dict[str, Column]:
+        results = {name: combine(name) for name, (combine, _) in totals.items()}
+        return {name: result.over(over) if over else result for name, result in results.items()}
 
+    values = {name: value for name, (_, value) in totals.items()}
+    placed = blocks.withColumns({"_is_row": F.lit(True), **values})
     earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
     openings = (
-        placed.groupBy(*keys, "_block")
-        .agg(*[combine(name).alias(name) for name, (combine, _) in totals.items()])
-        .withColumns(
-            {name: combine(name).over(earlier_blocks) for name, (combine, _) in totals.items()}
-        )
-        .withColumn("_is_row", F.lit(False))
+        placed.groupBy(*keys, BLOCK)
+        .agg(*[total.alias(name) for name, total in combined().items()])
+        .withColumns({"_is_row": F.lit(False), **combined(earlier_blocks)})
+        .dropna("all", subset=list(totals))
     )
-
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(*keys, BLOCK)
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (
         placed.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, (combine, _) in totals.items()})
+        .withColumns(combined(so_far))
         .where("_is_row")
-        .drop("_block", "_is_row")
+        .drop("_is_row")
     )
 
 
-def with_range_blocks(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add evenly filled blocks for an order that has no natural ones, such as one by text.
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Accumulation],
+    *,
+    include_current: bool = True,
+) -> DataFrame:
+    """Add each of ``totals``, accumulated in ``order`` among the rows with equal ``keys``.
 
-    Spark draws the boundaries from a sample, so the result is stored to keep them fixed.
+    Rows that tie in ``order`` stay in one block and are accumulated in no particular order.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    blocks = in_blocks(rows, keys, order)
+    return accumulate(blocks, keys, order, totals, include_current=include_current).drop(BLOCK)

@@ -11,37 +11,26 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.text import distinct_words
-from emberlake.operators.joins import join_groups, tiled_join
+from emberlake.functions.text import word_hashes
+from emberlake.operators.joins import as_lookup, join_groups, tiled_join
 from emberlake.operators.partitions import use_all_cores
 from emberlake.scratch import materialize
 
 
-def with_shared_words(
-    texts: DataFrame, keys: Sequence[str], text: str, identity: str, side: str | None = None
-) -> DataFrame:
+def with_shared_words(texts: DataFrame, keys: Sequence[str], text: str, identity: str) -> DataFrame:
     """Replace ``text`` by ``size`` and ``shared``, and drop the rows that can share no word.
 
-    Partners have equal ``keys`` and, if ``side`` is given, differ in that column. ``shared`` lists
-    the rarest words first, as 64-bit hashes that include the keys.
+    Partners have equal ``keys``. ``shared`` lists the rarest words first, as hashes.
     """
-    tokens = F.transform(distinct_words(text), lambda word: F.xxhash64(*keys, word))
     docs = materialize(
         use_all_cores(texts, identity)
-        .withColumns({"_tokens": tokens, "_doc": F.monotonically_increasing_id()})
+        .withColumns({"_tokens": word_hashes(text, keys), "_doc": F.monotonically_increasing_id()})
         .drop(text)
     )
-    postings = docs.select(
-        "_doc", F.col(side or "_doc").alias("side"), F.explode("_tokens").alias("token")
-    )
-    shareable = (
-        postings.groupBy("token")
-        .agg(F.count("*").alias("uses"), (F.min("side") != F.max("side")).alias("is_shared"))
-        .where("is_shared")
-        .drop("is_shared")
-    )
+    postings = docs.select("_doc", F.explode("_tokens").alias("token"))
+    shareable = postings.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
     shared = (
-        join_groups(postings, shareable, ["token"])
+        join_groups(postings, as_lookup(shareable), ["token"])
         .groupBy("_doc")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "token")))["token"].alias("shared"))
     )
@@ -75,31 +64,57 @@ def prefix_length(threshold: Fraction) -> Column:
     return (F.size("shared") - needed + 1).cast("int")
 
 
+def _prefixes(sets: DataFrame, side: str, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """One row for each ``token`` in the prefix of a word set, with what is needed to screen pairs."""
+    bitmap = F.aggregate(
+        "shared",
+        F.lit(0).cast("long"),
+        lambda bits, token: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
+        ),
+    )
+    prefix = F.slice("shared", 1, F.greatest(prefix_length(threshold), F.lit(0)))
+    outlined = sets.select(
+        side,
+        *keys,
+        F.col("size").cast("long").alias(f"{side}_size"),
+        F.size("shared").cast("long").alias(f"{side}_shared"),
+        bitmap.alias(f"{side}_bitmap"),
+        prefix.alias("prefix"),
+    )
+    tokens = F.posexplode("prefix").alias(f"{side}_position", "token")
+    return outlined.select("*", tokens).drop("prefix")
+
+
+def _could_reach(threshold: Fraction) -> Column:
+    """Whether two word sets that first meet at this token can still overlap enough.
+
+    They can share only what follows the token in both, and each bit in which their bitmaps differ
+    stands for at least one word that only one of them has.
+    """
+    rests = [F.col(f"{side}_shared") - F.col(f"{side}_position") for side in ("left", "right")]
+    differing = F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap")))
+    by_bitmap = F.shiftright(F.col("left_shared") + F.col("right_shared") - differing, 1)
+    overlap = F.least(*rests, by_bitmap)
+    union = F.col("left_size") + F.col("right_size") - overlap
+    return overlap * threshold.denominator >= union * threshold.numerator
+
+
 def similar_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: Fraction
 ) -> DataFrame:
     """Every pair with equal ``keys`` whose similarity reaches ``threshold``; none is missed.
 
     The tables are those of :func:`with_similarity`, except that a ``left`` id may be listed under
-    several keys. Candidates must share a rare word, early enough in both for the rest to make up
-    the overlap (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
+    several keys. Candidates must share a rare word (Xiao et al., "Efficient similarity joins for
+    near duplicate detection", 2008). They are screened inside the join (Sandes et al., "Bitmap
+    filter", 2020), so hardly more pairs are shuffled than turn out to be similar.
     """
-
-    def prefixes(sets: DataFrame, side: str) -> DataFrame:
-        prefix = F.slice("shared", 1, F.greatest(prefix_length(threshold), F.lit(0)))
-        return sets.select("*", F.posexplode(prefix).alias("position", "token")).select(
-            side,
-            *keys,
-            "token",
-            F.col("size").alias(f"{side}_size"),
-            (F.size("shared") - F.col("position")).alias(f"{side}_rest"),
-        )
-
-    top, bottom = threshold.numerator, threshold.denominator
-    best_overlap = F.least("left_rest", "right_rest").cast("long")
+    seeking = _prefixes(left, "left", keys, threshold)
+    offered = _prefixes(right, "right", keys, threshold)
     candidates = (
-        tiled_join(prefixes(left, "left"), prefixes(right, "right"), [*keys, "token"], "left")
-        .where(best_overlap * bottom >= (F.col("left_size") + F.col("right_size") - best_overlap) * top)
+        tiled_join(seeking, offered, [*keys, "token"], "left")
+        .where(_could_reach(threshold))
         .select("left", "right")
         .distinct()
     )

@@ -3,13 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.rows import names_where
-
-MAX_BROADCAST_KEY_BYTES = 256 * 1024 * 1024
-_HASH_ENTRY_BYTES = 96
+from emberlake.operators.joins import broadcast_if_fits, hashed_bytes
 
 
 class MergeError(ValueError):
@@ -34,18 +32,12 @@ class KeyProfile(NamedTuple):
     size_bytes: int
 
 
-def key_bytes(keys: Sequence[str]) -> Column:
-    """A generous estimate of the room that one row's key takes in a broadcast hash table."""
-    text = F.concat_ws("", *[F.col(key).cast("string") for key in keys])
-    return F.octet_length(text) + _HASH_ENTRY_BYTES * len(keys)
-
-
 def profile_keys(incoming: DataFrame, keys: Sequence[str]) -> KeyProfile:
     """Check the incoming keys for repeats and measure them, in one pass."""
     repeated, size = (
         incoming.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
-        .agg(F.count_if(F.col("_rows") > 1), F.sum(key_bytes(keys)))
+        .agg(F.count_if(F.col("_rows") > 1), F.sum(hashed_bytes(keys)))
         .first()
     )
     return KeyProfile(unique=repeated == 0, size_bytes=size or 0)
@@ -60,8 +52,8 @@ def untouched_rows(
     the sake of a modest batch. Beyond that size both sides are shuffled.
     """
     incoming_keys = incoming.select(*keys)
-    if profile and profile.size_bytes <= MAX_BROADCAST_KEY_BYTES:
-        incoming_keys = F.broadcast(incoming_keys)
+    if profile:
+        incoming_keys = broadcast_if_fits(incoming_keys, profile.size_bytes)
     return snapshot.join(incoming_keys, list(keys), "left_anti").select(*snapshot.columns)
 
 

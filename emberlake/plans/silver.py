@@ -1,5 +1,7 @@
 """Silver: Bronze with trimmed names and derived duration and lifecycle fields."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +28,25 @@ SILVER_COLUMNS = (
 )
 
 
+@cache
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "service": F.trim("service"),
+        "region": F.trim("region"),
+        "incident_duration_minutes": duration_seconds() / 60,
+        "severity_priority": priority(),
+        "is_resolved": F.col("status") == RESOLVED,
+        "created_date": utc_date("created_at"),
+        "resolution_status_consistent": lifecycle_is_consistent(),
+    }
+
+
 def enrich(incidents: DataFrame) -> DataFrame:
     """Strip outer spaces from service and region and add the five Silver fields.
 
     Keeps every row and input column, validated or not. Enriching twice changes nothing.
     """
-    return incidents.withColumns(
-        {
-            "service": F.trim("service"),
-            "region": F.trim("region"),
-            "incident_duration_minutes": duration_seconds() / 60,
-            "severity_priority": priority(),
-            "is_resolved": F.col("status") == RESOLVED,
-            "created_date": utc_date("created_at"),
-            "resolution_status_consistent": lifecycle_is_consistent(),
-        }
-    )
+    return incidents.withColumns(_derived_columns())
 
 
 def _unless(sound: Column) -> Column:
@@ -70,13 +75,14 @@ def bad_lifecycle() -> Column:
     return _unless(lifecycle_is_consistent() & F.col("resolution_status_consistent"))
 
 
-def row_gates() -> list[Gate]:
+@cache
+def row_gates() -> tuple[Gate, ...]:
     """The gates that each Silver row must pass by itself."""
-    return [
+    return (
         no_rows_where("durations", bad_duration()),
         no_rows_where("derived_fields", bad_derived_fields()),
         no_rows_where("lifecycle", bad_lifecycle()),
-    ]
+    )
 
 
 def silver_gates(bronze_records: int) -> GateSuite:

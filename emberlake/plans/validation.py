@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.incidents import KEY
+from emberlake.operators.joins import hashed_bytes
 from emberlake.operators.rules import RuleSet, has_issues, split_tagged, tag_issues
-from emberlake.operators.upsert import KeyProfile, key_bytes
+from emberlake.operators.upsert import KeyProfile
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ def validated(rows: DataFrame, rules: RuleSet) -> Iterator[Validation]:
             F.count_if(is_valid),
             F.count_if(~is_valid),
             F.count_if(is_valid & F.isnull(KEY)),
-            F.sum(F.when(is_valid, key_bytes([KEY]))),
+            F.sum(F.when(is_valid, hashed_bytes([KEY]))),
         ).first()
         keys = KeyProfile(unique=null_keys <= 1, size_bytes=size or 0)
         yield Validation(*split_tagged(tagged), valid_records, rejected_records, keys)

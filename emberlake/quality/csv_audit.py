@@ -1,12 +1,12 @@
 """What a forgiving CSV scan hides. Both audits read the lines of an archived feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.rows import any_of, evaluated_once
+from emberlake.functions.rows import evaluated_once
 from emberlake.functions.text import is_blank
 from emberlake.incidents import KEY
-from emberlake.operators.joins import join_groups
+from emberlake.operators.joins import as_lookup, join_groups
 from emberlake.operators.rules import RuleSet, mark_repeats
 from emberlake.sources.csv_files import CsvFormat, cell_count
 from emberlake.sources.line_archive import is_header, is_record
@@ -18,23 +18,17 @@ def lost_cells(lines: DataFrame, csv: CsvFormat, rules: RuleSet) -> DataFrame:
         "file_name", "line_no", evaluated_once(csv.split("line_text")).alias("text")
     )
     typed = csv.typed(records.select("*", "text.*"), "file_name", "line_no", "text")
-    is_lost = {
-        field.name: F.isnotnull(f"text.{field.name}") & F.isnull(field.name)
-        for field in csv.schema.fields
-        if field.type != "string"
-    }
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.when(lost, F.col(f"text.{name}")).alias("cell_text")
-        )
-        for name, lost in is_lost.items()
-    ]
+
+    def if_lost(name: str) -> Column:
+        cell = F.struct(F.lit(name).alias("column_name"), F.col(f"text.{name}").alias("cell_text"))
+        return F.when(F.isnotnull(f"text.{name}") & F.isnull(name), cell)
+
+    lost = F.array(*[if_lost(field.name) for field in csv.schema.fields if field.type != "string"])
     return (
         mark_repeats(typed, rules.unique_columns)
-        .where(any_of(is_lost.values()))
-        .withColumns({"cells": F.array(*cells), "reaches_bronze": ~rules.rejects()})
-        .select("file_name", "line_no", F.inline("cells"), KEY, "reaches_bronze")
-        .where(F.isnotnull("cell_text"))
+        .withColumns({"lost": F.array_compact(lost), "reaches_bronze": ~rules.rejects})
+        .select("file_name", "line_no", F.inline_outer("lost"), KEY, "reaches_bronze")
+        .where(F.isnotnull("column_name"))
     )
 
 
@@ -55,7 +49,7 @@ def file_shapes(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     misplaced = len(names) - F.coalesce(F.max("in_place"), F.lit(0))
     width = F.col("width")
     return (
-        join_groups(lines, headers, ["file_name"], "left")
+        join_groups(lines, as_lookup(headers), ["file_name"], "left")
         .withColumn("width", F.when(is_record(), cell_count("line_text")))
         .groupBy("file_name")
         .agg(

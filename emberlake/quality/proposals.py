@@ -66,7 +66,7 @@ def _rows_where(condition: Column) -> Column:
 
 def rejected_by_each(rows: DataFrame, proposals: Proposals) -> DataFrame:
     """Every row that a usable set rejects, with its issues, and one row for each refused set."""
-    issues = F.array(*[F.array_join(rules.issues(), ",") for rules in proposals.usable.values()])
+    issues = F.array(*[F.array_join(rules.issues, ",") for rules in proposals.usable.values()])
     rejected = (
         mark_repeats(rows, proposals.unique_columns)
         .select(KEY, _for_each_set(list(proposals.usable), issues.cast("array<string>"), ISSUES))
@@ -83,12 +83,12 @@ def rejected_by_each(rows: DataFrame, proposals: Proposals) -> DataFrame:
 
 def impact_by_source(rows: DataFrame, current: RuleSet, proposals: Proposals) -> DataFrame:
     """For each usable set and source, how its verdicts would differ from the ``current`` ones."""
-    verdicts = F.array(*[rules.rejects() for rules in proposals.usable.values()])
+    verdicts = F.array(*[rules.rejects for rules in proposals.usable.values()])
     patterns = (
         mark_repeats(rows, current.unique_columns + proposals.unique_columns)
         .groupBy(
             "source_system",
-            current.rejects().alias("before"),
+            current.rejects.alias("before"),
             verdicts.cast("array<boolean>").alias("verdicts"),
         )
         .agg(F.count("*").alias("rows"))
@@ -115,7 +115,7 @@ def catch_rates(good_rows: DataFrame, current: RuleSet, proposals: Proposals) ->
     """
     names = [None, *proposals.usable]
     verdicts = F.array(
-        *[rules.row_rules.rejects() for rules in (current, *proposals.usable.values())]
+        *[rules.row_rules.rejects for rules in (current, *proposals.usable.values())]
     )
     copies = inject_defects(
         good_rows.withColumn("original_rejected", verdicts).withColumn(

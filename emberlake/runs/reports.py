@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.times import DAY, elapsed_micros, time_cell, utc_date
+from emberlake.functions.times import elapsed_micros, utc_date
 from emberlake.operators.asof import asof_join
 from emberlake.operators.joins import join_groups
 from emberlake.operators.ranking import first_per_group
@@ -101,7 +101,6 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
         runs.select(*_JOB, *_RUN_ORDER, "status", "finished_at", "error_message"),
         _JOB,
         order=[F.desc(column) for column in _RUN_ORDER],
-        block=-time_cell("started_at", DAY),
         totals={"recovery": (F.min, success)},
     )
     return (
@@ -132,6 +131,7 @@ def count_lineage(runs: DataFrame) -> DataFrame:
         runs.where(F.col("job_name").isin(SUMMARY_JOB, RESOLUTION_JOB)),
         silver_runs.select("site", "finished_at", "run_id", "output_records"),
         ["site"],
+        row_id="run_id",
         row_time="started_at",
         event_time="finished_at",
         prefer=[F.desc("run_id")],

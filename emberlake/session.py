@@ -8,12 +8,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Adaptive execution splits the hot partitions of joins, even at the price of a further shuffle.
+# Every batch runs the same plans, whose generated code is worth keeping.
 # RocksDB keeps stream state on disk, where it can outgrow the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,11 @@ class CsvFormat:
 
     def typed(self, cells: DataFrame, *leading: Column | str) -> DataFrame:
         """The ``leading`` columns, then every text cell converted to its declared type."""
-        values = [parse_as(F.col(f.name), f.data_type).alias(f.name) for f in self.schema.fields]
-        return cells.select(*leading, *values)
+        return cells.select(*leading, *self._conversions)
+
+    @cached_property
+    def _conversions(self) -> list[Column]:
+        return [parse_as(F.col(f.name), f.data_type).alias(f.name) for f in self.schema.fields]
 
     def split(self, line: Column | str) -> Column:
         """One line of text as a struct of text cells, split just as the file reader does."""

@@ -50,14 +50,15 @@ def applied_batches(spark: SparkSession, deliveries: Sequence[Delivery]) -> Data
     )
 
 
-def applied_rows(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Rows of the applied deliveries, with ``batch_no``, ``batch_id`` and ``arrived_at``.
+def applied_only(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Filter out, in the scan, the rows of replayed, unsafe and unlisted deliveries."""
+    return rows.where(F.col("delivery_id").isin([d.delivery_id for d in applied(deliveries)]))
+
 
-    Replayed, unsafe and unlisted deliveries are filtered out in the scan.
-    """
-    wanted = [delivery.delivery_id for delivery in applied(deliveries)]
+def applied_rows(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Rows of the applied deliveries, with ``batch_no``, ``batch_id`` and ``arrived_at``."""
     return (
-        rows.where(F.col("delivery_id").isin(wanted))
+        applied_only(rows, deliveries)
         .join(applied_batches(rows.sparkSession, deliveries), "delivery_id")
         .drop("delivery_id")
     )

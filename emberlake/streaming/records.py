@@ -48,7 +48,7 @@ class RecordStreamJob(StreamJob):
 
     def is_valid(self) -> Column:
         """Whether a record passes the row rules."""
-        return ~self.rules.rejects()
+        return ~self.rules.rejects
 
 
 class RuleRouting(RecordStreamJob):

@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from emberlake.operators import partitions
+from emberlake.plans.lake import Lake
 from emberlake.scratch import CHECKPOINT_SETTING
 from emberlake.session import build_session
 from tests.awkward import write_awkward_tables
@@ -22,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
@@ -66,3 +69,16 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    """A lake in which nothing is published yet."""
+    return Lake.at(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def large_inputs(monkeypatch, settings) -> None:
+    """Have small tables planned like large ones: measured first, and never broadcast unasked."""
+    monkeypatch.setattr(partitions, "SMALL_BYTES", -1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -160,3 +161,12 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a query, and return the physical plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def fail_with(error: Exception) -> Callable:
+    """A stand-in for any function, which raises ``error``."""
+
+    def fail(*arguments, **named):
+        raise error
+
+    return fail
