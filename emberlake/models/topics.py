@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberlake.functions.text import distinct_words
@@ -18,11 +18,21 @@ LABEL_WORDS = 5
 # A word in more than this share of the descriptions tells no theme from another.
 MAX_WORD_SHARE = 0.15
 
+# A description opens with the symptom and goes on with remarks that could follow any. A word of the
+# first sentence counts this many times, or else the commonest remarks would become the themes.
+LEAD_WEIGHT = 3
+
+
+def _weighted_words(text: str) -> Column:
+    """Each word of the whole text once, and those of its first sentence ``LEAD_WEIGHT`` times."""
+    lead = distinct_words(F.substring_index(text, ". ", 1))
+    return F.concat(distinct_words(text), F.flatten(F.array_repeat(lead, LEAD_WEIGHT - 1)))
+
 
 def _vocabulary(described: DataFrame, incidents: int) -> list[Row]:
     """The commonest telling words, with their ``count``. Words with digits are mostly ids."""
     return (
-        described.select(F.explode("words").alias("word"))
+        described.select(F.explode(F.array_distinct("words")).alias("word"))
         .where(~F.col("word").rlike(r"\d"))
         .groupBy("word")
         .count()
@@ -41,7 +51,7 @@ def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> Da
     """
     described, total = materialize_measuring(
         use_all_cores(incidents, KEY).select(
-            KEY, "category", distinct_words("description").alias("words")
+            KEY, "category", _weighted_words("description").alias("words")
         ),
         F.count("*"),
     )

@@ -69,8 +69,8 @@ def _salt(
     def tiled(side: DataFrame, tile: Column) -> DataFrame:
         return join_groups(side, crowded, keys, "left").withColumn(TILE, tile).drop("_tiles")
 
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    return tiled(left, F.pmod(salt, tiles)), tiled(right, every_tile)
+    salted = tiled(left.withColumn(TILE, salt), F.pmod(TILE, tiles))
+    return salted, tiled(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
 
 
 def join_counted(

@@ -21,14 +21,15 @@ class BatchStore:
         self._folder = Folder(spark, path)
         self._key = key
 
-    def write(self, batch: str | int, rows: DataFrame) -> None:
-        """Store the rows of a batch, unless an earlier attempt already has."""
+    def write(self, batch: str | int, rows: DataFrame) -> bool:
+        """Store the rows of a batch, or return False if an earlier attempt already has."""
         partition = f"{self._key.name}={require_safe_name(str(batch), 'batch id')}"
         if self._folder.contains(partition):
-            return
+            return False
         draft = self._folder.draft_path()
         rows.write.parquet(draft)
         self._folder.move_in(draft, partition)
+        return True
 
     def read(self, schema: StructType) -> DataFrame:
         """The batch key and the ``schema`` columns of all batches; empty if there are none."""

@@ -21,8 +21,12 @@ class AppendLog:
         self._store = BatchStore(spark, path, StructField(MICRO_BATCH, LongType()))
 
     def write(self, micro_batch: int, rows: DataFrame) -> None:
-        """Add the rows of a micro-batch, unless an earlier attempt at it already has."""
-        self._store.write(micro_batch, rows.select(*self.schema.names))
+        """Add the rows of a micro-batch, unless an earlier attempt at it already has.
+
+        Even then they are computed, because that is what saves the state of the stream.
+        """
+        if not self._store.write(micro_batch, rows.select(*self.schema.names)):
+            rows.write.format("noop").mode("append").save()
 
     def entries(self) -> DataFrame:
         """All rows, with the ``micro_batch`` that added each."""
