@@ -10,6 +10,7 @@ from emberlake.incidents import KEY, duration_seconds
 from emberlake.operators.quantiles import histogram, observations, quantile, with_ranks_in_blocks
 from emberlake.operators.ranking import top_k
 from emberlake.plans.gold import resolved_incidents
+from emberlake.scratch import materialize_measuring
 
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 HORIZONS_MINUTES = (15, 60, 240, 1440, 10080)
@@ -89,12 +90,23 @@ def survival(silver: DataFrame, horizons_minutes: Sequence[int] = HORIZONS_MINUT
     row for each second up to that horizon.
     """
     keys = ["severity", "category"]
-    as_of = silver.agg(F.max(F.greatest("created_at", "resolved_at"))).scalar()
-    observed = F.unix_seconds(F.coalesce("resolved_at", as_of)) - F.unix_seconds("created_at")
-    exits = (
-        silver.withColumn("seconds", F.least(observed, F.lit(max(horizons_minutes) * 60 + 1)))
-        .groupBy(*keys, "seconds")
-        .agg(F.count("*").alias("leaving"), F.count("resolved_at").alias("resolved"))
+    beyond = F.lit(max(horizons_minutes) * 60 + 1)
+    is_resolved = F.isnotnull("resolved_at")
+    alike, as_of = materialize_measuring(
+        silver.groupBy(
+            *keys,
+            F.when(is_resolved, F.least(duration_seconds(), beyond)).alias("lasted"),
+            F.when(~is_resolved, F.unix_seconds("created_at")).alias("open_since"),
+        ).agg(
+            F.count("*").alias("leaving"),
+            F.count("resolved_at").alias("resolved"),
+            F.max(F.greatest("created_at", "resolved_at")).alias("last_seen"),
+        ),
+        F.unix_seconds(F.max("last_seen")),
+    )
+    observed = F.coalesce("lasted", F.least(F.lit(as_of) - F.col("open_since"), beyond))
+    exits = alike.groupBy(*keys, observed.alias("seconds")).agg(
+        F.sum("leaving").alias("leaving"), F.sum("resolved").alias("resolved")
     )
     at_risk = F.sum("leaving").over(Window.partitionBy(*keys).orderBy(F.desc("seconds")))
 

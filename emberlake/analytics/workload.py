@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import micros, utc_date
 from emberlake.incidents import KEY, OPEN
 from emberlake.operators.intervals import concurrency
+from emberlake.scratch import materialize_measuring
 
 # Each band holds the ages below its limit that no earlier band does.
 AGE_BANDS = {
@@ -35,12 +36,15 @@ def daily_backlog(silver: DataFrame) -> DataFrame:
 
 def open_by_age(snapshot: DataFrame) -> DataFrame:
     """The open incidents by team, severity and age, as of the newest incident in the snapshot."""
-    as_of = snapshot.agg(F.max("created_at")).scalar()
+    snapshot, as_of = materialize_measuring(
+        snapshot.select(KEY, "created_at", "status", "resolver_team", "severity", "affected_users"),
+        F.max(F.unix_micros("created_at")),
+    )
     bands = [F.when(F.col("age") < micros(limit), band) for band, limit in AGE_BANDS.items()]
     oldest = F.min(F.struct("created_at", KEY))
     return (
         snapshot.where(F.col("status") == OPEN)
-        .withColumn("age", F.unix_micros(as_of) - F.unix_micros("created_at"))
+        .withColumn("age", F.lit(as_of) - F.unix_micros("created_at"))
         .withColumn("age_band", F.coalesce(*bands, F.lit(OLDEST_BAND)))
         .groupBy("resolver_team", "severity", "age_band")
         .agg(

@@ -20,6 +20,7 @@ from emberlake.plans import refresh
 from emberlake.plans.batches import REFUSED, BatchIngest
 from emberlake.plans.lake import Lake
 from emberlake.plans.repair import reload_repaired
+from emberlake.scratch import working_tables
 from emberlake.session import build_session
 from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.run_log import SUCCESS, Run
@@ -161,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or else a new one, and return its exit code."""
     options = _parser().parse_args(arguments)
-    outcome = options.run(spark or build_session("emberlake"), options)
+    spark = spark or build_session("emberlake")
+    with working_tables(spark):
+        outcome = options.run(spark, options)
     print(json.dumps(outcome.details))
     return 0 if outcome.succeeded else 1

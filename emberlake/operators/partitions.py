@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 
-SMALL_BYTES = 8 * 1024 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -12,8 +11,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table comes from so little input that preparing it costs more than it saves."""
-    return _estimated_bytes(rows) <= SMALL_BYTES
+    """Whether a table comes from so little input that Spark would broadcast it unasked."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -102,11 +102,15 @@ class Rule:
             severity=entry.get("severity"),
         )
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rule reads."""
+        return [self.column, self.start_column] if self.check == "time_order" else [self.column]
+
     def require_fit(self, schema: T.StructType) -> None:
         """Raise unless the columns that the rule reads exist, with a type it can check."""
         check = _CHECKS[self.check]
-        names = [self.column, self.start_column] if self.check == "time_order" else [self.column]
-        for name in names:
+        for name in self.columns:
             if name not in schema.names:
                 raise RuleError(f"Rule {self.id!r} reads the unknown column {name!r}")
             if not isinstance(schema[name].dataType, check.column_type):
@@ -144,6 +148,11 @@ class RuleSet:
         """The rules that judge each row by itself."""
         return RuleSet(rule for rule in self.rules if rule.check != UNIQUE)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that any of the rules reads."""
+        return sorted({name for rule in self.rules for name in rule.columns})
+
     @property
     def unique_columns(self) -> list[str]:
         """The columns whose values must not repeat."""

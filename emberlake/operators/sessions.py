@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import elapsed_micros, micros, time_cell
 from emberlake.operators.joins import join_groups
 
+SESSION = "_session"
+
+
+def number_sessions(
+    spans: DataFrame, keys: Sequence[str], first: str, last: str, gap: timedelta
+) -> DataFrame:
+    """Add ``SESSION``, which spans of a key share if no pause above ``gap`` lies between them.
+
+    A key's spans are sorted in one task, so there should be only a few for each cell of time.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    reach = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn(SESSION, elapsed_micros(reach, first) > micros(gap)).withColumn(
+        SESSION, F.count_if(SESSION).over(in_order)
+    )
+
 
 def with_sessions(
     rows: DataFrame,
@@ -41,15 +57,10 @@ def with_sessions(
             F.count("*").alias("_size"),
         )
     )
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
-    pause = elapsed_micros(F.lag("_last").over(in_order), "_first")
-    session = Window.partitionBy(*keys, "_pauses_before")
+    session = Window.partitionBy(*keys, SESSION)
     summary = F.struct(
         F.min("_label").over(session).alias("label"), F.sum("_size").over(session).alias("size")
     )
-    sessions = (
-        cells.withColumn("_after_pause", pause > micros(gap))
-        .withColumn("_pauses_before", F.count_if("_after_pause").over(in_order))
-        .select(*place, summary.alias(name))
-    )
+    numbered = number_sessions(cells, keys, "_first", "_last", gap)
+    sessions = numbered.select(*place, summary.alias(name))
     return join_groups(placed, sessions, place, "left").drop("_cell")

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.rows import names_where
-from emberlake.operators.joins import broadcast_if_fits, hashed_bytes
+from emberlake.functions.rows import fingerprint, names_where
+from emberlake.operators.joins import as_lookup, broadcast_if_fits, hashed_bytes
 
 
 class MergeError(ValueError):
@@ -77,10 +77,17 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
     ``change_type`` is inserted, updated or deleted. ``changed_columns`` names the differences of an
     update, joined by commas, and ``old`` and ``new`` hold the two rows as structs. Null equals
-    only null, and NaN equals NaN.
+    only null, and NaN equals NaN. Digests are compared first, so only rows that differ are shuffled.
     """
     _require_same_columns(old, new)
     values = [name for name in old.columns if name not in keys]
+    differing = as_lookup(
+        old.select(*keys, fingerprint(values).alias("old"))
+        .join(new.select(*keys, fingerprint(values).alias("new")), list(keys), "full")
+        .where(~F.equal_null("old", "new"))
+        .select(*keys)
+    )
+    old, new = (side.join(differing, list(keys), "left_semi") for side in (old, new))
     paired = old.select(*keys, F.struct(*values).alias("old")).join(
         new.select(*keys, F.struct(*values).alias("new")), list(keys), "full"
     )
@@ -88,7 +95,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
         F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     )
     changed = names_where({name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in values})
-    return paired.where(~F.equal_null("old", "new")).select(
+    return paired.select(
         *keys,
         change_type.alias("change_type"),
         F.when(change_type == "updated", changed).alias("changed_columns"),

@@ -1,12 +1,13 @@
 """Incremental ingestion: merge named batches into Bronze, each exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.incidents import INCIDENT_CSV, KEY, STANDARD_RULES
+from emberlake.operators.ranking import first_per_group
 from emberlake.operators.rules import RuleSet, tagged_schema
 from emberlake.operators.upsert import upsert
 from emberlake.plans.validation import Validation, validated
@@ -14,8 +15,9 @@ from emberlake.session import concurrently
 from emberlake.sources.batch_store import BatchStore
 from emberlake.sources.control import control_table
 from emberlake.sources.csv_files import CsvFormat
+from emberlake.sources.deliveries import Delivery, applied, applied_only, applied_rows
 from emberlake.sources.names import is_safe_name
-from emberlake.sources.versioned import VersionedTable
+from emberlake.sources.versioned import Publication, VersionedTable
 
 PROCESSED = "processed"
 SKIPPED = "skipped"
@@ -65,6 +67,32 @@ class BatchIngest:
         """Apply a batch of typed rows."""
         return self._offer(batch_id, lambda: rows)
 
+    def ingest_deliveries(self, deliveries: Sequence[Delivery], rows: DataFrame) -> list[str]:
+        """Apply a backlog whose rows carry a ``delivery_id``, and return the processed batch ids.
+
+        Bronze and the quarantine end as if the deliveries had been offered one by one, but Bronze
+        is rewritten only once, and all of them are recorded in that one publication.
+        """
+        base = self.bronze.latest()
+        done = set(base.batch_ids if base else ())
+        due = [delivery for delivery in applied(deliveries) if delivery.batch_id not in done]
+        if not due:
+            return []
+
+        snapshot = self._rows_of(base)
+        with validated(applied_only(rows, due), self.rules, within=["delivery_id"]) as batches:
+            latest = first_per_group(applied_rows(batches.valid, due), [KEY], [F.desc("batch_no")])
+            merged = upsert(snapshot, latest.select(*snapshot.columns), [KEY], batches.keys)
+            rejected = applied_rows(batches.rejected, due).drop("batch_no", "arrived_at")
+            version, _ = concurrently(
+                self.spark,
+                lambda: self.bronze.stage(merged),
+                lambda: self.quarantine.write_each(rejected),
+            )
+        batch_ids = [delivery.batch_id for delivery in due]
+        self.bronze.switch_to(version, base, batch_ids)
+        return batch_ids
+
     def set_aside(self, batch_id: str, batch: Validation) -> None:
         """Store a batch's rejected rows under its id. A clean batch leaves nothing behind."""
         if batch.rejected_records:
@@ -72,9 +100,7 @@ class BatchIngest:
 
     def current_rows(self) -> DataFrame:
         """Current Bronze, which is empty until the first batch is published."""
-        if current := self.bronze.latest():
-            return self.bronze.read(current)
-        return self._stamped(control_table(self.spark, [], self.csv.schema.struct().toDDL()), None)
+        return self._rows_of(self.bronze.latest())
 
     def rejected_rows(self) -> DataFrame:
         """The quarantined rows of all batches, with ``batch_id`` and their issues."""
@@ -91,14 +117,13 @@ class BatchIngest:
         with validated(read(), self.rules) as batch:
             merged = self._stamped(batch.valid, batch_id)
             if base:
-                snapshot = self._stamped(self.bronze.read(base), None)
-                merged = upsert(snapshot, merged, [KEY], batch.keys)
+                merged = upsert(self._rows_of(base), merged, [KEY], batch.keys)
             version, _ = concurrently(
                 self.spark,
                 lambda: self.bronze.stage(merged),
                 lambda: self.set_aside(batch_id, batch),
             )
-        self.bronze.switch_to(version, base, batch_id)
+        self.bronze.switch_to(version, base, [batch_id])
         return BatchResult(
             batch_id,
             PROCESSED,
@@ -108,6 +133,11 @@ class BatchIngest:
             self.bronze.location(version),
         )
 
+    def _rows_of(self, publication: Publication | None) -> DataFrame:
+        if publication:
+            return self._stamped(self.bronze.read(publication), None)
+        return self._stamped(control_table(self.spark, [], self.csv.schema.struct().toDDL()), None)
+
     def _stamped(self, rows: DataFrame, batch_id: str | None) -> DataFrame:
         if self.stamp_batch_id and "batch_id" not in rows.columns:
             return rows.withColumn("batch_id", F.lit(batch_id).cast("string"))

@@ -1,6 +1,6 @@
 """The step that full loads and batches share: judge every row once, then split and count."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -25,12 +25,12 @@ class Validation:
 
 
 @contextmanager
-def validated(rows: DataFrame, rules: RuleSet) -> Iterator[Validation]:
+def validated(rows: DataFrame, rules: RuleSet, within: Sequence[str] = ()) -> Iterator[Validation]:
     """Apply the rules, keeping the tagged rows cached while the block writes both parts.
 
     Bronze has one row for each incident, so repeated ids are rejected even if no rule says so.
     """
-    tagged = tag_issues(rows, rules.with_unique(KEY)).persist()
+    tagged = tag_issues(rows, rules.with_unique(KEY), within).persist()
     try:
         is_valid = ~has_issues()
         valid_records, rejected_records, null_keys, size = tagged.agg(

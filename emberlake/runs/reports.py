@@ -27,6 +27,8 @@ def _has_status(status: str) -> Column:
 
 def latest_runs(runs: DataFrame) -> DataFrame:
     """Each site's last run of every job, what was last published, and how many runs ago."""
+    outcome = ("status", "error_message", "finished_at", "published_version_path")
+    runs = materialize(runs.select(*_JOB, *_RUN_ORDER, *outcome))
     success = F.struct(
         F.struct(*_RUN_ORDER).alias("position"), "finished_at", "published_version_path"
     )

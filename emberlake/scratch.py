@@ -1,19 +1,26 @@
 """Working tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, survives the loss of executors, and tells the planner its true size.
-Results are lazy and may still read these tables, so they stay until the folder's owner expires
-them. Everything an application writes lies under ``emberlake-<application id>``.
+Results are lazy and may still read these tables, so they are removed only at the end of a
+:func:`working_tables` block. Without one they stay, under ``emberlake-<application id>``.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from emberlake.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -32,10 +39,25 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Give the block's working tables a new folder, and remove that folder when the block ends.
+
+    Results that were defined in the block must also be written or collected in it.
+    """
+    with Folder(spark, shared_folder(spark)).temporary("emberlake") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/emberlake-{application}/{label}-{uuid4().hex}"
+    parent = _block_folder.get() or f"{shared_folder(spark)}/emberlake-{application}"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """A Parquet table that grows by one write-once partition for each batch."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from emberlake.sources.control import control_table
 from emberlake.sources.names import require_safe_name
 from emberlake.sources.storage import Folder
 
@@ -21,18 +24,37 @@ class BatchStore:
         self._folder = Folder(spark, path)
         self._key = key
 
+    def _partition(self, batch: str | int) -> str:
+        return f"{self._key.name}={require_safe_name(str(batch), 'batch id')}"
+
+    def batches(self) -> list[str]:
+        """The batches that are stored."""
+        return [name.partition("=")[2] for name in self._folder.names()]
+
     def write(self, batch: str | int, rows: DataFrame) -> bool:
         """Store the rows of a batch, or return False if an earlier attempt already has."""
-        partition = f"{self._key.name}={require_safe_name(str(batch), 'batch id')}"
+        partition = self._partition(batch)
         if self._folder.contains(partition):
             return False
-        draft = self._folder.draft_path()
-        rows.write.parquet(draft)
-        self._folder.move_in(draft, partition)
+        with self._folder.temporary() as draft:
+            rows.write.mode("append").parquet(draft)
+            self._folder.move_in(draft, partition)
         return True
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The batch key and the ``schema`` columns of all batches; empty if there are none."""
+    def write_each(self, rows: DataFrame) -> None:
+        """:meth:`write` all batches that occur in the rows' key column, in a single pass."""
+        with self._folder.temporary() as draft:
+            rows.write.mode("append").partitionBy(self._key.name).parquet(draft)
+            for partition in Folder(self.spark, draft).names():
+                if not self._folder.contains(partition):
+                    self._folder.move_in(f"{draft}/{partition}", partition)
+
+    def read(self, schema: StructType, batches: Iterable[str | int] | None = None) -> DataFrame:
+        """The batch key and the ``schema`` columns of some stored batches, by default all."""
+        wanted = self.batches() if batches is None else batches
+        paths = [self._folder.path_of(self._partition(batch)) for batch in wanted]
         columns = StructType([self._key, *schema.fields])
-        paths = [self._folder.path] if self._folder.exists() else []
-        return self.spark.read.schema(columns).parquet(*paths).select(*columns.names)
+        if not paths:
+            return control_table(self.spark, [], columns.toDDL())
+        reader = self.spark.read.schema(columns).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(*columns.names)

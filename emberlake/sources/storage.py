@@ -49,9 +49,17 @@ class Folder:
         self._files.mkdirs(self._entry(name))
         return self.path_of(name)
 
-    def draft_path(self) -> str:
-        """An unused hidden path, in which to write what :meth:`move_in` then reveals at once."""
-        return self.path_of(f"_draft-{uuid4().hex}")
+    @contextmanager
+    def temporary(self, prefix: str = "_draft") -> Iterator[str]:
+        """A new subfolder under a random name, removed with what is left in it when the block ends.
+
+        By default it is hidden: a place to write what :meth:`move_in` then reveals at once.
+        """
+        created = self.make(f"{prefix}-{uuid4().hex}")
+        try:
+            yield created
+        finally:
+            self._files.delete(self._hadoop_path(created), True)
 
     def move_in(self, source: str, name: str) -> None:
         """Rename ``source`` to the entry ``name``, which must be new."""
@@ -72,13 +80,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small new UTF-8 file that readers see either whole or not at all."""
-        draft = self.draft_path()
-        stream = self._files.create(self._hadoop_path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move_in(draft, name)
+        with self.temporary() as draft:
+            stream = self._files.create(self._hadoop_path(f"{draft}/{name}"), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.move_in(f"{draft}/{name}", name)
 
     @contextmanager
     def attempt(self, name: str) -> Iterator[str]:

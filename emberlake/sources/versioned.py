@@ -10,7 +10,7 @@ version contains, so a batch is never published without being recorded, nor the
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -131,21 +131,20 @@ class VersionedTable:
         return version
 
     def switch_to(
-        self, version: Version, replacing: Publication | None, batch_id: str | None = None
+        self, version: Version, replacing: Publication | None, batch_ids: Sequence[str] = ()
     ) -> Publication:
         """Make a staged version current, provided that ``replacing`` still is.
 
-        If this fails, the version stays in storage unpublished and readers notice nothing.
+        ``batch_ids`` are the batches that it adds. If this fails, the version stays in storage
+        unpublished and readers notice nothing.
         """
-        batch_ids = list(replacing.batch_ids) if replacing else []
-        if batch_id is not None:
-            batch_ids.append(require_safe_name(batch_id, "batch id"))
+        earlier = replacing.batch_ids if replacing else []
         publication = Publication(
             version.version_id,
             version.row_count,
             version.schema,
             sequence=replacing.sequence + 1 if replacing else 1,
-            batch_ids=batch_ids,
+            batch_ids=earlier + [require_safe_name(name, "batch id") for name in batch_ids],
             published_at=datetime.now(UTC).isoformat(),
         )
         record = json.dumps(asdict(publication)) + "\n"

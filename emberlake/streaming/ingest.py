@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.plans.batches import BatchIngest
-from emberlake.sources.deliveries import rows_of
+from emberlake.scratch import materialize_measuring
 from emberlake.streaming.inbox import Inbox
-from emberlake.streaming.job import StreamJob, cached
+from emberlake.streaming.job import StreamJob
 
 
 class InboxIngest(StreamJob):
-    """Offers each delivery that arrives in an :class:`Inbox` to ``ingest``, in arrival order."""
+    """Applies the deliveries that arrive in an :class:`Inbox`, with one version per micro-batch."""
 
     def __init__(self, ingest: BatchIngest, source: str, target: str):
         super().__init__(ingest.spark, source, target)
@@ -21,11 +21,10 @@ class InboxIngest(StreamJob):
         return self.inbox.stream_csv(self.ingest.csv)
 
     def store(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(rows):
-            newest = rows.agg(F.max("delivery_id")).first()[0] or 0
-            for delivery in self.inbox.deliveries():
-                if delivery.delivery_id <= newest:
-                    self.ingest.ingest_rows(delivery.batch_id, rows_of(rows, delivery))
+        # A micro-batch has no known size and cannot be pruned; as a table it is parsed only once.
+        rows, newest = materialize_measuring(rows, F.coalesce(F.max("delivery_id"), F.lit(0)))
+        arrived = [d for d in self.inbox.deliveries() if d.delivery_id <= newest]
+        self.ingest.ingest_deliveries(arrived, rows)
 
     def result(self) -> DataFrame:
         return self.ingest.current_rows()

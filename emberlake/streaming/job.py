@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.scratch import working_tables
+from emberlake.session import STATE_STORE_SETTINGS, defaults
+
 
 class StreamJob(ABC):
     """Reads the files that arrive in ``source``, and keeps results and checkpoint in ``target``.
@@ -37,14 +40,19 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else just until all files present are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with defaults(self.spark, STATE_STORE_SETTINGS):
+            return writer.start()
+
+    def _process(self, rows: DataFrame, micro_batch: int) -> None:
+        with working_tables(self.spark):
+            self.store(rows, micro_batch)
 
     def catch_up(self) -> None:
         """Process all files that have arrived since the last run, and stop."""

@@ -1,12 +1,12 @@
 """Tables that streams write. A micro-batch adds only its own rows, once, and rewrites nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emberlake.operators.joins import join_groups
+from emberlake.operators.joins import as_lookup, join_groups
 from emberlake.operators.ranking import first_per_group
 from emberlake.sources.batch_store import BatchStore
 
@@ -28,9 +28,17 @@ class AppendLog:
         if not self._store.write(micro_batch, rows.select(*self.schema.names)):
             rows.write.format("noop").mode("append").save()
 
-    def entries(self) -> DataFrame:
-        """All rows, with the ``micro_batch`` that added each."""
-        return self._store.read(self.schema)
+    def micro_batches(self) -> list[int]:
+        """The micro-batches that have written, in order."""
+        return sorted(map(int, self._store.batches()))
+
+    def entries(self, micro_batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some micro-batches, by default all, with the ``micro_batch`` of each."""
+        return self._store.read(self.schema, micro_batches)
+
+    def added_by(self, micro_batch: int) -> DataFrame:
+        """The rows that one micro-batch wrote."""
+        return self.entries([micro_batch]).drop(MICRO_BATCH)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -38,22 +46,40 @@ class AppendLog:
 
 
 class ChangeLog(AppendLog):
-    """A keyed table to which each micro-batch adds the new values of the keys that it changed."""
+    """A keyed table to which each micro-batch adds the new values of the keys that it changed.
+
+    Every ``snapshot_every`` micro-batches the whole table is saved as well, so reading it takes
+    one snapshot and a few changes however long the stream has run.
+    """
+
+    snapshot_every = 50
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, f"{path}/changes", schema)
         self.keys = keys
+        self._snapshots = AppendLog(spark, f"{path}/snapshots", self.schema)
+
+    def write(self, micro_batch: int, rows: DataFrame) -> None:
+        """Add the changes of a micro-batch, and a snapshot if one is due."""
+        super().write(micro_batch, rows)
+        if (micro_batch + 1) % self.snapshot_every == 0:
+            self._snapshots.write(micro_batch, self.before(micro_batch + 1))
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self._latest(self.entries())
+        return self.before(max(self.micro_batches(), default=0) + 1)
 
     def before(self, micro_batch: int, among: DataFrame | None = None) -> DataFrame:
         """The table as a micro-batch found it, or only the keys that occur ``among`` some rows."""
-        earlier = self.entries().where(F.col(MICRO_BATCH) < micro_batch)
+        snapshot = [number for number in self._snapshots.micro_batches() if number < micro_batch][-1:]
+        since = max(snapshot, default=-1)
+        changes = [number for number in self.micro_batches() if since < number < micro_batch]
+        entries = self.entries(changes)
+        if snapshot:
+            entries = entries.unionByName(self._snapshots.entries(snapshot))
         if among is not None:
-            earlier = join_groups(earlier, among.select(*self.keys), self.keys, "left_semi")
-        return self._latest(earlier)
-
-    def _latest(self, entries: DataFrame) -> DataFrame:
-        return first_per_group(entries, self.keys, [F.desc(MICRO_BATCH)]).drop(MICRO_BATCH)
+            wanted = as_lookup(among.select(*self.keys))
+            entries = join_groups(entries, wanted, self.keys, "left_semi")
+        if len(snapshot + changes) > 1:
+            entries = first_per_group(entries, self.keys, [F.desc(MICRO_BATCH)])
+        return entries.drop(MICRO_BATCH)

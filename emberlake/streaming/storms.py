@@ -7,36 +7,22 @@ old those are, and builds them again.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import time_cell
 from emberlake.incidents import KEY, priority
-from emberlake.operators.joins import join_groups
-from emberlake.operators.sessions import with_sessions
-from emberlake.streaming.job import cached
+from emberlake.operators.joins import as_lookup, join_groups
+from emberlake.operators.sessions import SESSION, number_sessions
+from emberlake.scratch import materialize_measuring
 from emberlake.streaming.records import RecordStreamJob
-from emberlake.streaming.stores import MICRO_BATCH, AppendLog, ChangeLog
+from emberlake.streaming.stores import AppendLog, ChangeLog
 
 _SESSION_KEY = ("service", "first_created_at")
+_SPAN = ("first_created_at", "last_created_at")
 _PLACE = ("service", "cell")
 
 
-def summarise_sessions(sightings: DataFrame, gap: timedelta) -> DataFrame:
-    """The span, distinct incidents and worst priority of each session of a service."""
-    return (
-        with_sessions(
-            sightings, ["service"], time="created_at", gap=gap, label="created_at", name="session"
-        )
-        .groupBy("service", F.col("session.label").alias("first_created_at"))
-        .agg(
-            F.max("created_at").alias("last_created_at"),
-            F.count_distinct(KEY).alias("incident_count"),
-            F.min("priority").alias("worst_priority"),
-        )
-    )
-
-
 class IncidentStorms(RecordStreamJob):
     """Keeps all sessions of valid records, and reports those with enough different incidents."""
 
@@ -75,31 +61,42 @@ class IncidentStorms(RecordStreamJob):
 
     def store(self, rows: DataFrame, micro_batch: int) -> None:
         self.sightings.write(micro_batch, rows)
-        sightings = self.sightings.entries()
-        new_cells = sightings.where(F.col(MICRO_BATCH) == micro_batch).select(*_PLACE)
-        with cached(self._reopened_cells(new_cells, micro_batch)) as reopened:
-            affected = new_cells.unionByName(reopened.select(*_PLACE)).distinct()
-            rebuilt = summarise_sessions(
-                join_groups(sightings, affected, _PLACE, "left_semi"), self.gap
-            )
-            changes = (
-                rebuilt.unionByName(reopened.select(*_SESSION_KEY), allowMissingColumns=True)
-                .groupBy(*_SESSION_KEY)
-                .agg(*[F.max(name).alias(name) for name in rebuilt.columns[len(_SESSION_KEY) :]])
+        spans, earliest_cell = materialize_measuring(
+            self._touched_spans(micro_batch), F.min(time_cell("session_start", self.gap))
+        )
+        covered = F.sequence(*[time_cell(end, self.gap) for end in _SPAN])
+        cells = spans.select("service", "session_start", F.explode(covered).alias("cell")).distinct()
+        # Parquet statistics let this filter skip the files of micro-batches that lie further back.
+        recent = self.sightings.read().where(F.col("cell") >= earliest_cell)
+        rebuilt = (
+            join_groups(recent, as_lookup(cells), _PLACE)
+            .groupBy("service", F.col("session_start").alias("first_created_at"))
+            .agg(
+                F.max("created_at").alias("last_created_at"),
+                F.count_distinct(KEY).alias("incident_count"),
+                F.min("priority").alias("worst_priority"),
             )
-            self.sessions.write(micro_batch, changes)
-
-    def _reopened_cells(self, new_cells: DataFrame, micro_batch: int) -> DataFrame:
-        """Every cell of each stored session that lies in or next to a cell with new records."""
-        stored = self.sessions.before(micro_batch).where(F.isnotnull("last_created_at"))
-        first = time_cell("first_created_at", self.gap)
-        last = time_cell("last_created_at", self.gap)
-        reach = stored.withColumn("cell", F.explode(F.sequence(first - 1, last + 1)))
+        )
+        merged_away = spans.where("NOT is_new AND first_created_at > session_start")
+        changes = rebuilt.unionByName(merged_away.select(*_SESSION_KEY), allowMissingColumns=True)
+        self.sessions.write(micro_batch, changes)
+
+    def _touched_spans(self, micro_batch: int) -> DataFrame:
+        """The new cells and the stored sessions that they reach, each with its ``session_start``."""
+        stored = self.sessions.before(micro_batch).select("service", *_SPAN).dropna()
+        new = (
+            self.sightings.added_by(micro_batch)
+            .groupBy(*_PLACE)
+            .agg(F.min("created_at").alias(_SPAN[0]), F.max("created_at").alias(_SPAN[1]))
+        )
+        session = Window.partitionBy("service", SESSION)
+        spans = new.unionByName(stored, allowMissingColumns=True)
         return (
-            join_groups(reach, new_cells.distinct(), _PLACE, "left_semi")
-            .select(*_SESSION_KEY, "last_created_at")
-            .distinct()
-            .withColumn("cell", F.explode(F.sequence(first, last)))
+            number_sessions(spans, ["service"], *_SPAN, self.gap)
+            .withColumn("session_start", F.min("first_created_at").over(session))
+            .withColumn("new_cells", F.count("cell").over(session))
+            .where(F.col("new_cells") > 0)
+            .select("service", *_SPAN, "session_start", F.isnotnull("cell").alias("is_new"))
         )
 
     def result(self) -> DataFrame:

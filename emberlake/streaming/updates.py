@@ -8,9 +8,10 @@ from emberlake.incidents import KEY, OPEN, RESOLVED, SCHEMA, STANDARD_RULES, pri
 from emberlake.operators.rules import RuleSet
 from emberlake.plans.gold import SUMMARY_GRAIN, SUMMARY_TOTALS, summary_totals, with_mean_duration
 from emberlake.plans.silver import enrich
+from emberlake.scratch import materialize
 from emberlake.streaming.inbox import Inbox
-from emberlake.streaming.job import StreamJob, cached
-from emberlake.streaming.stores import MICRO_BATCH, AppendLog, ChangeLog
+from emberlake.streaming.job import StreamJob
+from emberlake.streaming.stores import AppendLog, ChangeLog
 
 _GRAIN_COLUMNS = "created_date date, service string, region string, severity string"
 
@@ -23,14 +24,20 @@ class UpdateStreamJob(StreamJob):
     ):
         super().__init__(spark, source, target)
         self.inbox = Inbox(spark, source)
-        self.rules = rules
+        self.rules = rules.with_unique(KEY)
 
     def stream(self) -> DataFrame:
         return self.inbox.stream_parquet(SCHEMA.struct())
 
-    def updates(self, rows: DataFrame) -> DataFrame:
-        """The valid rows of a micro-batch, without those of replayed and unsafe deliveries."""
-        return valid_batch_rows(rows, self.inbox.deliveries(), self.rules)
+    def updates(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The valid rows of a micro-batch, without those of replayed and unsafe deliveries.
+
+        Only the given ``columns`` and those that the rules read are kept. They are stored, because
+        a micro-batch has no known size and every pass over it reads all of its columns.
+        """
+        needed = dict.fromkeys(["delivery_id", KEY, *columns, *self.rules.columns])
+        stored = materialize(rows.select(*needed))
+        return valid_batch_rows(stored, self.inbox.deliveries(), self.rules)
 
 
 class LiveSummary(UpdateStreamJob):
@@ -49,21 +56,22 @@ class LiveSummary(UpdateStreamJob):
         return ChangeLog(self.spark, f"{self.target}/totals", columns, keys=SUMMARY_GRAIN)
 
     def store(self, rows: DataFrame, micro_batch: int) -> None:
-        self.states.write(micro_batch, enrich(latest_states(self.updates(rows))))
-        arriving = self.states.entries().where(F.col(MICRO_BATCH) == micro_batch)
+        inputs = ("created_at", "resolved_at", "service", "region", "severity", "status")
+        self.states.write(micro_batch, enrich(latest_states(self.updates(rows, *inputs))))
+        arriving = self.states.added_by(micro_batch)
         replaced = self.states.before(micro_batch, among=arriving)
 
         def contribution(states: DataFrame, sign: int) -> DataFrame:
             totals = states.groupBy(*SUMMARY_GRAIN).agg(*summary_totals())
             return totals.withColumns({name: F.col(name) * sign for name in SUMMARY_TOTALS})
 
-        with cached(contribution(arriving, 1).unionByName(contribution(replaced, -1))) as changes:
-            updated = (
-                changes.unionByName(self.totals.before(micro_batch, among=changes))
-                .groupBy(*SUMMARY_GRAIN)
-                .agg(*[F.sum(name).alias(name) for name in SUMMARY_TOTALS])
-            )
-            self.totals.write(micro_batch, updated)
+        changes = materialize(contribution(arriving, 1).unionByName(contribution(replaced, -1)))
+        updated = (
+            changes.unionByName(self.totals.before(micro_batch, among=changes))
+            .groupBy(*SUMMARY_GRAIN)
+            .agg(*[F.sum(name).alias(name) for name in SUMMARY_TOTALS])
+        )
+        self.totals.write(micro_batch, updated)
 
     def result(self) -> DataFrame:
         return with_mean_duration(self.totals.read().where(F.col("incident_count") > 0))
@@ -114,10 +122,10 @@ class StatusTransitions(UpdateStreamJob):
         )
 
     def store(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(self.updates(rows).select(*self.states.schema.names)) as arriving:
-            remembered = self.states.before(micro_batch, among=arriving)
-            self.events.write(micro_batch, transitions(arriving.unionByName(remembered)))
-            self.states.write(micro_batch, latest_states(arriving))
+        arriving = self.updates(rows, "status", "severity").select(*self.states.schema.names)
+        self.states.write(micro_batch, latest_states(arriving))
+        remembered = self.states.before(micro_batch, among=self.states.added_by(micro_batch))
+        self.events.write(micro_batch, transitions(arriving.unionByName(remembered)))
 
     def result(self) -> DataFrame:
         return self.events.read()

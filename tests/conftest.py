@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from emberlake.operators import partitions
 from emberlake.plans.lake import Lake
 from emberlake.scratch import CHECKPOINT_SETTING
 from emberlake.session import build_session
@@ -78,7 +77,6 @@ def lake(tmp_path) -> Lake:
 
 
 @pytest.fixture
-def large_inputs(monkeypatch, settings) -> None:
+def large_inputs(settings) -> None:
     """Have small tables planned like large ones: measured first, and never broadcast unasked."""
-    monkeypatch.setattr(partitions, "SMALL_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -1,14 +1,17 @@
 """Incremental ingestion: order, replays, quarantine and recovery."""
 
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberlake.incidents import KEY
 from emberlake.operators.rules import ISSUES, RuleSet
 from emberlake.plans.batches import PROCESSED, REFUSED, SKIPPED, BatchIngest
 from emberlake.sources.batch_store import BatchStore
-from emberlake.sources.deliveries import applied, in_arrival_order
+from emberlake.sources.deliveries import Delivery, applied, in_arrival_order
 from emberlake.sources.versioned import BrokenTableError, VersionedTable
 from tests.support import at, fail_with, incident, incidents, rows, table, write_csv
 
@@ -96,3 +99,29 @@ def test_first_safe_delivery_of_each_id_is_applied_in_arrival_order(spark):
         "delivery_id long, batch_id string, arrived_at timestamp",
     )
     assert [d.delivery_id for d in applied(in_arrival_order(register))] == [2, 5, 1]
+
+
+def test_backlog_ends_as_single_batches_do_but_rewrites_bronze_once(spark, ingest, tmp_path):
+    contents = {
+        Delivery(1, "known"): [incident(1, status="?")],
+        Delivery(2, "007"): [incident(1), incident(2), incident(3), incident(3)],
+        Delivery(3, "hollow"): [],
+        Delivery(4, "007"): [incident(4)],
+        Delivery(5, "last"): [incident(1, root_cause=None), incident(2, status="?"), incident(3)],
+    }
+    at_once = BatchIngest(spark, tmp_path / "bronze", tmp_path / "quarantine")
+    for each in (ingest, at_once):
+        each.ingest_rows("known", incidents(spark, incident(2, service="old"), incident(9)))
+    parts = []
+    for delivery, records in contents.items():
+        batch = incidents(spark, *records)
+        ingest.ingest_rows(delivery.batch_id, batch)
+        parts.append(batch.withColumn("delivery_id", F.lit(delivery.delivery_id)))
+    backlog = reduce(DataFrame.union, parts)
+
+    assert at_once.ingest_deliveries(list(contents), backlog) == ["007", "hollow", "last"]
+    assert at_once.ingest_deliveries(list(contents), backlog) == []
+    assert len(at_once.bronze.publications()) == 2
+    assert at_once.bronze.current().batch_ids == ingest.bronze.current().batch_ids
+    assert rows(at_once.current_rows()) == rows(ingest.current_rows())
+    assert rows(at_once.rejected_rows()) == rows(ingest.rejected_rows())

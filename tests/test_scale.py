@@ -1,7 +1,9 @@
 """What keeps the jobs fast on large input: pruned scans, few shuffles and balanced tasks."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +13,8 @@ from emberlake.operators import joins
 from emberlake.operators.rules import RuleSet, has_issues, tag_issues
 from emberlake.operators.running import BLOCK, in_blocks
 from emberlake.plans import gold
-from emberlake.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from emberlake.scratch import CHECKPOINT_SETTING, materialize, shared_folder, working_tables
+from emberlake.session import concurrently, defaults
 from emberlake.sources.control import control_rows
 from emberlake.tables import Tables
 from tests.support import executed_plan, table
@@ -85,3 +88,22 @@ def test_oversized_control_table_is_an_error_and_never_cut_short(spark):
     assert len(control_rows(spark.range(3), "rules", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rules"):
         control_rows(spark.range(4), "rules", limit=3)
+
+
+def test_block_removes_its_own_working_tables_and_no_others(spark):
+    def file_of_new_table() -> Path:
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    earlier = file_of_new_table()
+    with working_tables(spark):
+        own = [file_of_new_table(), *concurrently(spark, file_of_new_table)]
+        assert all(file.exists() for file in own)
+    assert [file.exists() for file in (earlier, *own)] == [True, False, False]
+
+
+def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    with defaults(spark, {"spark.sql.shuffle.partitions": "1", "emberlake.unset": "given"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("emberlake.unset") == "given"
+    assert spark.conf.get("emberlake.unset", None) is None

@@ -11,9 +11,10 @@ from emberlake.streaming.inbox import Inbox
 from emberlake.streaming.ingest import InboxIngest
 from emberlake.streaming.job import StreamJob
 from emberlake.streaming.records import HourlyCounts, RejectRateAlerts, RuleRouting
+from emberlake.streaming.stores import ChangeLog
 from emberlake.streaming.storms import IncidentStorms
 from emberlake.streaming.updates import LiveSummary, StatusTransitions
-from tests.support import at, incident, open_incident, rows, write_csv, write_parquet
+from tests.support import at, incident, open_incident, rows, table, write_csv, write_parquet
 
 
 class Feed:
@@ -135,3 +136,16 @@ def test_inbox_batches_are_applied_once_and_in_arrival_order(spark, feed, lake):
     assert ingest.bronze.current().batch_ids == ["z", "hollow", "a"]
     assert rows(ingest.current_rows(), KEY, "affected_users") == [("INC-1", 99)]
     assert rows(ingest.rejected_rows(), "batch_id", KEY) == [("z", "INC-2")] * 2
+
+
+def test_change_log_is_read_from_its_last_snapshot(spark, tmp_path):
+    log = ChangeLog(spark, tmp_path / "log", "key string, value int", keys=["key"])
+    log.snapshot_every = 2
+    assert log.read().isEmpty()
+    for micro_batch, key in enumerate(["a", None, "b", "a", None]):
+        log.write(micro_batch, table(spark, [(key, micro_batch)], "key string, value int"))
+    assert rows(log.read()) == [(None, 4), ("a", 3), ("b", 2)]
+    assert rows(log.before(3)) == [(None, 1), ("a", 0), ("b", 2)]
+    assert rows(log.before(4, among=log.added_by(4))) == [(None, 1)]
+    folders = {tuple(file.split("/")[-3:-1]) for file in log.read().inputFiles()}
+    assert folders == {("snapshots", "micro_batch=3"), ("changes", "micro_batch=4")}
