@@ -10,6 +10,7 @@ from emberlake.functions.times import elapsed_micros, micros
 from emberlake.incidents import KEY, cause, duration_seconds, has_cause
 from emberlake.operators.asof import asof_join
 from emberlake.operators.joins import as_lookup, join_groups
+from emberlake.operators.partitions import task_group
 from emberlake.operators.running import accumulate, in_blocks
 from emberlake.scratch import materialize
 
@@ -52,12 +53,16 @@ def frequent_causes(silver: DataFrame, share: float = 0.01) -> DataFrame:
     Tasks exchange fixed-size frequent-items sketches instead of the long tail of causes. A sketch
     of m items miscounts by at most 3.5/m of the rows, here less than a quarter of ``share``.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    leaders = F.call_function("approx_top_k", F.col("cause"), F.lit(reported), F.lit(tracked))
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("cause"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, reported)
     return (
         _explained(silver)
+        .groupBy("severity", task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("severity")
-        .agg(leaders.alias("leaders"), F.count("*").alias("severity_total"))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("severity_total"))
         .select("severity", F.inline("leaders").alias("cause", "approx_count"), "severity_total")
         .where(F.col("approx_count") >= 0.75 * share * F.col("severity_total"))
     )

@@ -40,13 +40,18 @@ def cascades(silver: DataFrame, gap: timedelta = timedelta(minutes=10)) -> DataF
         incidents = with_sessions(
             incidents, ["region", link], time="created_at", gap=gap, label="number", name=f"by_{link}"
         )
+    # A session of one links nothing, so its incident stands for no edge.
+    by_service, by_cause = (
+        F.when(F.col(f"{session}.size") > 1, F.col(f"{session}.label"))
+        for session in ("by_service", "by_cause")
+    )
     members = materialize(
         incidents.select(
             KEY,
             "created_at",
             "service",
-            F.coalesce("by_service.label", "number").alias("node"),
-            F.coalesce("by_cause.label", "number").alias("neighbour"),
+            F.coalesce(by_service, by_cause, "number").alias("node"),
+            by_cause.alias("neighbour"),
         )
     )
     components = connected_components(members.select("node", "neighbour").toDF("a", "b"))

@@ -54,8 +54,10 @@ def _csv(options: argparse.Namespace) -> CsvFormat:
 
 
 def _batch_ingest(spark: SparkSession, options: argparse.Namespace) -> BatchIngest:
-    lake = options.lake
-    return BatchIngest(spark, lake.bronze, lake.batch_quarantine, _csv(options), options.rules)
+    lake, csv = options.lake, _csv(options)
+    return BatchIngest(
+        spark, lake.bronze, lake.batch_quarantine, csv, options.rules, run_log_path=lake.run_log
+    )
 
 
 def _of_runs(runs: Mapping[str, Run]) -> Outcome:

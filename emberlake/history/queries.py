@@ -64,6 +64,14 @@ def stale_overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
     return states.stale_overwrites(_states(Tables(spark, folder)))
 
 
+def unapplied_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents that are stale in Bronze, or missing from it, as their last update was rejected."""
+    tables = Tables(spark, folder)
+    return states.rejected_last_updates(
+        tables.valid_incidents(), tables.batch_rows(), tables.deliveries()
+    )
+
+
 def silver_gate_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """Batch rows that pass the rules yet would block Silver, and what replaces them."""
     return states.gate_offenders(_updates(Tables(spark, folder)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.incidents import COLUMNS, KEY, OPEN, RESOLVED, STANDARD_RULES
 from emberlake.operators.ranking import first_per_group
-from emberlake.operators.rules import RuleSet, keep_valid
+from emberlake.operators.rules import ISSUES, RuleSet, keep_valid, tag_issues, with_issue_text
 from emberlake.operators.upsert import upsert
 from emberlake.plans.silver import bad_derived_fields, bad_lifecycle, enrich
 from emberlake.scratch import materialize
@@ -109,3 +109,36 @@ def gate_offenders(updates: DataFrame) -> DataFrame:
         F.lead("batch_id").over(timeline()).alias("replaced_by"),
         F.lead(~offends, default=False).over(timeline()).alias("mended"),
     ).where(offends)
+
+
+def rejected_last_updates(
+    bronze: DataFrame,
+    rows: DataFrame,
+    deliveries: Sequence[Delivery],
+    rules: RuleSet = STANDARD_RULES,
+) -> DataFrame:
+    """Incidents on which Bronze lags behind the sender, because their last update was rejected.
+
+    Gives that update's batch and issues, and the batch and status of the row that Bronze shows
+    instead, if any. Of several copies in one batch, the issues that sort last are given.
+    """
+    tagged = tag_issues(applied_only(rows, deliveries), rules, within=["delivery_id"])
+    sent = with_issue_text(applied_rows(tagged, deliveries)).where(F.isnotnull(KEY))
+    accepted = F.when(F.col(ISSUES) == "", F.struct("batch_no", "batch_id", "status"))
+    return (
+        all_states(bronze.withColumn(ISSUES, F.lit("")), sent)
+        .groupBy(KEY)
+        .agg(
+            F.max(F.struct("batch_no", "batch_id", ISSUES)).alias("last"),
+            F.max(accepted).alias("stored"),
+        )
+        .where(F.col(f"last.{ISSUES}") != "")
+        .select(
+            KEY,
+            "last.batch_id",
+            f"last.{ISSUES}",
+            F.isnotnull("stored").alias("in_bronze"),
+            F.col("stored.batch_id").alias("stored_batch_id"),
+            F.col("stored.status").alias("stored_status"),
+        )
+    )

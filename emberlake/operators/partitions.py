@@ -1,7 +1,9 @@
 """Giving costly steps enough tasks. Spark sizes partitions by bytes, not by the work they cause."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+TASKS_PER_GROUP = 1_000
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -21,6 +23,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def task_group() -> Column:
+    """A key for merging sketches in two steps, so that no task gets one from every other task."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_GROUP).alias("task_group")
+
+
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Shuffle by ``key`` only if the input has too few files and bytes to give each core a part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,6 +1,7 @@
 """Incremental ingestion: merge named batches into Bronze, each exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from emberlake.sources.control import control_table
 from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.deliveries import Delivery, applied, applied_only, applied_rows
 from emberlake.sources.names import is_safe_name
+from emberlake.sources.run_log import BATCH_JOB, Run, RunLog
 from emberlake.sources.versioned import Publication, VersionedTable
 
 PROCESSED = "processed"
@@ -40,7 +42,8 @@ class BatchIngest:
 
     All progress is in storage. After a stop at any point, offer the same batches to a new instance:
     those that were published are skipped, and the interrupted one runs again without leaving
-    copies. With ``stamp_batch_id``, each Bronze row also names the batch that supplied it.
+    copies. With ``stamp_batch_id``, each Bronze row also names the batch that supplied it. With a
+    ``run_log_path``, every attempt to change Bronze is logged there.
     """
 
     def __init__(
@@ -50,11 +53,14 @@ class BatchIngest:
         quarantine_path: str,
         csv: CsvFormat = INCIDENT_CSV,
         rules: RuleSet = STANDARD_RULES,
+        *,
         stamp_batch_id: bool = False,
+        run_log_path: str | None = None,
     ):
         self.spark = spark
         self.bronze = VersionedTable(spark, bronze_path)
         self.quarantine = BatchStore(spark, quarantine_path)
+        self.run_log = RunLog(spark, run_log_path) if run_log_path else None
         self.csv = csv
         self.rules = rules
         self.stamp_batch_id = stamp_batch_id
@@ -79,18 +85,13 @@ class BatchIngest:
         if not due:
             return []
 
-        snapshot = self._rows_of(base)
-        with validated(applied_only(rows, due), self.rules, within=["delivery_id"]) as batches:
+        batch_ids = [delivery.batch_id for delivery in due]
+        with self._attempt(applied_only(rows, due), within=["delivery_id"]) as (run, batches):
+            snapshot = self._rows_of(base)
             latest = first_per_group(applied_rows(batches.valid, due), [KEY], [F.desc("batch_no")])
-            merged = upsert(snapshot, latest.select(*snapshot.columns), [KEY], batches.keys)
+            merged = upsert(snapshot, latest.select(*snapshot.columns), [KEY], batches.valid_keys)
             rejected = applied_rows(batches.rejected, due).drop("batch_no", "arrived_at")
-            version, _ = concurrently(
-                self.spark,
-                lambda: self.bronze.stage(merged),
-                lambda: self.quarantine.write_each(rejected),
-            )
-        batch_ids = [delivery.batch_id for delivery in due]
-        self.bronze.switch_to(version, base, batch_ids)
+            self._publish(run, merged, lambda: self.quarantine.write_each(rejected), base, batch_ids)
         return batch_ids
 
     def set_aside(self, batch_id: str, batch: Validation) -> None:
@@ -114,25 +115,47 @@ class BatchIngest:
         if base and batch_id in base.batch_ids:
             return BatchResult(batch_id, SKIPPED)
 
-        with validated(read(), self.rules) as batch:
+        with self._attempt(read()) as (run, batch):
             merged = self._stamped(batch.valid, batch_id)
             if base:
-                merged = upsert(self._rows_of(base), merged, [KEY], batch.keys)
-            version, _ = concurrently(
-                self.spark,
-                lambda: self.bronze.stage(merged),
-                lambda: self.set_aside(batch_id, batch),
-            )
-        self.bronze.switch_to(version, base, [batch_id])
+                merged = upsert(self._rows_of(base), merged, [KEY], batch.valid_keys)
+            self._publish(run, merged, lambda: self.set_aside(batch_id, batch), base, [batch_id])
         return BatchResult(
             batch_id,
             PROCESSED,
             batch.valid_records,
             batch.rejected_records,
-            version.row_count,
-            self.bronze.location(version),
+            run.output_records,
+            run.published_version_path,
         )
 
+    @contextmanager
+    def _attempt(
+        self, rows: DataFrame, within: Sequence[str] = ()
+    ) -> Iterator[tuple[Run, Validation]]:
+        """Validate rows as one run, whose outcome is that of the block."""
+        run = Run(BATCH_JOB)
+        with (
+            self.run_log.recording(run) if self.run_log else nullcontext(),
+            validated(rows, self.rules, within) as checked,
+        ):
+            run.input_records = checked.valid_records + checked.rejected_records
+            yield run, checked
+
+    def _publish(
+        self,
+        run: Run,
+        merged: DataFrame,
+        store_rejects: Callable[[], None],
+        base: Publication | None,
+        batch_ids: Sequence[str],
+    ) -> None:
+        """Write Bronze and the quarantine side by side, and switch only once both are in place."""
+        version, _ = concurrently(self.spark, lambda: self.bronze.stage(merged), store_rejects)
+        self.bronze.switch_to(version, base, batch_ids)
+        run.output_records = version.row_count
+        run.published_version_path = self.bronze.location(version)
+
     def _rows_of(self, publication: Publication | None) -> DataFrame:
         if publication:
             return self._stamped(self.bronze.read(publication), None)

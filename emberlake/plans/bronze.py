@@ -34,10 +34,10 @@ def load_rows(
     spark = rows.sparkSession
     bronze, quarantine = VersionedTable(spark, bronze_path), VersionedTable(spark, quarantine_path)
     old_bronze, old_quarantine = bronze.latest(), quarantine.latest()
-    with validated(rows, rules) as checked:
+    with validated(rows, rules, under=bronze_path) as checked:
         valid, rejected = concurrently(
             spark,
-            lambda: bronze.stage(checked.valid, expected_rows=checked.valid_records),
+            lambda: bronze.adopt(checked.valid_folder, rows.schema, checked.valid_records),
             lambda: quarantine.stage(checked.rejected, expected_rows=checked.rejected_records),
         )
     quarantine.switch_to(rejected, old_quarantine)

@@ -4,42 +4,69 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from emberlake.incidents import KEY
 from emberlake.operators.joins import hashed_bytes
-from emberlake.operators.rules import RuleSet, has_issues, split_tagged, tag_issues
+from emberlake.operators.rules import RuleSet, mark_repeats, tag_issues
 from emberlake.operators.upsert import KeyProfile
+from emberlake.scratch import scratch_folder, working_tables
+from emberlake.sources.storage import Folder
 
 
 @dataclass(frozen=True)
 class Validation:
-    """The two parts of an input, their sizes, and the profile of the valid rows' keys."""
+    """The two parts of an input and their sizes. The valid rows are Parquet in ``valid_folder``."""
 
     valid: DataFrame
     rejected: DataFrame
     valid_records: int
     rejected_records: int
-    keys: KeyProfile
+    valid_keys: KeyProfile
+    valid_folder: str
+
+
+def _write_split(judged: DataFrame, path: str) -> dict[str, int]:
+    """Write rows to one subfolder for each value of ``is_valid``, and measure them on the way."""
+    is_valid, observation = F.col("is_valid"), Observation()
+    measured = judged.observe(
+        observation,
+        F.count_if(is_valid).alias("valid"),
+        F.count_if(~is_valid).alias("rejected"),
+        F.count_if(is_valid & F.isnull(KEY)).alias("null_keys"),
+        F.coalesce(F.sum(F.when(is_valid, hashed_bytes([KEY]))), F.lit(0)).alias("key_bytes"),
+    )
+    measured.write.mode("append").partitionBy("is_valid").parquet(path)
+    return observation.get
 
 
 @contextmanager
-def validated(rows: DataFrame, rules: RuleSet, within: Sequence[str] = ()) -> Iterator[Validation]:
-    """Apply the rules, keeping the tagged rows cached while the block writes both parts.
+def validated(
+    rows: DataFrame, rules: RuleSet, within: Sequence[str] = (), under: str | None = None
+) -> Iterator[Validation]:
+    """Split rows by the rules in one pass. The parts last as long as the block.
 
-    Bronze has one row for each incident, so repeated ids are rejected even if no rule says so.
+    They are written to a draft folder ``under`` a path, by default among the working tables, so an
+    input of any size needs no cache. Bronze has one row for each incident, so repeated ids are
+    rejected even if no rule says so. All copies of a repeated value are among the rejected rows,
+    which is why their issues can be worked out from those rows alone.
     """
-    tagged = tag_issues(rows, rules.with_unique(KEY), within).persist()
-    try:
-        is_valid = ~has_issues()
-        valid_records, rejected_records, null_keys, size = tagged.agg(
-            F.count_if(is_valid),
-            F.count_if(~is_valid),
-            F.count_if(is_valid & F.isnull(KEY)),
-            F.sum(F.when(is_valid, hashed_bytes([KEY]))),
-        ).first()
-        keys = KeyProfile(unique=null_keys <= 1, size_bytes=size or 0)
-        yield Validation(*split_tagged(tagged), valid_records, rejected_records, keys)
-    finally:
-        tagged.unpersist()
+    spark, rules = rows.sparkSession, rules.with_unique(KEY)
+    rules.require_fit(rows.schema)
+    with (
+        working_tables(spark),
+        Folder(spark, under or scratch_folder(spark, "split")).temporary() as draft,
+    ):
+        marked = mark_repeats(rows, rules.unique_columns, within)
+        sizes = _write_split(marked.select(*rows.columns, (~rules.rejects).alias("is_valid")), draft)
+        parts, reader = Folder(spark, draft), spark.read.schema(rows.schema)
+        valid, rejected = parts.make("is_valid=true"), parts.make("is_valid=false")
+        yield Validation(
+            valid=reader.parquet(valid),
+            rejected=tag_issues(reader.parquet(rejected), rules, within),
+            valid_records=sizes["valid"],
+            rejected_records=sizes["rejected"],
+            valid_keys=KeyProfile(unique=sizes["null_keys"] <= 1, size_bytes=sizes["key_bytes"]),
+            valid_folder=valid,
+        )

@@ -5,36 +5,55 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from emberlake.functions.numbers import finite_or_null
+from emberlake.operators.partitions import task_group
 
 QUANTILES = {"approx_p01": 0.01, "approx_p50": 0.5, "approx_p99": 0.99}
 
 # 2**14 buckets give distinct counts a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# Quantiles are within one part in this many of the requested rank.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by about 0.03% of the rows.
+QUANTILE_SKETCH_SIZE = 8_192
 
 
-def _measures(field: StructField) -> Column:
+def _sketches(field: StructField) -> Column:
     value = F.col(field.name)
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    numbers = F.lit(None).cast("binary")
     if isinstance(field.dataType, NumericType):
-        fractions = list(QUANTILES.values())
-        quantiles = F.percentile_approx(finite_or_null(value), fractions, QUANTILE_ACCURACY)
-    else:
-        quantiles = F.lit(None).cast("array<double>")
+        numbers = F.kll_sketch_agg_double(finite_or_null(value), QUANTILE_SKETCH_SIZE)
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION)).alias("approx_distinct"),
-        *[quantiles[position].alias(name) for position, name in enumerate(QUANTILES)],
+        F.count("*").alias("rows"),
+        F.count(value).alias("filled"),
+        F.hll_sketch_agg(hashed, SKETCH_PRECISION).alias("values"),
+        numbers.alias("numbers"),
     )
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """For each column: exact null count, estimated distinct values and quantiles of finite numbers.
+    """For each column: exact nulls, estimated distinct values and quantiles of finite numbers.
 
-    Each task keeps one small sketch for each measure, so only sketches are shuffled.
+    Each task keeps one small sketch for each measure, so only sketches are shuffled. They are
+    merged in two steps, first within groups of tasks and then for each column.
     """
-    columns = F.array(*[_measures(field) for field in rows.schema.fields])
-    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+    sketches = F.array(*[_sketches(field) for field in rows.schema.fields]).alias("sketches")
+    # Without groups an aggregate has a row even for no input, so every column gets its profile.
+    partial = rows.groupBy(task_group()).agg(sketches).select("sketches")
+    partial = partial.union(rows.limit(0).agg(sketches))
+
+    numbers = F.kll_merge_agg_double("numbers", QUANTILE_SKETCH_SIZE)
+    has_numbers = F.kll_sketch_get_n_double(numbers) > 0
+    quantiles = [
+        F.when(has_numbers, F.kll_sketch_get_quantile_double(numbers, F.lit(share))).alias(name)
+        for name, share in QUANTILES.items()
+    ]
+    return (
+        partial.select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - F.sum("filled")).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("values")).alias("approx_distinct"),
+            *quantiles,
+        )
+    )

@@ -23,6 +23,7 @@ FAILED = "FAILED"
 
 # The job names under which the layers are logged.
 BRONZE_JOB = "load_bronze"
+BATCH_JOB = "ingest_batch"
 SILVER_JOB = "build_silver"
 SUMMARY_JOB = "build_gold"
 RESOLUTION_JOB = "build_resolution_performance"

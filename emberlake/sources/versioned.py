@@ -62,6 +62,10 @@ class Publication(Version):
     published_at: str
 
 
+def _new_version_id() -> str:
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:12]}"
+
+
 class VersionedTable:
     """A table that changes only by publishing a complete new version."""
 
@@ -114,7 +118,7 @@ class VersionedTable:
         fails at any of these steps is discarded.
         """
         if version_id is None:
-            version_id = f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:12]}"
+            version_id = _new_version_id()
         if self._versions.contains(require_safe_name(version_id, "version id")):
             raise VersionExistsError(f"{self.path} already has a version {version_id}")
         with self._versions.attempt(version_id) as folder:
@@ -122,12 +126,16 @@ class VersionedTable:
             rows.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(folder)
             if expected_rows is None:
                 expected_rows = written.get["rows"]
-            version = Version(version_id, expected_rows, rows.schema.jsonValue())
-            stored = self.read(version)
-            if (found := stored.count()) != expected_rows:
-                raise AuditError(f"{folder} holds {found} rows instead of {expected_rows}")
+            stored = self._verified(folder, rows.schema, expected_rows)
             if audit:
                 audit(stored)
+        return Version(version_id, expected_rows, rows.schema.jsonValue())
+
+    def adopt(self, draft: str, schema: StructType, expected_rows: int) -> Version:
+        """Stage Parquet files that were drafted inside the table's folder, without rewriting them."""
+        self._verified(draft, schema, expected_rows)
+        version = Version(_new_version_id(), expected_rows, schema.jsonValue())
+        self._versions.move_in(draft, version.version_id)
         return version
 
     def switch_to(
@@ -159,6 +167,12 @@ class VersionedTable:
         replacing = self.latest()
         return self.switch_to(self.stage(rows, **checks), replacing)
 
+    def _verified(self, folder: str, schema: StructType, expected_rows: int) -> DataFrame:
+        stored = self.spark.read.schema(schema).parquet(folder)
+        if (found := stored.count()) != expected_rows:
+            raise AuditError(f"{folder} holds {found} rows instead of {expected_rows}")
+        return stored
+
     def _publication(self, name: str) -> Publication:
         path = self._records.path_of(name)
         try:

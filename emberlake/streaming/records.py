@@ -1,9 +1,13 @@
 """Streams of single incident records, which arrive as Parquet files in any order.
 
 No watermark is set, because a record counts however late it is. State therefore grows with the
-data, and belongs in the RocksDB state store.
+data, and is kept in the RocksDB state store.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +22,22 @@ MAX_MICRO_BATCH_BYTES = 64 * 1024**3
 
 
 def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """Let through only the first of the file-stream rows that are equal in all incident columns.
+    """Let through only the first of the streamed rows that are equal in all incident columns.
 
-    The state holds fingerprints, not rows. Copies are first dropped within each file split, so
-    that a record resent millions of times does not reach one task millions of times.
+    The state holds fingerprints, not rows. Spark's stateful deduplication combines nothing before
+    its shuffle, so each task first drops the copies within its own Arrow batches. A record that is
+    resent millions of times then reaches its state once for every few thousand rows.
     """
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    return (
-        records.withColumns({"_content": fingerprint(COLUMNS), "_split": split})
-        .dropDuplicates(["_content", "_split"])
-        .dropDuplicates(["_content"])
-        .drop("_content", "_split")
-    )
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = np.column_stack([half.to_numpy() for half in batch["_content"].flatten()])
+            _, firsts = np.unique(digests.view("V16"), return_index=True)
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+    marked = records.withColumn("_content", fingerprint(COLUMNS))
+    thinned = marked.mapInArrow(without_local_copies, marked.schema)
+    return thinned.dropDuplicates(["_content"]).drop("_content")
 
 
 class RecordStreamJob(StreamJob):

@@ -125,3 +125,17 @@ def test_backlog_ends_as_single_batches_do_but_rewrites_bronze_once(spark, inges
     assert at_once.bronze.current().batch_ids == ingest.bronze.current().batch_ids
     assert rows(at_once.current_rows()) == rows(ingest.current_rows())
     assert rows(at_once.rejected_rows()) == rows(ingest.rejected_rows())
+
+
+def test_attempts_to_change_bronze_are_logged(spark, lake, monkeypatch):
+    ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine, run_log_path=lake.run_log)
+    batch = incidents(spark, incident(1), incident(2, status="?"))
+    for _ in range(2):
+        ingest.ingest_rows("one", batch)
+    monkeypatch.setattr(VersionedTable, "switch_to", fail_with(OSError("lost")))
+    with pytest.raises(OSError):
+        ingest.ingest_rows("two", batch)
+    assert rows(ingest.run_log.read(), "error_message", "input_records", "output_records") == [
+        (None, 2, 1),
+        ("OSError: lost", 2, None),
+    ]

@@ -12,8 +12,10 @@ from emberlake.analytics.causes import frequent_causes
 from emberlake.definitions import definition
 from emberlake.history import queries as history
 from emberlake.history.sketches import IncidentSketches
+from emberlake.operators import partitions
 from emberlake.operators.sampling import stratified_sample
 from emberlake.quality import queries as quality
+from emberlake.quality.profile import profile_columns
 from tests.support import records, rows, run_sql, table
 
 
@@ -58,6 +60,14 @@ def test_column_profile(spark, request, tables):
                 assert value is None
 
 
+def test_profile_keeps_its_accuracy_when_sketches_are_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASKS_PER_GROUP", 3)
+    size = 1_000_000
+    (profile,) = rows(profile_columns(spark.range(size, numPartitions=8)))
+    assert profile[:4] == ("id", size, 0, roughly(size))
+    assert profile[4:] == pytest.approx([0.01 * size, 0.5 * size, 0.99 * size], abs=0.002 * size)
+
+
 def test_distinct_incidents_of_each_batch_and_so_far(spark, folder):
     sent = defaultdict(list)
     for row in sorted(defined_rows("judged_batch_rows", folder), key=lambda row: row["batch_no"]):
@@ -95,9 +105,12 @@ def test_frequent_causes(spark, folder):
         assert counts[key] >= 0.005 * total >= abs(estimate - counts[key])
 
 
-def test_frequent_causes_stand_out_from_a_tail_too_long_to_track(spark):
+def test_frequent_causes_stand_out_from_a_tail_too_long_to_track(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "TASKS_PER_GROUP", 3)
     cause = "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 250 = 1 THEN 'out' ELSE string(id) END"
-    tail = spark.range(300_000).selectExpr("'SEV1' AS severity", f"{cause} AS root_cause")
+    tail = spark.range(300_000, numPartitions=8).selectExpr(
+        "'SEV1' AS severity", f"{cause} AS root_cause"
+    )
     assert rows(frequent_causes(tail)) == [("SEV1", "in", pytest.approx(3_000, abs=1_500), 300_000)]
 
 

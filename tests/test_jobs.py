@@ -32,7 +32,8 @@ def test_full_load_judges_all_files_together_and_replaces_both_tables(spark, lak
     load_extract(spark, write_csv(tmp_path / "next.csv", incident(7)), lake.bronze, lake.quarantine)
     assert rows(VersionedTable(spark, lake.bronze).read(), KEY) == [("INC-7",)]
     assert VersionedTable(spark, lake.quarantine).read().isEmpty()
-    assert rows(spark.read.parquet(report.published_path), KEY) == [("INC-1",)]
+    assert rows(spark.read.parquet(report.published_path)) == rows(incidents(spark, incident(1)))
+    assert sorted(entry.name for entry in Path(lake.bronze).iterdir()) == ["publications", "versions"]
 
 
 def test_layer_without_a_source_fails_and_is_logged(spark, lake):

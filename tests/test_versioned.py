@@ -70,6 +70,15 @@ def test_failed_write_leaves_no_trace(spark, numbers):
     assert stored_versions(numbers) == ["first"]
 
 
+def test_drafted_files_are_adopted_only_if_their_count_is_right(spark, numbers):
+    draft, written = f"{numbers.path}/_draft", spark.range(3)
+    written.write.parquet(draft)
+    with pytest.raises(AuditError):
+        numbers.adopt(draft, written.schema, expected_rows=4)
+    assert stored_versions(numbers) == ["first"]
+    assert numbers.read(numbers.adopt(draft, written.schema, expected_rows=3)).count() == 3
+
+
 def test_failed_switch_keeps_the_verified_version_unpublished(spark, numbers, monkeypatch):
     monkeypatch.setattr(Folder, "move_in", fail_with(OSError("disk full")))
     with pytest.raises(OSError, match="disk full"):
