@@ -28,7 +28,7 @@ def outage_periods(silver: DataFrame) -> DataFrame:
 
 
 def daily_availability(periods: DataFrame) -> DataFrame:
-    """Cut outage periods at UTC midnight: the downtime and availability of each day that has any."""
+    """Cut outage periods at UTC midnight: downtime and availability of each day that has any."""
     day_seconds = int(DAY.total_seconds())
     days = F.sequence(time_cell("period_start", DAY), time_cell("period_end", DAY))
     midnight = F.col("day") * day_seconds

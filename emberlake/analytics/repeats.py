@@ -25,7 +25,9 @@ def _comparable_reports(silver: DataFrame, within: timedelta, threshold: Fractio
     """
     reports = silver.select(KEY, *_PLACE, "created_at", "description")
     in_bursts = (
-        with_sessions(reports, _PLACE, time="created_at", gap=within, label="created_at", name="burst")
+        with_sessions(
+            reports, _PLACE, time="created_at", gap=within, label="created_at", name="burst"
+        )
         .where(F.col("burst.size") > 1)
         .withColumn("burst", F.col("burst.label"))
     )
@@ -88,7 +90,8 @@ def repeated_reports(
         forward=True,
     )
     originals_place = F.struct("original.created_at", f"original.{KEY}")
-    earlier = offers.where(F.isnotnull("original") & (originals_place < F.struct("created_at", KEY)))
+    own_place = F.struct("created_at", KEY)
+    earlier = offers.where(F.isnotnull("original") & (originals_place < own_place))
     return (
         first_per_group(earlier, [KEY], [originals_place])
         .withColumn("right", F.col("original.right"))

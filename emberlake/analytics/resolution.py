@@ -63,7 +63,7 @@ def approximate_performance(silver: DataFrame) -> DataFrame:
 
 
 def weekly_trend(silver: DataFrame) -> DataFrame:
-    """Each service's mean time to resolve in the seven days up to a day, and in the seven before."""
+    """Each service's mean time to resolve in the seven days up to a day, and the seven before."""
     daily = (
         resolved_incidents(silver)
         .groupBy("service", "resolution_date")

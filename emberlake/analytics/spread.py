@@ -38,7 +38,12 @@ def cascades(silver: DataFrame, gap: timedelta = timedelta(minutes=10)) -> DataF
     )
     for link in ("service", "cause"):
         incidents = with_sessions(
-            incidents, ["region", link], time="created_at", gap=gap, label="number", name=f"by_{link}"
+            incidents,
+            ["region", link],
+            time="created_at",
+            gap=gap,
+            label="number",
+            name=f"by_{link}",
         )
     # A session of one links nothing, so its incident stands for no edge.
     by_service, by_cause = (
@@ -69,7 +74,7 @@ def cascades(silver: DataFrame, gap: timedelta = timedelta(minutes=10)) -> DataF
 
 
 def follow_up_chains(silver: DataFrame) -> DataFrame:
-    """For each incident: the one it follows up, the first of that chain, and how far back that is."""
+    """For each incident: the one it follows up, the first of that chain, and the steps between."""
     incidents = materialize(
         silver.select(KEY, F.regexp_extract("description", FOLLOW_UP_PATTERN, 1).alias("parent"))
     )
@@ -116,7 +121,7 @@ def blame_ranking(silver: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def cofailing_services(silver: DataFrame) -> DataFrame:
-    """Pairs of services that failed in the same region and hour, from the same cause, repeatedly."""
+    """Pairs of services that repeatedly failed in the same region and hour from the same cause."""
     failures = silver.where(F.isnotnull("service") & F.isnotnull("region") & has_cause()).select(
         "service", "region", cause().alias("cause"), time_cell("created_at", HOUR).alias("hour")
     )

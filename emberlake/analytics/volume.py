@@ -22,7 +22,7 @@ _ROLLUP_LEVELS = {
 
 
 def monthly_rollup(silver: DataFrame) -> DataFrame:
-    """The summary by month, service and region with subtotals. Means weigh every incident equally."""
+    """The summary by month, service and region with subtotals. Means weigh incidents equally."""
     finest = silver.groupBy(
         utc_month("created_at").alias("created_month"), "service", "region"
     ).agg(*summary_totals())

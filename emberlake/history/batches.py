@@ -18,7 +18,7 @@ DRIFT_COLUMNS = ("service", "region", "severity", "category", "status", "source_
 
 
 def merge_metrics(bronze: DataFrame, rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """For each applied batch: rows quarantined, inserted, changed, resent unchanged and untouched."""
+    """For each applied batch: rows quarantined, inserted, changed, resent and left untouched."""
     states = all_states(bronze, valid_batch_rows(rows, deliveries)).select(
         KEY, "batch_no", fingerprint(COLUMNS).alias("content")
     )

@@ -36,7 +36,7 @@ def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_version_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """What differs between the retained full-load version of Bronze and the one after all batches."""
+    """What differs between Bronze's retained full-load version and the one after all batches."""
     tables = Tables(spark, folder)
     bronze = VersionedTable(spark, Lake.temporary(spark).bronze)
     loaded, changes = concurrently(

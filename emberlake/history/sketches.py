@@ -30,7 +30,7 @@ class IncidentSketches:
         sketches.write.mode("append").parquet(self.path)
 
     def estimates(self) -> DataFrame:
-        """Each source's different ids in every batch and up to it. A batch added twice counts once."""
+        """Each source's different ids in every batch and up to it. A retried batch counts once."""
         so_far = (
             Window.partitionBy("source_system")
             .orderBy("batch_no")

@@ -93,7 +93,7 @@ def stale_overwrites(states: DataFrame) -> DataFrame:
 
 
 def gate_offenders(updates: DataFrame) -> DataFrame:
-    """Valid batch rows that would block Silver, the batch that replaces each, and if that mends it."""
+    """Valid batch rows that would block Silver, what replaces each, and whether that mends it."""
     judged = enrich(updates).withColumns(
         {"fails_derived_fields": bad_derived_fields(), "fails_lifecycle": bad_lifecycle()}
     )

@@ -12,7 +12,7 @@ DAYS_PER_TEST_DAY = 5
 
 
 def with_data_split(examples: DataFrame) -> DataFrame:
-    """Store the examples, and add ``data_split``: test on the latest fifth of their days, else train."""
+    """Store the examples and add ``data_split``: test on the latest fifth of days, else train."""
     day = F.unix_date("created_date")
     stored, days = materialize_measuring(examples, F.collect_set(day))
     first_test_day = sorted(days)[-math.ceil(len(days) / DAYS_PER_TEST_DAY)] if days else 0

@@ -11,7 +11,7 @@ from emberlake.operators.ranking import first_per_group
 
 
 def similar_resolved(silver: DataFrame, count: int = 3) -> DataFrame:
-    """For each open incident, resolved ones of its service that read most alike, with their fixes."""
+    """For each open incident, the resolved ones of its service most like it, with their fixes."""
     texts = silver.where(F.isnotnull("service") & F.col("status").isin(OPEN, RESOLVED))
     matches = nearest_texts(
         texts.withColumn("is_open", F.col("status") == OPEN),
@@ -35,7 +35,7 @@ def similar_resolved(silver: DataFrame, count: int = 3) -> DataFrame:
 
 
 def draft_resolutions(silver: DataFrame, matches: DataFrame) -> DataFrame:
-    """One drafted ``suggestion`` for every open incident, from its :func:`similar_resolved` matches.
+    """A drafted ``suggestion`` for every open incident, from its :func:`similar_resolved` matches.
 
     Matches vote for their fix with their similarity. The draft quotes the winning fix and names
     the incidents behind it, so that it can be checked; nothing in it is invented.

@@ -52,7 +52,8 @@ def score_outliers(incidents: DataFrame) -> DataFrame:
 
     variances, directions = np.linalg.eigh(covariance, UPLO="U")
     whitened = [
-        sum(F.col(name) * float(weight) for name, weight in zip(MEASURES, direction / variance**0.5))
+        sum(F.col(name) * float(weight) for name, weight in zip(MEASURES, direction))
+        / float(variance**0.5)
         for variance, direction in zip(variances, directions.T, strict=True)
         if variance > _NO_VARIANCE
     ]
@@ -82,13 +83,14 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def cluster_signatures(incidents: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Each incident's ``cluster_no`` by k-means, and its ``squared_distance`` to the cluster's mean.
+    """Each incident's ``cluster_no`` by k-means, and ``squared_distance`` to the cluster's mean.
 
     There are fewer non-empty clusters than asked for only if there are fewer different points.
     """
     points, size = _standardised(incidents)
     if not size:
-        return _assign(points, [[0.0] * len(MEASURES)]).select(KEY, "cluster_no", "squared_distance")
+        origin = [0.0] * len(MEASURES)
+        return _assign(points, [origin]).select(KEY, "cluster_no", "squared_distance")
     model = KMeans(k=clusters, seed=seed, maxIter=25, tol=0.01).fit(
         points.select(array_to_vector(F.array(*MEASURES)).alias("features"))
     )

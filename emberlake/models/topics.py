@@ -72,7 +72,7 @@ def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> Da
         k=topics, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="topic_no"
     ).fit(vectors)
     labels = [
-        " ".join(words[i] for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS] if centre[i] > 0)
+        " ".join(words[i] for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS] if centre[i])
         for centre in model.clusterCenters()
     ]
     themed = model.transform(vectors).select(

@@ -22,7 +22,7 @@ ROUTING_COLUMNS = ("service", "category", "severity", "environment")
 
 
 def _classify(examples: DataFrame, label: str, stages: list, prediction: str) -> DataFrame:
-    """Fit the stages to the labelled training rows, and predict one of their labels for all rows."""
+    """Fit the stages to the labelled training rows, and give every row one of their labels."""
     training = examples.where(teaches(label))
     seen = control_rows(training.select(label).distinct(), f"values of {label}", MAX_LABELS)
     labels = F.lit(sorted(row[0] for row in seen)).cast("array<string>")

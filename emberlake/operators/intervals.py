@@ -50,7 +50,7 @@ def merge_intervals(
 
 
 def concurrency(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """For each key and ``instant`` at which intervals begin: how many ``started`` and are ``active``.
+    """At each ``instant`` when intervals of a key begin: how many ``started`` and are ``active``.
 
     An interval includes its start and excludes its end.
     """

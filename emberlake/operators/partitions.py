@@ -8,7 +8,7 @@ _SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, from the sizes of the files read and as if no filter dropped a row."""
+    """The planner's estimate, from the sizes of the files read and as if nothing were filtered."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

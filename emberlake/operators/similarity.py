@@ -64,22 +64,25 @@ def prefix_length(threshold: Fraction) -> Column:
     return (F.size("shared") - needed + 1).cast("int")
 
 
+def _bitmap(hashes: str) -> Column:
+    """A long with one bit set for each hash, picked by the hash's lowest six bits."""
+
+    def with_bit(bits: Column, value: Column) -> Column:
+        place = value.bitwiseAND(63).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(hashes, F.lit(0).cast("long"), with_bit)
+
+
 def _prefixes(sets: DataFrame, side: str, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """One row for each ``token`` in the prefix of a word set, with what is needed to screen pairs."""
-    bitmap = F.aggregate(
-        "shared",
-        F.lit(0).cast("long"),
-        lambda bits, token: bits.bitwiseOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
-        ),
-    )
+    """One row for each ``token`` in the prefix of a word set, with what screening needs."""
     prefix = F.slice("shared", 1, F.greatest(prefix_length(threshold), F.lit(0)))
     outlined = sets.select(
         side,
         *keys,
         F.col("size").cast("long").alias(f"{side}_size"),
         F.size("shared").cast("long").alias(f"{side}_shared"),
-        bitmap.alias(f"{side}_bitmap"),
+        _bitmap("shared").alias(f"{side}_bitmap"),
         prefix.alias("prefix"),
     )
     tokens = F.posexplode("prefix").alias(f"{side}_position", "token")

@@ -77,7 +77,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 
     ``change_type`` is inserted, updated or deleted. ``changed_columns`` names the differences of an
     update, joined by commas, and ``old`` and ``new`` hold the two rows as structs. Null equals
-    only null, and NaN equals NaN. Digests are compared first, so only rows that differ are shuffled.
+    only null, and NaN equals NaN. Digests are compared first, so unchanged rows are not shuffled.
     """
     _require_same_columns(old, new)
     values = [name for name in old.columns if name not in keys]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +92,8 @@ class BatchIngest:
             latest = first_per_group(applied_rows(batches.valid, due), [KEY], [F.desc("batch_no")])
             merged = upsert(snapshot, latest.select(*snapshot.columns), [KEY], batches.valid_keys)
             rejected = applied_rows(batches.rejected, due).drop("batch_no", "arrived_at")
-            self._publish(run, merged, lambda: self.quarantine.write_each(rejected), base, batch_ids)
+            store_rejects = partial(self.quarantine.write_each, rejected)
+            self._publish(run, merged, store_rejects, base, batch_ids)
         return batch_ids
 
     def set_aside(self, batch_id: str, batch: Validation) -> None:
@@ -119,7 +121,7 @@ class BatchIngest:
             merged = self._stamped(batch.valid, batch_id)
             if base:
                 merged = upsert(self._rows_of(base), merged, [KEY], batch.valid_keys)
-            self._publish(run, merged, lambda: self.set_aside(batch_id, batch), base, [batch_id])
+            self._publish(run, merged, partial(self.set_aside, batch_id, batch), base, [batch_id])
         return BatchResult(
             batch_id,
             PROCESSED,

@@ -38,7 +38,7 @@ def _seconds() -> Column:
 
 
 def summary_totals() -> list[Column]:
-    """The aggregates named in ``SUMMARY_TOTALS``. Unlike a mean, they can be added and taken back."""
+    """The aggregates of ``SUMMARY_TOTALS``. Unlike a mean, they can be added and taken back."""
     totals = (
         F.count("*"),
         F.count_if(F.col("status") == RESOLVED),

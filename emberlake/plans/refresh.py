@@ -1,4 +1,4 @@
-"""Running the layers in order. A task that fails publishes nothing, and stops those that read it."""
+"""Running the layers in order. A failed task publishes nothing, and stops those that read it."""
 
 from collections.abc import Iterable
 from functools import partial

@@ -12,7 +12,7 @@ from emberlake.sources.versioned import VersionedTable
 
 
 def repair(rejected: DataFrame) -> DataFrame:
-    """Normalise severity, status and category, then collapse equal rows and count their ``copies``."""
+    """Normalise severity, status and category, then collapse equal rows and count ``copies``."""
     tidied = rejected.drop(ISSUES).withColumns(
         {
             "severity": F.upper(F.trim("severity")),

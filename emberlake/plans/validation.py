@@ -59,7 +59,8 @@ def validated(
         Folder(spark, under or scratch_folder(spark, "split")).temporary() as draft,
     ):
         marked = mark_repeats(rows, rules.unique_columns, within)
-        sizes = _write_split(marked.select(*rows.columns, (~rules.rejects).alias("is_valid")), draft)
+        judged = marked.select(*rows.columns, (~rules.rejects).alias("is_valid"))
+        sizes = _write_split(judged, draft)
         parts, reader = Folder(spark, draft), spark.read.schema(rows.schema)
         valid, rejected = parts.make("is_valid=true"), parts.make("is_valid=false")
         yield Validation(

@@ -13,7 +13,7 @@ from emberlake.sources.line_archive import is_header, is_record
 
 
 def lost_cells(lines: DataFrame, csv: CsvFormat, rules: RuleSet) -> DataFrame:
-    """Every non-empty cell that typing turned into null, and whether its record is still accepted."""
+    """Every non-empty cell that typing turned into null, and whether its record is accepted."""
     records = lines.where(is_record()).select(
         "file_name", "line_no", evaluated_once(csv.split("line_text")).alias("text")
     )

@@ -24,7 +24,7 @@ def _bad_value(column: str) -> Column:
 
 
 def inject_defects(incidents: DataFrame, defect: Column) -> DataFrame:
-    """Corrupt in each row the column that ``defect`` names; leave the row alone where it is null."""
+    """Corrupt in each row the column that ``defect`` names, or nothing where it is null."""
     return incidents.withColumns(
         {name: F.when(defect == name, _bad_value(name)).otherwise(F.col(name)) for name in DEFECTS}
     )

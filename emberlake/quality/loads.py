@@ -44,7 +44,8 @@ def violations_by_rule(tagged: DataFrame, rules: RuleSet) -> DataFrame:
         F.min(standing)["source_system"].alias("top_source"),
     )
     labels = {rule.id: rule.severity for rule in rules.rules}
-    known = control_table(tagged.sparkSession, labels.items(), "rule_id string, rule_severity string")
+    columns = "rule_id string, rule_severity string"
+    known = control_table(tagged.sparkSession, labels.items(), columns)
     return known.join(fired, "rule_id", "left").fillna(0)
 
 

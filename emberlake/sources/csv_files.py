@@ -30,7 +30,7 @@ class CsvFormat:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
-        """Typed rows of a file, folder or glob, after the ``name=value`` ``folders`` they lie in."""
+        """Typed rows of a file, folder or glob, after the ``name=value`` ``folders`` above them."""
         return self.typed(self.cells(spark.read, path, folders), *folders)
 
     def cells(

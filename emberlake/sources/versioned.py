@@ -132,7 +132,7 @@ class VersionedTable:
         return Version(version_id, expected_rows, rows.schema.jsonValue())
 
     def adopt(self, draft: str, schema: StructType, expected_rows: int) -> Version:
-        """Stage Parquet files that were drafted inside the table's folder, without rewriting them."""
+        """Stage Parquet files that were drafted inside the table's folder, by moving them."""
         self._verified(draft, schema, expected_rows)
         version = Version(_new_version_id(), expected_rows, schema.jsonValue())
         self._versions.move_in(draft, version.version_id)

@@ -31,7 +31,7 @@ class Inbox:
 
     def deliveries(self) -> list[Delivery]:
         """All deliveries so far in arrival order, empty ones included."""
-        labels = (name.removeprefix(f"{_DELIVERY}=").partition("-") for name in self._folder.names())
+        labels = (name.partition("=")[2].partition("-") for name in self._folder.names())
         return sorted(Delivery(int(number), unquote(batch_id)) for number, _, batch_id in labels)
 
     def receive(self, batch_id: str, files: str) -> None:

@@ -38,7 +38,7 @@ class StreamJob(ABC):
         """What has been stored so far."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or else just until all files present are done."""
+        """Run at an interval such as ``"1 minute"``, or else until all files present are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.stream()

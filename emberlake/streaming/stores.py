@@ -71,7 +71,7 @@ class ChangeLog(AppendLog):
 
     def before(self, micro_batch: int, among: DataFrame | None = None) -> DataFrame:
         """The table as a micro-batch found it, or only the keys that occur ``among`` some rows."""
-        snapshot = [number for number in self._snapshots.micro_batches() if number < micro_batch][-1:]
+        snapshot = [taken for taken in self._snapshots.micro_batches() if taken < micro_batch][-1:]
         since = max(snapshot, default=-1)
         changes = [number for number in self.micro_batches() if since < number < micro_batch]
         entries = self.entries(changes)

@@ -65,11 +65,11 @@ class IncidentStorms(RecordStreamJob):
             self._touched_spans(micro_batch), F.min(time_cell("session_start", self.gap))
         )
         covered = F.sequence(*[time_cell(end, self.gap) for end in _SPAN])
-        cells = spans.select("service", "session_start", F.explode(covered).alias("cell")).distinct()
+        cells = spans.withColumn("cell", F.explode(covered)).select(*_PLACE, "session_start")
         # Parquet statistics let this filter skip the files of micro-batches that lie further back.
         recent = self.sightings.read().where(F.col("cell") >= earliest_cell)
         rebuilt = (
-            join_groups(recent, as_lookup(cells), _PLACE)
+            join_groups(recent, as_lookup(cells.distinct()), _PLACE)
             .groupBy("service", F.col("session_start").alias("first_created_at"))
             .agg(
                 F.max("created_at").alias("last_created_at"),
@@ -82,7 +82,7 @@ class IncidentStorms(RecordStreamJob):
         self.sessions.write(micro_batch, changes)
 
     def _touched_spans(self, micro_batch: int) -> DataFrame:
-        """The new cells and the stored sessions that they reach, each with its ``session_start``."""
+        """The new cells and the stored sessions that they reach, with their ``session_start``."""
         stored = self.sessions.before(micro_batch).select("service", *_SPAN).dropna()
         new = (
             self.sightings.added_by(micro_batch)

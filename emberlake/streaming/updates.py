@@ -41,7 +41,7 @@ class UpdateStreamJob(StreamJob):
 
 
 class LiveSummary(UpdateStreamJob):
-    """Keeps the daily summary current by adding each new state and taking back the one it replaces."""
+    """Keeps the daily summary current: adds each new state, and takes back the one it replaces."""
 
     @property
     def states(self) -> ChangeLog:

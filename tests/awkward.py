@@ -139,12 +139,13 @@ def _log_line(random: Random) -> str:
     pick = random.choice
     started = at(5 * random.randrange(-3, 4), days=random.randrange(4))
     finished = started + timedelta(minutes=pick([0, 5, 10])) + pick(NUDGES)
+    west = timezone(-timedelta(hours=3))
     run = {
         "run_id": pick([None] + [f"run-{random.randrange(150)}"] * 20),
         "pipeline_name": pick(["build_silver", "build_gold", "build_resolution_performance"]),
         "status": pick(["SUCCESS", "SUCCESS", "FAILED", "FAILED", "RUNNING", None]),
         "started_at": pick([started.isoformat()] * 20 + ["soon", 17]),
-        "finished_at": pick([finished.astimezone(timezone(-timedelta(hours=3))).isoformat()] * 5 + [None]),
+        "finished_at": pick([finished.astimezone(west).isoformat()] * 5 + [None]),
         "input_records": pick([5, 5, 6, None, "5", 5.5, 2**70, {"rows": 5}]),
         "output_records": pick([5, 5, None, [5]]),
         "quality_gate_passed": pick([True, None, False, "true"]),
@@ -160,7 +161,8 @@ def _log_line(random: Random) -> str:
 def _tables(random: Random) -> dict[str, tuple[str, list[dict]]]:
     columns, lines = SCHEMA.struct().toDDL(), "file_name string, line_no long, line_text string"
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC)
-    ancient = incident(0, service=None, created_at=before_1970, resolved_at=before_1970 + NUDGES[-1])
+    just_after = before_1970 + NUDGES[-1]
+    ancient = incident(0, service=None, created_at=before_1970, resolved_at=just_after)
     filled = [number for number, _, _ in DELIVERIES if number != 2] + [404]
 
     def delivered(number: int) -> list[dict]:

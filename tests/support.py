@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from emberlake.incidents import SCHEMA
 from emberlake.plans.silver import enrich
+from emberlake.session import concurrently
 from emberlake.sources.control import control_table
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
@@ -148,13 +150,24 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """Assert the same columns and the same bag of rows, up to the last digits of doubles."""
     actual, expected = frame.toArrow(), run_sql(sql, folder)
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)} in {folder}"
     ours, theirs = (
         sorted((tuple(row.values()) for row in result.to_pylist()), key=_sort_key)
         for result in (actual, expected)
     )
     for our_row, their_row in zip(ours, theirs, strict=True):
-        assert all(map(_same, our_row, their_row)), f"{our_row} != {their_row}"
+        assert all(map(_same, our_row, their_row)), f"{our_row} != {their_row} in {folder}"
+
+
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable, sql: str, folders: list[str]
+) -> None:
+    """Run a query on several folders side by side, and hold each result to the statement."""
+
+    def check(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    concurrently(spark, *[partial(check, folder) for folder in folders])
 
 
 def executed_plan(frame: DataFrame) -> str:

@@ -32,7 +32,8 @@ def test_batches_insert_update_and_quarantine(ingest, tmp_path):
         for name, records in batches.items()
     ]
     assert results == [(PROCESSED, 2, 0, 2), (PROCESSED, 2, 0, 3), (PROCESSED, 1, 1, 4)]
-    assert rows(ingest.current_rows(), KEY, "severity")[:2] == [("INC-1", "SEV4"), ("INC-2", "SEV2")]
+    severities = rows(ingest.current_rows(), KEY, "severity")
+    assert severities[:2] == [("INC-1", "SEV4"), ("INC-2", "SEV2")]
     assert rows(ingest.rejected_rows(), "batch_id", KEY, ISSUES) == [
         ("003", "INC-2", ["severity_valid"])
     ]

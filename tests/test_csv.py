@@ -1,4 +1,4 @@
-"""Declared schemas, CSV files and generated records. The damaged cells are made up for the tests."""
+"""Schemas, CSV files and generated records. The damaged cells are made up for the tests."""
 
 from datetime import UTC, datetime
 
@@ -17,7 +17,8 @@ NOON = datetime(2024, 5, 6, 12, tzinfo=UTC)
 
 def test_incident_schema_has_its_columns_in_order():
     assert len(SCHEMA.names) == 22
-    assert SCHEMA.struct().simpleString().startswith("struct<incident_id:string,created_at:timestamp")
+    types = [field.simpleString() for field in SCHEMA.struct()]
+    assert types[:2] == ["incident_id:string", "created_at:timestamp"]
     optional = [field.name for field in SCHEMA.fields if field.nullable]
     assert optional == ["resolved_at", "root_cause", "resolution", "resolver_team"]
 

@@ -38,7 +38,8 @@ def test_approximate_median_lies_in_the_middle_of_its_group(spark, folder):
     assert len(found) == len(groups)
     for *key, count, mean, median, longest in found:
         minutes = np.array(groups[tuple(key)])
-        assert (count, mean, longest) == pytest.approx((len(minutes), minutes.mean(), minutes.max()))
+        assert (count, longest) == (len(minutes), minutes.max())
+        assert mean == pytest.approx(minutes.mean())
         assert max((minutes < median).mean(), (minutes > median).mean()) <= 0.51
 
 
@@ -73,7 +74,8 @@ def test_distinct_incidents_of_each_batch_and_so_far(spark, folder):
     for row in sorted(defined_rows("judged_batch_rows", folder), key=lambda row: row["batch_no"]):
         if row["incident_id"] is not None:
             sent[row["batch_id"], row["source_system"]].append(row["incident_id"])
-    found = {row[:2]: row[2:] for row in rows(history.approx_distinct_incidents_by_batch(spark, folder))}
+    estimates = rows(history.approx_distinct_incidents_by_batch(spark, folder))
+    found = {row[:2]: row[2:] for row in estimates}
     assert found.keys() == sent.keys()
     seen = defaultdict(set)
     for (batch_id, source), ids in sent.items():

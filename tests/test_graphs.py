@@ -1,7 +1,7 @@
 """Components, roots, PageRank and repeated pairs against brute force."""
 
 import itertools
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
 import numpy as np
@@ -54,9 +54,12 @@ def test_repeated_pairs_count_a_basket_of_everything_in_full(spark):
     baskets = defaultdict(set)
     for item, basket in data:
         baskets[item].add(basket)
-    shared = Counter(
-        {(a, b): len(baskets[a] & baskets[b]) for a, b in itertools.combinations(sorted(baskets), 2)}
-    )
-    expected = [(a, b, n, len(baskets[a]), len(baskets[b])) for (a, b), n in shared.items() if n > 1]
+    pairs = itertools.combinations(sorted(baskets), 2)
+    shared = {(a, b): len(baskets[a] & baskets[b]) for a, b in pairs}
+    expected = [
+        (a, b, count, len(baskets[a]), len(baskets[b]))
+        for (a, b), count in shared.items()
+        if count > 1
+    ]
     found = repeated_pairs(table(spark, data, "thing int, bag int"), "thing", ["bag"])
     assert rows(found) == expected

@@ -33,7 +33,7 @@ def test_full_load_judges_all_files_together_and_replaces_both_tables(spark, lak
     assert rows(VersionedTable(spark, lake.bronze).read(), KEY) == [("INC-7",)]
     assert VersionedTable(spark, lake.quarantine).read().isEmpty()
     assert rows(spark.read.parquet(report.published_path)) == rows(incidents(spark, incident(1)))
-    assert sorted(entry.name for entry in Path(lake.bronze).iterdir()) == ["publications", "versions"]
+    assert {entry.name for entry in Path(lake.bronze).iterdir()} == {"publications", "versions"}
 
 
 def test_layer_without_a_source_fails_and_is_logged(spark, lake):
@@ -41,7 +41,8 @@ def test_layer_without_a_source_fails_and_is_logged(spark, lake):
         SILVER.build(spark, lake.bronze, lake.silver, lake.run_log)
     assert not failure.value.refused
     (run,) = records(RunLog(spark, lake.run_log).read())
-    assert (run["job_name"], run["status"], run["input_records"]) == ("build_silver", "FAILED", None)
+    assert (run["job_name"], run["status"]) == ("build_silver", "FAILED")
+    assert run["input_records"] is None
     assert run["error_message"].startswith("NotPublishedError: ")
     assert run["started_at"] <= run["finished_at"]
 
@@ -55,7 +56,7 @@ def test_layer_without_a_source_fails_and_is_logged(spark, lake):
         (None, ["FAILED", "SKIPPED", "SKIPPED", "SKIPPED"]),
     ],
 )
-def test_failed_task_publishes_nothing_and_stops_its_readers(spark, lake, tmp_path, record, expected):
+def test_failed_task_publishes_nothing_and_stops_the_next(spark, lake, tmp_path, record, expected):
     path = tmp_path / "extract.csv"
     if record:
         write_csv(path, record)
@@ -108,6 +109,7 @@ def test_repair_moves_recovered_rows_to_bronze_and_can_run_again(spark, lake):
     load_rows(raw, lake.bronze, lake.quarantine)
     for _ in range(2):
         reload_repaired(spark, lake.bronze, lake.quarantine)
-        bronze, quarantine = (VersionedTable(spark, p).read() for p in (lake.bronze, lake.quarantine))
+        bronze = VersionedTable(spark, lake.bronze).read()
+        quarantine = VersionedTable(spark, lake.quarantine).read()
         assert rows(bronze) == rows(incidents(spark, incident(1), incident(2), incident(3)))
         assert rows(quarantine, KEY, ISSUES) == [("INC-4", ["incident_id_unique"])] * 2

@@ -53,7 +53,8 @@ def test_classifier_beats_the_commonest_label_on_held_out_days(spark, sample, qu
 
 
 def test_duration_model_beats_the_median_on_held_out_days(spark, sample):
-    timed = [row for row in rows(queries.resolution_time_model(spark, sample)) if row[2] is not None]
+    found = rows(queries.resolution_time_model(spark, sample))
+    timed = [row for row in found if row[2] is not None]
     median = np.median([minutes for _, split, minutes, _ in timed if split == "train"])
     actual, guess = np.log1p([row[2:] for row in timed if row[1] == "test"]).T
     assert np.abs(actual - guess).mean() <= 0.8 * np.abs(actual - np.log1p(median)).mean()

@@ -51,7 +51,8 @@ def test_asof_join(spark, forward):
     random = Random(2)
     instants = [None, *map(at, range(25))]
     asked, events = (
-        [(random.choice(KEYS), n, random.choice(instants)) for n in range(size)] for size in (200, 40)
+        [(random.choice(KEYS), n, random.choice(instants)) for n in range(size)]
+        for size in (200, 40)
     )
 
     def nearest(key, time):

@@ -5,7 +5,7 @@ import pytest
 from emberlake.cli import reports
 from emberlake.definitions import definition
 from emberlake.operators import joins
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_query_matches_sql
 
 QUERIES = reports()
 
@@ -31,10 +31,8 @@ EXACT = sorted(set(QUERIES) - OPEN_ENDED)
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_matches_its_definition(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+def test_query_matches_its_definition(spark, sample, awkward, empty, name):
+    assert_query_matches_sql(spark, QUERIES[name], definition(name), [sample, awkward, empty])
 
 
 @pytest.mark.parametrize("name", sorted(OPEN_ENDED - {"approx_column_profile"}))

@@ -32,9 +32,9 @@ def best_matches(texts: list[tuple]) -> list[tuple]:
         if not asks:
             corpus[key].append((name, words(text)))
     best = []
-    for name, key, text, asks in texts:
-        asked = words(text) if asks else frozenset()
-        scores = sorted((-jaccard(asked, other), match) for match, other in corpus[key] if asked & other)
+    for name, key, asked in ((name, key, words(text)) for name, key, text, asks in texts if asks):
+        candidates = ((match, other) for match, other in corpus[key] if asked & other)
+        scores = sorted((-jaccard(asked, other), match) for match, other in candidates)
         best += [(name, rank, match, -score) for rank, (score, match) in enumerate(scores[:3], 1)]
     return sorted(best)
 
@@ -65,7 +65,7 @@ def test_search_is_exact_while_no_service_is_crowded(spark, folder):
 
 
 def test_forest_finds_nearly_the_best_in_a_crowded_service(spark, sample):
-    texts = [(name, "one", text, asks) for name, _, text, asks in sample_texts(spark, sample)[:3000]]
+    texts = [(name, "one", *rest) for name, _, *rest in sample_texts(spark, sample)[:3000]]
     found, best = search(spark, texts, bucket_size=128), best_matches(texts)
     text_of = {name: words(text) for name, _, text, _ in texts}
     assert [row[:2] for row in found] == [row[:2] for row in best]

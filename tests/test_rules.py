@@ -48,7 +48,8 @@ def test_standard_rules_at_their_boundaries(spark):
 
 def test_every_copy_of_an_id_is_rejected_and_that_issue_comes_last(spark):
     nameless = incident(0, incident_id=None)
-    raw = incidents(spark, incident(1), incident(1, severity="SEV9"), incident(2), nameless, nameless)
+    copies = (incident(1), incident(1, severity="SEV9"))
+    raw = incidents(spark, *copies, incident(2), nameless, nameless)
     valid, rejected = split_tagged(tag_issues(raw, STANDARD_RULES))
     assert valid.columns == raw.columns
     assert rows(valid) == rows(keep_valid(raw, STANDARD_RULES))

@@ -35,7 +35,8 @@ def skewed(spark) -> DataFrame:
 
 def test_gold_reads_only_what_it_needs_and_shuffles_only_aggregates(spark, sample):
     silver = materialize(Tables(spark, sample).enriched_incidents())
-    summary, resolution = map(executed_plan, (gold.daily_summary(silver), gold.daily_resolution(silver)))
+    summary = executed_plan(gold.daily_summary(silver))
+    resolution = executed_plan(gold.daily_resolution(silver))
     for plan, inputs in ((summary, gold.SUMMARY_INPUTS), (resolution, gold.RESOLUTION_INPUTS)):
         (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
         assert sorted(re.findall(r"(\w+)#", scanned)) == sorted(inputs)
