@@ -10,6 +10,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,6 @@ from emberlake.sources.schema import TableSchema
 from emberlake.sources.synthetic import generate_incidents
 from emberlake.streaming.ingest import InboxIngest
 
-_REPORT_PACKAGES = ("plans", "quality", "history", "runs", "analytics", "streaming", "models")
-
 
 class Outcome(NamedTuple):
     """What a command has to say, and whether it succeeded."""
@@ -40,7 +39,8 @@ class Outcome(NamedTuple):
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries by name: the public functions of each package's ``queries``."""
-    modules = [importlib.import_module(f"emberlake.{name}.queries") for name in _REPORT_PACKAGES]
+    packages = [path.parent.name for path in Path(__file__).parent.glob("*/queries.py")]
+    modules = [importlib.import_module(f"emberlake.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

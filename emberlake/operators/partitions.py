@@ -31,6 +31,6 @@ def task_group() -> Column:
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Shuffle by ``key`` only if the input has too few files and bytes to give each core a part."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores or _estimated_bytes(rows) >= cores * _SPLIT_BYTES:
+    if _estimated_bytes(rows) >= cores * _SPLIT_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, key)

@@ -39,7 +39,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     sketches = F.array(*[_sketches(field) for field in rows.schema.fields]).alias("sketches")
     # Without groups an aggregate has a row even for no input, so every column gets its profile.
     partial = rows.groupBy(task_group()).agg(sketches).select("sketches")
-    partial = partial.union(rows.limit(0).agg(sketches))
+    partial = partial.union(rows.where(F.lit(False)).agg(sketches))
 
     numbers = F.kll_merge_agg_double("numbers", QUANTILE_SKETCH_SIZE)
     has_numbers = F.kll_sketch_get_n_double(numbers) > 0

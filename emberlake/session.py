@@ -19,13 +19,15 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Adaptive execution splits the hot partitions of joins, even at the price of a further shuffle.
+# Adaptive execution splits the hot partitions of joins, even at the price of a further shuffle,
+# and skips sorting the rows of a join whose other side proves small in every partition.
 # Every batch runs the same plans, whose generated code is worth keeping.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",

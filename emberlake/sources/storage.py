@@ -64,11 +64,12 @@ class Folder:
     def move_in(self, source: str, name: str) -> None:
         """Rename ``source`` to the entry ``name``, which must be new."""
         target = self._entry(name)
-        if self._files.exists(target):
-            raise FileExistsError(self.path_of(name))
         self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._hadoop_path(source), target):
-            raise OSError(f"Could not move {source} to {self.path_of(name)}")
+        if not self.contains(name) and self._files.rename(self._hadoop_path(source), target):
+            return
+        if self.contains(name):
+            raise FileExistsError(self.path_of(name))
+        raise OSError(f"Could not move {source} to {self.path_of(name)}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

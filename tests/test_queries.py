@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL definition, and on tables without rows."""
 
+from pathlib import Path
+
 import pytest
 
 from emberlake.cli import reports
@@ -52,6 +54,11 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(
     assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)
 
 
+def test_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
+
+
 def test_unknown_definition_is_an_error():
     with pytest.raises(LookupError, match="nonesuch"):
         definition("nonesuch")
