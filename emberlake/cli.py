@@ -14,11 +14,13 @@ from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberlake.incidents import INCIDENT_CSV, SCHEMA, STANDARD_RULES
+from emberlake.incidents import INCIDENT_CSV, KEY, SCHEMA, STANDARD_RULES
 from emberlake.operators.rules import RuleSet, has_issues
 from emberlake.plans import refresh
 from emberlake.plans.batches import REFUSED, BatchIngest
+from emberlake.plans.gold import RESOLUTION_GRAIN, SUMMARY_GRAIN
 from emberlake.plans.lake import Lake
 from emberlake.plans.repair import reload_repaired
 from emberlake.scratch import working_tables
@@ -27,8 +29,18 @@ from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.run_log import SUCCESS, Run
 from emberlake.sources.schema import TableSchema
 from emberlake.sources.synthetic import generate_incidents
+from emberlake.sources.versioned import VersionedTable
 from emberlake.streaming.ingest import InboxIngest
 
+# The attribute of a lake that locates each published table, and the key that orders its rows.
+_TABLES = {
+    "bronze": ("bronze", [KEY]),
+    "quarantine": ("quarantine", [KEY]),
+    "silver": ("silver", [KEY]),
+    "gold_summary": ("summary", SUMMARY_GRAIN),
+    "gold_resolution": ("resolution", RESOLUTION_GRAIN),
+}
+
 
 class Outcome(NamedTuple):
     """What a command has to say, and whether it succeeded."""
@@ -112,6 +124,23 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return Outcome({"recovered": counts.get(False, 0), "still_rejected": counts.get(True, 0)})
 
 
+def _show(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Describe the current version of a table, and list its first rows in key order."""
+    location, order = _TABLES[options.table]
+    table = VersionedTable(spark, getattr(options.lake, location))
+    current = table.current()
+    head = table.read(current).orderBy(*order).limit(options.rows)
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return Outcome(
+        {
+            "path": table.location(current),
+            "published_at": current.published_at,
+            "records": current.row_count,
+            "first_rows": [json.loads(text) for (text,) in head.select(as_json).collect()],
+        }
+    )
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Run a ready-made query on a folder of input tables, and write its result as Parquet."""
     reports()[options.name](spark, options.tables).write.parquet(options.output)
@@ -154,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, lake).add_argument("table", choices=refresh.DERIVED_TABLES)
     command("refresh", _refresh, feed).add_argument("input", nargs="?")
     command("repair", _repair, rules)
+    show = command("show", _show, lake)
+    show.add_argument("table", choices=_TABLES)
+    show.add_argument("--rows", type=int, default=10)
     report = command("report", _report)
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="%(choices)s")
     report.add_argument("tables")

@@ -61,21 +61,21 @@ def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> Da
         return described.select(KEY, "category").withColumns(no_topic)
 
     words, uses = map(list, zip(*vocabulary, strict=True))
-    has_theme = F.exists("words", lambda word: word.isin(words))
     counted = CountVectorizerModel.from_vocabulary(words, "words", "counts")
     rarity = Vectors.dense(np.log1p(total / np.array(uses)))
     weighted = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    vectors = weighted.transform(counted.transform(described.where(has_theme)))
+    vectors = weighted.transform(counted.transform(described))
     vectors = materialize(vectors.select(KEY, "category", "features"))
+    has_theme = F.size(F.unwrap_udt("features")["values"]) > 0
 
     model = KMeans(
         k=topics, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="topic_no"
-    ).fit(vectors)
+    ).fit(vectors.where(has_theme))
     labels = [
         " ".join(words[i] for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS] if centre[i])
         for centre in model.clusterCenters()
     ]
-    themed = model.transform(vectors).select(
+    themed = model.transform(vectors.where(has_theme)).select(
         KEY, "category", "topic_no", F.get(F.lit(labels), "topic_no").alias("topic_words")
     )
-    return themed.unionByName(described.where(~has_theme).drop("words").withColumns(no_topic))
+    return themed.unionByName(vectors.where(~has_theme).drop("features").withColumns(no_topic))

@@ -88,15 +88,3 @@ class Folder:
             finally:
                 stream.close()
             self.move_in(f"{draft}/{name}", name)
-
-    @contextmanager
-    def attempt(self, name: str) -> Iterator[str]:
-        """Create the new subfolder ``name`` for the block to fill; undo that if the block fails."""
-        if self.contains(name):
-            raise FileExistsError(self.path_of(name))
-        created = self.make(name)
-        try:
-            yield created
-        except Exception:
-            self._files.delete(self._hadoop_path(created), True)
-            raise

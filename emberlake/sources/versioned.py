@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 from emberlake.sources.names import is_safe_name, require_safe_name
 from emberlake.sources.storage import Folder
 
+# A check on the rows of a written version, which raises if they must not be published.
+Audit = Callable[[DataFrame], None]
+
 
 class NotPublishedError(LookupError):
     """The table has no current version."""
@@ -62,10 +65,6 @@ class Publication(Version):
     published_at: str
 
 
-def _new_version_id() -> str:
-    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:12]}"
-
-
 class VersionedTable:
     """A table that changes only by publishing a complete new version."""
 
@@ -100,42 +99,53 @@ class VersionedTable:
         version = version or self.current()
         if not self._versions.contains(version.version_id):
             raise BrokenTableError(f"{self.location(version)} is missing")
-        schema = StructType.fromJson(version.schema)
-        return self.spark.read.schema(schema).parquet(self.location(version))
+        return self._scan(self.location(version), StructType.fromJson(version.schema))
 
     def stage(
         self,
         rows: DataFrame,
         *,
         expected_rows: int | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audit: Audit | None = None,
         version_id: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> Version:
         """Write a new version and verify it, without showing it to readers.
 
-        The files are read back and must hold ``expected_rows`` rows, by default as many as went
-        into the writer. ``audit`` then gets the same read-back rows and may raise. A version that
-        fails at any of these steps is discarded.
+        The rows go to a draft folder, which must pass the checks of :meth:`adopt` or is discarded.
+        ``expected_rows`` defaults to as many as went into the writer. ``partition_by`` names date
+        or number columns by which readers can then skip whole folders.
         """
-        if version_id is None:
-            version_id = _new_version_id()
-        if self._versions.contains(require_safe_name(version_id, "version id")):
-            raise VersionExistsError(f"{self.path} already has a version {version_id}")
-        with self._versions.attempt(version_id) as folder:
-            written = Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(folder)
+        version_id = self._unused_id(version_id)
+        with self._versions.temporary() as draft:
+            written, files = Observation(), f"{draft}/rows"
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(files, partitionBy=list(partition_by))
             if expected_rows is None:
                 expected_rows = written.get["rows"]
-            stored = self._verified(folder, rows.schema, expected_rows)
-            if audit:
-                audit(stored)
-        return Version(version_id, expected_rows, rows.schema.jsonValue())
-
-    def adopt(self, draft: str, schema: StructType, expected_rows: int) -> Version:
-        """Stage Parquet files that were drafted inside the table's folder, by moving them."""
-        self._verified(draft, schema, expected_rows)
-        version = Version(_new_version_id(), expected_rows, schema.jsonValue())
-        self._versions.move_in(draft, version.version_id)
+            return self.adopt(files, rows.schema, expected_rows, audit=audit, version_id=version_id)
+
+    def adopt(
+        self,
+        files: str,
+        schema: StructType,
+        expected_rows: int,
+        *,
+        audit: Audit | None = None,
+        version_id: str | None = None,
+    ) -> Version:
+        """Make a drafted Parquet folder on the table's file system a version, by moving it in.
+
+        The files are read back and must hold ``expected_rows`` rows. ``audit`` then gets the same
+        rows and may raise.
+        """
+        version = Version(self._unused_id(version_id), expected_rows, schema.jsonValue())
+        stored = self._scan(files, schema)
+        if (found := stored.count()) != expected_rows:
+            raise AuditError(f"A candidate for {self.path} has {found} rows, not {expected_rows}")
+        if audit:
+            audit(stored)
+        self._versions.move_in(files, version.version_id)
         return version
 
     def switch_to(
@@ -162,16 +172,22 @@ class VersionedTable:
             raise ConflictError(f"{self.path} was published by another writer") from error
         return publication
 
-    def publish(self, rows: DataFrame, **checks) -> Publication:
-        """Stage the rows under the ``checks`` of :meth:`stage`, then make them current."""
+    def publish(self, rows: DataFrame, **options) -> Publication:
+        """Stage the rows with the ``options`` of :meth:`stage`, then make them current."""
         replacing = self.latest()
-        return self.switch_to(self.stage(rows, **checks), replacing)
-
-    def _verified(self, folder: str, schema: StructType, expected_rows: int) -> DataFrame:
-        stored = self.spark.read.schema(schema).parquet(folder)
-        if (found := stored.count()) != expected_rows:
-            raise AuditError(f"{folder} holds {found} rows instead of {expected_rows}")
-        return stored
+        return self.switch_to(self.stage(rows, **options), replacing)
+
+    def _scan(self, folder: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(folder)
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _unused_id(self, wanted: str | None) -> str:
+        if wanted is None:
+            return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid4().hex[:12]}"
+        if self._versions.contains(require_safe_name(wanted, "version id")):
+            raise VersionExistsError(f"{self.path} already has a version {wanted}")
+        return wanted
 
     def _publication(self, name: str) -> Publication:
         path = self._records.path_of(name)

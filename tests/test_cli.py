@@ -25,6 +25,11 @@ def test_generated_extract_reaches_both_gold_tables(run, tmp_path):
     code, tasks = run("refresh", tmp_path / "raw", "--lake", tmp_path / "lake")
     assert code == 0
     assert [task["input_records"] for task in tasks.values()] == [100, 92, 92, 92]
+    _, shown = run("show", "gold_summary", "--lake", tmp_path / "lake")
+    days = [row["created_date"] for row in shown["first_rows"]]
+    assert shown["records"] == tasks["gold_summary"]["output_records"]
+    assert len(days) == 10
+    assert days == sorted(days)
 
 
 def test_each_layer_can_be_run_alone(run, tmp_path):

@@ -17,7 +17,7 @@ from emberlake.sources.versioned import (
     VersionedTable,
     VersionExistsError,
 )
-from tests.support import fail_with, rows
+from tests.support import executed_plan, fail_with, rows
 
 
 @pytest.fixture
@@ -29,7 +29,8 @@ def numbers(spark, tmp_path) -> VersionedTable:
 
 
 def stored_versions(table: VersionedTable) -> list[str]:
-    return Folder(table.spark, f"{table.path}/versions").names()
+    """Everything in the folder of versions, hidden drafts included."""
+    return sorted(entry.name for entry in Path(table.path, "versions").iterdir())
 
 
 def test_nothing_can_be_read_before_the_first_publication(spark, tmp_path):
@@ -48,6 +49,16 @@ def test_readers_get_the_latest_version_and_older_ones_stay(spark, numbers):
     assert [rows(reader.read(p)) for p in reader.publications()] == [[(0,), (1,)], [(5,)], []]
 
 
+def test_partitioned_version_reads_back_the_same_and_can_be_pruned(spark, numbers):
+    dated = spark.range(6).selectExpr("date_from_unix_date(int(nullif(id % 3, 2))) AS day", "id")
+    numbers.publish(dated, partition_by=["day"])
+    assert rows(numbers.read()) == rows(dated)
+    one_day = numbers.read().where("day = '1970-01-02'")
+    assert "PartitionFilters: [isnotnull(day" in executed_plan(one_day)
+    numbers.publish(dated.limit(0), partition_by=["day"])
+    assert numbers.read().isEmpty()
+
+
 @pytest.mark.parametrize(
     ("checks", "error"),
     [
@@ -80,7 +91,7 @@ def test_drafted_files_are_adopted_only_if_their_count_is_right(spark, numbers):
 
 
 def test_failed_switch_keeps_the_verified_version_unpublished(spark, numbers, monkeypatch):
-    monkeypatch.setattr(Folder, "move_in", fail_with(OSError("disk full")))
+    monkeypatch.setattr(Folder, "write_text", fail_with(OSError("disk full")))
     with pytest.raises(OSError, match="disk full"):
         numbers.publish(spark.range(3), version_id="second")
     assert numbers.read().count() == 2
