@@ -10,7 +10,7 @@ from emberlake.functions.times import HOUR, time_cell
 from emberlake.incidents import KEY, cause, has_cause
 from emberlake.operators.cooccurrence import repeated_pairs
 from emberlake.operators.graph import connected_components, find_roots, pagerank
-from emberlake.operators.joins import join_groups
+from emberlake.operators.joins import join_counted, join_groups
 from emberlake.operators.sessions import with_sessions
 from emberlake.scratch import materialize
 
@@ -70,29 +70,52 @@ def cascades(silver: DataFrame, gap: timedelta = timedelta(minutes=10)) -> DataF
         F.count("*").alias("cascade_size"),
         F.count_distinct("service").alias("cascade_services"),
     )
-    return join_groups(assigned.select(KEY, "cascade"), described, ["cascade"]).drop("cascade")
+    linked = described.where(F.col("cascade_size") > 1)
+    own_services = F.isnotnull("service").cast("long")
+    return join_counted(assigned, linked, ["cascade"], "cascade_size", "left", row_id=KEY).select(
+        KEY,
+        F.coalesce("cascade_id", KEY).alias("cascade_id"),
+        F.coalesce("cascade_size", F.lit(1)).alias("cascade_size"),
+        F.coalesce("cascade_services", own_services).alias("cascade_services"),
+    )
 
 
-def follow_up_chains(silver: DataFrame) -> DataFrame:
-    """For each incident: the one it follows up, the first of that chain, and the steps between."""
-    incidents = materialize(
-        silver.select(KEY, F.regexp_extract("description", FOLLOW_UP_PATTERN, 1).alias("parent"))
-    )
-    links = (
-        incidents.where(F.col("parent") != "")
-        .join(incidents.select(F.col(KEY).alias("parent")), "parent", "left_semi")
-        .select(F.col(KEY).alias("node"), "parent")
-    )
-    chains = find_roots(links).withColumnRenamed("node", KEY)
+def _parents(incidents: DataFrame) -> DataFrame:
+    """Each mentioned incident as a ``mention``, with its ``followers``, ``root`` and ``depth``."""
+    mentions = incidents.groupBy(F.col("mention").alias(KEY)).agg(F.count("*").alias("followers"))
+    parents = materialize(incidents.join(mentions, KEY).toDF("node", "parent", "followers"))
+    links = parents.join(parents.select(F.col("node").alias("parent")), "parent", "left_semi")
     is_root = F.isnull("parent")
     return (
-        incidents.select(KEY)
-        .join(chains, KEY, "left")
+        parents.drop("parent")
+        .join(find_roots(links.select("node", "parent")), "node", "left")
+        .select(
+            F.col("node").alias("mention"),
+            "followers",
+            F.when(is_root, F.col("node")).otherwise(F.col("root")).alias("root"),
+            F.when(is_root, 0).otherwise(F.col("depth")).alias("depth"),
+        )
+    )
+
+
+def follow_up_chains(silver: DataFrame) -> DataFrame:
+    """For each incident: the one it follows up, the first of that chain, and the steps between.
+
+    Chains are traced only among the incidents that someone mentions. Their followers, of which one
+    incident may have any number, are attached once at the end.
+    """
+    mention = empty_to_null(F.regexp_extract("description", FOLLOW_UP_PATTERN, 1))
+    incidents = materialize(silver.select(KEY, mention.alias("mention")))
+    followers, others = incidents.dropna(subset="mention"), incidents.where(F.isnull("mention"))
+    is_root = F.isnull("followers")
+    return (
+        join_counted(followers, _parents(incidents), ["mention"], "followers", "left", row_id=KEY)
+        .unionByName(others, allowMissingColumns=True)
         .select(
             KEY,
-            F.col("parent").alias("parent_id"),
+            F.when(~is_root, F.col("mention")).alias("parent_id"),
             F.when(is_root, F.col(KEY)).otherwise(F.col("root")).alias("root_id"),
-            F.when(is_root, 0).otherwise(F.col("depth")).alias("depth"),
+            F.when(is_root, 0).otherwise(F.col("depth") + 1).alias("depth"),
             (~is_root & F.isnull("root")).alias("in_loop"),
         )
     )

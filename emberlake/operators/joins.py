@@ -74,14 +74,19 @@ def _salt(
 
 
 def join_counted(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], count: str, how: str
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    how: str,
+    row_id: str | None = None,
 ) -> DataFrame:
     """:func:`join_groups` for ``groups`` whose column ``count`` tells how many rows each has.
 
     The groups are measured, and broadcast if they fit. Otherwise the hot ones, which can only be
-    few, are salted. That holds even where adaptive execution splits nothing, as under a cache or
-    in a stream. Copies may be equal in every column, so their salt is the partition they are in,
-    which a retry does not change.
+    few, are salted by ``row_id``, whether or not adaptive execution would split them. Rows without
+    an id may be equal in every column, so their salt is the partition they are in, which a retry
+    does not change.
     """
     if is_small(groups):
         return join_groups(rows, groups, keys, how)
@@ -91,7 +96,8 @@ def join_counted(
     hot = _crowded(groups, keys, count, HOT_KEY_ROWS)
     if how == "left_anti":
         return join_groups(join_groups(rows, hot, keys, how), groups, keys, how)
-    salted, copied = _salt(rows, groups, hot, keys, F.spark_partition_id())
+    salt = F.xxhash64(row_id) if row_id else F.spark_partition_id()
+    salted, copied = _salt(rows, groups, hot, keys, salt)
     return join_groups(salted, copied, [*keys, TILE], how).drop(TILE)
 
 

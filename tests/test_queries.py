@@ -44,7 +44,15 @@ def test_open_ended_query_has_no_rows_without_input(spark, empty, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["tag_quality_issues", "duplicate_incident_ids", "configured_rules_check", "snapshot_upsert"],
+    [
+        "tag_quality_issues",
+        "duplicate_incident_ids",
+        "configured_rules_check",
+        "bronze_full_load",
+        "snapshot_upsert",
+        "follow_up_roots",
+        "incident_cascades",
+    ],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(
     spark, awkward, large_inputs, monkeypatch, name
