@@ -1,9 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.texts import small_batches
@@ -12,6 +15,21 @@ from emberlake.operators.joins import as_lookup
 _SALT = "_salt"
 
 
+class _WithItsCode:
+    """Unpickles as the value it wraps. A plain broadcast would name that value's classes only."""
+
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model of bounded size to executors that need not have this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,15 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.llm.decontamination import find_leaks
+from emberlake.llm.domains import fit_domains
+from emberlake.llm.embeddings import near_duplicate_vectors
 from emberlake.llm.frames import identified_texts
 from emberlake.llm.jaccard import near_duplicate_groups
+from emberlake.llm.language import fit_languages
 from emberlake.llm.lines import remove_repeated_chunks
+from emberlake.llm.mixing import drawn_copies, fit_mixture
 from emberlake.llm.secrets import CHARACTER_CLASSES, PATTERNS, find_secrets
 from emberlake.llm.sharding import assign_shards
 from emberlake.llm.substrings import remove_repeated_passages
-from emberlake.llm.tables import read_table
+from emberlake.llm.tables import domain_labels, read_table
 
 SHARDS = 16
+DOMAIN_WEIGHTS = {"clean": 0.92, "noisy": 0.06, "toxic": 0.02}
 
 
 def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,6 +45,28 @@ def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a verbatim or edited benchmark item, with the item and the place."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def domain_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's posteriors, rate and drawn copies in a mixture by ``DOMAIN_WEIGHTS``."""
+    documents = read_table(spark, sf_dir, "documents")
+    classifier = fit_domains(documents, domain_labels(spark, sf_dir))
+    mixture = fit_mixture(classifier.posteriors(documents), classifier.domains, DOMAIN_WEIGHTS)
+    posteriors = dict.fromkeys(DOMAIN_WEIGHTS, F.lit(0.0)) | {
+        name: F.col("posterior")[number] for number, name in enumerate(classifier.domains)
+    }
+    return mixture.rates.select(
+        "doc_id",
+        "tokens",
+        *[posterior.alias(f"p_{name}") for name, posterior in posteriors.items()],
+        "rate",
+        drawn_copies().alias("copies"),
+    )
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to repeats of 13 or more words, and a digest of the words it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), min_words=13)
@@ -58,6 +86,15 @@ def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(documents, shingle_words=4, threshold=0.85)
 
 
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by models that have not seen the third that is ``held_out``."""
+    documents = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    verdict = fit_languages(documents.where(~held_out)).identify(spark, "text")
+    judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", "verdict.*")
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
     documents = read_table(spark, sf_dir, "documents")
@@ -89,6 +126,11 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group under a cosine of 0.9, and whether it is the one kept."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
 def line_chunk_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the multi-line chunks that occur earlier in the corpus."""
     return remove_repeated_chunks(read_table(spark, sf_dir, "documents"))
