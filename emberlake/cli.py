@@ -10,13 +10,12 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.incidents import INCIDENT_CSV, KEY, SCHEMA, STANDARD_RULES
+from emberlake.incidents import KEY, SCHEMA, STANDARD_RULES
 from emberlake.operators.rules import RuleSet, has_issues
 from emberlake.plans import refresh
 from emberlake.plans.batches import REFUSED, BatchIngest
@@ -28,10 +27,11 @@ from emberlake.session import build_session
 from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.run_log import SUCCESS, Run
 from emberlake.sources.schema import TableSchema
-from emberlake.sources.synthetic import generate_incidents
 from emberlake.sources.versioned import VersionedTable
 from emberlake.streaming.ingest import InboxIngest
 
+_REPORTING = ("analytics", "drills", "history", "models", "plans", "quality", "runs", "streaming")
+
 # The attribute of a lake that locates each published table, and the key that orders its rows.
 _TABLES = {
     "bronze": ("bronze", [KEY]),
@@ -50,9 +50,8 @@ class Outcome(NamedTuple):
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name: the public functions of each package's ``queries``."""
-    packages = [path.parent.name for path in Path(__file__).parent.glob("*/queries.py")]
-    modules = [importlib.import_module(f"emberlake.{package}.queries") for package in packages]
+    """The incident queries by name: the public functions of each package's ``queries``."""
+    modules = [importlib.import_module(f"emberlake.{package}.queries") for package in _REPORTING]
     return {
         name: function
         for module in modules
@@ -77,13 +76,6 @@ def _of_runs(runs: Mapping[str, Run]) -> Outcome:
     return Outcome({task: asdict(run) for task, run in runs.items()}, succeeded)
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> Outcome:
-    """Write invented incidents as CSV, with eight known defects in every hundred rows."""
-    rows = generate_incidents(spark, options.rows, options.seed, with_defects=not options.clean)
-    INCIDENT_CSV.write(rows, options.output)
-    return Outcome({"records": options.rows, "path": options.output})
-
-
 def _load(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Replace Bronze and the quarantine with the contents of a full CSV extract."""
     run = refresh.load_bronze(spark, options.input, options.lake, _csv(options), options.rules)
@@ -167,11 +159,6 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    generate = command("generate", _generate)
-    generate.add_argument("output")
-    generate.add_argument("--rows", type=int, default=100)
-    generate.add_argument("--seed", type=int, default=42)
-    generate.add_argument("--clean", action="store_true", help="leave the defects out")
     command("load", _load, feed).add_argument("input")
     ingest = command("ingest", _ingest, feed)
     ingest.add_argument("batch_id")

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberlake.incidents import SCHEMA
+from emberlake.functions.rows import lookup
+from emberlake.incidents import KEY, SCHEMA
 from emberlake.plans.silver import enrich
+from emberlake.quality.defects import DEFECTS, inject_defects
 from emberlake.session import concurrently
 from emberlake.sources.control import control_table
 
@@ -35,6 +37,8 @@ table = control_table
 
 def sample_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -82,6 +86,13 @@ def incidents(spark: SparkSession, *records: dict) -> DataFrame:
     return table(spark, rows, SCHEMA.struct().toDDL())
 
 
+def flawed_extract(spark: SparkSession) -> DataFrame:
+    """A hundred made-up incidents, one a day, of which eight have one known defect each."""
+    days = [incident(n, created_at=at(days=n), resolved_at=at(30, days=n)) for n in range(100)]
+    defects = {f"INC-{number}": column for number, column in enumerate(DEFECTS)}
+    return inject_defects(incidents(spark, *days), lookup(KEY, defects))
+
+
 def silver(spark: SparkSession, *records: dict) -> DataFrame:
     """The records, enriched."""
     return enrich(incidents(spark, *records))

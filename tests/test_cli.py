@@ -5,8 +5,9 @@ import json
 import pytest
 
 from emberlake.cli import main
+from emberlake.incidents import INCIDENT_CSV
 from emberlake.streaming.inbox import Inbox
-from tests.support import incident, write_csv
+from tests.support import flawed_extract, incident, write_csv
 
 
 @pytest.fixture
@@ -20,8 +21,8 @@ def run(spark, capsys):
     return command
 
 
-def test_generated_extract_reaches_both_gold_tables(run, tmp_path):
-    assert run("generate", tmp_path / "raw")[0] == 0
+def test_extract_reaches_both_gold_tables(spark, run, tmp_path):
+    INCIDENT_CSV.write(flawed_extract(spark), tmp_path / "raw")
     code, tasks = run("refresh", tmp_path / "raw", "--lake", tmp_path / "lake")
     assert code == 0
     assert [task["input_records"] for task in tasks.values()] == [100, 92, 92, 92]

@@ -1,16 +1,14 @@
-"""Schemas, CSV files and generated records. The damaged cells are made up for the tests."""
+"""Schemas, CSV files and known defects. The damaged cells are made up for the tests."""
 
 from datetime import UTC, datetime
 
 import pytest
 
 from emberlake.incidents import INCIDENT_CSV, SCHEMA, STANDARD_RULES
-from emberlake.operators.rules import ISSUES, keep_valid, split_tagged, tag_issues
-from emberlake.plans.silver import blocking_rows
+from emberlake.operators.rules import ISSUES, split_tagged, tag_issues
 from emberlake.sources.csv_files import CsvFormat, cell_count
 from emberlake.sources.schema import Field, TableSchema
-from emberlake.sources.synthetic import generate_incidents
-from tests.support import at, incident, incidents, open_incident, rows, table
+from tests.support import at, flawed_extract, incident, incidents, open_incident, rows, table
 
 NOON = datetime(2024, 5, 6, 12, tzinfo=UTC)
 
@@ -81,20 +79,7 @@ def test_cell_count_respects_quotes(spark):
     assert dict(rows(lines.select("line", cell_count("line")))) == expected
 
 
-def test_a_hundred_generated_rows_have_eight_different_defects(spark):
-    valid, rejected = split_tagged(tag_issues(generate_incidents(spark), STANDARD_RULES))
+def test_each_known_defect_breaks_a_rule_of_its_own(spark):
+    valid, rejected = split_tagged(tag_issues(flawed_extract(spark), STANDARD_RULES))
     assert valid.count() == 92
     assert len({rule for ((rule,),) in rows(rejected, ISSUES)}) == 8
-
-
-def test_clean_generated_rows_pass_every_rule_and_gate(spark):
-    clean = generate_incidents(spark, 2_000, with_defects=False)
-    assert keep_valid(clean, STANDARD_RULES).count() == 2_000
-    assert blocking_rows(clean).isEmpty()
-    assert clean.where("status = 'RESOLVED'").count() == pytest.approx(1_600, abs=80)
-
-
-def test_generated_rows_depend_only_on_seed_and_number(spark):
-    few = rows(generate_incidents(spark, 5))
-    assert few == rows(generate_incidents(spark, 50))[:5]
-    assert few != rows(generate_incidents(spark, 5, seed=1))
