@@ -135,5 +135,6 @@ def resample(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame
     return (
         documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
         .join(as_lookup(copies.where(F.col("copies") > 0)), "id")
-        .select(F.inline(F.array_repeat("row", F.col("copies"))))
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
     )

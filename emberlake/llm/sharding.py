@@ -70,9 +70,10 @@ def assign_shards(
         .withField("slot", F.col("position") - shard_start)
     )
     return (
-        keyed.join(positions, "key")
+        positions.join(keyed, "key")
         .withColumn("position", F.col("position") + repeat)
-        .select(F.inline(F.array(placed)))
+        .select(placed.alias("row"))
+        .select("row.*")
     )
 
 
