@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -140,10 +140,10 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Sequence[str] = INPUT_TABLES) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 
@@ -157,9 +157,11 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(
+    frame: DataFrame, sql: str, folder: str, tables: Sequence[str] = INPUT_TABLES
+) -> None:
     """Assert the same columns and the same bag of rows, up to the last digits of doubles."""
-    actual, expected = frame.toArrow(), run_sql(sql, folder)
+    actual, expected = frame.toArrow(), run_sql(sql, folder, tables)
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)} in {folder}"
     ours, theirs = (
