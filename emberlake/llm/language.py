@@ -37,7 +37,8 @@ _VERDICT_TYPE = (
 _CALIBRATION_FOLDS = 10
 # The characters of one text are not independent, so a text never counts for more than this many.
 _MAX_EVIDENCE_CHARS = 100
-_MIN_TOLERANCE_BITS = 1.0
+# Added to the calibrated limit, and fading as more calibration texts lie beyond that limit.
+_SAFETY_BITS = 1.0
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,8 @@ def _calibrate(
     scores = verdicts.to_pandas()
     medians = scores.groupby("lang_pred")["cross_entropy"].median()
     excess = (scores["cross_entropy"] - scores["lang_pred"].map(medians)) * scores["evidence"] ** 0.5
-    tolerance = max(excess.quantile(1 - false_rejections, "higher"), _MIN_TOLERANCE_BITS)
+    margin = _SAFETY_BITS / (1 + len(excess) * false_rejections)
+    tolerance = excess.quantile(1 - false_rejections, "higher") + margin
     usual_bits = medians.reindex(identifier.languages, fill_value=np.inf).to_numpy()
     return replace(identifier, usual_bits=usual_bits, tolerance=tolerance)
 
