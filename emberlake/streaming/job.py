@@ -15,10 +15,11 @@ class StreamJob(ABC):
     """Reads the files that arrive in ``source``, and keeps results and checkpoint in ``target``.
 
     Spark may hand a micro-batch to :meth:`store` again after a failure, so every job stores it in
-    a way that makes the second time harmless.
+    a way that makes the second time harmless. A job may read what an ``upstream`` job has stored.
     """
 
     output_mode = "append"
+    upstream: "StreamJob | None" = None
 
     def __init__(self, spark: SparkSession, source: str, target: str):
         self.spark = spark
@@ -37,9 +38,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been stored so far."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or else until all files present are done."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def catch_up(self) -> list[StreamingQuery]:
+        """Process all files that have arrived since the last run, and return the ended queries."""
+        earlier = self.upstream.catch_up() if self.upstream else []
+        query = self._start(availableNow=True)
+        query.awaitTermination()
+        return [*earlier, query]
+
+    def keep_running(self, every: str) -> list[StreamingQuery]:
+        """Look for files at an interval such as ``"1 minute"``, and return the running queries."""
+        earlier = self.upstream.keep_running(every) if self.upstream else []
+        return [*earlier, self._start(processingTime=every)]
+
+    def _start(self, **trigger) -> StreamingQuery:
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
@@ -54,10 +65,6 @@ class StreamJob(ABC):
         with working_tables(self.spark):
             self.store(rows, micro_batch)
 
-    def catch_up(self) -> None:
-        """Process all files that have arrived since the last run, and stop."""
-        self.start().awaitTermination()
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -4,7 +4,7 @@ No watermark is set, because a record counts however late it is. State therefore
 data, and is kept in the RocksDB state store.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from emberlake.streaming.stores import AppendLog, ChangeLog
 MAX_MICRO_BATCH_BYTES = 64 * 1024**3
 
 
-def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """Let through only the first of the streamed rows that are equal in all incident columns.
+def drop_redeliveries(records: DataFrame, needed: Sequence[str] = ("*",)) -> DataFrame:
+    """The ``needed`` columns of only the first of the streamed rows that are equal in all columns.
 
     The state holds fingerprints, not rows. Spark's stateful deduplication combines nothing before
     its shuffle, so each task first drops the copies within its own Arrow batches. A record that is
@@ -35,7 +35,7 @@ def drop_redeliveries(records: DataFrame) -> DataFrame:
             _, firsts = np.unique(digests.view("V16"), return_index=True)
             yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
-    marked = records.withColumn("_content", fingerprint(COLUMNS))
+    marked = records.select(*needed, fingerprint(records.columns).alias("_content"))
     thinned = marked.mapInArrow(without_local_copies, marked.schema)
     return thinned.dropDuplicates(["_content"]).drop("_content")
 
@@ -106,8 +106,9 @@ class HourlyCounts(RecordStreamJob):
         )
 
     def stream(self) -> DataFrame:
+        needed = ("created_at", "service", "severity", "affected_users", "error_rate")
         return (
-            drop_redeliveries(self.records().where(self.is_valid()))
+            drop_redeliveries(self.records().where(self.is_valid()), needed)
             .groupBy(
                 utc_hour("created_at").alias("hour_start"),
                 F.trim("service").alias("service"),

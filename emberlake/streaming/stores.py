@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emberlake.operators.joins import as_lookup, join_groups
 from emberlake.operators.ranking import first_per_group
 from emberlake.sources.batch_store import BatchStore
+from emberlake.sources.storage import Folder
 
 MICRO_BATCH = "micro_batch"
 
@@ -18,6 +18,7 @@ class AppendLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._folder = Folder(spark, path)
         self._store = BatchStore(spark, path, StructField(MICRO_BATCH, LongType()))
 
     def write(self, micro_batch: int, rows: DataFrame) -> None:
@@ -36,9 +37,10 @@ class AppendLog:
         """The rows of some micro-batches, by default all, with the ``micro_batch`` of each."""
         return self._store.read(self.schema, micro_batches)
 
-    def added_by(self, micro_batch: int) -> DataFrame:
-        """The rows that one micro-batch wrote."""
-        return self.entries([micro_batch]).drop(MICRO_BATCH)
+    def stream(self) -> DataFrame:
+        """The rows as a stream, which takes each micro-batch's rows together."""
+        reader = self._store.spark.readStream.schema(self.schema)
+        return reader.parquet(self._folder.create(), recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -46,7 +48,7 @@ class AppendLog:
 
 
 class ChangeLog(AppendLog):
-    """A keyed table to which each micro-batch adds the new values of the keys that it changed.
+    """The sink of a stream in update mode: each micro-batch adds the rows of the keys it changed.
 
     Every ``snapshot_every`` micro-batches the whole table is saved as well, so reading it takes
     one snapshot and a few changes however long the stream has run.
@@ -63,23 +65,16 @@ class ChangeLog(AppendLog):
         """Add the changes of a micro-batch, and a snapshot if one is due."""
         super().write(micro_batch, rows)
         if (micro_batch + 1) % self.snapshot_every == 0:
-            self._snapshots.write(micro_batch, self.before(micro_batch + 1))
+            self._snapshots.write(micro_batch, self.read())
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self.before(max(self.micro_batches(), default=0) + 1)
-
-    def before(self, micro_batch: int, among: DataFrame | None = None) -> DataFrame:
-        """The table as a micro-batch found it, or only the keys that occur ``among`` some rows."""
-        snapshot = [taken for taken in self._snapshots.micro_batches() if taken < micro_batch][-1:]
+        snapshot = self._snapshots.micro_batches()[-1:]
         since = max(snapshot, default=-1)
-        changes = [number for number in self.micro_batches() if since < number < micro_batch]
+        changes = [number for number in self.micro_batches() if number > since]
         entries = self.entries(changes)
         if snapshot:
             entries = entries.unionByName(self._snapshots.entries(snapshot))
-        if among is not None:
-            wanted = as_lookup(among.select(*self.keys))
-            entries = join_groups(entries, wanted, self.keys, "left_semi")
         if len(snapshot + changes) > 1:
             entries = first_per_group(entries, self.keys, [F.desc(MICRO_BATCH)])
         return entries.drop(MICRO_BATCH)

@@ -1,103 +1,98 @@
 """Storms: bursts of incidents in one service without a quiet quarter of an hour.
 
 Spark's session windows would gather a service in one task and forget a session once a watermark
-passed it. Here each micro-batch reopens only the stored sessions that its records touch, however
-old those are, and builds them again.
+passed it. Here Spark's state holds each service's cells of time, which are as wide as the gap. A
+micro-batch updates only the cells that its records fall in, however old they are, and neighbouring
+cells are stitched into sessions when the result is read.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.times import time_cell
 from emberlake.incidents import KEY, priority
-from emberlake.operators.joins import as_lookup, join_groups
+from emberlake.operators.joins import join_counted
 from emberlake.operators.sessions import SESSION, number_sessions
-from emberlake.scratch import materialize_measuring
-from emberlake.streaming.records import RecordStreamJob
-from emberlake.streaming.stores import AppendLog, ChangeLog
+from emberlake.scratch import materialize
+from emberlake.streaming.records import RecordStreamJob, drop_redeliveries
+from emberlake.streaming.stores import ChangeLog
 
-_SESSION_KEY = ("service", "first_created_at")
 _SPAN = ("first_created_at", "last_created_at")
 _PLACE = ("service", "cell")
 
 
 class IncidentStorms(RecordStreamJob):
-    """Keeps all sessions of valid records, and reports those with enough different incidents."""
+    """Keeps the cells of all valid records, and reports sessions with enough different incidents."""
 
+    output_mode = "update"
     gap = timedelta(minutes=15)
     min_incidents = 3
 
     @property
-    def sightings(self) -> AppendLog:
-        """What is needed of every record to rebuild its session."""
-        return AppendLog(
-            self.spark,
-            f"{self.target}/sightings",
-            f"service string, cell long, created_at timestamp, {KEY} string, priority int",
-        )
-
-    @property
-    def sessions(self) -> ChangeLog:
-        """All sessions. One that was merged into an earlier one has nulls beside its key."""
+    def cells(self) -> ChangeLog:
+        """The totals of each cell, and under a null cell each incident that was seen in several."""
         return ChangeLog(
             self.spark,
-            f"{self.target}/sessions",
-            "service string, first_created_at timestamp, last_created_at timestamp, "
-            "incident_count long, worst_priority int",
-            keys=_SESSION_KEY,
+            f"{self.target}/cells",
+            f"service string, cell long, {KEY} string, first_created_at timestamp, "
+            "last_created_at timestamp, incidents long, priority int, seen_in array<long>",
+            keys=[*_PLACE, KEY],
         )
 
     def stream(self) -> DataFrame:
         valid = self.records().where(self.is_valid() & F.isnotnull("service"))
-        return valid.select(
-            F.trim("service").alias("service"),
-            time_cell("created_at", self.gap).alias("cell"),
-            "created_at",
-            KEY,
-            priority().alias("priority"),
+        placed = valid.withColumns(
+            {"service": F.trim("service"), "cell": time_cell("created_at", self.gap)}
         )
-
-    def store(self, rows: DataFrame, micro_batch: int) -> None:
-        self.sightings.write(micro_batch, rows)
-        spans, earliest_cell = materialize_measuring(
-            self._touched_spans(micro_batch), F.min(time_cell("session_start", self.gap))
+        spans = placed.select(*_PLACE, "created_at", priority().alias("priority"))
+        of_cell = F.col("of_cell")
+        sightings = (
+            drop_redeliveries(placed.select(*_PLACE, KEY))
+            .withColumn("of_cell", F.explode(F.lit([True, False])))
+            .select(
+                "service",
+                F.when(of_cell, F.col("cell")).alias("cell"),
+                F.when(of_cell, 1).alias("incidents"),
+                F.when(~of_cell, F.col(KEY)).alias(KEY),
+                F.when(~of_cell, F.col("cell")).alias("seen_in"),
+            )
         )
-        covered = F.sequence(*[time_cell(end, self.gap) for end in _SPAN])
-        cells = spans.withColumn("cell", F.explode(covered)).select(*_PLACE, "session_start")
-        # Parquet statistics let this filter skip the files of micro-batches that lie further back.
-        recent = self.sightings.read().where(F.col("cell") >= earliest_cell)
-        rebuilt = (
-            join_groups(recent, as_lookup(cells.distinct()), _PLACE)
-            .groupBy("service", F.col("session_start").alias("first_created_at"))
+        return (
+            spans.unionByName(sightings, allowMissingColumns=True)
+            .groupBy(*_PLACE, KEY)
             .agg(
+                F.min("created_at").alias("first_created_at"),
                 F.max("created_at").alias("last_created_at"),
-                F.count_distinct(KEY).alias("incident_count"),
-                F.min("priority").alias("worst_priority"),
+                F.count("incidents").alias("incidents"),
+                F.min("priority").alias("priority"),
+                F.collect_list("seen_in").alias("seen_in"),
             )
         )
-        merged_away = spans.where("NOT is_new AND first_created_at > session_start")
-        changes = rebuilt.unionByName(merged_away.select(*_SESSION_KEY), allowMissingColumns=True)
-        self.sessions.write(micro_batch, changes)
 
-    def _touched_spans(self, micro_batch: int) -> DataFrame:
-        """The new cells and the stored sessions that they reach, with their ``session_start``."""
-        stored = self.sessions.before(micro_batch).select("service", *_SPAN).dropna()
-        new = (
-            self.sightings.added_by(micro_batch)
-            .groupBy(*_PLACE)
-            .agg(F.min("created_at").alias(_SPAN[0]), F.max("created_at").alias(_SPAN[1]))
+    def store(self, rows: DataFrame, micro_batch: int) -> None:
+        self.cells.write(micro_batch, rows.where(F.isnotnull("cell") | (F.size("seen_in") > 1)))
+
+    def result(self) -> DataFrame:
+        stored = self.cells.read()
+        totals = stored.where(F.isnotnull("cell")).drop(KEY, "seen_in")
+        cells = materialize(number_sessions(totals, ["service"], *_SPAN, self.gap))
+        sightings = stored.select("service", KEY, F.explode("seen_in").alias("cell"))
+        counted_again = (
+            join_counted(sightings, cells, _PLACE, "incidents", "inner", KEY)
+            .groupBy("service", SESSION, KEY)
+            .agg((1 - F.count("*")).alias("incidents"))
         )
-        session = Window.partitionBy("service", SESSION)
-        spans = new.unionByName(stored, allowMissingColumns=True)
         return (
-            number_sessions(spans, ["service"], *_SPAN, self.gap)
-            .withColumn("session_start", F.min("first_created_at").over(session))
-            .withColumn("new_cells", F.count("cell").over(session))
-            .where(F.col("new_cells") > 0)
-            .select("service", *_SPAN, "session_start", F.isnotnull("cell").alias("is_new"))
+            cells.unionByName(counted_again, allowMissingColumns=True)
+            .groupBy("service", SESSION)
+            .agg(
+                F.min("first_created_at").alias("first_created_at"),
+                F.max("last_created_at").alias("last_created_at"),
+                F.sum("incidents").alias("incident_count"),
+                F.min("priority").alias("worst_priority"),
+            )
+            .where(F.col("incident_count") >= self.min_incidents)
+            .drop(SESSION)
         )
-
-    def result(self) -> DataFrame:
-        return self.sessions.read().where(F.col("incident_count") >= self.min_incidents)

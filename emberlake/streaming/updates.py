@@ -1,9 +1,16 @@
-"""Streams of upsert batches, in which each valid row replaces the last state of its incident."""
+"""Streams of upsert batches, in which each valid row replaces the last state of its incident.
+
+Uniqueness is judged within a whole delivery, which only a batch query can do. So one stream
+validates the deliveries, and the next keeps each incident's states in Spark's keyed state. The cost
+of a micro-batch then follows its own rows, not the history.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.history.states import latest_states, timeline, valid_batch_rows
+from emberlake.history.states import valid_batch_rows
 from emberlake.incidents import KEY, OPEN, RESOLVED, SCHEMA, STANDARD_RULES, priority
 from emberlake.operators.rules import RuleSet
 from emberlake.plans.gold import SUMMARY_GRAIN, SUMMARY_TOTALS, summary_totals, with_mean_duration
@@ -13,65 +20,109 @@ from emberlake.streaming.inbox import Inbox
 from emberlake.streaming.job import StreamJob
 from emberlake.streaming.stores import AppendLog, ChangeLog
 
-_GRAIN_COLUMNS = "created_date date, service string, region string, severity string"
+_GRAIN = "created_date date, service string, region string, severity string"
+_TOTALS = ", ".join([_GRAIN, *[f"{name} long" for name in SUMMARY_TOTALS]])
+_ENRICHED_FROM = ("created_at", "resolved_at", "service", "region", "severity", "status")
 
 
-class UpdateStreamJob(StreamJob):
-    """A job on the Parquet deliveries of an :class:`Inbox`."""
+class ValidUpdates(StreamJob):
+    """Logs some Silver ``columns`` of the valid rows in the Parquet deliveries of an :class:`Inbox`.
 
-    def __init__(
-        self, spark: SparkSession, source: str, target: str, rules: RuleSet = STANDARD_RULES
-    ):
+    Replayed and unsafe deliveries are left out.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, target: str, rules: RuleSet, columns: str):
         super().__init__(spark, source, target)
         self.inbox = Inbox(spark, source)
         self.rules = rules.with_unique(KEY)
+        origin = f"{KEY} string, batch_no int, batch_id string"
+        self.log = AppendLog(spark, f"{target}/log", f"{origin}, {columns}")
 
     def stream(self) -> DataFrame:
         return self.inbox.stream_parquet(SCHEMA.struct())
 
-    def updates(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The valid rows of a micro-batch, without those of replayed and unsafe deliveries.
+    def store(self, rows: DataFrame, micro_batch: int) -> None:
+        # A micro-batch has no known size, and every pass over it reads all of its columns.
+        needed = dict.fromkeys(["delivery_id", KEY, *_ENRICHED_FROM, *self.rules.columns])
+        valid = valid_batch_rows(materialize(rows.select(*needed)), self.inbox.deliveries(), self.rules)
+        self.log.write(micro_batch, enrich(valid))
+
+    def result(self) -> DataFrame:
+        return self.log.read()
+
+
+def replacements(updates: DataFrame) -> DataFrame:
+    """Each streamed state as ``new``, beside the ``old`` one that it replaces, in update mode.
+
+    The state store lists an incident's states, at most one for each delivery, each stamped with the
+    time of its micro-batch. Those stamped like the last are the ones that have just arrived.
+    """
+    fields = [name for name in updates.columns if name not in (KEY, "batch_no")]
+    state = F.struct("batch_no", *fields, F.current_timestamp().alias("arrival"))
+    return (
+        updates.select(KEY, state.alias("state"))
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list("state")).alias("states"))
+        .select("*", F.posexplode("states").alias("place", "new"))
+        .where(F.col("new.arrival") == F.element_at("states", -1)["arrival"])
+        .select(KEY, F.get("states", F.col("place") - 1).alias("old"), "new")
+    )
 
-        Only the given ``columns`` and those that the rules read are kept. They are stored, because
-        a micro-batch has no known size and every pass over it reads all of its columns.
-        """
-        needed = dict.fromkeys(["delivery_id", KEY, *columns, *self.rules.columns])
-        stored = materialize(rows.select(*needed))
-        return valid_batch_rows(stored, self.inbox.deliveries(), self.rules)
 
+class ReplacementJob(StreamJob):
+    """Appends what ``derive`` makes of the :func:`replacements` in a stream of valid updates."""
+
+    output_mode = "update"
+
+    def __init__(
+        self, updates: ValidUpdates, target: str, derive: Callable[[DataFrame], DataFrame], columns: str
+    ):
+        super().__init__(updates.spark, updates.source, target)
+        self.upstream, self.derive = updates, derive
+        self.log = AppendLog(self.spark, f"{target}/log", columns)
+
+    def stream(self) -> DataFrame:
+        return replacements(self.upstream.log.stream())
+
+    def store(self, rows: DataFrame, micro_batch: int) -> None:
+        self.log.write(micro_batch, self.derive(rows))
 
-class LiveSummary(UpdateStreamJob):
+    def result(self) -> DataFrame:
+        return self.log.read()
+
+
+def summary_changes(replaced: DataFrame) -> DataFrame:
+    """What the new states add to the totals of each group, and what the old ones take away."""
+    signed = replaced.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "state"))
+    return (
+        signed.where(F.isnotnull("state"))
+        .select("sign", "state.*")
+        .groupBy("sign", *SUMMARY_GRAIN)
+        .agg(*summary_totals())
+        .withColumns({name: F.col(name) * F.col("sign") for name in SUMMARY_TOTALS})
+    )
+
+
+class LiveSummary(StreamJob):
     """Keeps the daily summary current: adds each new state, and takes back the one it replaces."""
 
-    @property
-    def states(self) -> ChangeLog:
-        """What each incident now contributes to the summary."""
-        columns = f"{KEY} string, {_GRAIN_COLUMNS}, status string, incident_duration_minutes double"
-        return ChangeLog(self.spark, f"{self.target}/states", columns, keys=[KEY])
+    output_mode = "update"
 
-    @property
-    def totals(self) -> ChangeLog:
-        """The additive totals of each group."""
-        columns = ", ".join([_GRAIN_COLUMNS, *[f"{name} long" for name in SUMMARY_TOTALS]])
-        return ChangeLog(self.spark, f"{self.target}/totals", columns, keys=SUMMARY_GRAIN)
+    def __init__(
+        self, spark: SparkSession, source: str, target: str, rules: RuleSet = STANDARD_RULES
+    ):
+        super().__init__(spark, source, target)
+        state = f"{_GRAIN}, status string, incident_duration_minutes double"
+        updates = ValidUpdates(spark, source, f"{target}/updates", rules, state)
+        self.upstream = ReplacementJob(updates, f"{target}/changes", summary_changes, _TOTALS)
+        self.totals = ChangeLog(spark, f"{target}/totals", _TOTALS, keys=SUMMARY_GRAIN)
+
+    def stream(self) -> DataFrame:
+        changes = self.upstream.log.stream().groupBy(*SUMMARY_GRAIN)
+        return changes.agg(*[F.sum(name).alias(name) for name in SUMMARY_TOTALS])
 
     def store(self, rows: DataFrame, micro_batch: int) -> None:
-        inputs = ("created_at", "resolved_at", "service", "region", "severity", "status")
-        self.states.write(micro_batch, enrich(latest_states(self.updates(rows, *inputs))))
-        arriving = self.states.added_by(micro_batch)
-        replaced = self.states.before(micro_batch, among=arriving)
-
-        def contribution(states: DataFrame, sign: int) -> DataFrame:
-            totals = states.groupBy(*SUMMARY_GRAIN).agg(*summary_totals())
-            return totals.withColumns({name: F.col(name) * sign for name in SUMMARY_TOTALS})
-
-        changes = materialize(contribution(arriving, 1).unionByName(contribution(replaced, -1)))
-        updated = (
-            changes.unionByName(self.totals.before(micro_batch, among=changes))
-            .groupBy(*SUMMARY_GRAIN)
-            .agg(*[F.sum(name).alias(name) for name in SUMMARY_TOTALS])
-        )
-        self.totals.write(micro_batch, updated)
+        self.totals.write(micro_batch, rows)
 
     def result(self) -> DataFrame:
         return with_mean_duration(self.totals.read().where(F.col("incident_count") > 0))
@@ -81,51 +132,36 @@ def _event(column: str, transition: Column) -> Column:
     return F.struct(
         transition.alias("transition"),
         F.col(f"old.{column}").alias("old_value"),
-        F.col(column).alias("new_value"),
+        F.col(f"new.{column}").alias("new_value"),
     )
 
 
-def transitions(states: DataFrame) -> DataFrame:
+def transitions(replaced: DataFrame) -> DataFrame:
     """An event for each state that resolves, reopens, escalates or downgrades the one before it."""
-    was, now = F.col("old.status"), F.col("status")
+    was, now = F.col("old.status"), F.col("new.status")
     status_change = F.when((was == OPEN) & (now == RESOLVED), "resolved").when(
         (was == RESOLVED) & (now == OPEN), "reopened"
     )
-    regrade = priority("severity") - priority("old.severity")
+    regrade = priority("new.severity") - priority("old.severity")
     severity_change = F.when(regrade < 0, "escalated").when(regrade > 0, "downgraded")
     events = F.array(_event("status", status_change), _event("severity", severity_change))
     return (
-        states.withColumn("old", F.lag(F.struct("status", "severity", "batch_id")).over(timeline()))
-        .withColumns({"events": events, "previous_batch_id": F.col("old.batch_id")})
-        .select(KEY, "batch_id", F.inline("events"), "previous_batch_id")
+        replaced.withColumns({"events": events, "previous_batch_id": F.col("old.batch_id")})
+        .select(KEY, "new.batch_id", F.inline("events"), "previous_batch_id")
         .where(F.isnotnull("transition"))
     )
 
 
-class StatusTransitions(UpdateStreamJob):
+class StatusTransitions(ReplacementJob):
     """Appends the :func:`transitions` of every incident to a sink, each exactly once."""
 
-    @property
-    def states(self) -> ChangeLog:
-        """The last status and severity of each incident."""
-        columns = f"{KEY} string, batch_no int, batch_id string, status string, severity string"
-        return ChangeLog(self.spark, f"{self.target}/states", columns, keys=[KEY])
-
-    @property
-    def events(self) -> AppendLog:
-        """The sink."""
-        return AppendLog(
-            self.spark,
-            f"{self.target}/events",
+    def __init__(
+        self, spark: SparkSession, source: str, target: str, rules: RuleSet = STANDARD_RULES
+    ):
+        super().__init__(
+            ValidUpdates(spark, source, f"{target}/updates", rules, "status string, severity string"),
+            target,
+            transitions,
             f"{KEY} string, batch_id string, transition string, old_value string, "
             "new_value string, previous_batch_id string",
         )
-
-    def store(self, rows: DataFrame, micro_batch: int) -> None:
-        arriving = self.updates(rows, "status", "severity").select(*self.states.schema.names)
-        self.states.write(micro_batch, latest_states(arriving))
-        remembered = self.states.before(micro_batch, among=self.states.added_by(micro_batch))
-        self.events.write(micro_batch, transitions(arriving.unionByName(remembered)))
-
-    def result(self) -> DataFrame:
-        return self.events.read()

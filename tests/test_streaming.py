@@ -122,6 +122,25 @@ def test_transitions_remember_states_across_restarts(feed):
     ]
 
 
+@pytest.mark.parametrize("job_class", [LiveSummary, StatusTransitions, IncidentStorms])
+def test_one_row_after_a_long_history_touches_only_its_own_state(spark, feed, job_class):
+    history = [open_incident(n, created_at=at(days=n)) for n in range(300)]
+    for batch_id, records in {"history": history, "news": [incident(0)]}.items():
+        if job_class is IncidentStorms:
+            feed.send(*records)
+        else:
+            write_parquet(feed.root / batch_id / "rows.parquet", records, SCHEMA.struct())
+            feed.inbox.receive(batch_id, str(feed.root / batch_id))
+        queries = job_class(spark, feed.root / "source", feed.root / "target").catch_up()
+        # Whatever the job has stored is made unreadable, so it cannot get by with scanning that.
+        for stored in (feed.root / "target").rglob("*.parquet"):
+            stored.write_text("spoilt for the test")
+    steps = [query.lastProgress for query in queries]
+    states = [state for step in steps for state in step.stateOperators]
+    assert 0 < max(state.numRowsUpdated for state in states) <= 2
+    assert max(step.numInputRows for step in steps) <= 2
+
+
 def test_inbox_batches_are_applied_once_and_in_arrival_order(spark, feed, lake):
     def job(spark, source, target):
         return InboxIngest(BatchIngest(spark, lake.bronze, lake.batch_quarantine), source, target)
@@ -133,7 +152,7 @@ def test_inbox_batches_are_applied_once_and_in_arrival_order(spark, feed, lake):
     feed.deliver("../up", incident(4), csv=True)
     feed.deliver("a", incident(1, affected_users=99), csv=True)
     ingest = feed.run(job).ingest
-    assert ingest.bronze.current().batch_ids == ["z", "hollow", "a"]
+    assert ingest.bronze.current().lineage.contained == ["z", "hollow", "a"]
     assert rows(ingest.current_rows(), KEY, "affected_users") == [("INC-1", 99)]
     assert rows(ingest.rejected_rows(), "batch_id", KEY) == [("z", "INC-2")] * 2
 
@@ -145,7 +164,5 @@ def test_change_log_is_read_from_its_last_snapshot(spark, tmp_path):
     for micro_batch, key in enumerate(["a", None, "b", "a", None]):
         log.write(micro_batch, table(spark, [(key, micro_batch)], "key string, value int"))
     assert rows(log.read()) == [(None, 4), ("a", 3), ("b", 2)]
-    assert rows(log.before(3)) == [(None, 1), ("a", 0), ("b", 2)]
-    assert rows(log.before(4, among=log.added_by(4))) == [(None, 1)]
     folders = {tuple(file.split("/")[-3:-1]) for file in log.read().inputFiles()}
     assert folders == {("snapshots", "micro_batch=3"), ("changes", "micro_batch=4")}
