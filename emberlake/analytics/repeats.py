@@ -6,23 +6,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.rows import fingerprint
-from emberlake.functions.times import micros, time_cell
+from emberlake.functions.times import micros
 from emberlake.incidents import KEY
-from emberlake.operators.asof import asof_join
-from emberlake.operators.ranking import first_per_group
 from emberlake.operators.sessions import with_sessions
-from emberlake.operators.similarity import prefix_length, similar_pairs, with_shared_words
+from emberlake.operators.similarity import earliest_similar, prefix_length, with_shared_words
 from emberlake.scratch import materialize
 
 _PLACE = ("service", "region")
 
 
 def _comparable_reports(silver: DataFrame, within: timedelta, threshold: Fraction) -> DataFrame:
-    """Reports that have company in time and share enough words with it, each with its ``kind``.
-
-    Reports of one kind have the same place, cell of time and word set, and are compared as one.
-    """
+    """Reports that have company in time and share enough words with it."""
     reports = silver.select(KEY, *_PLACE, "created_at", "description")
     in_bursts = (
         with_sessions(
@@ -34,32 +28,10 @@ def _comparable_reports(silver: DataFrame, within: timedelta, threshold: Fractio
     return (
         with_shared_words(in_bursts, [*_PLACE, "burst"], "description", KEY)
         .where(prefix_length(threshold) > 0)
-        .withColumn("cell", time_cell("created_at", within))
-        .withColumn("kind", fingerprint([*_PLACE, "cell", "size", "shared"]))
+        .withColumn("place", F.struct(F.unix_micros("created_at").alias("time"), KEY))
     )
 
 
-def _similar_kinds(reports: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each kind ``left`` with the similar kinds ``right`` of its own cell and the one before.
-
-    Reports will search a ``timeline`` of the right kind's reports. The smaller kind of a pair is
-    the one whose reports get copied: a small left kind visits the right kind's timeline, and a
-    large one has a timeline of its own, in which its smaller partners are pooled.
-    """
-    kinds = reports.groupBy("kind", *_PLACE, "cell", "size", "shared").count()
-    seeking = kinds.withColumn("cell", F.explode(F.array("cell", F.col("cell") - 1)))
-    pairs = similar_pairs(
-        seeking.withColumnsRenamed({"kind": "left", "count": "left_reports"}),
-        kinds.withColumnsRenamed({"kind": "right", "count": "right_reports"}),
-        [*_PLACE, "cell"],
-        threshold,
-    )
-    pooled = F.col("left_reports") > F.col("right_reports")
-    owner = F.when(pooled, F.col("left")).otherwise(F.col("right"))
-    timeline = F.struct(pooled.alias("pooled"), owner.alias("owner"))
-    return pairs.select("left", "right", "similarity", timeline.alias("timeline"))
-
-
 def repeated_reports(
     silver: DataFrame,
     within: timedelta = timedelta(minutes=15),
@@ -68,33 +40,10 @@ def repeated_reports(
     """Each incident that repeats an earlier one, with the first such original. No match is missed.
 
     A repeat has the same service and region, starts at most ``within`` later, and its description
-    has a word similarity of at least ``threshold``. The first original is found by an as-of join,
-    so a storm of equal reports is never expanded into pairs.
+    has a word similarity of at least ``threshold``.
     """
     reports = materialize(_comparable_reports(silver, within, threshold))
-    pairs = materialize(_similar_kinds(reports, threshold))
-
-    def on_timelines(side: str) -> DataFrame:
-        members = reports.select(KEY, *_PLACE, "created_at", F.col("kind").alias(side))
-        return members.join(pairs.select(side, "timeline").distinct(), side)
-
-    offers = asof_join(
-        on_timelines("left"),
-        on_timelines("right").drop(*_PLACE),
-        ["timeline"],
-        row_id=KEY,
-        row_time=F.timestamp_micros(F.unix_micros("created_at") - micros(within)),
-        event_time="created_at",
-        prefer=[KEY],
-        name="original",
-        forward=True,
-    )
-    originals_place = F.struct("original.created_at", f"original.{KEY}")
-    own_place = F.struct("created_at", KEY)
-    earlier = offers.where(F.isnotnull("original") & (originals_place < own_place))
-    return (
-        first_per_group(earlier, [KEY], [originals_place])
-        .withColumn("right", F.col("original.right"))
-        .join(pairs, ["left", "right"])
-        .select(KEY, *_PLACE, F.col(f"original.{KEY}").alias("original_incident_id"), "similarity")
+    originals = earliest_similar(reports, micros(within), threshold)
+    return reports.join(originals, "place").select(
+        KEY, *_PLACE, F.col(f"earlier.{KEY}").alias("original_incident_id"), "similarity"
     )

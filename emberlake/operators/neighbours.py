@@ -1,65 +1,79 @@
-"""The most similar texts to each of many questions, in time close to linear.
+"""The most similar texts to each of many questions, found exactly at every size.
 
-A key with few texts is one bucket, and its search is exact. A crowded key becomes an LSH forest
-(Bawa, Condie and Ganesan, 2005): in each tree it is split by min-hashes, which tend to keep similar
-texts together, until every bucket is small. No bucket is cut short, and each is searched in full.
-A question that the forest leaves short of matches gets an exact search.
+Words that only one side uses are dropped first, which makes texts that differ in a trace id or the
+like equal. Equal word sets are then searched once. A crowded key is cut into tiles of bounded size,
+and each tile returns only its best few for each question, so no pairs are ever shuffled.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.rows import fingerprint
 from emberlake.functions.text import word_hashes
-from emberlake.operators.joins import TILE, as_lookup, into_tiles, join_groups, tiled_join
+from emberlake.operators.joins import as_lookup, join_counted, join_groups, tiled_join
 from emberlake.operators.partitions import spread, use_all_cores
 from emberlake.operators.ranking import top_k
-from emberlake.scratch import materialize, materialize_measuring
-
-TREES = 4
-BUCKET_SIZE = 2_048
-
-# Texts that still crowd a bucket after this many min-hashes are near copies of each other. Any part
-# of them serves a question about as well as another, so they are then split evenly.
-_MIN_HASH_LEVELS = 6
-_SCORES = "question string, match string, similarity double"
-
-
-def _bucket_search(count: int) -> Callable[[pa.Table], pa.Table]:
-    """The search of one bucket. As a closure it runs on executors that lack this package."""
-
-    def search(bucket: pa.Table) -> pa.Table:
-        questions = bucket.filter(bucket["asks"])
-        corpus = bucket.filter(pc.invert(bucket["asks"])).sort_by("id")
-        offered, asked = (side["tokens"].combine_chunks() for side in (corpus, questions))
-        sizes, tokens = offered.value_lengths().to_numpy(), offered.flatten().to_numpy()
-        by_token = np.argsort(tokens)
-        holders = np.repeat(np.arange(len(sizes)), sizes)[by_token]
-        starts, ends = (
-            np.searchsorted(tokens[by_token], asked.flatten().to_numpy(), side).tolist()
-            for side in ("left", "right")
-        )
-        postings = (holders[start:end] for start, end in zip(starts, ends, strict=True))
+from emberlake.scratch import materialize
+
+TILE_TEXTS = 200_000
+_TEXTS_PER_QUESTION = 20
+_FIRST_PROBE_POSTINGS = 1_024
+_PROBE_GROWTH = 16
+
+
+def _tile_search(count: int, first_probe: int) -> Callable[[pa.Table], pa.Table]:
+    """The search of one tile. As a closure it runs on executors that lack this package."""
+
+    def best_of(similarity: np.ndarray) -> np.ndarray:
+        floor = np.partition(similarity, -count)[-count] if len(similarity) > count else 0
+        close = np.flatnonzero((similarity >= floor) & (similarity > 0))
+        return close[np.argsort(-similarity[close], kind="stable")[:count]]
+
+    def answer(size: int, postings: list[np.ndarray], sizes: np.ndarray) -> tuple:
+        """Score the holders of ever commoner words, until no text beyond them can do as well."""
+        postings.sort(key=len)
+        costs, budget = np.cumsum([len(holders) for holders in postings]), first_probe
+        while budget * _PROBE_GROWTH < costs[-1]:
+            probed = np.searchsorted(costs, budget, side="right")
+            budget *= _PROBE_GROWTH
+            if not probed:
+                continue
+            texts, common = np.unique(np.concatenate(postings[:probed]), return_counts=True)
+            for holders in postings[probed:]:
+                common += holders.take(np.searchsorted(holders, texts), mode="clip") == texts
+            similarity = common / (size + sizes[texts] - common)
+            best = best_of(similarity)
+            if len(best) == count and similarity[best[-1]] > (len(postings) - probed) / size:
+                return texts[best], similarity[best]
+        common = np.bincount(np.concatenate(postings), minlength=len(sizes))
+        similarity = common / (size + sizes - common)
+        best = best_of(similarity)
+        return best, similarity[best]
+
+    def search(tile: pa.Table) -> pa.Table:
+        questions = tile.filter(tile["asks"])
+        corpus = tile.filter(pc.invert(tile["asks"])).sort_by("id")
+        offered, sizes = corpus["tokens"].combine_chunks(), corpus["size"].to_numpy()
+        by_token = np.argsort(offered.flatten().to_numpy(), kind="stable")
+        tokens = offered.flatten().to_numpy()[by_token]
+        holders = offered.value_parent_indices().to_numpy()[by_token]
 
         askers, matches, scores = [], [], []
-        for asker, size in enumerate(asked.value_lengths().to_pylist()):
-            meetings = np.concatenate([next(postings) for _ in range(size)])
-            common = np.bincount(meetings, minlength=len(sizes))
-            similarity = common / (size + sizes - common)
-            for _ in range(min(count, np.count_nonzero(common))):
-                best = similarity.argmax()
-                askers.append(asker)
-                matches.append(best)
-                scores.append(similarity[best])
-                similarity[best] = 0
+        for asker, (size, asked) in enumerate(zip(questions["size"], questions["tokens"])):
+            bounds = (np.searchsorted(tokens, asked.values, side) for side in ("left", "right"))
+            postings = [holders[start:end] for start, end in zip(*bounds)]
+            best, similarity = answer(size.as_py(), postings, sizes)
+            askers += [asker] * len(best)
+            matches += best.tolist()
+            scores += similarity.tolist()
         return pa.table(
             {
-                "question": questions["id"].take(np.array(askers, int)),
+                "kind": questions["kind"].take(np.array(askers, int)),
                 "match": corpus["id"].take(np.array(matches, int)),
                 "similarity": np.array(scores, float),
             }
@@ -68,54 +82,43 @@ def _bucket_search(count: int) -> Callable[[pa.Table], pa.Table]:
     return search
 
 
-def _with_parts(texts: DataFrame, bucket_size: int) -> DataFrame:
-    """Add into how many ``parts`` each text's bucket must be split; null if it is small enough."""
-    crowded = (
-        texts.where(~F.col("asks"))
-        .groupBy("bucket")
-        .agg(F.ceil(2 * F.count("*") / bucket_size).alias("parts"))
-        .where(F.col("parts") > 2)
+def _word_sets(worded: DataFrame) -> DataFrame:
+    """Keep the ``tokens`` that both sides use, and add a ``kind`` that equal sets of a side share."""
+    text = ["id", "asks", "group", "size"]
+    postings = worded.withColumn("size", F.size("tokens")).select(*text, F.explode("tokens"))
+    on_both_sides = (
+        postings.groupBy("col")
+        .agg(F.count("*").alias("uses"), F.count_if("asks").alias("asked"))
+        .where(F.col("asked").between(1, F.col("uses") - 1))
+        .drop("asked")
+    )
+    return (
+        join_counted(postings, on_both_sides, ["col"], "uses", "inner", "id")
+        .groupBy(*text)
+        .agg(F.sort_array(F.collect_list("col")).alias("tokens"))
+        .withColumn("kind", fingerprint(["asks", "size", "tokens"]))
     )
-    return join_groups(texts, as_lookup(crowded), ["bucket"], "left")
-
-
-def _forest(crowded: DataFrame, trees: int, bucket_size: int) -> list[DataFrame]:
-    """Place the texts of crowded buckets in a small bucket of each tree, level by level."""
-    texts = crowded.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-    texts = texts.withColumn("bucket", F.xxhash64("bucket", "tree")).drop("tree")
-    min_hash = F.array_min(F.transform("tokens", lambda token: F.xxhash64("bucket", token)))
-
-    def split(by) -> DataFrame:
-        part = F.pmod(F.xxhash64("bucket", by), F.greatest("parts", F.lit(8)))
-        return texts.withColumn("bucket", F.xxhash64("bucket", part)).drop("parts")
-
-    settled = []
-    for _ in range(_MIN_HASH_LEVELS):
-        level, size = materialize_measuring(split(min_hash), F.count("*"))
-        if not size:
-            return settled
-        level = _with_parts(level, bucket_size)
-        settled.append(level.where(F.isnull("parts")).drop("parts"))
-        texts = level.where(F.isnotnull("parts"))
-    return [*settled, split("id")]
 
 
-def _exact_scores(questions: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The similarity of each question to every text that shares a word with it."""
+def _in_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
+    """Add ``row`` and ``column``, so that each question meets each text of its group in one tile."""
+    asks = F.col("asks")
+    tile_questions = max(tile_texts // _TEXTS_PER_QUESTION, 1)
+    grids = sets.groupBy("group").agg(
+        F.ceil(F.count_if(asks) / tile_questions).alias("rows"),
+        F.ceil(F.count_if(~asks) / tile_texts).alias("columns"),
+    )
 
-    def postings(texts: DataFrame, side: str) -> DataFrame:
-        size, token = F.size("tokens").alias(f"{side}_size"), F.explode("tokens").alias("token")
-        return texts.select(F.col("id").alias(side), size, token)
+    def places(count: str, has_one: Column) -> Column:
+        last = F.coalesce(count, F.lit(1)) - 1
+        own = F.array(F.pmod(F.xxhash64("id"), last + 1))
+        return F.explode(F.when(has_one, own).otherwise(F.sequence(F.lit(0), last)))
 
-    asked = postings(questions, "question")
-    offered = join_groups(
-        postings(corpus, "match"), as_lookup(asked.select("token").distinct()), ["token"]
-    )
-    common, words = F.count("*"), F.max(F.col("question_size") + F.col("match_size"))
+    crowded = as_lookup(grids.where(F.greatest("rows", "columns") > 1))
     return (
-        tiled_join(offered, asked, ["token"], "match")
-        .groupBy("question", "match")
-        .agg((common / (words - common)).alias("similarity"))
+        join_groups(sets, crowded, ["group"], "left")
+        .withColumn("row", places("rows", asks))
+        .withColumn("column", places("columns", ~asks))
     )
 
 
@@ -127,46 +130,34 @@ def nearest_texts(
     identity: str,
     is_question: str,
     count: int,
-    trees: int = TREES,
-    bucket_size: int = BUCKET_SIZE,
+    tile_texts: int = TILE_TEXTS,
+    first_probe: int = _FIRST_PROBE_POSTINGS,
 ) -> DataFrame:
-    """Up to ``count`` matches for each question, among the other texts with its ``keys``.
+    """The best ``count`` matches of each question, among the other texts with its ``keys``.
 
-    Gives the string ``identity`` of the ``question`` and of its ``match``, the exact Jaccard
-    ``similarity`` of their words, and the ``match_rank``. More ``trees`` or a larger
-    ``bucket_size`` miss the very best match less often. A question has fewer than ``count`` matches
-    only if fewer texts share a word with it.
+    Gives the string ``identity`` of the ``question`` and of its ``match``, the Jaccard ``similarity``
+    of their words, and the ``match_rank``, with ties going to the smaller identity. A question has
+    fewer matches only if fewer texts share a word with it. The last two arguments only tune the work.
     """
-
-    def best(scores: DataFrame) -> DataFrame:
-        return top_k(scores, ["question"], [F.desc("similarity"), "match"], count, "match_rank")
-
     worded = use_all_cores(texts.select(identity, *keys, text, is_question), identity).select(
         F.col(identity).alias("id"),
         F.col(is_question).alias("asks"),
-        F.xxhash64(*keys).alias("bucket"),
+        F.xxhash64(*keys).alias("group"),
         word_hashes(text, keys).alias("tokens"),
     )
-    by_key = _with_parts(materialize(worded).where(F.size("tokens") > 0), bucket_size)
-    whole, crowded = by_key.where(F.isnull("parts")), by_key.where(F.isnotnull("parts"))
-    forest = _forest(crowded, trees, bucket_size)
-    placed = reduce(DataFrame.unionByName, forest, whole.drop("parts"))
+    sets = materialize(_word_sets(materialize(worded)))
+    needed = F.when(F.col("asks"), 1).otherwise(count)
+    distinct = top_k(sets, ["kind"], ["id"], count, "copy").where(F.col("copy") <= needed)
 
-    asks = F.col("asks")
-    questions, corpus = into_tiles(
-        placed.where(asks), placed.where(~asks), ["bucket"], "id", bucket_size
-    )
+    tile = ["group", "row", "column"]
     scores = (
-        spread(questions.unionByName(corpus), "bucket", TILE)
-        .groupBy("bucket", TILE)
-        .applyInArrow(_bucket_search(count), _SCORES)
+        spread(_in_tiles(materialize(distinct), tile_texts), *tile)
+        .groupBy(*tile)
+        .applyInArrow(
+            _tile_search(count, first_probe),
+            "kind struct<high: long, low: long>, match string, similarity double",
+        )
     )
-    if not forest:
-        return best(scores)
-
-    # A question that met whole buckets in vain has only rare words, so its exact search is cheap.
-    found = materialize(best(scores.repartition("question").distinct()))
-    satisfied = found.where(F.col("match_rank") == count).select(F.col("question").alias("id"))
-    short = materialize(crowded.where(asks).join(satisfied, "id", "left_anti"))
-    kept = found.join(short.select(F.col("id").alias("question")), "question", "left_anti")
-    return kept.unionByName(best(_exact_scores(short, crowded.where(~asks))))
+    best = top_k(scores, ["kind"], [F.desc("similarity"), "match"], count, "match_rank")
+    questions = sets.where("asks").select("kind", F.col("id").alias("question"))
+    return tiled_join(questions, best, ["kind"], "question", tile_texts).drop("kind")

@@ -1,8 +1,8 @@
 """Jaccard similarity of the word sets of whole texts, without comparing all pairs.
 
 A text is reduced to its ``size`` in distinct words and the words it could have ``shared`` with a
-partner. That loses nothing, and it makes texts that differ only in a trace id or the like equal,
-so a flood of near copies collapses into one *word set* before anything is paired.
+partner. Partners must share a rare word (Xiao et al., "Efficient similarity joins for near duplicate
+detection", 2008), and are screened inside the join (Sandes et al., "Bitmap filter", 2020).
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from emberlake.functions.text import word_hashes
 from emberlake.operators.joins import as_lookup, join_groups, tiled_join
 from emberlake.operators.partitions import use_all_cores
-from emberlake.scratch import materialize
+from emberlake.operators.running import running
+from emberlake.scratch import materialize, materialize_measuring
+
+_FIRST_TRIES = 4
+_TRIES_GROWTH = 8
 
 
 def with_shared_words(texts: DataFrame, keys: Sequence[str], text: str, identity: str) -> DataFrame:
@@ -38,23 +42,6 @@ def with_shared_words(texts: DataFrame, keys: Sequence[str], text: str, identity
     return sized.join(shared, "_doc").drop("_doc")
 
 
-def with_similarity(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Add the exact ``similarity`` to pairs of ids ``(left, right)``.
-
-    The tables ``left`` and ``right`` give ``size`` and ``shared`` for the id of their own name, and
-    their other columns are kept.
-    """
-    renamed = {"size": "_size", "shared": "_shared"}
-    union = F.col("size") + F.col("_size") - F.col("_common")
-    return (
-        pairs.join(left, "left")
-        .join(right.withColumnsRenamed(renamed), "right")
-        .withColumn("_common", F.size(F.array_intersect("shared", "_shared")))
-        .withColumn("similarity", F.col("_common") / union)
-        .drop("_common", *renamed, *renamed.values())
-    )
-
-
 def prefix_length(threshold: Fraction) -> Column:
     """How many of its rarest shared words a text can use to find every partner at ``threshold``.
 
@@ -74,52 +61,99 @@ def _bitmap(hashes: str) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), with_bit)
 
 
-def _prefixes(sets: DataFrame, side: str, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """One row for each ``token`` in the prefix of a word set, with what screening needs."""
+def _prefixes(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for each ``token`` in the prefix of a word set, with the ``outline`` that is screened."""
     prefix = F.slice("shared", 1, F.greatest(prefix_length(threshold), F.lit(0)))
-    outlined = sets.select(
-        side,
-        *keys,
-        F.col("size").cast("long").alias(f"{side}_size"),
-        F.size("shared").cast("long").alias(f"{side}_shared"),
-        _bitmap("shared").alias(f"{side}_bitmap"),
+    outlined = texts.select(
+        "place",
+        F.col("size").cast("long"),
+        F.size("shared").cast("long").alias("shared"),
+        _bitmap("shared").alias("bitmap"),
         prefix.alias("prefix"),
     )
-    tokens = F.posexplode("prefix").alias(f"{side}_position", "token")
-    return outlined.select("*", tokens).drop("prefix")
+    return outlined.select("*", F.posexplode("prefix").alias("position", "token")).select(
+        "token", "place", F.struct("size", "shared", "bitmap", "position").alias("outline")
+    )
 
 
-def _could_reach(threshold: Fraction) -> Column:
-    """Whether two word sets that first meet at this token can still overlap enough.
+def _could_reach(left: Column, right: Column, threshold: Fraction) -> Column:
+    """Whether two outlined word sets that first meet at this token can still overlap enough.
 
     They can share only what follows the token in both, and each bit in which their bitmaps differ
     stands for at least one word that only one of them has.
     """
-    rests = [F.col(f"{side}_shared") - F.col(f"{side}_position") for side in ("left", "right")]
-    differing = F.bit_count(F.col("left_bitmap").bitwiseXOR(F.col("right_bitmap")))
-    by_bitmap = F.shiftright(F.col("left_shared") + F.col("right_shared") - differing, 1)
-    overlap = F.least(*rests, by_bitmap)
-    union = F.col("left_size") + F.col("right_size") - overlap
+    rests = [side["shared"] - side["position"] for side in (left, right)]
+    differing = F.bit_count(left["bitmap"].bitwiseXOR(right["bitmap"]))
+    overlap = F.least(*rests, F.shiftright(left["shared"] + right["shared"] - differing, 1))
+    union = left["size"] + right["size"] - overlap
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
-def similar_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: Fraction
-) -> DataFrame:
-    """Every pair with equal ``keys`` whose similarity reaches ``threshold``; none is missed.
+def _ranked_holders(prefixes: DataFrame, reach: int) -> DataFrame:
+    """Add each holder's ``rank`` in time among its token's, and that of the ``next`` one to try."""
+    is_holder = F.col("is_holder")
+    marks = prefixes.withColumn("is_holder", F.explode(F.lit([False, True]))).withColumn(
+        "time", F.col("place.time") - F.when(is_holder, 0).otherwise(reach)
+    )
+    counted = running(
+        marks, ["token"], ["time", "is_holder", "place"], {"seen": (F.sum, is_holder.cast("long"))}
+    )
+    return counted.groupBy(*prefixes.columns).agg(
+        (F.max("seen") - 1).alias("rank"), F.min("seen").alias("next")
+    )
 
-    The tables are those of :func:`with_similarity`, except that a ``left`` id may be listed under
-    several keys. Candidates must share a rare word (Xiao et al., "Efficient similarity joins for
-    near duplicate detection", 2008). They are screened inside the join (Sandes et al., "Bitmap
-    filter", 2020), so hardly more pairs are shuffled than turn out to be similar.
-    """
-    seeking = _prefixes(left, "left", keys, threshold)
-    offered = _prefixes(right, "right", keys, threshold)
-    candidates = (
-        tiled_join(seeking, offered, [*keys, "token"], "left")
-        .where(_could_reach(threshold))
-        .select("left", "right")
-        .distinct()
+
+def _meetings(seekers: DataFrame, holders: DataFrame, tries: int, threshold: Fraction) -> DataFrame:
+    """Of each seeker's next ``tries`` holders, the ``promising`` ones and the one it got up to."""
+    last = F.least(F.col("next") + tries, F.col("rank")) - 1
+    blocks = F.sequence(F.floor(F.col("next") / tries), F.floor(last / tries))
+    offered = holders.select(
+        "token",
+        F.floor(F.col("rank") / tries).alias("block"),
+        F.struct("place", "rank", "outline").alias("other"),
+    )
+    promising = _could_reach(F.col("outline"), F.col("other.outline"), threshold)
+    has_more = (F.col("other.rank") == last) & (last + 1 < F.col("rank"))
+    return (
+        tiled_join(seekers.withColumn("block", F.explode(blocks)), offered, ["token", "block"], "place")
+        .where(F.col("other.rank").between(F.col("next"), last) & (promising | has_more))
+        .withColumns({"promising": promising, "has_more": has_more, "next": last + 1})
     )
-    scored = with_similarity(candidates, left.drop(*keys).distinct(), right.drop(*keys))
-    return scored.where(F.col("similarity") >= float(threshold))
+
+
+def _verified(meetings: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``match`` of each promising meeting that is similar enough."""
+    pairs = meetings.where("promising").select("place", F.col("other.place").alias("earlier"))
+    words = texts.select("place", "size", "shared")
+    others = words.toDF("earlier", "other_size", "other_shared")
+    common = F.size(F.array_intersect("shared", "other_shared"))
+    similarity = common / (F.col("size") + F.col("other_size") - common)
+    return (
+        tiled_join(pairs.distinct(), others, ["earlier"], "place")
+        .join(words, "place")
+        .where(similarity >= float(threshold))
+        .select("place", F.struct("earlier", similarity.alias("similarity")).alias("match"))
+    )
+
+
+def earliest_similar(texts: DataFrame, reach: int, threshold: Fraction) -> DataFrame:
+    """For each text, the first ``earlier`` one within ``reach`` whose ``similarity`` is enough.
+
+    A text has a unique ``place``, a struct that starts with an integer ``time``, beside the columns
+    of :func:`with_shared_words`. It tries the earlier holders of each of its rare words in order of
+    time, in ever larger steps, and stops once they are later than its best match. None is missed,
+    and a storm of similar texts takes a few pairs for each instead of all pairs.
+    """
+    holders = materialize(_ranked_holders(_prefixes(texts, threshold), reach))
+    seekers, tries, best = holders.where(F.col("next") < F.col("rank")), _FIRST_TRIES, None
+    while True:
+        meetings = materialize(_meetings(seekers, holders, tries, threshold))
+        found = _verified(meetings, texts, threshold)
+        found = found if best is None else found.union(best)
+        best = materialize(found.groupBy("place").agg(F.min("match").alias("match")))
+        could_improve = F.isnull("match") | (F.col("other.place") < F.col("match.earlier"))
+        unfinished = meetings.where("has_more").join(best, "place", "left").where(could_improve)
+        seekers, left = materialize_measuring(unfinished.select(*holders.columns), F.count("*"))
+        if not left:
+            return best.select("place", "match.*")
+        tries *= _TRIES_GROWTH

@@ -12,7 +12,9 @@ from emberlake.functions.text import distinct_words
 from emberlake.incidents import KEY
 from emberlake.models import queries
 from emberlake.models.retrieval import draft_resolutions, similar_resolved
+from emberlake.operators import similarity
 from emberlake.operators.neighbours import nearest_texts
+from emberlake.scratch import materialize
 from emberlake.tables import Tables
 from tests.support import at, incident, open_incident, rows, silver, table
 
@@ -58,29 +60,38 @@ def test_words_are_runs_of_letters_and_digits_in_any_script(spark):
     assert found == [([],), ([],), (["déjà", "vu", "42", "ошибка", "応答"],)]
 
 
-def test_search_is_exact_while_no_service_is_crowded(spark, folder):
+def test_search_finds_the_best_three(spark, folder):
     found = queries.similar_resolved_incidents(spark, folder)
     expected = best_matches(sample_texts(spark, folder))
     assert rows(found, KEY, "match_rank", "match_incident_id", "similarity") == expected
 
 
-def test_forest_finds_nearly_the_best_in_a_crowded_service(spark, sample):
+def test_crowded_service_in_tiles_and_early_stops_change_nothing(spark, sample):
     texts = [(name, "one", *rest) for name, _, *rest in sample_texts(spark, sample)[:3000]]
-    found, best = search(spark, texts, bucket_size=128), best_matches(texts)
-    text_of = {name: words(text) for name, _, text, _ in texts}
-    assert [row[:2] for row in found] == [row[:2] for row in best]
-    assert all(score == jaccard(text_of[q], text_of[match]) for q, _, match, score in found)
-    assert sum(row[3] for row in found) >= 0.9 * sum(row[3] for row in best)
+    assert search(spark, texts, tile_texts=1000, first_probe=8) == best_matches(texts)
 
 
 def test_flood_of_copies_hides_no_rare_match(spark):
     texts = [(f"copy{n}", "one", "disk full again", n % 2 == 0) for n in range(200)]
     texts += [("long", "one", " ".join(f"w{n}" for n in range(500)) + " needle", False)]
     texts += [("rare", "one", "needle", True), ("lonely", "one", "unheard", True)]
-    found = search(spark, texts, bucket_size=32, trees=2)
-    assert [(q, rank, score) for q, rank, _, score in found] == [
-        (q, rank, score) for q, rank, _, score in best_matches(texts)
-    ]
+    texts += [(f"faint{n}", "one", f"again host{n}", True) for n in range(50)]
+    assert search(spark, texts, tile_texts=2) == best_matches(texts)
+
+
+def test_stored_rows_grow_linearly_with_a_templated_storm(spark, monkeypatch):
+    stored = []
+
+    def counting(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "materialize", counting)
+    template = "disk latency above the limit on the primary volume of database node in zone a host{}"
+    storm = [incident(1000 + n, description=template.format(n // 2)) for n in range(1000)]
+    found = rows(repeated_reports(silver(spark, *storm)), "original_incident_id")
+    assert found == [("INC-1000",)] * 999
+    assert max(frame.count() for frame in stored) < 20 * len(storm)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
