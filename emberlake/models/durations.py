@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 from emberlake.incidents import KEY
 from emberlake.models.features import MEASURES, category_terms, scaled_measures
 from emberlake.models.holdout import fill_with_training_means, teaches, with_data_split
+from emberlake.operators.joins import join_counted
 
 CONTEXT_COLUMNS = ("region", "severity", "category", "environment", "source_system")
-
-# Services are many, so they are hashed apart from the other terms, which they would drown.
 CONTEXT_BUCKETS = 251
-SERVICE_BUCKETS = 251
+
+# A service's mean is pulled towards the overall one as if it had this many more typical incidents.
+SMOOTHING_INCIDENTS = 20
+
+
+def _with_service_effect(examples: DataFrame, overall_mean: float) -> DataFrame:
+    """Add how far the training rows of each row's service lie above the mean; 0 if it has none."""
+    effect = F.sum(F.col("label") - overall_mean).alias("excess")
+    services = examples.withColumn("label", F.when(teaches("label"), F.col("label")))
+    services = services.groupBy("service").agg(
+        effect, F.count("label").alias("taught"), F.count("*").alias("incidents")
+    )
+    smoothed = F.coalesce("excess", F.lit(0.0)) / (F.col("taught") + SMOOTHING_INCIDENTS)
+    joined = join_counted(examples, services, ["service"], "incidents", "inner", KEY)
+    return joined.withColumn("service_effect", smoothed)
 
 
 def estimate_durations(silver: DataFrame) -> DataFrame:
@@ -29,23 +42,23 @@ def estimate_durations(silver: DataFrame) -> DataFrame:
             "created_date",
             *MEASURES,
             category_terms(CONTEXT_COLUMNS).alias("context_terms"),
-            category_terms(["service"]).alias("service_terms"),
+            "service",
             F.col("incident_duration_minutes").alias("duration_minutes"),
             F.log1p("incident_duration_minutes").alias("label"),
         )
     )
     examples = fill_with_training_means(examples, MEASURES, "label")
-    training = examples.where(teaches("label"))
-    shortest, longest = training.agg(F.min("label"), F.max("label")).first()
+    extent = examples.where(teaches("label")).agg(F.min("label"), F.avg("label"), F.max("label"))
+    shortest, mean, longest = extent.first()
     estimate = F.lit(shortest).cast("double")
     if shortest != longest:
         stages = [
             HashingTF(inputCol="context_terms", outputCol="context", numFeatures=CONTEXT_BUCKETS),
-            HashingTF(inputCol="service_terms", outputCol="service", numFeatures=SERVICE_BUCKETS),
-            VectorAssembler(inputCols=["context", "service", *MEASURES], outputCol="features"),
+            VectorAssembler(inputCols=["context", "service_effect", *MEASURES], outputCol="features"),
             LinearRegression(solver="normal", regParam=0.05),
         ]
-        examples = Pipeline(stages=stages).fit(training).transform(examples)
+        examples = _with_service_effect(examples, mean)
+        examples = Pipeline(stages=stages).fit(examples.where(teaches("label"))).transform(examples)
         estimate = F.least(F.greatest("prediction", estimate), F.lit(longest))
     return examples.select(
         KEY, "data_split", "duration_minutes", F.expm1(estimate).alias("predicted_minutes")

@@ -2,22 +2,20 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.text import distinct_words
 from emberlake.incidents import KEY
 from emberlake.operators.partitions import use_all_cores
+from emberlake.operators.ranking import top_k
 from emberlake.scratch import materialize, materialize_measuring
 
-VOCABULARY_SIZE = 2_000
+HASHED_WORDS = 1 << 15
 LABEL_WORDS = 5
 
-# A word in more than this share of the descriptions tells no theme from another.
-MAX_WORD_SHARE = 0.15
-
 # A description opens with the symptom and goes on with remarks that could follow any. A word of the
 # first sentence counts this many times, or else the commonest remarks would become the themes.
 LEAD_WEIGHT = 3
@@ -29,53 +27,45 @@ def _weighted_words(text: str) -> Column:
     return F.concat(distinct_words(text), F.flatten(F.array_repeat(lead, LEAD_WEIGHT - 1)))
 
 
-def _vocabulary(described: DataFrame, incidents: int) -> list[Row]:
-    """The commonest telling words, with their ``count``. Words with digits are mostly ids."""
-    return (
-        described.select(F.explode(F.array_distinct("words")).alias("word"))
-        .where(~F.col("word").rlike(r"\d"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(2, max(2, MAX_WORD_SHARE * incidents)))
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY_SIZE)
-        .collect()
-    )
+def _labels(themed: DataFrame, topics: int) -> list[str]:
+    """For each topic, the words that are both common in it and mostly found there."""
+    uses = themed.select("topic_no", F.explode("words").alias("word")).groupBy("topic_no", "word")
+    weight = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word")))
+    weighted = uses.count().withColumn("weight", weight)
+    best = top_k(weighted, ["topic_no"], [F.desc("weight"), "word"], LABEL_WORDS, "rank")
+    ranked = sorted(best.select("rank", "topic_no", "word").collect())
+    return [" ".join(word for _, of, word in ranked if of == topic) for topic in range(topics)]
 
 
 def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> DataFrame:
     """Each incident's ``category``, ``topic_no``, and the ``topic_words`` that describe that topic.
 
-    Topics are k-means clusters of TF-IDF vectors under the cosine distance, which suits texts as
-    short as these. An incident whose description has no telling word gets no topic.
+    Topics are k-means clusters of hashed TF-IDF vectors under the cosine distance, which suits texts
+    as short as these. Every word counts, however rare or common, so only an incident whose
+    description has no word at all gets no topic.
     """
+    has_words = F.size("words") > 0
     described, total = materialize_measuring(
         use_all_cores(incidents, KEY).select(
             KEY, "category", _weighted_words("description").alias("words")
         ),
-        F.count("*"),
+        F.count_if(has_words),
     )
     no_topic = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
-    vocabulary = _vocabulary(described, total)
-    if not vocabulary:
-        return described.select(KEY, "category").withColumns(no_topic)
+    wordless = described.where(~has_words).drop("words").withColumns(no_topic)
+    if not total:
+        return wordless
 
-    words, uses = map(list, zip(*vocabulary, strict=True))
-    counted = CountVectorizerModel.from_vocabulary(words, "words", "counts")
-    rarity = Vectors.dense(np.log1p(total / np.array(uses)))
-    weighted = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    vectors = weighted.transform(counted.transform(described))
-    vectors = materialize(vectors.select(KEY, "category", "features"))
-    has_theme = F.size(F.unwrap_udt("features")["values"]) > 0
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_WORDS)
+    counted = hashing.transform(described.where(has_words))
+    # ln(1 + N / n) in place of ln(N / n), so that a word in every description still has a weight.
+    rarity = Vectors.dense(np.logaddexp(0, IDF(inputCol="counts").fit(counted).idf.toArray()))
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
+    vectors = materialize(weighting.transform(counted).drop("counts"))
 
     model = KMeans(
         k=topics, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="topic_no"
-    ).fit(vectors.where(has_theme))
-    labels = [
-        " ".join(words[i] for i in np.argsort(-centre, kind="stable")[:LABEL_WORDS] if centre[i])
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(vectors.where(has_theme)).select(
-        KEY, "category", "topic_no", F.get(F.lit(labels), "topic_no").alias("topic_words")
-    )
-    return themed.unionByName(vectors.where(~has_theme).drop("features").withColumns(no_topic))
+    ).fit(vectors)
+    themed = model.transform(vectors)
+    label = F.get(F.lit(_labels(themed, topics)), "topic_no").alias("topic_words")
+    return themed.select(KEY, "category", "topic_no", label).unionByName(wordless)

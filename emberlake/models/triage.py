@@ -4,8 +4,8 @@ Each returns one row for every incident, with its ``data_split``, own label and
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +13,17 @@ from emberlake.functions.text import distinct_words
 from emberlake.incidents import KEY
 from emberlake.models.features import MEASURES, category_terms, scaled_measures
 from emberlake.models.holdout import fill_with_training_means, teaches, with_data_split
+from emberlake.models.naive_bayes import predict_labels
 from emberlake.operators.partitions import use_all_cores
 from emberlake.sources.control import control_rows
 
-MAX_LABELS = 1_000
-HASHED_TERMS = 1 << 15
 ROUTING_COLUMNS = ("service", "category", "severity", "environment")
 
 
 def _classify(examples: DataFrame, label: str, stages: list, prediction: str) -> DataFrame:
     """Fit the stages to the labelled training rows, and give every row one of their labels."""
     training = examples.where(teaches(label))
-    seen = control_rows(training.select(label).distinct(), f"values of {label}", MAX_LABELS)
+    seen = control_rows(training.select(label).distinct(), f"values of {label}")
     labels = F.lit(sorted(row[0] for row in seen)).cast("array<string>")
     if len(seen) > 1:
         numbered = training.withColumn("label", F.array_position(labels, F.col(label)) - 1.0)
@@ -36,13 +35,10 @@ def _classify(examples: DataFrame, label: str, stages: list, prediction: str) ->
 
 
 def _classify_terms(silver: DataFrame, terms: Column, label: str, prediction: str) -> DataFrame:
-    """Naive Bayes over hashed terms: one pass, a model of fixed size, and exactly repeatable."""
     examples = with_data_split(silver.select(KEY, "created_date", label, terms.alias("terms")))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS),
-        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-    ]
-    return _classify(examples, label, stages, prediction)
+    taught = examples.withColumn("label", F.when(teaches(label), F.col(label)))
+    predicted = predict_labels(taught, KEY)
+    return predicted.select(KEY, "data_split", label, F.col("prediction").alias(prediction))
 
 
 def suggest_severity(silver: DataFrame) -> DataFrame:

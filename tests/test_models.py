@@ -15,6 +15,7 @@ from emberlake.models.durations import estimate_durations
 from emberlake.models.features import LONG_TAILED, MEASURES
 from emberlake.models.forecast import backtest_last_week
 from emberlake.models.telemetry import cluster_signatures, score_outliers
+from emberlake.models.topics import discover_topics
 from emberlake.models.triage import suggest_category, suggest_severity, suggest_team
 from tests.support import at, incident, open_incident, records, rows, run_sql, silver
 
@@ -90,6 +91,49 @@ def test_held_out_rows_teach_nothing(spark, model, taught):
     assert [row[3] for row in rows(model(silver(spark, later)))] == [None]
 
 
+@pytest.mark.parametrize(
+    ("model", "label", "values"),
+    [
+        (suggest_severity, "severity", ("SEV1", "SEV2")),
+        (suggest_category, "category", ("data", "security")),
+        (suggest_team, "resolver_team", ("ledger", "guards")),
+        (estimate_durations, "resolved_at", (at(days=5), at(days=50))),
+    ],
+)
+def test_fitted_model_ignores_held_out_labels_and_the_order_of_rows(spark, model, label, values):
+    def history(flipped: bool) -> list[dict]:
+        made_up = []
+        for n in range(60):
+            day, kind = min(n // 8, 4), n % 2
+            features = {"service": f"s{kind}", "description": f"w{kind}", "error_rate": 50.0 * kind}
+            answer = {label: values[1 - kind if flipped and day == 4 else kind]}
+            made_up.append(incident(n, created_at=at(days=day), **features, **answer))
+        return made_up
+
+    agreeing = [row[3] for row in rows(model(silver(spark, *history(False))))]
+    contrary = [row[3] for row in rows(model(silver(spark, *history(True)[::-1]).repartition(3)))]
+    assert len(set(agreeing)) == 2
+    assert contrary == pytest.approx(agreeing)
+
+
+def test_any_number_of_teams_is_routed(spark):
+    owned = [
+        open_incident(2000 * day + n, created_at=at(days=day), service=f"s{n}", resolver_team=f"t{n}")
+        for day in range(2)
+        for n in range(1001)
+    ]
+    found = rows(suggest_team(silver(spark, *owned)))
+    assert [guess for *_, guess in found] == [team for _, _, team, _ in found]
+
+
+def test_dominant_theme_and_unique_words_both_get_a_topic(spark):
+    texts = ["Quorum collapsed"] * 40 + [f"word{n} s3 503" for n in range(50)] + ["singular"]
+    described = [incident(100 + n, description=text) for n, text in enumerate(texts)]
+    found = rows(discover_topics(silver(spark, *described), topics=3), KEY, "topic_no", "topic_words")
+    assert None not in {topic for _, topic, _ in found}
+    assert found[0][2].startswith("collapsed quorum")
+
+
 def test_forecast_beats_repeating_the_week_before(spark, sample):
     counts = Counter((row["service"], row["created_date"]) for row in valid_incidents(sample))
     found = rows(queries.incident_volume_forecast(spark, sample))
@@ -150,7 +194,7 @@ def test_topics_follow_the_categories_that_they_never_saw(spark, sample):
     assert purity >= baseline + 0.25
 
 
-def test_description_without_telling_words_has_no_topic(spark, awkward):
+def test_description_without_words_has_no_topic(spark, awkward):
     topics = dict(rows(queries.description_topics(spark, awkward), KEY, "topic_no"))
     valid = valid_incidents(awkward)
     assert len(topics) == len(valid)
