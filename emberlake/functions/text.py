@@ -10,8 +10,8 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def is_blank(text: Column | str) -> Column:
-    """True for text that is empty or only white space."""
-    return ~F.rlike(text, F.lit(r"\S"))
+    """True for text that is empty or only Unicode white space."""
+    return ~F.rlike(text, F.lit(r"(?U)\S"))
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -83,13 +83,12 @@ class Rule:
         if self.check not in _CHECKS:
             raise RuleError(f"Rule {self.id!r} has the unknown check {self.check!r}")
         needed = ("id", "column", *_CHECKS[self.check].parameters)
-        if missing := [name for name in needed if getattr(self, name) is None]:
+        if missing := [name for name in needed if getattr(self, name) in (None, "")]:
             raise RuleError(f"Rule {self.id!r} lacks its {' and '.join(missing)}")
 
     @classmethod
     def from_entry(cls, entry: Mapping) -> "Rule":
         """Build a rule from one entry of a rule file. A lower bound is ``min`` or ``value``."""
-        entry = {**entry, **_SHORTHANDS.get(entry.get("check"), {})}
         values = entry.get("values")
         return cls(
             id=entry.get("id"),
@@ -140,8 +139,9 @@ class RuleSet:
 
     @classmethod
     def from_yaml(cls, path: str | Path) -> "RuleSet":
-        """Build a set from the ``rules`` list of a YAML file."""
-        return cls.from_entries(yaml.safe_load(Path(path).read_bytes())["rules"])
+        """Build a set from the ``rules`` list of a YAML file, which may use shorthand checks."""
+        entries = yaml.safe_load(Path(path).read_bytes())["rules"]
+        return cls.from_entries(entry | _SHORTHANDS.get(entry.get("check"), {}) for entry in entries)
 
     @cached_property
     def row_rules(self) -> "RuleSet":

@@ -1,6 +1,6 @@
 WITH csv_lines AS (SELECT * FROM extract_csv_lines),
 lines AS (
-    SELECT *, line_no <> 1 AND regexp_matches(line_text, '\S') AS is_record,
+    SELECT *, line_no <> 1 AND regexp_matches(line_text, '[^\pZ\x09-\x0D\x85]') AS is_record,
         max(line_text) FILTER (line_no = 1) OVER (PARTITION BY file_name) AS header,
         (SELECT list(column_name ORDER BY position) FROM ${incident_columns}) AS names
     FROM ${csv_cells}

@@ -3,7 +3,7 @@ SELECT rules.*
 FROM quality_rules AS rules
 LEFT JOIN ${incident_columns} AS checked ON checked.column_name = rules.column_name
 LEFT JOIN ${incident_columns} AS earlier ON earlier.column_name = rules.start_column
-QUALIFY bool_and(coalesce(rule_id IS NOT NULL AND CASE check_kind
+QUALIFY bool_and(coalesce(rule_id <> '' AND CASE check_kind
     WHEN 'not_null' THEN checked.kind IS NOT NULL
     WHEN 'unique' THEN checked.kind IS NOT NULL
     WHEN 'allowed_values' THEN checked.kind = 'text' AND allowed_values IS NOT NULL

@@ -16,6 +16,6 @@ FROM (
     FROM (
         SELECT *, if(regexp_matches(line_text, '^\s*\{'), try_cast(line_text AS JSON), NULL) AS run
         FROM run_log_lines
-        WHERE regexp_matches(line_text, '\S')
+        WHERE regexp_matches(line_text, '[^\pZ\x09-\x0D\x85]')
     )
 )

@@ -7,13 +7,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from emberlake.functions.parsing import parse_as
+from emberlake.functions.text import is_blank
 from emberlake.sources.schema import TableSchema
 
 # A cell in double quotes, inside which a quote is written backslash-quote.
 _QUOTED_CELL = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
 _ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_LINE = StructField("line", StringType())
+_LINE_SEPARATOR = "lineSep"
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,9 @@ class CsvFormat:
     Cells bind to the schema by position, whatever a header says: missing cells are null and extra
     cells are dropped. An empty cell, or one that is no value of its type, is null while the rest
     of its record stays. Blank lines are skipped. ``options`` are passed on to Spark's CSV source.
+
+    That source also skips lines that hold nothing but control characters. Files that need it neither
+    for a header nor for an option are therefore read as text, and such a line is a record like any.
     """
 
     schema: TableSchema
@@ -37,10 +44,20 @@ class CsvFormat:
         self, reader: DataFrameReader | DataStreamReader, path: str, folders: Sequence[str] = ()
     ) -> DataFrame:
         """The records as text cells, through a batch reader or a stream reader."""
-        columns = self.schema.text_struct()
-        for name in folders:
-            columns.add(name, "string")
-        return reader.schema(columns).options(**self.options).csv(str(path), header=self.header)
+        in_folders = [StructField(name, StringType()) for name in folders]
+        reader = reader.options(**self.options)
+        if not self.header and not self._cell_options:
+            lines = reader.schema(StructType([_LINE, *in_folders])).text(str(path))
+            # Without any file, the text source would take the folders for columns of data.
+            if lines.isStreaming or not folders or lines.inputFiles():
+                records = lines.where(~is_blank("line")).withColumn("cells", self.split("line"))
+                return records.select("cells.*", *folders)
+        columns = StructType([*self.schema.text_struct(), *in_folders])
+        return reader.schema(columns).csv(str(path), header=self.header)
+
+    @property
+    def _cell_options(self) -> dict[str, str]:
+        return {name: value for name, value in self.options.items() if name != _LINE_SEPARATOR}
 
     def typed(self, cells: DataFrame, *leading: Column | str) -> DataFrame:
         """The ``leading`` columns, then every text cell converted to its declared type."""
@@ -52,7 +69,7 @@ class CsvFormat:
 
     def split(self, line: Column | str) -> Column:
         """One line of text as a struct of text cells, split just as the file reader does."""
-        return F.from_csv(line, self.schema.text_struct().toDDL(), dict(self.options))
+        return F.from_csv(line, self.schema.text_struct().toDDL(), self._cell_options)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a new folder of CSV files that :meth:`read` turns back into them.

@@ -17,5 +17,5 @@ FROM (
         [try_cast(regexp_extract(cell, '^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$') AS DOUBLE)
             FOR cell IN cells] AS reals
     FROM ${csv_cells}
-    WHERE line_no <> 1 AND regexp_matches(line_text, '\S')
+    WHERE line_no <> 1 AND regexp_matches(line_text, '[^\pZ\x09-\x0D\x85]')
 )

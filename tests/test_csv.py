@@ -6,6 +6,8 @@ import pytest
 
 from emberlake.incidents import INCIDENT_CSV, SCHEMA, STANDARD_RULES
 from emberlake.operators.rules import ISSUES, split_tagged, tag_issues
+from emberlake.plans.queries import csv_contract_scan
+from emberlake.quality.queries import csv_file_shape_audit
 from emberlake.sources.csv_files import CsvFormat, cell_count
 from emberlake.sources.schema import Field, TableSchema
 from tests.support import at, flawed_extract, incident, incidents, open_incident, rows, table
@@ -63,6 +65,15 @@ def test_cells_bind_by_position_and_blank_lines_are_skipped(spark, tmp_path):
     assert rows(read) == [(None, "a"), (1, None), (2, "x")]
 
 
+def test_scan_and_audit_agree_on_control_lines_and_unicode_blanks(spark, tmp_path):
+    texts = ["header", "INC-1", "\x1a", "\x00\x00", "\u00a0", "\u3000\t", ""]
+    lines = [("a.csv", number, text) for number, text in enumerate(texts, start=1)]
+    archive = table(spark, lines, "file_name string, line_no long, line_text string")
+    archive.write.parquet(str(tmp_path / "extract_csv_lines.parquet"))
+    assert len(rows(csv_contract_scan(spark, str(tmp_path)))) == 3
+    assert rows(csv_file_shape_audit(spark, str(tmp_path)), "record_count", "blank_lines") == [(3, 3)]
+
+
 def test_written_files_read_back_unchanged(spark, tmp_path):
     written = incidents(
         spark,
