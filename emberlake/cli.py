@@ -27,7 +27,7 @@ from emberlake.session import build_session
 from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.run_log import SUCCESS, Run
 from emberlake.sources.schema import TableSchema
-from emberlake.sources.versioned import VersionedTable
+from emberlake.sources.versioned import VersionedTable, lineage_of
 from emberlake.streaming.ingest import InboxIngest
 
 _REPORTING = ("analytics", "drills", "history", "models", "plans", "quality", "runs", "streaming")
@@ -72,7 +72,7 @@ def _batch_ingest(spark: SparkSession, options: argparse.Namespace) -> BatchInge
 
 
 def _of_runs(runs: Mapping[str, Run]) -> Outcome:
-    succeeded = all(run.status == SUCCESS for run in runs.values())
+    succeeded = all(run.status in (SUCCESS, refresh.CURRENT) for run in runs.values())
     return Outcome({task: asdict(run) for task, run in runs.items()}, succeeded)
 
 
@@ -88,10 +88,26 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return Outcome(result._asdict(), result.status != REFUSED)
 
 
+def _reapply(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Merge again the batches that a full load has wiped out of Bronze."""
+    ingest = _batch_ingest(spark, options)
+    lost, load = lineage_of(ingest.bronze.latest()).lost, ingest.reapply_lost()
+    counts = {name: told for name, told in vars(load).items() if name != "rejected"} if load else {}
+    return Outcome({"batch_ids": lost, **counts})
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Take one batch back out of Bronze, keeping what later batches did."""
+    published = _batch_ingest(spark, options).withdraw(options.batch_id)
+    records = refresh.published_rows(spark, options.lake.bronze)
+    return Outcome({"withdrawn": published is not None, "published_records": records})
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Merge the CSV batches that arrive in an inbox folder, each once and in order."""
-    ingest = _batch_ingest(spark, options)
-    InboxIngest(ingest, options.inbox, options.state).start(options.every).awaitTermination()
+    job = InboxIngest(_batch_ingest(spark, options), options.inbox, options.state)
+    (query,) = job.keep_running(options.every) if options.every else job.catch_up()
+    query.awaitTermination()
     return Outcome({"published_records": refresh.published_rows(spark, options.lake.bronze)})
 
 
@@ -109,6 +125,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     )
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Rebuild only those derived tables that are behind their source."""
+    return _of_runs(refresh.catch_up(spark, options.lake))
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Move quarantined rows into Bronze if their only faults are case, padding or resending."""
     rows = reload_repaired(spark, options.lake.bronze, options.lake.quarantine, options.rules)
@@ -163,12 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, feed)
     ingest.add_argument("batch_id")
     ingest.add_argument("input")
+    command("reapply", _reapply, feed)
+    command("withdraw", _withdraw, feed).add_argument("batch_id")
     watch = command("watch", _watch, feed)
     watch.add_argument("inbox")
     watch.add_argument("--state", required=True, help="the folder for the stream's checkpoint")
     watch.add_argument("--every", help="keep running, and look for files this often: '1 minute'")
     command("build", _build, lake).add_argument("table", choices=refresh.DERIVED_TABLES)
     command("refresh", _refresh, feed).add_argument("input", nargs="?")
+    command("catch-up", _catch_up, lake)
     command("repair", _repair, rules)
     show = command("show", _show, lake)
     show.add_argument("table", choices=_TABLES)

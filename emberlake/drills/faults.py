@@ -1,10 +1,8 @@
-"""A table whose writer crashes where a drill wants it to."""
-
-from collections.abc import Sequence
+"""Tables whose writer crashes where a drill wants it to."""
 
 from pyspark.sql import SparkSession
 
-from emberlake.sources.versioned import Publication, Version, VersionedTable
+from emberlake.sources.versioned import Lineage, Publication, Version, VersionedTable
 
 
 class StagedStop(RuntimeError):
@@ -28,10 +26,19 @@ class StoppingTable(VersionedTable):
         self.before, self.after = before, after
 
     def switch_to(
-        self, version: Version, replacing: Publication | None, batch_ids: Sequence[str] = ()
+        self, version: Version, replacing: Publication | None, lineage: Lineage | None = None
     ) -> Publication:
-        names = {version.version_id, *batch_ids}
+        names = {version.version_id, *(lineage.contained if lineage else ())}
         _stop_once(self.before, names)
-        publication = super().switch_to(version, replacing, batch_ids)
+        publication = super().switch_to(version, replacing, lineage)
         _stop_once(self.after, names)
         return publication
+
+
+class UnswitchableTable(VersionedTable):
+    """Stops just before every publication."""
+
+    def switch_to(
+        self, version: Version, replacing: Publication | None, lineage: Lineage | None = None
+    ) -> Publication:
+        raise StagedStop(version.version_id)

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.drills.faults import StagedStop, StoppingTable
-from emberlake.incidents import STANDARD_RULES
+from emberlake.drills.faults import StagedStop, StoppingTable, UnswitchableTable
+from emberlake.history.states import merge_with_origin, valid_batch_rows
+from emberlake.incidents import COLUMNS, STANDARD_RULES
 from emberlake.operators.rules import ISSUES, with_issue_text
+from emberlake.plans import refresh
 from emberlake.plans.batches import BatchIngest
+from emberlake.plans.gold import RESOLUTION
 from emberlake.plans.lake import Lake
 from emberlake.plans.validation import validated
 from emberlake.session import concurrently
@@ -39,16 +43,84 @@ def batch_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_quarantine_retry(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch quarantine after each batch's rejects were stored twice, which adds no copies."""
+    """The batch quarantine after each batch's rejects were stored twice, which adds no copies.
+
+    The first attempt at the deliveries stops just before it publishes, and the second goes through.
+    """
     tables, lake = Tables(spark, folder), Lake.temporary(spark)
-    ingest, rows = BatchIngest(spark, lake.bronze, lake.batch_quarantine), tables.batch_rows()
-    for delivery in applied(tables.deliveries()):
-        with validated(rows_of(rows, delivery), ingest.rules) as batch:
-            ingest.set_aside(delivery.batch_id, batch)
-            ingest.set_aside(delivery.batch_id, batch)
+    ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine)
+    for open_table in (UnswitchableTable, VersionedTable):
+        ingest.bronze = open_table(spark, lake.bronze)
+        with suppress(StagedStop):
+            ingest.ingest_deliveries(tables.deliveries(), tables.batch_rows())
     return with_issue_text(ingest.rejected_rows())
 
 
+def batch_attempt_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery's run record, when every attempt at a batch but the last fails to publish.
+
+    ``stored_rejects`` shows that the quarantine ends with the rejects of that last attempt alone.
+    """
+    tables, lake = Tables(spark, folder), Lake.temporary(spark)
+    ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine, run_log_path=lake.run_log)
+    rows, deliveries = tables.batch_rows(), tables.deliveries()
+    last = {delivery.batch_id: delivery for delivery in deliveries}
+    for delivery in deliveries:
+        open_table = VersionedTable if delivery == last[delivery.batch_id] else UnswitchableTable
+        ingest.bronze = open_table(spark, lake.bronze)
+        with suppress(StagedStop):
+            ingest.ingest_rows(delivery.batch_id, rows_of(rows, delivery), delivery.delivery_id)
+
+    stored = ingest.rejected_rows().groupBy("batch_id").count()
+    was_read = F.isnotnull("input_records")
+    return ingest.run_log.read().join(stored, "batch_id", "left").select(
+        "delivery_id",
+        "batch_id",
+        "status",
+        "input_records",
+        "rejected_records",
+        "output_records",
+        F.when(was_read, F.coalesce("count", F.lit(0))).alias("stored_rejects"),
+    )
+
+
+def stale_layer_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """What four passes of catching up do, and what readers then see.
+
+    The first follows the full load. Then all batches are merged, and in the second pass publishing
+    the resolution table fails. The third has only that table to build, and the fourth nothing.
+    """
+    tables, lake = Tables(spark, folder), Lake.temporary(spark)
+    bronze, silver = VersionedTable(spark, lake.bronze), VersionedTable(spark, lake.silver)
+
+    def readers_view(task: str) -> tuple:
+        _, path = refresh.source_and_target(lake, task)
+        published = origin = VersionedTable(spark, path).latest()
+        if not published:
+            return None, None, None, 0
+        versions = {one.version_id: one for one in (*bronze.publications(), *silver.publications())}
+        while origin.lineage.source_version:
+            origin = versions[origin.lineage.source_version]
+        covered = refresh.incidents_covered(spark, path)
+        return origin.sequence, published.row_count, covered, published.sequence
+
+    def make_pass(number: int, **layers) -> list[tuple]:
+        runs = refresh.catch_up(spark, lake, refresh.DERIVED_TABLES | layers)
+        return [(number, task, run.status, *readers_view(task)) for task, run in runs.items()]
+
+    bronze.publish(tables.valid_incidents())
+    results = make_pass(1)
+    updates = valid_batch_rows(tables.batch_rows(), tables.deliveries())
+    bronze.publish(merge_with_origin(bronze.read(), updates).select(*COLUMNS))
+    results += make_pass(2, gold_resolution=replace(RESOLUTION, open_target=UnswitchableTable))
+    return control_table(
+        spark,
+        [*results, *make_pass(3), *make_pass(4)],
+        "pass_no int, task string, status string, bronze_version int, published_records long, "
+        "incidents_covered long, published_versions int",
+    )
+
+
 def _outcome(publish: Callable[[], object]) -> str:
     try:
         publish()

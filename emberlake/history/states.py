@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from emberlake.incidents import COLUMNS, KEY, OPEN, RESOLVED, STANDARD_RULES
 from emberlake.operators.ranking import first_per_group
 from emberlake.operators.rules import ISSUES, RuleSet, keep_valid, tag_issues, with_issue_text
-from emberlake.operators.upsert import upsert
+from emberlake.operators.upsert import store_distinct, upsert
 from emberlake.plans.silver import bad_derived_fields, bad_lifecycle, enrich
-from emberlake.scratch import materialize
 from emberlake.sources.deliveries import Delivery, applied_only, applied_rows
 
 FULL_LOAD = 0
@@ -61,7 +60,8 @@ def merge_with_origin(bronze: DataFrame, updates: DataFrame) -> DataFrame:
         )
     )
     kept = {"last_batch_id": F.lit(None).cast("string"), "origin": F.lit("kept")}
-    return upsert(bronze.withColumns(kept), materialize(incoming), [KEY])
+    incoming, keys = store_distinct(incoming, [KEY])
+    return upsert(bronze.withColumns(kept), incoming, [KEY], keys)
 
 
 def version_history(states: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.rows import fingerprint, names_where
 from emberlake.operators.joins import as_lookup, broadcast_if_fits, hashed_bytes
+from emberlake.scratch import materialize_measuring
 
 
 class MergeError(ValueError):
@@ -43,6 +44,12 @@ def profile_keys(incoming: DataFrame, keys: Sequence[str]) -> KeyProfile:
     return KeyProfile(unique=repeated == 0, size_bytes=size or 0)
 
 
+def store_distinct(incoming: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, KeyProfile]:
+    """Store rows whose keys are distinct by construction, and measure the keys on the way."""
+    stored, size = materialize_measuring(incoming, F.sum(hashed_bytes(keys)))
+    return stored, KeyProfile(unique=True, size_bytes=size or 0)
+
+
 def untouched_rows(
     snapshot: DataFrame, incoming: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Incremental ingestion: merge named batches into Bronze, each exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -9,18 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.incidents import INCIDENT_CSV, KEY, STANDARD_RULES
+from emberlake.operators.joins import as_lookup
 from emberlake.operators.ranking import first_per_group
-from emberlake.operators.rules import RuleSet, tagged_schema
-from emberlake.operators.upsert import upsert
+from emberlake.operators.rules import ISSUES, RuleSet, tagged_schema
+from emberlake.operators.upsert import store_distinct, untouched_rows, upsert
+from emberlake.plans.bronze import LoadReport
 from emberlake.plans.validation import Validation, validated
 from emberlake.session import concurrently
 from emberlake.sources.batch_store import BatchStore
 from emberlake.sources.control import control_table
 from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.deliveries import Delivery, applied, applied_only, applied_rows
-from emberlake.sources.names import is_safe_name
-from emberlake.sources.run_log import BATCH_JOB, Run, RunLog
-from emberlake.sources.versioned import Publication, VersionedTable
+from emberlake.sources.names import is_safe_name, require_safe_name
+from emberlake.sources.run_log import BATCH_JOB, REAPPLY_JOB, WITHDRAWAL_JOB, Run, RunLog
+from emberlake.sources.versioned import (
+    Lineage,
+    Publication,
+    Version,
+    VersionedTable,
+    lineage_of,
+    with_batches,
+)
 
 PROCESSED = "processed"
 SKIPPED = "skipped"
@@ -28,7 +38,7 @@ REFUSED = "refused"
 
 
 class BatchResult(NamedTuple):
-    """What became of a batch. Only a processed one has counts and a path."""
+    """What became of a batch. Only a processed one has counts and paths."""
 
     batch_id: str
     status: str
@@ -36,6 +46,11 @@ class BatchResult(NamedTuple):
     quarantined_records: int | None = None
     published_records: int | None = None
     published_path: str | None = None
+    rejects_path: str | None = None
+
+
+def _latest(states: DataFrame) -> DataFrame:
+    return first_per_group(states, [KEY], [F.desc("batch_no")])
 
 
 class BatchIngest:
@@ -45,6 +60,9 @@ class BatchIngest:
     those that were published are skipped, and the interrupted one runs again without leaving
     copies. With ``stamp_batch_id``, each Bronze row also names the batch that supplied it. With a
     ``run_log_path``, every attempt to change Bronze is logged there.
+
+    Each batch's accepted rows are kept beside Bronze, so that it can later be applied again or
+    withdrawn without the sender's files.
     """
 
     def __init__(
@@ -60,68 +78,127 @@ class BatchIngest:
     ):
         self.spark = spark
         self.bronze = VersionedTable(spark, bronze_path)
+        self.accepted = BatchStore(spark, f"{bronze_path}/batches")
         self.quarantine = BatchStore(spark, quarantine_path)
+        self.quarantine_path = str(quarantine_path)
         self.run_log = RunLog(spark, run_log_path) if run_log_path else None
         self.csv = csv
         self.rules = rules
         self.stamp_batch_id = stamp_batch_id
 
-    def ingest_files(self, batch_id: str, path: str) -> BatchResult:
+    def ingest_files(self, batch_id: str, path: str, delivery_id: int | None = None) -> BatchResult:
         """Apply the batch in the CSV files at ``path``, which are opened only if it is due."""
-        return self._offer(batch_id, lambda: self.csv.read(self.spark, path))
+        return self._offer(batch_id, delivery_id, lambda: self.csv.read(self.spark, path))
 
-    def ingest_rows(self, batch_id: str, rows: DataFrame) -> BatchResult:
-        """Apply a batch of typed rows."""
-        return self._offer(batch_id, lambda: rows)
+    def ingest_rows(
+        self, batch_id: str, rows: DataFrame, delivery_id: int | None = None
+    ) -> BatchResult:
+        """Apply a batch of typed rows. The ``delivery_id`` only goes into the run log."""
+        return self._offer(batch_id, delivery_id, lambda: rows)
 
-    def ingest_deliveries(self, deliveries: Sequence[Delivery], rows: DataFrame) -> list[str]:
-        """Apply a backlog whose rows carry a ``delivery_id``, and return the processed batch ids.
+    def ingest_deliveries(
+        self, deliveries: Sequence[Delivery], rows: DataFrame
+    ) -> LoadReport | None:
+        """Apply a backlog whose rows carry a ``delivery_id``. None if no batch of it is due.
 
         Bronze and the quarantine end as if the deliveries had been offered one by one, but Bronze
         is rewritten only once, and all of them are recorded in that one publication.
         """
         base = self.bronze.latest()
-        done = set(base.batch_ids if base else ())
+        done = set(lineage_of(base).recorded)
         due = [delivery for delivery in applied(deliveries) if delivery.batch_id not in done]
         if not due:
-            return []
+            return None
 
-        batch_ids = [delivery.batch_id for delivery in due]
-        with self._attempt(applied_only(rows, due), within=["delivery_id"]) as (run, batches):
+        def store_in(store: BatchStore, part: DataFrame) -> None:
+            store.write_each(applied_rows(part, due).drop("batch_no", "arrived_at"))
+
+        batch_ids, run = [delivery.batch_id for delivery in due], Run(BATCH_JOB)
+        read = partial(applied_only, rows, due)
+        with self._attempt(run, batch_ids, read, within=["delivery_id"]) as batches:
             snapshot = self._rows_of(base)
-            latest = first_per_group(applied_rows(batches.valid, due), [KEY], [F.desc("batch_no")])
-            merged = upsert(snapshot, latest.select(*snapshot.columns), [KEY], batches.valid_keys)
-            rejected = applied_rows(batches.rejected, due).drop("batch_no", "arrived_at")
-            store_rejects = partial(self.quarantine.write_each, rejected)
-            self._publish(run, merged, store_rejects, base, batch_ids)
-        return batch_ids
-
-    def set_aside(self, batch_id: str, batch: Validation) -> None:
-        """Store a batch's rejected rows under its id. A clean batch leaves nothing behind."""
-        if batch.rejected_records:
-            self.quarantine.write(batch_id, batch.rejected)
+            latest = _latest(applied_rows(batches.valid, due)).select(*snapshot.columns)
+            version, *_ = concurrently(
+                self.spark,
+                lambda: self.bronze.stage(upsert(snapshot, latest, [KEY], batches.valid_keys)),
+                lambda: store_in(self.accepted, batches.valid),
+                lambda: store_in(self.quarantine, batches.rejected),
+            )
+            self._switch(run, version, base, with_batches(base, batch_ids))
+        return self._report(run, batch_ids)
+
+    def reapply_lost(self) -> LoadReport | None:
+        """Merge again, in their order and in one rewrite, the batches that a full load wiped out.
+
+        Their rejects are still in the quarantine. If no batch is lost, nothing is published.
+        """
+        base = self.bronze.latest()
+        if not (lost := lineage_of(base).lost):
+            return None
+        with self._logged(Run(REAPPLY_JOB)) as run:
+            snapshot, states = self._rows_of(base), self._accepted_states(lost)
+            latest, keys = store_distinct(_latest(states).select(*snapshot.columns), [KEY])
+            version, valid, run.rejected_records = concurrently(
+                self.spark,
+                lambda: self.bronze.stage(upsert(snapshot, latest, [KEY], keys)),
+                states.count,
+                self.rejected_rows(lost).count,
+            )
+            run.input_records, run.rejects_path = valid + run.rejected_records, self.quarantine_path
+            self._switch(run, version, base, with_batches(base, lost))
+        return self._report(run, lost)
+
+    def withdraw(self, batch_id: str) -> Publication | None:
+        """Publish Bronze as it would be had that batch been empty, and never apply the batch again.
+
+        An incident that a later batch has updated stays. The others return to their state in an
+        earlier batch or the full load, or go if they had none. An unknown or already withdrawn batch
+        changes nothing.
+        """
+        base = self.bronze.latest()
+        old = lineage_of(base)
+        if batch_id not in old.recorded or batch_id in old.withdrawn:
+            return None
+        remaining = [other for other in old.contained if other != batch_id]
+        lineage = replace(old, contained=remaining, withdrawn=[*old.withdrawn, batch_id])
+        with self._logged(Run(WITHDRAWAL_JOB, batch_id=batch_id)) as run:
+            is_contained = batch_id in old.contained
+            version = self.bronze.stage(self._without(base, batch_id)) if is_contained else base
+            return self._switch(run, version, base, lineage)
 
     def current_rows(self) -> DataFrame:
         """Current Bronze, which is empty until the first batch is published."""
         return self._rows_of(self.bronze.latest())
 
-    def rejected_rows(self) -> DataFrame:
-        """The quarantined rows of all batches, with ``batch_id`` and their issues."""
-        return self.quarantine.read(tagged_schema(self.csv.schema.struct()))
+    def rejected_rows(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+        """What the published attempt at each batch rejected, with ``batch_id`` and the issues."""
+        recorded = set(lineage_of(self.bronze.latest()).recorded)
+        wanted = recorded if batch_ids is None else recorded.intersection(batch_ids)
+        return self.quarantine.read(tagged_schema(self.csv.schema.struct()), wanted)
 
-    def _offer(self, batch_id: str, read: Callable[[], DataFrame]) -> BatchResult:
+    def _offer(
+        self, batch_id: str, delivery_id: int | None, read: Callable[[], DataFrame]
+    ) -> BatchResult:
         """Refuse an unsafe id, skip a known one whatever its content, and process the rest."""
+        run = Run(BATCH_JOB, batch_id=batch_id, delivery_id=delivery_id)
         if not is_safe_name(batch_id):
+            with suppress(ValueError), self._logged(run):
+                require_safe_name(batch_id, "batch id")
             return BatchResult(batch_id, REFUSED)
         base = self.bronze.latest()
-        if base and batch_id in base.batch_ids:
+        if batch_id in lineage_of(base).recorded:
             return BatchResult(batch_id, SKIPPED)
 
-        with self._attempt(read()) as (run, batch):
+        with self._attempt(run, [batch_id], read) as batch:
             merged = self._stamped(batch.valid, batch_id)
             if base:
                 merged = upsert(self._rows_of(base), merged, [KEY], batch.valid_keys)
-            self._publish(run, merged, partial(self.set_aside, batch_id, batch), base, [batch_id])
+            writes = [lambda: self.bronze.stage(merged)]
+            if batch.rejected_records:
+                writes.append(lambda: self.quarantine.write(batch_id, batch.rejected))
+            version, *_ = concurrently(self.spark, *writes)
+            self.accepted.adopt(batch_id, batch.valid_folder)
+            self._switch(run, version, base, with_batches(base, [batch_id]))
         return BatchResult(
             batch_id,
             PROCESSED,
@@ -129,34 +206,67 @@ class BatchIngest:
             batch.rejected_records,
             run.output_records,
             run.published_version_path,
+            run.rejects_path,
         )
 
+    def _logged(self, run: Run) -> AbstractContextManager[Run]:
+        return self.run_log.recording(run) if self.run_log else nullcontext(run)
+
     @contextmanager
     def _attempt(
-        self, rows: DataFrame, within: Sequence[str] = ()
-    ) -> Iterator[tuple[Run, Validation]]:
-        """Validate rows as one run, whose outcome is that of the block."""
-        run = Run(BATCH_JOB)
-        with (
-            self.run_log.recording(run) if self.run_log else nullcontext(),
-            validated(rows, self.rules, within) as checked,
-        ):
-            run.input_records = checked.valid_records + checked.rejected_records
-            yield run, checked
-
-    def _publish(
         self,
         run: Run,
-        merged: DataFrame,
-        store_rejects: Callable[[], None],
-        base: Publication | None,
         batch_ids: Sequence[str],
-    ) -> None:
-        """Write Bronze and the quarantine side by side, and switch only once both are in place."""
-        version, _ = concurrently(self.spark, lambda: self.bronze.stage(merged), store_rejects)
-        self.bronze.switch_to(version, base, batch_ids)
+        read: Callable[[], DataFrame],
+        within: Sequence[str] = (),
+    ) -> Iterator[Validation]:
+        """Validate rows as one run, whose outcome is that of the block.
+
+        Whatever a failed attempt has stored under these ids makes way, as the rows may have changed.
+        """
+        with self._logged(run), validated(read(), self.rules, within, self.bronze.path) as checked:
+            run.input_records = checked.valid_records + checked.rejected_records
+            run.rejected_records, run.rejects_path = checked.rejected_records, self.quarantine_path
+            for batch_id in batch_ids:
+                self.accepted.supersede(batch_id)
+                self.quarantine.supersede(batch_id)
+            yield checked
+
+    def _switch(
+        self, run: Run, version: Version, base: Publication | None, lineage: Lineage
+    ) -> Publication:
         run.output_records = version.row_count
+        publication = self.bronze.switch_to(version, base, lineage)
         run.published_version_path = self.bronze.location(version)
+        return publication
+
+    def _report(self, run: Run, batch_ids: Sequence[str]) -> LoadReport:
+        return LoadReport(
+            total_records=run.input_records,
+            valid_records=run.input_records - run.rejected_records,
+            invalid_records=run.rejected_records,
+            published_path=run.published_version_path,
+            rejects_path=run.rejects_path,
+            rejected=self.rejected_rows(batch_ids).select(KEY, ISSUES),
+        )
+
+    def _accepted_states(self, batch_ids: Sequence[str]) -> DataFrame:
+        """The accepted rows of some batches, numbered in the given order by ``batch_no``."""
+        order = control_table(self.spark, enumerate(batch_ids, 1), "batch_no int, batch_id string")
+        return self.accepted.read(self.csv.schema.struct(), batch_ids).join(order, "batch_id")
+
+    def _without(self, current: Publication, batch_id: str) -> DataFrame:
+        """The current rows with one contained batch undone. Only its incidents are shuffled."""
+        contained, base_sequence = current.lineage.contained, current.lineage.base_sequence
+        place = contained.index(batch_id)
+        own, later = self._accepted_states([batch_id]), self._accepted_states(contained[place + 1 :])
+        undone = as_lookup(own.select(KEY).join(later, KEY, "left_anti"))
+        loaded = self._rows_of(self.bronze.publication(base_sequence) if base_sequence else None)
+        earlier = self._accepted_states(contained[:place]).unionByName(
+            loaded.withColumn("batch_no", F.lit(0)), allowMissingColumns=True
+        )
+        kept = untouched_rows(self._rows_of(current), undone, [KEY])
+        return kept.union(_latest(earlier.join(undone, KEY, "left_semi")).select(*kept.columns))
 
     def _rows_of(self, publication: Publication | None) -> DataFrame:
         if publication:

@@ -14,12 +14,13 @@ from emberlake.sources.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of a full load. ``rejected`` lists the quarantined ids with their issues."""
+    """The outcome of a load. ``rejected`` lists the quarantined ids with their issues."""
 
     total_records: int
     valid_records: int
     invalid_records: int
     published_path: str
+    rejects_path: str
     rejected: DataFrame
 
 
@@ -34,7 +35,7 @@ def load_rows(
     spark = rows.sparkSession
     bronze, quarantine = VersionedTable(spark, bronze_path), VersionedTable(spark, quarantine_path)
     old_bronze, old_quarantine = bronze.latest(), quarantine.latest()
-    with validated(rows, rules, under=bronze_path) as checked:
+    with validated(rows, rules, under=bronze_path, publishable=True) as checked:
         valid, rejected = concurrently(
             spark,
             lambda: bronze.adopt(checked.valid_folder, rows.schema, checked.valid_records),
@@ -47,6 +48,7 @@ def load_rows(
         valid_records=valid.row_count,
         invalid_records=rejected.row_count,
         published_path=bronze.location(valid),
+        rejects_path=quarantine.location(rejected),
         rejected=quarantine.read(rejected).select(KEY, ISSUES),
     )
 

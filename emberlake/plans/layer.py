@@ -41,20 +41,22 @@ class Layer:
 
     ``gates`` gets the source rows and their number. A candidate that is cheap to derive is gated
     before anything is written. A costly one sets ``gate_after_write``, so that it is computed once
-    and the gates read the written files.
+    and the gates read the written files. Each publication names the source version behind it.
     """
 
     job_name: str
     derive: Callable[[DataFrame], DataFrame]
     gates: Callable[[DataFrame, int], GateSuite]
     gate_after_write: bool
+    open_target: Callable[[SparkSession, str], VersionedTable] = VersionedTable
 
     def build(
         self, spark: SparkSession, source_path: str, target_path: str, run_log_path: str
     ) -> Run:
         """Publish a new version if all gates pass. On any failure the old one stays current."""
         with logged_job(spark, self.job_name, run_log_path) as run:
-            source, target = VersionedTable(spark, source_path), VersionedTable(spark, target_path)
+            source = VersionedTable(spark, source_path)
+            target = self.open_target(spark, target_path)
             current = source.current()
             rows = source.read(current)
             run.input_records = current.row_count
@@ -67,9 +69,10 @@ class Layer:
 
             derived = self.derive(rows)
             if self.gate_after_write:
-                publication = target.publish(derived, audit=pass_gates)
+                checks = {"audit": pass_gates}
             else:
                 pass_gates(derived)
-                publication = target.publish(derived, expected_rows=run.output_records)
+                checks = {"expected_rows": run.output_records}
+            publication = target.publish(derived, current.version_id, **checks)
             run.published_version_path = target.location(publication)
         return run

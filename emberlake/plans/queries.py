@@ -6,16 +6,21 @@ Those that write do so in a temporary lake, and return what they read back from
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.incidents import COLUMNS, SCHEMA
+from emberlake.incidents import COLUMNS, KEY, OPEN, SCHEMA
 from emberlake.operators.ranking import first_rows
 from emberlake.operators.rules import ISSUES, has_issues, split_tagged, with_issue_text
 from emberlake.plans import gold
 from emberlake.plans.batches import BatchIngest
-from emberlake.plans.bronze import load_extract, load_rows
+from emberlake.plans.bronze import LoadReport, load_extract, load_rows
 from emberlake.plans.lake import Lake
 from emberlake.plans.layer import JobError, Layer
 from emberlake.plans.reconciliation import reconcile
-from emberlake.plans.refresh import ingest_and_refresh, published_rows, refresh_all
+from emberlake.plans.refresh import (
+    incidents_covered,
+    ingest_and_refresh,
+    published_rows,
+    refresh_all,
+)
 from emberlake.plans.repair import reload_repaired
 from emberlake.plans.silver import SILVER, enrich
 from emberlake.scratch import materialize, scratch_folder
@@ -26,6 +31,7 @@ from emberlake.sources.versioned import VersionedTable
 from emberlake.tables import Tables
 
 PREVIEW_ROWS = 10
+WITHDRAWN_BATCH = "week_03"
 _ARCHIVED_CSV = restored_format(SCHEMA)
 
 
@@ -53,15 +59,71 @@ def bronze_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     files = restore_files(tables.batch_lines(), by="delivery_id")
     ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine, _ARCHIVED_CSV)
     results = [
-        (number, *ingest.ingest_files(batch_id, files.make(f"delivery_id={number}")))
+        (number, *ingest.ingest_files(batch_id, files.make(f"delivery_id={number}"))[:5])
         for number, batch_id, _ in tables.deliveries()
     ]
     return control_table(
         spark,
         results,
         "delivery_id long, batch_id string, status string, valid_records long, "
-        "quarantined_records long, published_records long, published_path string",
-    ).drop("published_path")
+        "quarantined_records long, published_records long",
+    )
+
+
+def bronze_reload_reapply(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of five phases: full load, batches, the full load again, and reapplying twice.
+
+    The second load wipes out the batches. The first reapplication brings them back from storage, and
+    the second finds nothing to do.
+    """
+    tables, lake = Tables(spark, folder), Lake.temporary(spark)
+    ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine)
+
+    def full_load() -> LoadReport:
+        return load_rows(tables.raw_incidents(), lake.bronze, lake.quarantine)
+
+    def merge_batches() -> LoadReport | None:
+        return ingest.ingest_deliveries(tables.deliveries(), tables.batch_rows())
+
+    def counts_after(load: LoadReport | None) -> tuple[int, ...]:
+        loaded = (load.total_records, load.valid_records, load.invalid_records) if load else (0, 0, 0)
+        users = F.coalesce(F.sum("affected_users"), F.lit(0))
+        stored = ingest.current_rows().agg(F.count("*"), F.count_if(F.col("status") == OPEN), users)
+        lineage = ingest.bronze.current().lineage
+        return *loaded, *stored.first(), len(lineage.recorded), len(lineage.contained)
+
+    phases = (full_load, merge_batches, full_load, ingest.reapply_lost, ingest.reapply_lost)
+    return control_table(
+        spark,
+        [(number, *counts_after(phase())) for number, phase in enumerate(phases, start=1)],
+        "phase int, total_records long, valid_records long, invalid_records long, "
+        "bronze_records long, open_records long, bronze_affected_users long, "
+        "recorded_batches long, contained_batches long",
+    )
+
+
+def batch_withdrawal(spark: SparkSession, folder: str, batch_id: str = WITHDRAWN_BATCH) -> DataFrame:
+    """Withdraw one batch from Bronze, and show each incident afterwards with the ``effect`` on it."""
+    tables, lake = Tables(spark, folder), Lake.temporary(spark)
+    ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine, stamp_batch_id=True)
+    ingest.bronze.publish(tables.valid_incidents())
+    ingest.ingest_deliveries(tables.deliveries(), tables.batch_rows())
+    before = ingest.current_rows().select(KEY, F.col("batch_id").alias("supplied_by"))
+    ingest.withdraw(batch_id)
+
+    sent = ingest.accepted.read(SCHEMA.struct(), [batch_id]).select(KEY, F.lit(True).alias("sent"))
+    after = ingest.current_rows().withColumn("remains", F.lit(True))
+    effect = (
+        F.when(F.isnull("sent"), "untouched")
+        .when(F.col("supplied_by") != batch_id, "superseded")
+        .when(F.col("remains"), "restored")
+        .otherwise("removed")
+    )
+    return (
+        before.join(sent, KEY, "left")
+        .join(after, KEY, "left")
+        .select(*COLUMNS, effect.alias("effect"), F.col("batch_id").alias("last_batch_id"))
+    )
 
 
 def enrich_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,19 +198,17 @@ def refresh_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.temporary(spark)
     runs = refresh_all(spark, files.path, lake, _ARCHIVED_CSV)
 
-    def report(task: str, path: str, incidents: str | None = None) -> tuple:
-        published = covered = published_rows(spark, path)
-        if published and incidents:
-            covered = VersionedTable(spark, path).read().agg(F.sum(incidents)).first()[0]
-        return task, runs[task].status, runs[task].input_records, published, covered
+    def report(task: str, path: str) -> tuple:
+        sizes = published_rows(spark, path), incidents_covered(spark, path)
+        return task, runs[task].status, runs[task].input_records, *sizes
 
     return control_table(
         spark,
         [
             report("bronze", lake.bronze),
             report("silver", lake.silver),
-            report("gold_summary", lake.summary, "incident_count"),
-            report("gold_resolution", lake.resolution, "resolved_incident_count"),
+            report("gold_summary", lake.summary),
+            report("gold_resolution", lake.resolution),
         ],
         "task string, status string, input_records long, published_records long, "
         "incidents_covered long",

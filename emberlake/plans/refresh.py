@@ -1,25 +1,27 @@
 """Running the layers in order. A failed task publishes nothing, and stops those that read it."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlake.incidents import INCIDENT_CSV, STANDARD_RULES
 from emberlake.operators.rules import RuleSet
-from emberlake.plans.batches import PROCESSED, BatchIngest
+from emberlake.plans.batches import PROCESSED, REFUSED, BatchIngest
 from emberlake.plans.bronze import load_extract
 from emberlake.plans.gold import RESOLUTION, SUMMARY
 from emberlake.plans.lake import Lake
-from emberlake.plans.layer import JobError, logged_job
+from emberlake.plans.layer import JobError, Layer, logged_job
 from emberlake.plans.silver import SILVER, blocking_rows
 from emberlake.session import concurrently
 from emberlake.sources.csv_files import CsvFormat
 from emberlake.sources.run_log import BRONZE_JOB, SUCCESS, Run
-from emberlake.sources.versioned import VersionedTable
+from emberlake.sources.versioned import VersionedTable, lineage_of
 
 SKIPPED = "SKIPPED"
+CURRENT = "CURRENT"
 
 GOLD_TABLES = {"gold_summary": SUMMARY, "gold_resolution": RESOLUTION}
 DERIVED_TABLES = {"silver": SILVER, **GOLD_TABLES}
@@ -49,21 +51,28 @@ def load_bronze(
         with logged_job(spark, BRONZE_JOB, lake.run_log) as run:
             load = load_extract(spark, input_path, lake.bronze, lake.quarantine, csv, rules)
             run.input_records, run.output_records = load.total_records, load.valid_records
+            run.rejected_records, run.rejects_path = load.invalid_records, load.rejects_path
             run.published_version_path = load.published_path
     except JobError as error:
         return error.run
     return run
 
 
-def build_table(spark: SparkSession, lake: Lake, table: str) -> Run:
-    """Build one of the ``DERIVED_TABLES``, and return the logged run even if it failed."""
-    source, target = {
+def source_and_target(lake: Lake, table: str) -> tuple[str, str]:
+    """Where one of the ``DERIVED_TABLES`` reads, and where it publishes."""
+    return {
         "silver": (lake.bronze, lake.silver),
         "gold_summary": (lake.silver, lake.summary),
         "gold_resolution": (lake.silver, lake.resolution),
     }[table]
+
+
+def build_table(
+    spark: SparkSession, lake: Lake, table: str, layers: Mapping[str, Layer] = DERIVED_TABLES
+) -> Run:
+    """Build one of the ``DERIVED_TABLES``, and return the logged run even if it failed."""
     try:
-        return DERIVED_TABLES[table].build(spark, source, target, lake.run_log)
+        return layers[table].build(spark, *source_and_target(lake, table), lake.run_log)
     except JobError as error:
         return error.run
 
@@ -72,15 +81,37 @@ def _skipped(tables: Iterable[str]) -> dict[str, Run]:
     return {table: Run(DERIVED_TABLES[table].job_name, status=SKIPPED) for table in tables}
 
 
-def refresh_downstream(spark: SparkSession, lake: Lake) -> dict[str, Run]:
-    """Rebuild Silver from current Bronze, then the two independent Gold tables side by side."""
-    silver = build_table(spark, lake, "silver")
-    if silver.status != SUCCESS:
+def _in_order(spark: SparkSession, run_task: Callable[[str], Run]) -> dict[str, Run]:
+    silver = run_task("silver")
+    if silver.status not in (SUCCESS, CURRENT):
         return {"silver": silver, **_skipped(GOLD_TABLES)}
-    gold = concurrently(spark, *[partial(build_table, spark, lake, table) for table in GOLD_TABLES])
+    gold = concurrently(spark, *[partial(run_task, table) for table in GOLD_TABLES])
     return {"silver": silver, **dict(zip(GOLD_TABLES, gold, strict=True))}
 
 
+def refresh_downstream(spark: SparkSession, lake: Lake) -> dict[str, Run]:
+    """Rebuild Silver from current Bronze, then the two independent Gold tables side by side."""
+    return _in_order(spark, partial(build_table, spark, lake))
+
+
+def catch_up(
+    spark: SparkSession, lake: Lake, layers: Mapping[str, Layer] = DERIVED_TABLES
+) -> dict[str, Run]:
+    """Like :func:`refresh_downstream`, but only for the tables that are behind their source.
+
+    The others are reported as ``CURRENT``. This needs nothing but what is stored, so it finishes
+    a refresh that was interrupted at any point.
+    """
+
+    def build_if_behind(table: str) -> Run:
+        source, target = (VersionedTable(spark, at).latest() for at in source_and_target(lake, table))
+        if source and lineage_of(target).source_version == source.version_id:
+            return Run(layers[table].job_name, status=CURRENT)
+        return build_table(spark, lake, table, layers)
+
+    return _in_order(spark, build_if_behind)
+
+
 def refresh_all(
     spark: SparkSession,
     input_path: str,
@@ -101,20 +132,34 @@ def published_rows(spark: SparkSession, path: str) -> int | None:
     return current.row_count if current else None
 
 
+def incidents_covered(spark: SparkSession, path: str) -> int | None:
+    """How many incidents a table's current version holds or counts, or None if it has none."""
+    table = VersionedTable(spark, path)
+    if not (current := table.latest()):
+        return None
+    rows = table.read(current)
+    for counter in {"incident_count", "resolved_incident_count"}.intersection(rows.columns):
+        return rows.agg(F.sum(counter)).first()[0]
+    return current.row_count
+
+
 def ingest_and_refresh(
     lake: Lake, batch_id: str, rows: DataFrame, rules: RuleSet = STANDARD_RULES
 ) -> BatchRefresh | None:
     """Merge a batch into Bronze and refresh the layers above; None if it is skipped or refused.
 
     Bronze advances even while some of its rows block Silver, so a later batch can mend them.
-    Until then readers keep the last good Silver and Gold.
+    Until then readers keep the last good Silver and Gold. A replayed batch still brings the layers
+    up to date, since it may be the retry of a run that stopped right after Bronze.
     """
     spark = rows.sparkSession
     ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine, rules=rules)
     batch = ingest.ingest_rows(batch_id, rows)
+    if batch.status == REFUSED:
+        return None
+    silver_published = catch_up(spark, lake)["silver"].status == SUCCESS
     if batch.status != PROCESSED:
         return None
-    silver_published = refresh_downstream(spark, lake)["silver"].status == SUCCESS
     return BatchRefresh(
         batch_id,
         batch.published_records,

@@ -42,6 +42,6 @@ def reload_repaired(
         lambda: bronze.stage(upsert(bronze.read(old_bronze), recovered, [KEY])),
         lambda: quarantine.stage(still_rejected),
     )
-    bronze.switch_to(merged, old_bronze)
+    bronze.switch_to(merged, old_bronze, old_bronze.lineage)
     quarantine.switch_to(remaining, old_quarantine)
     return outcome

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberlake.incidents import KEY
 from emberlake.operators.joins import hashed_bytes
-from emberlake.operators.rules import RuleSet, mark_repeats, tag_issues
+from emberlake.operators.rules import ISSUES, RuleSet, mark_repeats, tag_issues, tagged_schema
 from emberlake.operators.upsert import KeyProfile
 from emberlake.scratch import scratch_folder, working_tables
 from emberlake.sources.storage import Folder
@@ -43,14 +43,21 @@ def _write_split(judged: DataFrame, path: str) -> dict[str, int]:
 
 @contextmanager
 def validated(
-    rows: DataFrame, rules: RuleSet, within: Sequence[str] = (), under: str | None = None
+    rows: DataFrame,
+    rules: RuleSet,
+    within: Sequence[str] = (),
+    under: str | None = None,
+    publishable: bool = False,
 ) -> Iterator[Validation]:
     """Split rows by the rules in one pass. The parts last as long as the block.
 
     They are written to a draft folder ``under`` a path, by default among the working tables, so an
     input of any size needs no cache. Bronze has one row for each incident, so repeated ids are
-    rejected even if no rule says so. All copies of a repeated value are among the rejected rows,
-    which is why their issues can be worked out from those rows alone.
+    rejected even if no rule says so.
+
+    Both parts are written with a column of issues, unless the valid files must be ``publishable`` as
+    they are. The issues are then worked out again from the rejected rows alone, among which are all
+    copies of a repeated value.
     """
     spark, rules = rows.sparkSession, rules.with_unique(KEY)
     rules.require_fit(rows.schema)
@@ -59,13 +66,15 @@ def validated(
         Folder(spark, under or scratch_folder(spark, "split")).temporary() as draft,
     ):
         marked = mark_repeats(rows, rules.unique_columns, within)
-        judged = marked.select(*rows.columns, (~rules.rejects).alias("is_valid"))
+        issues = [] if publishable else [F.when(rules.rejects, rules.issues).alias(ISSUES)]
+        judged = marked.select(*rows.columns, *issues, (~rules.rejects).alias("is_valid"))
         sizes = _write_split(judged, draft)
-        parts, reader = Folder(spark, draft), spark.read.schema(rows.schema)
+        parts = Folder(spark, draft)
         valid, rejected = parts.make("is_valid=true"), parts.make("is_valid=false")
+        tagged = spark.read.schema(tagged_schema(rows.schema)).parquet(rejected)
         yield Validation(
-            valid=reader.parquet(valid),
-            rejected=tag_issues(reader.parquet(rejected), rules, within),
+            valid=spark.read.schema(rows.schema).parquet(valid),
+            rejected=tag_issues(tagged.drop(ISSUES), rules, within) if publishable else tagged,
             valid_records=sizes["valid"],
             rejected_records=sizes["rejected"],
             valid_keys=KeyProfile(unique=sizes["null_keys"] <= 1, size_bytes=sizes["key_bytes"]),

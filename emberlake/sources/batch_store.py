@@ -1,6 +1,7 @@
-"""A Parquet table that grows by one write-once partition for each batch."""
+"""A Parquet table that grows by one partition for each batch."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,7 +16,7 @@ BATCH_ID = StructField("batch_id", StringType())
 class BatchStore:
     """Keeps the rows of each batch in a folder of their own, ``<path>/<key>=<batch>``.
 
-    A partition appears whole or not at all and is never replaced. A retry therefore adds no
+    A partition appears whole or not at all and is never overwritten. A retry therefore adds no
     copies, and one batch cannot disturb another.
     """
 
@@ -49,9 +50,21 @@ class BatchStore:
                 if not self._folder.contains(partition):
                     self._folder.move_in(f"{draft}/{partition}", partition)
 
+    def adopt(self, batch: str | int, files: str) -> None:
+        """Make a Parquet folder on the same file system a new batch, by moving it in."""
+        self._folder.move_in(files, self._partition(batch))
+
+    def supersede(self, batch: str | int) -> None:
+        """Make way for another attempt at a batch. What is stored is kept under ``_superseded``."""
+        partition = self._partition(batch)
+        if self._folder.contains(partition):
+            kept_as = f"_superseded/{batch}-{uuid4().hex}"
+            self._folder.move_in(self._folder.path_of(partition), kept_as)
+
     def read(self, schema: StructType, batches: Iterable[str | int] | None = None) -> DataFrame:
-        """The batch key and the ``schema`` columns of some stored batches, by default all."""
-        wanted = self.batches() if batches is None else batches
+        """The batch key and the ``schema`` columns of some batches, by default all, if stored."""
+        stored = self.batches()
+        wanted = stored if batches is None else sorted({*map(str, batches)} & {*stored})
         paths = [self._folder.path_of(self._partition(batch)) for batch in wanted]
         columns = StructType([self._key, *schema.fields])
         if not paths:

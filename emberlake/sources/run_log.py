@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -24,6 +24,8 @@ FAILED = "FAILED"
 # The job names under which the layers are logged.
 BRONZE_JOB = "load_bronze"
 BATCH_JOB = "ingest_batch"
+REAPPLY_JOB = "reapply_batches"
+WITHDRAWAL_JOB = "withdraw_batch"
 SILVER_JOB = "build_silver"
 SUMMARY_JOB = "build_gold"
 RESOLUTION_JOB = "build_resolution_performance"
@@ -34,6 +36,13 @@ _LINE_FIELDS = (
     "input_records long, output_records long, quality_gate_passed boolean, "
     "published_version_path string, error_message string"
 )
+# Further fields, which only the jobs that load Bronze fill in.
+_LOAD_FIELDS = {
+    "batch_id": "string",
+    "delivery_id": "long",
+    "rejected_records": "long",
+    "rejects_path": "string",
+}
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_unparsed",
     "allowSingleQuotes": "false",
@@ -59,6 +68,15 @@ class Run:
     quality_gate_passed: bool | None = None
     published_version_path: str | None = None
     error_message: str | None = None
+    batch_id: str | None = None
+    delivery_id: int | None = None
+    rejected_records: int | None = None
+    rejects_path: str | None = None
+
+    def __setattr__(self, name: str, value) -> None:
+        if name.endswith("_records") and value is not None and value < 0:
+            raise ValueError(f"{name} cannot be negative, but is {value}")
+        super().__setattr__(name, value)
 
 
 class RunLog:
@@ -90,20 +108,22 @@ class RunLog:
             logger.warning("Run %s was not logged to %s", run.run_id, self.path, exc_info=True)
 
     def read(self) -> DataFrame:
-        """All logged runs, as :func:`parse_log_lines` gives them."""
+        """All logged runs, as :func:`parse_log_lines` gives them, with the fields of loads."""
         paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        return parse_log_lines(self.spark.read.text(paths).toDF("line_text"))
+        return parse_log_lines(self.spark.read.text(paths).toDF("line_text"), _LOAD_FIELDS)
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by ``corrupt`` and the ten typed fields, dropping blank lines.
+def parse_log_lines(lines: DataFrame, more: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace ``line_text`` by ``corrupt``, the ten typed fields and any ``more``; drop blank lines.
 
     A line that is not a complete JSON object is corrupt, and none of its fields is trusted. In any
     other line only a field of the wrong type becomes null. Spark flags both kinds of line alike,
     so flagged lines are parsed again without fields, which only broken JSON can fail.
     """
     others = [name for name in lines.columns if name != "line_text"]
-    typed = F.from_json("line_text", f"{_LINE_FIELDS}, _unparsed string", _STRICT_JSON)
+    more = more or {}
+    fields = ", ".join([_LINE_FIELDS, *map(" ".join, more.items())])
+    typed = F.from_json("line_text", f"{fields}, _unparsed string", _STRICT_JSON)
     untyped = F.from_json("line_text", "_unparsed string", _STRICT_JSON)
     whole = F.isnull("typed._unparsed") | untyped["_unparsed"].isNull()
     return (
@@ -123,5 +143,6 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
             "run.quality_gate_passed",
             "run.published_version_path",
             "run.error_message",
+            *[f"run.{name}" for name in more],
         )
     )

@@ -5,13 +5,13 @@
     <table>/versions/<version id>/     immutable Parquet folders
     <table>/publications/<n>.json      one record for each publication; the last is current
 
-Creating the next record is the only step that readers notice. It also lists the batches that the
-version contains, so a batch is never published without being recorded, nor the reverse.
+Creating the next record is the only step that readers notice. It also says what the version was
+made from, so a batch is never published without being recorded, nor the reverse.
 """
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -56,13 +56,65 @@ class Version:
     schema: dict
 
 
+@dataclass(frozen=True)
+class Lineage:
+    """What a version was made from.
+
+    A derived table names its ``source_version``. A table that takes batches lists, in order, those
+    that it contains and all that were ever recorded, of which some may have been withdrawn since.
+    ``base_sequence`` is the publication onto which the contained ones were merged.
+    """
+
+    source_version: str | None = None
+    base_sequence: int | None = None
+    contained: list[str] = field(default_factory=list)
+    recorded: list[str] = field(default_factory=list)
+    withdrawn: list[str] = field(default_factory=list)
+
+    def __post_init__(self):
+        for batch_ids in (self.contained, self.recorded, self.withdrawn):
+            if not isinstance(batch_ids, list) or not all(map(is_safe_name, batch_ids)):
+                raise ValueError(f"{batch_ids!r} is not a list of safe batch ids")
+
+    @property
+    def lost(self) -> list[str]:
+        """The batches that were wiped out when the table was replaced, in their original order."""
+        accounted_for = {*self.contained, *self.withdrawn}
+        return [batch_id for batch_id in self.recorded if batch_id not in accounted_for]
+
+
 @dataclass(frozen=True)
 class Publication(Version):
     """A version that is, or once was, the current one."""
 
     sequence: int
-    batch_ids: list[str]
     published_at: str
+    lineage: Lineage
+
+
+def lineage_of(publication: Publication | None) -> Lineage:
+    """A publication's lineage; an empty one for a table that was never published."""
+    return publication.lineage if publication else Lineage()
+
+
+def with_batches(base: Publication | None, batch_ids: Sequence[str]) -> Lineage:
+    """The lineage of the version that results from merging batches into ``base``."""
+    old = lineage_of(base)
+    return replace(
+        old,
+        base_sequence=base.sequence if base and not old.contained else old.base_sequence,
+        contained=[*old.contained, *batch_ids],
+        recorded=list(dict.fromkeys([*old.recorded, *batch_ids])),
+    )
+
+
+def replacing_all(old: Publication | None, source_version: str | None = None) -> Lineage:
+    """The lineage of a version that keeps no row of the ``old`` one, only its record of batches."""
+    return replace(lineage_of(old), source_version=source_version, base_sequence=None, contained=[])
+
+
+def _record_name(sequence: int) -> str:
+    return f"{sequence:012d}.json"
 
 
 class VersionedTable:
@@ -90,6 +142,10 @@ class VersionedTable:
         """Every publication so far, oldest first."""
         return [self._publication(name) for name in self._records.names()]
 
+    def publication(self, sequence: int) -> Publication:
+        """The publication with that number. The first is 1."""
+        return self._publication(_record_name(sequence))
+
     def location(self, version: Version) -> str:
         """The folder that holds a version's Parquet files."""
         return self._versions.path_of(version.version_id)
@@ -149,33 +205,33 @@ class VersionedTable:
         return version
 
     def switch_to(
-        self, version: Version, replacing: Publication | None, batch_ids: Sequence[str] = ()
+        self, version: Version, replacing: Publication | None, lineage: Lineage | None = None
     ) -> Publication:
         """Make a staged version current, provided that ``replacing`` still is.
 
-        ``batch_ids`` are the batches that it adds. If this fails, the version stays in storage
-        unpublished and readers notice nothing.
+        Without a ``lineage`` it is taken to replace the table's whole content. If this fails, the
+        version stays in storage unpublished and readers notice nothing.
         """
-        earlier = replacing.batch_ids if replacing else []
         publication = Publication(
             version.version_id,
             version.row_count,
             version.schema,
             sequence=replacing.sequence + 1 if replacing else 1,
-            batch_ids=earlier + [require_safe_name(name, "batch id") for name in batch_ids],
             published_at=datetime.now(UTC).isoformat(),
+            lineage=lineage or replacing_all(replacing),
         )
         record = json.dumps(asdict(publication)) + "\n"
         try:
-            self._records.write_text(f"{publication.sequence:012d}.json", record)
+            self._records.write_text(_record_name(publication.sequence), record)
         except FileExistsError as error:
             raise ConflictError(f"{self.path} was published by another writer") from error
         return publication
 
-    def publish(self, rows: DataFrame, **options) -> Publication:
-        """Stage the rows with the ``options`` of :meth:`stage`, then make them current."""
+    def publish(self, rows: DataFrame, source_version: str | None = None, **options) -> Publication:
+        """Stage the rows with the ``options`` of :meth:`stage`, then make them the whole table."""
         replacing = self.latest()
-        return self.switch_to(self.stage(rows, **options), replacing)
+        lineage = replacing_all(replacing, source_version)
+        return self.switch_to(self.stage(rows, **options), replacing, lineage)
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(folder)
@@ -192,12 +248,13 @@ class VersionedTable:
     def _publication(self, name: str) -> Publication:
         path = self._records.path_of(name)
         try:
-            publication = Publication(**json.loads(self._records.read_text(name)))
-        except (ValueError, TypeError, Py4JJavaError) as error:
+            record = dict(json.loads(self._records.read_text(name)))
+            if "lineage" not in record:
+                # Records written before there were lineages have one list of batches.
+                record["lineage"] = dict.fromkeys(("contained", "recorded"), record.pop("batch_ids"))
+            publication = Publication(**record | {"lineage": Lineage(**record["lineage"])})
+        except (ValueError, TypeError, KeyError, Py4JJavaError) as error:
             raise BrokenTableError(f"{path} is not a readable publication record") from error
         if not is_safe_name(publication.version_id):
             raise BrokenTableError(f"{path} names a version outside the table")
-        batch_ids = publication.batch_ids
-        if not isinstance(batch_ids, list) or not all(map(is_safe_name, batch_ids)):
-            raise BrokenTableError(f"{path} has an unreadable list of batches")
         return publication

@@ -56,7 +56,7 @@ def test_unsafe_id_is_refused_before_anything_is_written(spark, ingest, lake, ba
 def test_empty_and_all_invalid_batches_are_published_and_recorded(spark, ingest):
     assert ingest.ingest_rows("bad", incidents(spark, incident(1), incident(1)))[2:5] == (0, 2, 0)
     assert ingest.ingest_rows("none", incidents(spark))[2:5] == (0, 0, 0)
-    assert ingest.bronze.current().batch_ids == ["bad", "none"]
+    assert ingest.bronze.current().lineage.contained == ["bad", "none"]
 
 
 def test_repeated_ids_are_rejected_even_if_no_rule_says_so(spark, lake):
@@ -75,7 +75,7 @@ def test_retry_after_a_failed_step_adds_no_copies(spark, ingest, lake, monkeypat
     with monkeypatch.context() as broken, pytest.raises(OSError, match="lost"):
         broken.setattr(owner, step, fail_with(OSError("lost")))
         ingest.ingest_rows("two", batch)
-    assert ingest.bronze.current().batch_ids == ["one"]
+    assert ingest.bronze.current().lineage.contained == ["one"]
     assert rows(ingest.current_rows(), KEY) == [("INC-1",)]
 
     restarted = BatchIngest(spark, lake.bronze, lake.batch_quarantine)
@@ -120,10 +120,12 @@ def test_backlog_ends_as_single_batches_do_but_rewrites_bronze_once(spark, inges
         parts.append(batch.withColumn("delivery_id", F.lit(delivery.delivery_id)))
     backlog = reduce(DataFrame.union, parts)
 
-    assert at_once.ingest_deliveries(list(contents), backlog) == ["007", "hollow", "last"]
-    assert at_once.ingest_deliveries(list(contents), backlog) == []
+    load = at_once.ingest_deliveries(list(contents), backlog)
+    assert (load.total_records, load.valid_records, load.invalid_records) == (7, 4, 3)
+    assert at_once.ingest_deliveries(list(contents), backlog) is None
     assert len(at_once.bronze.publications()) == 2
-    assert at_once.bronze.current().batch_ids == ingest.bronze.current().batch_ids
+    assert at_once.bronze.current().lineage.contained == ["known", "007", "hollow", "last"]
+    assert at_once.bronze.current().lineage == ingest.bronze.current().lineage
     assert rows(at_once.current_rows()) == rows(ingest.current_rows())
     assert rows(at_once.rejected_rows()) == rows(ingest.rejected_rows())
 
@@ -136,7 +138,12 @@ def test_attempts_to_change_bronze_are_logged(spark, lake, monkeypatch):
     monkeypatch.setattr(VersionedTable, "switch_to", fail_with(OSError("lost")))
     with pytest.raises(OSError):
         ingest.ingest_rows("two", batch)
-    assert rows(ingest.run_log.read(), "error_message", "input_records", "output_records") == [
-        (None, 2, 1),
-        ("OSError: lost", 2, None),
+    ingest.ingest_rows("../up", batch)
+    log = ingest.run_log.read()
+    assert rows(log, "batch_id", "status", "input_records", "rejected_records", "output_records") == [
+        ("../up", "FAILED", None, None, None),
+        ("one", "SUCCESS", 2, 1, 1),
+        ("two", "FAILED", 2, 1, 1),
     ]
+    failure = rows(log.where("batch_id = 'two'"), "error_message", "published_version_path")
+    assert failure == [("OSError: lost", None)]

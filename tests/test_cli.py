@@ -57,6 +57,19 @@ def test_ingest_takes_rules_from_a_file_and_fails_only_for_an_unsafe_id(run, tmp
     ]
 
 
+def test_load_says_where_its_rejects_are_and_batches_can_be_put_back(spark, run, tmp_path):
+    lake = ("--lake", tmp_path / "lake")
+    for number in (3, 4):
+        run("ingest", f"b{number}", write_csv(tmp_path / f"{number}.csv", incident(number)), *lake)
+    extract = write_csv(tmp_path / "extract.csv", incident(1), incident(2, status="?"))
+    load = run("load", extract, *lake)[1]["bronze"]
+    assert load["rejected_records"] == spark.read.parquet(load["rejects_path"]).count() == 1
+    assert run("reapply", *lake)[1]["batch_ids"] == ["b3", "b4"]
+    assert run("withdraw", "b3", *lake) == (0, {"withdrawn": True, "published_records": 2})
+    assert run("catch-up", *lake)[1]["silver"]["output_records"] == 2
+    assert run("catch-up", *lake)[0] == 0
+
+
 def test_watch_ingests_what_has_arrived(spark, run, tmp_path):
     write_csv(tmp_path / "upload" / "a.csv", incident(1), incident(2))
     Inbox(spark, tmp_path / "inbox").receive("one", str(tmp_path / "upload"))

@@ -112,8 +112,8 @@ def test_writer_that_was_overtaken_cannot_publish(spark, numbers):
     [
         {"version_id": "../../elsewhere"},
         {"version_id": "missing"},
-        {"batch_ids": "week_1"},
-        {"batch_ids": [7]},
+        {"lineage": {"contained": "week_1"}},
+        {"lineage": {"recorded": [7]}},
         {"unknown": 1},
         "{not json",
         "[]",
