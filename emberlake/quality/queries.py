@@ -1,7 +1,9 @@
 """Quality reports on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberlake.history.states import valid_batch_rows
 from emberlake.incidents import INCIDENT_CSV, KEY, SCHEMA, STANDARD_RULES
 from emberlake.operators.duplicates import describe_repeats
 from emberlake.operators.rules import ISSUES, has_issues, with_issue_text
@@ -9,6 +11,8 @@ from emberlake.quality.csv_audit import file_shapes, lost_cells
 from emberlake.quality.loads import quality_summary, sample_rejects, schema_gaps, violations_by_rule
 from emberlake.quality.profile import profile_columns
 from emberlake.quality.proposals import Proposals, catch_rates, impact_by_source, rejected_by_each
+from emberlake.quality.suggestions import as_rule_table, suggest_rules, try_on_batches
+from emberlake.scratch import materialize
 from emberlake.tables import Tables
 
 
@@ -75,6 +79,24 @@ def defect_injection_drill(spark: SparkSession, folder: str) -> DataFrame:
     return catch_rates(tables.valid_incidents(), STANDARD_RULES, _proposals(tables))
 
 
+def suggested_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules that the valid incidents obey, and how many valid batch rows each would reject."""
+    tables = Tables(spark, folder)
+    rules = suggest_rules(tables.valid_incidents())
+    stored = materialize(as_rule_table(spark, "suggested", rules))
+    batches = materialize(valid_batch_rows(tables.batch_rows(), tables.deliveries()))
+    return try_on_batches(stored, rules, batches).select(
+        "column_name",
+        "check_kind",
+        F.array_join("allowed_values", ",").alias("allowed_values"),
+        "min_value",
+        "max_value",
+        "checked_records",
+        "violations",
+        "failing_batches",
+    )
+
+
 def csv_lost_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of the CSV extract that silently became null, and whether their rows reach Bronze."""
     return lost_cells(Tables(spark, folder).extract_lines(), INCIDENT_CSV, STANDARD_RULES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.runs import reports
+from emberlake.runs.cycles import refresh_cycles
 from emberlake.sources.run_log import parse_log_lines
 from emberlake.tables import Tables
 
@@ -34,3 +35,8 @@ def run_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def run_count_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each Gold run read as many rows as the Silver run before it wrote."""
     return reports.count_lineage(_runs(spark, folder))
+
+
+def refresh_cycle_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's hourly refresh cycles: complete, failed, or with run records missing."""
+    return refresh_cycles(_runs(spark, folder))

@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from emberlake.incidents import SCHEMA, STANDARD_RULES
 from emberlake.operators.rules import keep_valid, tag_issues
 from emberlake.plans.silver import enrich
+from emberlake.quality.suggestions import RULE_TABLE
 from emberlake.sources.deliveries import Delivery, in_arrival_order
 
 _LINES = "file_name string, line_no long, line_text string"
@@ -57,11 +58,7 @@ class Tables:
 
     def proposed_rules(self) -> DataFrame:
         """Rule sets proposed in place of the standard rules, one rule in each row."""
-        return self._read(
-            "quality_rules",
-            "rule_set string, rule_no int, rule_id string, check_kind string, column_name string, "
-            "start_column string, allowed_values array<string>, min_value double, max_value double",
-        )
+        return self._read("quality_rules", RULE_TABLE)
 
     def run_log_lines(self) -> DataFrame:
         """The run logs of all sites, archived line by line."""
