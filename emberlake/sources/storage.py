@@ -22,6 +22,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's readers spell it."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
