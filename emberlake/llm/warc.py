@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberlake.sources.storage import Folder
+
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 _GZIP_MEMBER = re.compile(rb"\x1f\x8b\x08")
 _BLANK_LINE = re.compile(rb"\r\n\r\n")
@@ -115,12 +117,12 @@ def hash_records(files: DataFrame) -> DataFrame:
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The files under each named folder as ``(replica, archive, content)``.
 
-    ``archive`` is the file's name, which by WARC convention is unique in a collection.
+    ``archive`` is the file's path within its folder.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    archive = F.col("_metadata.file_name").alias("archive")
-    replicas = [
-        reader.load(path).select(F.lit(name).alias("replica"), archive, "content")
-        for name, path in folders.items()
-    ]
-    return reduce(DataFrame.union, replicas)
+
+    def files_of(replica: str, path: str) -> DataFrame:
+        archive = F.substr("path", F.lit(len(Folder(spark, path).qualified()) + 2)).alias("archive")
+        return reader.load(path).select(F.lit(replica).alias("replica"), archive, "content")
+
+    return reduce(DataFrame.union, [files_of(*named) for named in folders.items()])

@@ -48,13 +48,13 @@ def test_audit_locates_each_kind_of_damage_and_opens_only_its_ranges(spark, tmp_
     whole, size = [record(n) for n in range(200)], len(record(0))
     zipped = [gzip.compress(one) for one in whole[:3]]
     primary = {"same.warc": whole, "rot.warc": whole, "gap.warc": whole[:3], "lost.warc": whole[:1]}
-    primary["z.warc.gz"] = zipped
+    primary["sub/z.warc.gz"] = zipped
     rotten = [*whole[:150], whole[150].replace(b"pay", b"pbx"), *whole[151:]]
     mirror = {"same.warc": whole, "rot.warc": rotten, "gap.warc": whole[:3:2], "new.warc": whole[:1]}
-    mirror["z.warc.gz"] = [zipped[0], zipped[1][:-6] + b"??" + zipped[1][-4:], zipped[2]]
+    mirror["sub/z.warc.gz"] = [zipped[0], zipped[1][:-6] + b"??" + zipped[1][-4:], zipped[2]]
     replicas = {"primary": primary, "mirror": mirror, "twin": primary}
     for name, files in replicas.items():
-        (tmp_path / name).mkdir()
+        (tmp_path / name / "sub").mkdir(parents=True)
         for archive, records in files.items():
             (tmp_path / name / archive).write_bytes(b"".join(records))
 
@@ -67,7 +67,7 @@ def test_audit_locates_each_kind_of_damage_and_opens_only_its_ranges(spark, tmp_
         ("mirror", "lost.warc", "<000>", "missing", None, None),
         ("mirror", "new.warc", "<000>", "unexpected", 0, True),
         ("mirror", "rot.warc", "<150>", "altered", 150 * size, False),
-        ("mirror", "z.warc.gz", "<001>", "altered", len(zipped[0]), False),
+        ("mirror", "sub/z.warc.gz", "<001>", "altered", len(zipped[0]), False),
     ]
     opened = suspect_records(forest, ["primary", "mirror"]).where("archive IN ('rot.warc', 'same.warc')")
     assert opened.count() == 2 * 4
