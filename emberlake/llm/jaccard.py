@@ -12,6 +12,7 @@ components are counted in a second step.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -60,13 +61,12 @@ def _pairs_with_leaders(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _pairs_across(profiles: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that could link two of the components found so far.
+def _pairs_across(profiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of profiles that could be linked and differ in their column ``component``.
 
     The holders of a shingle that lie in its leader's component never meet each other.
     """
-    labelled = profiles.join(components, F.col("doc_id") == F.col("node"), "left")
-    postings = _postings(labelled.withColumn("component", F.coalesce("component_id", "doc_id")))
+    postings = _postings(profiles)
     contested = (
         postings.groupBy("shingle")
         .agg(
@@ -104,7 +104,7 @@ def _links_among(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) ->
     """Count each pair's overlap in every fragment, and keep the pairs whose sum is enough."""
     pairs, count = materialize_measuring(pairs.distinct(), F.count("*"))
     if not count:
-        return pairs.select("a", "b")
+        return pairs.select("a", "b", F.lit(None).cast("double").alias("similarity"))
 
     def segments_of(side: str, other: str) -> DataFrame:
         sets = only_documents(profiles, pairs.select(F.col(side).alias("doc_id")))
@@ -113,16 +113,43 @@ def _links_among(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) ->
         return salted_join(pairs, sets, side, other).select(*pairs.columns, segments)
 
     partial_overlap = F.size(F.array_intersect("of_a", "of_b"))
+    overlap, both_sizes = F.col("overlap"), F.col("both_sizes")
     return (
         segments_of("a", "b")
         .join(segments_of("b", "a"), [*pairs.columns, "fragment"])
         .groupBy(*pairs.columns)
         .agg(F.sum(partial_overlap).alias("overlap"))
-        .where(_is_enough(F.col("overlap"), F.col("both_sizes"), threshold))
-        .select("a", "b")
+        .where(_is_enough(overlap, both_sizes, threshold))
+        .select("a", "b", (overlap / (both_sizes - overlap)).alias("similarity"))
     )
 
 
+class _Prepared(NamedTuple):
+    """Each document's digest, the first ``node`` with each digest, and those nodes' profiles."""
+
+    sets: DataFrame
+    distinct: DataFrame
+    profiles: DataFrame
+    threshold: Fraction
+
+
+def _prepare(
+    documents: DataFrame, shingle_words: int, threshold: float, fragments: int, block_bytes: int
+) -> _Prepared:
+    if not 0 < threshold <= 1 or shingle_words < 1 or fragments < 1:
+        raise ValueError("Expected a threshold in (0, 1] and at least one word and one fragment")
+    exact = Fraction(threshold).limit_denominator(1_000_000)
+    blocks = Blocks(documents, block_bytes)
+    shingler = Shingler(shingle_words, exact, fragments, blocks.short_hash_mask())
+
+    sets = materialize(map_texts(identified_texts(documents), shingler.digests, DIGESTS))
+    distinct = sets.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc_id").alias("node"))
+    chosen = blocks.place(distinct.select(F.col("node").alias("doc_id")))
+    counts = blocks.aggregate(shingler.occurrences, np.add.reduceat, chosen)
+    profiles = materialize(blocks.map(shingler.profiles, PROFILES, chosen, counts))
+    return _Prepared(sets, distinct, profiles, exact)
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -141,23 +168,15 @@ def near_duplicate_groups(
     get the same result. Rows with a null id are left out. A task's memory follows ``block_bytes``
     plus the longest text.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1 or fragments < 1:
-        raise ValueError("Expected a threshold in (0, 1] and at least one word and one fragment")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    blocks = Blocks(documents, block_bytes)
-    shingler = Shingler(shingle_words, exact, fragments, blocks.short_hash_mask())
-
-    sets = materialize(map_texts(identified_texts(documents), shingler.digests, DIGESTS))
-    distinct = sets.where(F.col("size") > 0).groupBy("digest").agg(F.min("doc_id").alias("node"))
-    chosen = blocks.place(distinct.select(F.col("node").alias("doc_id")))
-    counts = blocks.aggregate(shingler.occurrences, np.add.reduceat, chosen)
-    profiles = materialize(blocks.map(shingler.profiles, PROFILES, chosen, counts))
-
-    families = smallest_reachable(
-        _links_among(_pairs_with_leaders(profiles, exact), profiles, exact)
+    sets, distinct, profiles, exact = _prepare(
+        documents, shingle_words, threshold, fragments, block_bytes
     )
-    bridges = _links_among(_pairs_across(profiles, families, exact), profiles, exact)
-    components = smallest_reachable(bridges.union(families))
+    spokes = _links_among(_pairs_with_leaders(profiles, exact), profiles, exact)
+    families = smallest_reachable(spokes)
+    labelled = profiles.join(families, F.col("doc_id") == F.col("node"), "left")
+    labelled = labelled.withColumn("component", F.coalesce("component_id", "doc_id"))
+    bridges = _links_among(_pairs_across(labelled, exact), profiles, exact)
+    components = smallest_reachable(bridges.select("a", "b").union(families))
 
     labels = distinct.join(components, "node", "left").select(
         "digest", F.coalesce("component_id", "node").alias("component_id")
@@ -167,3 +186,29 @@ def near_duplicate_groups(
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
     )
+
+
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    fragments: int = 8,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The links behind :func:`near_duplicate_groups`, as ids ``a < b`` with their ``similarity``.
+
+    Of documents with equal sets, the first stands for all: the others are paired with it alone. No
+    link between different sets is left out, so where only the groups matter, those are cheaper.
+    """
+    sets, distinct, profiles, exact = _prepare(
+        documents, shingle_words, threshold, fragments, block_bytes
+    )
+    candidates = _pairs_across(profiles.withColumn("component", F.col("doc_id")), exact)
+    links = _links_among(candidates, profiles, exact)
+    copies = salted_join(sets, distinct, "digest", "doc_id").where(F.col("node") < F.col("doc_id"))
+    return (
+        links.select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
+        .union(copies.select("node", "doc_id", F.lit(1.0)))
+        .distinct()
+        .toDF("a", "b", "similarity")
+    )

@@ -8,7 +8,7 @@ import pytest
 
 from emberlake.llm import jaccard
 from emberlake.llm.components import smallest_reachable
-from emberlake.llm.jaccard import near_duplicate_groups
+from emberlake.llm.jaccard import near_duplicate_groups, similar_pairs
 from tests.llm.support import components, corpus, edited, prose
 from tests.support import rows, table
 
@@ -39,6 +39,19 @@ def test_groups_are_those_of_all_pairs(spark, width, threshold):
     ]
 
 
+@pytest.mark.parametrize("fragments", [1, 5])
+def test_pairs_have_their_exact_similarity_however_the_order_is_cut(spark, fragments):
+    random = Random(5)
+    sets = [frozenset(prose(random, random.randint(1, 12), vocabulary=12)) for _ in range(150)]
+    firsts = sorted({sets.index(own) for own in sets})
+    expected = [(sets.index(own), n, 1.0) for n, own in enumerate(sets) if n not in firsts]
+    for a, b in combinations(firsts, 2):
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.5:
+            expected.append((a, b, similarity))
+    documents = corpus(spark, list(enumerate(map(" ".join, sets))))
+    assert rows(similar_pairs(documents, 1, 0.5, fragments)) == sorted(expected)
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words = [f"w{n}" for n in range(23)]
     texts = [(1, " ".join(words)), (2, "\n".join(words[:20]).upper()), (3, " ".join(words[4:]))]
