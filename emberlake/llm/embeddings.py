@@ -2,7 +2,8 @@
 
 Every distinct vector is a member of its nearest cell and visits the cells near it, where its cosine
 with the members is computed exactly. A cell returns counts and a spanning forest, never its pairs,
-and a crowded cell is cut into tiles of bounded size.
+and a crowded cell is cut into tiles of bounded size. The members of a large, tight family are known
+to link with each other, so they are counted and meet only outsiders.
 """
 
 import numpy as np
@@ -15,7 +16,7 @@ from emberlake.functions.rows import fingerprint
 from emberlake.llm.arrays import offsets_of, owners_of, ranges
 from emberlake.llm.components import smallest_reachable, unite
 from emberlake.llm.frames import salted_join, share
-from emberlake.llm.multi_index import in_safe_range, tune_index, unit_rows
+from emberlake.llm.multi_index import NO_FAMILY, in_safe_range, tune_index, unit_rows
 from emberlake.operators.joins import as_lookup
 from emberlake.operators.partitions import spread
 from emberlake.scratch import materialize, materialize_measuring
@@ -34,54 +35,73 @@ def _with_width(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarra
     return np.bincount(places, values, len(lengths) * width).reshape(-1, width)
 
 
-def _cells_to_visit(
+def _placement(
     sample: DataFrame, cells: float, threshold: float, recall: float, seed: int
 ) -> Column:
-    """Fit the index, and return the cells that an ``embedding`` visits, its own first.
+    """Fit the index, and return an ``embedding``'s ``family`` and its ``cells``, its own first.
 
     Of any two cells only one visits the other, so that each pair of vectors meets at most once.
     """
     drawn = sample.toArrow()["embedding"]
     width = pc.mode(pc.list_value_length(drawn))[0]["mode"].as_py()
-    index, probes = tune_index(unit_rows(_with_width(drawn, width)), cells, threshold, recall, seed)
+    index = tune_index(unit_rows(_with_width(drawn, width)), cells, threshold, recall, seed)
     shared = share(sample.sparkSession, index)
 
-    @F.arrow_udf("array<long>")
-    def visits(embeddings: pa.Array) -> pa.Array:
-        near = shared.value.nearest_cells(unit_rows(_with_width(embeddings, width)), probes)
+    @F.arrow_udf("family long, cells array<long>")
+    def place(embeddings: pa.Array) -> pa.Array:
+        tuned, vectors = shared.value, unit_rows(_with_width(embeddings, width))
+        near = tuned.grid.nearest_cells(vectors, tuned.probes)
         own = near[:, :1]
         is_visited = (near == own) | ((near > own) ^ ((near + own) % 2 == 1))
-        return pa.ListArray.from_arrays(offsets_of(is_visited.sum(axis=1)), near[is_visited])
+        visited = pa.ListArray.from_arrays(offsets_of(is_visited.sum(axis=1)), near[is_visited])
+        has_width = pc.equal(pc.list_value_length(embeddings), width)
+        families = pc.if_else(has_width, tuned.family_of(vectors), NO_FAMILY)
+        return pa.StructArray.from_arrays([families, visited], ["family", "cells"])
 
-    return visits("embedding")
+    return place("embedding")
 
 
 def _in_tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Add ``member_tile`` and ``visitor_tile``, and whether the row ``hosts`` or ``visits`` there."""
-    tiles = {
-        "member_tiles": F.ceil(F.count_if("is_member") / tile_rows),
-        "visitor_tiles": F.ceil(F.count("*") / (tile_rows * _VISITORS_PER_MEMBER)),
-    }
-    crowded = visits.groupBy("cell").agg(*[count.alias(name) for name, count in tiles.items()])
-    crowded = as_lookup(crowded.where(F.greatest(*tiles) > 1))
-    member_tiles, visitor_tiles = (F.greatest(name, F.lit(1)) for name in tiles)
-    own_member_tile = F.pmod(F.xxhash64("vec_id"), member_tiles)
-    own_visitor_tile = F.pmod(F.xxhash64("vec_id", F.lit(1)), visitor_tiles)
-    hosts = F.col("is_member") & (F.col("member_tile") == own_member_tile)
-    across = F.when(hosts, F.sequence(F.lit(0), visitor_tiles - 1))
+    """Copy each row to every ``tile`` of its cell in which it ``hosts`` or visits.
+
+    A cell's members and visitors are split by family and then into shares of bounded size. A tile
+    is one share of each, unless both are of the same family.
+    """
+    member_shares = F.ceil(F.count_if("is_member") / tile_rows).alias("members")
+    visitor_shares = F.ceil(F.count("*") / (tile_rows * _VISITORS_PER_MEMBER)).alias("visitors")
+    parts_type = "array<struct<family: long, members: long, visitors: long>>"
+    ordinary = F.array(F.struct(*map(F.lit, (NO_FAMILY, 1, 1)))).cast(parts_type)
+    crowded = (
+        visits.groupBy("cell", "family")
+        .agg(member_shares, visitor_shares)
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("family", "members", "visitors")).alias("parts"))
+        .where(F.col("parts") != ordinary)
+    )
+
+    hosts, family, other = F.col("hosts"), F.col("family"), F.col("other")
+    parts = F.coalesce("parts", ordinary)
+    own = F.filter(parts, lambda part: part["family"] == family)[0]
+    own_shares = F.when(hosts, own["members"]).otherwise(own["visitors"])
+    other_shares = F.when(hosts, other["visitors"]).otherwise(other["members"])
+    here = [family, F.pmod(F.xxhash64("vec_id"), own_shares)]
+    there = [other["family"], F.col("other_share")]
     return (
-        visits.join(crowded, "cell", "left")
-        .withColumn("member_tile", F.explode(F.sequence(F.lit(0), member_tiles - 1)))
-        .withColumn("visitor_tile", F.explode(across.otherwise(F.array(own_visitor_tile))))
-        .withColumns({"hosts": hosts, "visits": F.col("visitor_tile") == own_visitor_tile})
-        .drop(*tiles)
+        visits.join(as_lookup(crowded), "cell", "left")
+        .withColumn("hosts", F.explode(F.array_distinct(F.array(F.lit(False), "is_member"))))
+        .withColumn("other", F.explode(parts))
+        .where((other_shares > 0) & ((family == NO_FAMILY) | (other["family"] != family)))
+        .withColumn("other_share", F.explode(F.sequence(F.lit(0), other_shares - 1)))
+        .withColumn("tile", F.when(hosts, F.array(*here, *there)).otherwise(F.array(*there, *here)))
+        .select(*visits.columns, "hosts", "tile")
     )
 
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     """For each vector with a link in the tile: how many it has, and the ``root`` of its tree."""
     ids, copies, is_member = (tile[name].to_numpy() for name in ("vec_id", "copies", "is_member"))
-    hosts, visitors = (np.flatnonzero(tile[name].to_numpy()) for name in ("hosts", "visits"))
+    is_host = tile["hosts"].to_numpy()
+    hosts, visitors = np.flatnonzero(is_host), np.flatnonzero(~is_host)
     vectors = _with_width(tile["embedding"], tile["width"][0].as_py())
     hosted = in_safe_range(vectors[hosts])
     host_norms = np.linalg.norm(hosted, axis=1)
@@ -106,16 +126,27 @@ def _linked(indexed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         "vec_id",
         "embedding",
         "copies",
+        "family",
         "cell",
         F.size("embedding").alias("width"),
         (F.col("step") == 0).alias("is_member"),
     )
-    keys = ["cell", "width", "member_tile", "visitor_tile"]
+    keys = ["cell", "width", "tile"]
     tiles = spread(_in_tiles(visits, tile_rows), *keys).groupBy(*keys)
     columns = "vec_id long, links long, root long"
     return tiles.applyInArrow(lambda tile: _verify(tile, threshold), columns)
 
 
+def _family_links(indexed: DataFrame) -> DataFrame:
+    """Rows like those of :func:`_verify` for the families, which are fewer than the sample's rows."""
+    members = indexed.where(F.col("family") != NO_FAMILY)
+    families = members.groupBy("family").agg(
+        F.sum("copies").alias("size"), F.min("vec_id").alias("root")
+    )
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(families), "family").select("vec_id", links, "root")
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -151,14 +182,14 @@ def near_duplicate_vectors(
         F.count("*"),
     )
 
-    cells = F.array().cast("array<long>")
+    placement = F.lit(None).cast("struct<family: long, cells: array<long>>")
     if count:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "digest"), 1) / 2.0**63
         likely = distinct.where(draw * count <= 2 * sample_rows + 100)
         sample = likely.orderBy(draw).limit(sample_rows).select("embedding")
-        cells = _cells_to_visit(sample, count / cell_rows, threshold, recall, seed)
-    indexed = materialize(distinct.withColumn("cells", cells))
-    linked = materialize(_linked(indexed, threshold, tile_rows))
+        placement = _placement(sample, count / cell_rows, threshold, recall, seed)
+    indexed = materialize(distinct.withColumn("at", placement)).select("*", "at.*")
+    linked = materialize(_linked(indexed, threshold, tile_rows).union(_family_links(indexed)))
 
     components = smallest_reachable(linked.select("vec_id", "root").toDF("a", "b"))
     verdicts = (

@@ -10,9 +10,12 @@ from itertools import islice
 
 import numpy as np
 
+NO_FAMILY = -1
+
 _LLOYD_ROUNDS = 12
 _SAMPLE_ROWS_PER_CODE = 8
 _BLOCK_ROWS = 512
+_LEAST_SAMPLED_FAMILY = 4
 
 
 def in_safe_range(vectors: np.ndarray) -> np.ndarray:
@@ -101,10 +104,42 @@ def _weakest_earlier_links(sample: np.ndarray, threshold: float) -> tuple[np.nda
     return np.concatenate(rows), np.concatenate(partners)
 
 
+def _family_centres(vectors: np.ndarray, least_cosine: float) -> np.ndarray:
+    """The directions around which several of the vectors gather that closely."""
+    centres = [np.zeros(vectors.shape[1])]
+    while len(vectors):
+        is_near = vectors @ vectors[0] >= least_cosine
+        if is_near.sum() >= _LEAST_SAMPLED_FAMILY:
+            centres.append(vectors[is_near].mean(axis=0))
+        vectors = vectors[1:][~is_near[1:]]
+    return unit_rows(np.array(centres))
+
+
+@dataclass(frozen=True)
+class TunedIndex:
+    """An index, the number of cells that a vector visits, and the centres of large families.
+
+    Vectors within half the threshold's angle of one centre are all linked with each other, by the
+    triangle inequality, and need not be compared.
+    """
+
+    grid: MultiIndex
+    probes: int
+    centres: np.ndarray
+    family_cosine: float
+
+    def family_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the centre that each unit vector is that close to, or ``NO_FAMILY``."""
+        blocks = np.split(vectors, range(_BLOCK_ROWS, len(vectors), _BLOCK_ROWS))
+        nearest = np.concatenate([(block @ self.centres.T).argmax(axis=1) for block in blocks])
+        is_close = (vectors * self.centres[nearest]).sum(axis=1) >= self.family_cosine
+        return np.where(is_close, nearest, NO_FAMILY)
+
+
 def tune_index(
     sample: np.ndarray, cells: float, threshold: float, recall: float, seed: int
-) -> tuple[MultiIndex, int]:
-    """Fit an index to unit vectors, and tell how many cells a vector must visit for ``recall``.
+) -> TunedIndex:
+    """Fit an index to unit vectors, and find how many cells a vector must visit for ``recall``.
 
     The codebooks learn from one vector of each family of near copies, or they would cut a large
     family into many cells. The recall must hold both for the links within the sample and for the
@@ -119,4 +154,6 @@ def tune_index(
     aside = unit_rows(aside - spread * (aside * spread).sum(axis=1, keepdims=True))
     turned = threshold * spread + np.sqrt(1 - threshold**2) * aside
     pairs = [(turned, spread), (sample[copies], sample[originals])]
-    return index, max(index.probes_for(queries, partners, recall) for queries, partners in pairs)
+    probes = max(index.probes_for(queries, partners, recall) for queries, partners in pairs)
+    half_angle = np.sqrt((1 + threshold) / 2) + 1e-9
+    return TunedIndex(index, probes, _family_centres(sample[copies], half_angle), half_angle)

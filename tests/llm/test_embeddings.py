@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from emberlake.llm import embeddings as operator
 from emberlake.llm.embeddings import near_duplicate_vectors
 from emberlake.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.support import components, with_clashing_columns
@@ -40,8 +41,10 @@ def test_recall_holds_for_pairs_barely_above_the_threshold(spark):
 
 def test_crowded_cell_in_tiles_counts_every_link_once(spark):
     random = np.random.default_rng(3)
-    family = random.normal(size=16) + 0.3 * random.normal(size=(300, 16))
-    vectors = random.permutation(np.vstack([family, family[:1].repeat(40, axis=0), random.normal(size=(99, 16))]))
+    centre = random.normal(size=16)
+    loose, tight = (centre + noise * random.normal(size=(150, 16)) for noise in (0.3, 0.02))
+    parts = [loose, tight, loose[:1].repeat(40, axis=0), random.normal(size=(99, 16))]
+    vectors = random.permutation(np.vstack(parts))
     given = embeddings(spark, list(enumerate(vectors.tolist())))
     links = links_of(vectors)
     smallest = components(np.argwhere(links).tolist())
@@ -50,6 +53,20 @@ def test_crowded_cell_in_tiles_counts_every_link_once(spark):
     ]
 
 
+def test_tight_family_is_counted_without_comparing_its_members(spark, monkeypatch):
+    tiled, in_tiles = [], operator._in_tiles
+
+    def counting(*arguments):
+        tiled.append(in_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(operator, "_in_tiles", counting)
+    family = 1 + 0.02 * np.random.default_rng(4).normal(size=(2000, 16))
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(family.tolist()))), tile_rows=8)
+    assert set(rows(found, "n_links", "component_id")) == {(1999, 0)}
+    assert tiled[0].isEmpty()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
