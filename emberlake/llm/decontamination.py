@@ -57,7 +57,7 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 
 
 def _item_words(items: pa.RecordBatch, seed_words: int) -> pa.RecordBatch:
-    """A row for each word of each item, with the seed that starts there if there is room for one."""
+    """A row for each word of each item, with the seed that starts there if there is room."""
     words = split_plain_words(items["text"])
     firsts = words.windows(seed_words)
     seeds, lacks_seed = np.zeros_like(words.hashes), np.ones(len(words.hashes), bool)
@@ -128,7 +128,8 @@ def _possible_hits(documents: pa.RecordBatch, seed_words: int, shared: Broadcast
 def _best_alignment(item: np.ndarray, text: np.ndarray, origins: list[int]) -> tuple[int, int, int]:
     """Align an item around each place where a seed says it would begin.
 
-    No alignment that scores above zero spans more than three times the item, which sets the margins.
+    No alignment that scores above zero spans more than three times the item, which sets the
+    margins.
     """
     origins = np.sort(origins)
     lows, highs = np.maximum(origins - 2 * len(item), 0), origins + 3 * len(item)
@@ -144,9 +145,9 @@ def _best_alignment(item: np.ndarray, text: np.ndarray, origins: list[int]) -> t
 class LeakRule:
     """When an alignment counts as a leak.
 
-    It must reach the ``similarity`` share of a perfect copy's score, but never less than the score of
-    ``min_words`` matching words and never more than that of ``enough_words``. An item of fewer than
-    ``min_words`` words must appear whole.
+    It must reach the ``similarity`` share of a perfect copy's score, but never less than the score
+    of ``min_words`` matching words and never more than that of ``enough_words``. An item of fewer
+    than ``min_words`` words must appear whole.
     """
 
     similarity: float = 0.4
@@ -155,7 +156,9 @@ class LeakRule:
 
     def needed_score(self, item_words: int) -> int:
         """The lowest score that is a leak of an item of this length."""
-        words = min(max(self.similarity * item_words, self.min_words), self.enough_words, item_words)
+        words = min(
+            max(self.similarity * item_words, self.min_words), self.enough_words, item_words
+        )
         return math.ceil(MATCH * words)
 
 
@@ -186,8 +189,8 @@ def find_leaks(
     alignment's ``start`` and ``end`` in the document (code points from 0, end exclusive; the first
     in a tie), and ``similarity``, its share of a perfect score.
 
-    Texts of any length are read whole. Null and empty ones, those shorter than a seed, and rows with
-    a null id match nothing. Repeated rows on either side are reported once.
+    Texts of any length are read whole. Null and empty ones, those shorter than a seed, and rows
+    with a null id match nothing. Repeated rows on either side are reported once.
     """
     spark, texts = documents.sparkSession, identified_texts(documents)
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()

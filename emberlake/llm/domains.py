@@ -28,7 +28,7 @@ def _features(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The ``domains`` by name, and a table with each telling ``word``'s ``weights`` in that order."""
+    """The ``domains`` by name, and a table of each ``word``'s ``weights`` in that order."""
 
     domains: tuple[str, ...]
     weights: DataFrame
@@ -99,8 +99,8 @@ def fit_domains(
 ) -> DomainClassifier:
     """Learn from the documents that the table ``labels`` gives a ``domain`` by ``doc_id``.
 
-    At most ``max_examples`` of them are drawn, by a hash of the id. Only the ``vocabulary_size`` most
-    telling words get weights, which bounds what is broadcast. Null domains, labels without a
+    At most ``max_examples`` of them are drawn, by a hash of the id. Only the ``vocabulary_size``
+    most telling words get weights, which bounds what is broadcast. Null domains, labels without a
     document and repeats of a label are ignored.
     """
     texts = identified_texts(documents)

@@ -138,7 +138,7 @@ def _linked(indexed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
 
 
 def _family_links(indexed: DataFrame) -> DataFrame:
-    """Rows like those of :func:`_verify` for the families, which are fewer than the sample's rows."""
+    """Rows like those of :func:`_verify` for the families, whose number the sample bounds."""
     members = indexed.where(F.col("family") != NO_FAMILY)
     families = members.groupBy("family").agg(
         F.sum("copies").alias("size"), F.min("vec_id").alias("root")
@@ -156,7 +156,7 @@ def near_duplicate_vectors(
     sample_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
-    """Group the rows ``(vec_id, embedding)`` that are connected by a cosine of ``threshold`` or more.
+    """Group the rows ``(vec_id, embedding)`` that cosines of ``threshold`` or more connect.
 
     Each input row gives ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and
     whether it is that one and so ``kept``. No pair below the threshold is linked and equal vectors

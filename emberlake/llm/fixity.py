@@ -42,7 +42,9 @@ class MerkleForest:
         return self.levels[-1].select("replica", "archive", F.lower(F.hex("digest")).alias("root"))
 
 
-def build_forest(records: DataFrame, range_bytes: int = 64 * 1024, fanout: int = 32) -> MerkleForest:
+def build_forest(
+    records: DataFrame, range_bytes: int = 64 * 1024, fanout: int = 32
+) -> MerkleForest:
     """Build a tree over each file's rows of :func:`~emberlake.llm.warc.hash_records`.
 
     Trees are at least as tall as a file of 2 GiB needs, the most that Spark reads whole, so a root
@@ -50,7 +52,9 @@ def build_forest(records: DataFrame, range_bytes: int = 64 * 1024, fanout: int =
     """
     if range_bytes < 1 or fanout < 2:
         raise ValueError("Expected ranges of at least one byte and a fanout of at least two")
-    placed = records.select("replica", "archive", "offset", "length", "record_id", "is_sound", "digest")
+    placed = records.select(
+        "replica", "archive", "offset", "length", "record_id", "is_sound", "digest"
+    )
     placed, last_offset = materialize_measuring(
         placed.distinct().withColumn("parent", _quotient("offset", range_bytes)), F.max("offset")
     )
@@ -68,20 +72,23 @@ def suspect_records(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
     for below in (*reversed(forest.levels[:-1]), forest.records):
         parents = nodes.groupBy("archive", F.col("node").alias("parent"))
         mismatches = parents.agg(differs.alias("differs")).where("differs")
-        nodes = below.where(is_audited).join(as_lookup(mismatches), ["archive", "parent"], "left_semi")
+        nodes = below.where(is_audited).join(
+            as_lookup(mismatches), ["archive", "parent"], "left_semi"
+        )
     return nodes
 
 
 def locate_damage(forest: MerkleForest, reference: str, mirrors: Sequence[str]) -> DataFrame:
     """One row for each record in which one of the ``mirrors`` departs from the ``reference``.
 
-    The ``finding`` is ``altered`` (other bytes), ``missing``, ``unexpected``, or ``shifted`` (the same
-    bytes at another offset). With it come ``replica``, ``archive``, ``record_id``, the ``offset``,
-    ``length`` and ``is_sound`` of the mirror's record, and the same three of the reference's. An
-    unsound side is the damaged one.
+    The ``finding`` is ``altered`` (other bytes), ``missing``, ``unexpected``, or ``shifted`` (the
+    same bytes at another offset). With it come ``replica``, ``archive``, ``record_id``, the
+    ``offset``, ``length`` and ``is_sound`` of the mirror's record, and the same three of the
+    reference's. An unsound side is the damaged one.
 
-    Records are paired by id, or by offset if an id is gone from the other side; those with a null or
-    repeated id are paired in file order. A file that a replica lacks is missing record by record.
+    Records are paired by id, or by offset if an id is gone from the other side; those with a null
+    or repeated id are paired in file order. A file that a replica lacks is missing record by
+    record.
     """
     suspects = materialize(suspect_records(forest, sorted({reference, *mirrors})))
     found = suspects.where(F.col("replica").isin(*mirrors))

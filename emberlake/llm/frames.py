@@ -54,7 +54,7 @@ def _filter_by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFram
 
 
 def only_documents(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is in ``listed``. The ids are broadcast if they prove few enough."""
+    """The rows whose ``doc_id`` is in ``listed``. The ids are broadcast if they prove few."""
     return _filter_by_id(documents, listed, "left_semi")
 
 

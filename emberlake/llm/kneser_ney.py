@@ -54,7 +54,9 @@ class Letters:
         done = 0
         for start in range(history, len(codes), _STRETCH_CHARS):
             end = start + _STRETCH_CHARS
-            grams = np.lib.stride_tricks.sliding_window_view(codes[start - history : end], self.order)
+            grams = np.lib.stride_tricks.sliding_window_view(
+                codes[start - history : end], self.order
+            )
             positions = np.flatnonzero(is_text[start:end])
             rows, distinct = pd.factorize(_hash_rows(grams)[positions], size_hint=1 << 16)
             examples = np.empty(len(distinct), np.int64)
@@ -70,7 +72,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, absent: f
 
 @dataclass(frozen=True)
 class _Order:
-    """One order's discounted probabilities, and the weights its contexts leave to the order below."""
+    """One order's discounted probabilities, and what its contexts leave to the order below."""
 
     grams: np.ndarray
     probabilities: np.ndarray
@@ -106,7 +108,9 @@ class CharacterModel:
         while grams.shape[1]:
             orders.insert(0, _Order.estimate(grams, counts))
             suffixes = grams[:, 1:]
-            _, firsts, counts = np.unique(_hash_rows(suffixes), return_index=True, return_counts=True)
+            _, firsts, counts = np.unique(
+                _hash_rows(suffixes), return_index=True, return_counts=True
+            )
             grams = suffixes[firsts]
         return cls(tuple(orders))
 

@@ -65,11 +65,11 @@ class LanguageIdentifier:
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct with the verdict on the whole text, however long it is.
 
-        ``lang_pred`` is the best language, the first by name in a tie, and ``score`` its probability
-        among the learned ones. ``cross_entropy`` is in bits for each character. ``evidence`` rises
-        from 0 towards 1 with the length, and short texts get more leeway before they are ``rejected``.
-        A text that is null or has no letter is ``und`` with score 0 and is rejected, as is every text
-        if nothing was learned.
+        ``lang_pred`` is the best language, the first by name in a tie, and ``score`` its
+        probability among the learned ones. ``cross_entropy`` is in bits for each character.
+        ``evidence`` rises from 0 towards 1 with the length, and short texts get more leeway before
+        they are ``rejected``. A text that is null or has no letter is ``und`` with score 0 and is
+        rejected, as is every text if nothing was learned.
         """
         values = (UNDETERMINED, 0.0, None, 0.0, True)
         undetermined = F.struct(*map(F.lit, values)).cast(f"struct<{_VERDICT_TYPE}>")
@@ -136,7 +136,8 @@ def _calibrate(
     """Set the limits from verdicts on texts that the judging models had not seen."""
     scores = verdicts.to_pandas()
     medians = scores.groupby("lang_pred")["cross_entropy"].median()
-    excess = (scores["cross_entropy"] - scores["lang_pred"].map(medians)) * scores["evidence"] ** 0.5
+    usual = scores["lang_pred"].map(medians)
+    excess = (scores["cross_entropy"] - usual) * np.sqrt(scores["evidence"])
     margin = _SAFETY_BITS / (1 + len(excess) * false_rejections)
     tolerance = excess.quantile(1 - false_rejections, "higher") + margin
     usual_bits = medians.reindex(identifier.languages, fill_value=np.inf).to_numpy()
@@ -153,7 +154,8 @@ def fit_languages(
     """Learn from the whole ``text`` and the ``lang`` of every row that has a letter and a language.
 
     N-grams of ``order`` characters are counted over all these rows, repeated ones included. The
-    models are broadcast, so they keep at most the ``max_ngrams`` commonest and back off for the rest.
+    models are broadcast, so they keep at most the ``max_ngrams`` commonest and back off for the
+    rest.
 
     A tenth of the distinct texts, at most ``calibration_rows``, is first judged by models that have
     not seen them, and the limit is set so that at most the share ``false_rejections`` of them would

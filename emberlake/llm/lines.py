@@ -1,8 +1,8 @@
 """Removing repeated runs of lines, found through content-defined chunks.
 
 A rolling hash runs over the hashes of the lines, and a chunk ends wherever it is lower than at the
-line breaks around it. Boundaries thus depend only on the lines nearby: a shared passage is cut alike
-in every document, wherever it starts, apart from the chunks at its two ends.
+line breaks around it. Boundaries thus depend only on the lines nearby: a shared passage is cut
+alike in every document, wherever it starts, apart from the chunks at its two ends.
 
 Chunks are first counted by hash. Only those whose hash repeats are shuffled in full and compared
 byte for byte, so a collision never removes anything.
@@ -107,8 +107,8 @@ def remove_repeated_chunks(
     ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``.
 
     A null text has no lines and an empty one has one; both stay as they are. Rows that repeat each
-    other under one id get the same result. Rows with a null id are left out. A task's memory follows
-    ``block_bytes`` plus the longest text.
+    other under one id get the same result. Rows with a null id are left out. A task's memory
+    follows ``block_bytes`` plus the longest text.
     """
     if min_lines < 2:
         raise ValueError("min_lines must be at least 2")

@@ -1,9 +1,10 @@
 """Mixing a corpus to target weights when documents belong to domains only by degrees.
 
-A document with ``n`` tokens and posteriors ``p``, taken ``r`` times on average, adds ``r * n * p[d]``
-tokens to domain ``d``. The rates are fitted by projected gradient descent on the squared distance of
-those totals from their targets. Each step is one aggregation over all documents, from which only a
-few numbers for each domain return, and everything is a DataFrame operation.
+A document with ``n`` tokens and posteriors ``p``, taken ``r`` times on average, adds
+``r * n * p[d]`` tokens to domain ``d``. The rates are fitted by projected gradient descent on the
+squared distance of those totals from their targets. Each step is one aggregation over all
+documents, from which only a few numbers for each domain return, and everything is a DataFrame
+operation.
 """
 
 from collections.abc import Mapping, Sequence
@@ -94,14 +95,16 @@ def fit_mixture(
 ) -> Mixture:
     """Give each row of ``(doc_id, tokens, posterior)`` a rate between 0 and ``max_rate``.
 
-    ``domains`` names the entries of the posteriors, and ``weights`` their shares of ``total_tokens``.
-    That defaults to the size of the corpus, or less if a domain would need more than ``max_rate``.
-    The fit ends when every domain is within ``tolerance`` times the total of its target, or comes no
-    closer because the targets cannot be met; compare ``expected`` with ``targets`` to tell.
+    ``domains`` names the entries of the posteriors, and ``weights`` their shares of
+    ``total_tokens``. That defaults to the size of the corpus, or less if a domain would need more
+    than ``max_rate``. The fit ends when every domain is within ``tolerance`` times the total of its
+    target, or comes no closer because the targets cannot be met; compare ``expected`` with
+    ``targets`` to tell.
 
     A domain without a weight has the target 0. The weight of a domain without tokens goes to the
-    others in proportion, and if there are no others all rates are 0. Documents with equal posteriors
-    get equal rates, whatever their length. Rows with a null in these columns are left out.
+    others in proportion, and if there are no others all rates are 0. Documents with equal
+    posteriors get equal rates, whatever their length. Rows with a null in these columns are left
+    out.
     """
     if max_rate <= 0 or min(weights.values(), default=-1) < 0 or not sum(weights.values()):
         raise ValueError("Expected a positive max_rate, and weights of zero or more, not all zero")

@@ -19,7 +19,7 @@ _LEAST_SAMPLED_FAMILY = 4
 
 
 def in_safe_range(vectors: np.ndarray) -> np.ndarray:
-    """Rows as doubles, scaled by powers of two so that their squares neither overflow nor vanish."""
+    """Rows as doubles, scaled by powers of two so that squares neither overflow nor vanish."""
     doubles = vectors.astype(np.float64)
     return np.ldexp(doubles, -np.frexp(np.abs(doubles).max(axis=1, keepdims=True))[1])
 
@@ -55,7 +55,9 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, cells: float, random: np.random.Generator) -> "MultiIndex":
         """Codebooks for about that many cells, or for as many as the sample can support."""
         codes = max(min(round(cells**0.5), len(sample) // _SAMPLE_ROWS_PER_CODE), 1)
-        return cls(tuple(_k_means(half, codes, random) for half in np.array_split(sample, 2, axis=1)))
+        return cls(
+            tuple(_k_means(half, codes, random) for half in np.array_split(sample, 2, axis=1))
+        )
 
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm: every vector's nearest cell, then its second, and so on.

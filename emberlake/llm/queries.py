@@ -46,8 +46,10 @@ def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document that holds a verbatim or edited benchmark item, with the item and the place."""
-    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    """Every document that holds a verbatim or edited benchmark item, with the item and place."""
+    return find_leaks(
+        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    )
 
 
 def domain_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def domain_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses to repeats of 13 or more words, and a digest of the words it keeps."""
+    """What each document loses to repeats of 13 or more words, and a digest of what it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), min_words=13)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return cleaned.select(
@@ -96,7 +98,7 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
     documents = read_table(spark, sf_dir, "documents")
     kinds = [rule.kind for rule in (*PATTERNS, *CHARACTER_CLASSES)]
     span = F.struct(

@@ -83,9 +83,9 @@ _FIXED_POINT = 1 << 40
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """The highest Shannon entropy, in bits, of any window of a run of the class's characters.
 
-    A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over the counts ``c`` of its characters.
-    One step changes two counts, and the sum by their two terms. The sum is kept in fixed point, so
-    no rounding error builds up along the run.
+    A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over the counts ``c`` of its
+    characters. One step changes two counts, and the sum by their two terms. The sum is kept in
+    fixed point, so no rounding error builds up along the run.
     """
     width = characters.window
     terms = [round(count * math.log2(max(count, 1)) * _FIXED_POINT) for count in range(width + 2)]
@@ -100,7 +100,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         lost = F.when(leaves < 0, 0).otherwise(gains[counts[leaves] - 1])
         total = state["total"] + F.when(enters == leaves, 0).otherwise(gains[counts[enters]] - lost)
         moved = F.transform(
-            counts, lambda count, at: count + (at == enters).cast("int") - (at == leaves).cast("int")
+            counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int")
         )
         lowest = F.when(leaves < 0, total).otherwise(F.least(state["lowest"], total))
         return F.struct(moved.alias("counts"), total.alias("total"), lowest.alias("lowest"))
@@ -122,7 +122,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
 
 def _matches(texts: DataFrame, regexes: Sequence[str]) -> DataFrame:
-    """Every ``match`` of each regex, with its ``rule`` number, ``end`` and the ``context`` before it.
+    """Every ``match`` of each regex, with its ``rule`` number, ``end`` and preceding ``context``.
 
     Spark's functions give no positions, so these are summed from the lengths of the matches and of
     the gaps between them. Only the matches are shuffled, never the texts.
@@ -202,5 +202,7 @@ def find_secrets(
         .where(F.col("value") >= F.col("least"))
         .withColumn("is_covered", any_of([by_entropy & (covered_to >= F.col("end"))]))
         .where(~F.col("is_covered"))
-        .select("doc_id", "kind", "start", "end", F.when(by_entropy, F.col("value")).alias("entropy"))
+        .select(
+            "doc_id", "kind", "start", "end", F.when(by_entropy, F.col("value")).alias("entropy")
+        )
     )

@@ -39,7 +39,7 @@ def _lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
 
 
 def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    """Each shingle flips one bit, so two bitmaps differ in no more bits than the sets in shingles."""
+    """Each shingle flips one bit, so bitmaps differ in no more bits than sets in shingles."""
     bitmaps = np.zeros((len(sizes), BITMAP_WORDS), np.uint64)
     words = ((hashes >> 6) % BITMAP_WORDS).astype(np.int64)
     np.bitwise_xor.at(bitmaps.ravel(), owners_of(sizes) * BITMAP_WORDS + words, 1 << (hashes & 63))
@@ -58,7 +58,9 @@ class Shingler:
     def digests(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         """The size of each document's set, and 128 bits that tell it from any other set."""
         hashes, sizes = shingle_sets(documents["text"], self.width)
-        halves = [run_sums(part.view(np.int64), offsets_of(sizes)) for part in (hashes, mix(hashes))]
+        halves = [
+            run_sums(part.view(np.int64), offsets_of(sizes)) for part in (hashes, mix(hashes))
+        ]
         digests = pa.StructArray.from_arrays(halves, ["low", "high"])
         return pa.record_batch({"doc_id": documents["doc_id"], "size": sizes, "digest": digests})
 

@@ -102,8 +102,8 @@ def remove_repeated_passages(
 
     Words lie between ASCII white space and compare exactly. Repeats are judged on the input, not on
     what is left of it. Each input row gives ``doc_id``, the remaining ``text`` with its own white
-    space, ``n_words``, ``n_removed`` and ``repeats``: the removed stretches as word positions from 0,
-    end exclusive, each with the earliest document that holds a part of it.
+    space, ``n_words``, ``n_removed`` and ``repeats``: the removed stretches as word positions from
+    0, end exclusive, each with the earliest document that holds a part of it.
 
     Null and empty texts have no words and stay as they are. A repeat within one document stays, as
     do rows that repeat each other under one id. Rows with a null id are left out. A task's memory

@@ -19,8 +19,8 @@ Texts = pa.Array | pa.ChunkedArray
 class Units:
     """The words or lines of several texts, numbered straight through.
 
-    Unit ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` begins at ``data[origins[t]]``, is followed
-    by one separator, and has the units from ``offsets[t]`` up to ``offsets[t + 1]``.
+    Unit ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` begins at ``data[origins[t]]``, is
+    followed by one separator, and has the units from ``offsets[t]`` up to ``offsets[t + 1]``.
     """
 
     data: np.ndarray

@@ -23,7 +23,9 @@ from emberlake.sources.storage import Folder
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
 _GZIP_MEMBER = re.compile(rb"\x1f\x8b\x08")
 _BLANK_LINE = re.compile(rb"\r\n\r\n")
-_FIELD = re.compile(rb"\r\n(content-length|warc-record-id|warc-block-digest):([^\r]*)", re.IGNORECASE)
+_FIELD = re.compile(
+    rb"\r\n(content-length|warc-record-id|warc-block-digest):([^\r]*)", re.IGNORECASE
+)
 _DIGEST_ALGORITHMS = (b"md5", b"sha1", b"sha256", b"sha512")
 _INFLATE_BYTES = 64 * 1024
 _RECORDS = (
@@ -58,12 +60,12 @@ def _plain_frame(data: memoryview, start: int) -> _Frame:
     fields = {name.lower(): value.strip() for name, value in reversed(header)}
     record_id = fields.get(b"warc-record-id", b"").decode(errors="replace") or None
     length = fields.get(b"content-length", b"")
-    block_end = blank_line.end() + int(length) if length.isdigit() and len(length) < 19 else len(data)
-    closing = _BLANK_LINE.match(data, block_end)
+    has_length = length.isdigit() and len(length) < 19
+    closing = has_length and _BLANK_LINE.match(data, blank_line.end() + int(length))
     if not closing:
         return _Frame(record_id=record_id)
-    block = data[blank_line.end() : block_end]
-    return _Frame(closing.end(), record_id, _matches_digest(block, fields.get(b"warc-block-digest", b"")))
+    block, digest = data[blank_line.end() : closing.start()], fields.get(b"warc-block-digest", b"")
+    return _Frame(closing.end(), record_id, _matches_digest(block, digest))
 
 
 def _gzip_frame(data: memoryview, start: int) -> _Frame:
@@ -98,8 +100,8 @@ def hash_records(files: DataFrame) -> DataFrame:
 
     The columns are those two names, ``offset``, ``length``, ``record_id``, ``is_sound`` and
     ``digest``. A record is sound if it is well framed and agrees with its own block digest. An
-    archive whose name ends in ``.gz`` has one gzip member for each record. A task holds one batch of
-    whole files. Null or empty content has no records, and files without both names are left out.
+    archive whose name ends in ``.gz`` has one gzip member for each record. A task holds one batch
+    of whole files. Null or empty content has no records, and files without both names are left out.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 

@@ -59,7 +59,9 @@ def test_odd_rows_and_a_disguised_copy_at_the_end_of_a_long_text(spark):
     item = "Où est la gare, and when does the night train leave?"
     copy = "OÙ EST LA GARE — and “when” does the\nnight train leave"
     long = "😀 filler " * 100_000
-    texts = [(1, f"{long}{copy}!"), (2, item), (2, item), (3, None), (4, ""), (None, item), (5, "Yes")]
+    texts = [
+        (1, f"{long}{copy}!"), (2, item), (2, item), (3, None), (4, ""), (None, item), (5, "Yes")
+    ]
     items = [(7, item), (7, item), (8, item), (9, None), (10, ""), (None, item), (11, "Yes")]
     found = find_leaks(corpus(spark, texts), benchmark(spark, items))
     assert rows(found, "doc_id", "item_id", "start", "end", "similarity") == [

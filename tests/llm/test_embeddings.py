@@ -22,7 +22,9 @@ def test_traversal_visits_every_cell_in_order_of_distance():
     random = np.random.default_rng(1)
     vectors = unit_rows(random.normal(size=(200, 7)))
     index = MultiIndex.fit(vectors, 36, random)
-    centres = np.array([[*row, *column] for row in index.codebooks[0] for column in index.codebooks[1]])
+    centres = np.array(
+        [[*row, *column] for row in index.codebooks[0] for column in index.codebooks[1]]
+    )
     distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
     assert (index.nearest_cells(vectors, 36) == distances.argsort(axis=1)).all()
 
@@ -33,7 +35,9 @@ def test_recall_holds_for_pairs_barely_above_the_threshold(spark):
     vectors = np.vstack([originals, originals + 0.45 * random.normal(size=originals.shape)])
     given = embeddings(spark, list(enumerate(vectors.tolist())))
     found = near_duplicate_vectors(given, cell_rows=32, sample_rows=1500)
-    counts, true_counts = np.array(rows(found, "vec_id", "n_links"))[:, 1], links_of(vectors).sum(axis=1)
+    counts, true_counts = np.array(
+        rows(found, "vec_id", "n_links")
+    )[:, 1], links_of(vectors).sum(axis=1)
     assert true_counts.sum() > 2000
     assert (counts <= true_counts).all()
     assert counts.sum() >= 0.9 * true_counts.sum()
@@ -49,7 +53,9 @@ def test_crowded_cell_in_tiles_counts_every_link_once(spark):
     links = links_of(vectors)
     smallest = components(np.argwhere(links).tolist())
     assert rows(near_duplicate_vectors(given, cell_rows=1000, tile_rows=12)) == [
-        (n, count, smallest.get(n, n), smallest.get(n, n) == n) for n, count in enumerate(links.sum(axis=1))
+        (
+            n, count, smallest.get(n, n), smallest.get(n, n) == n
+        ) for n, count in enumerate(links.sum(axis=1))
     ]
 
 
@@ -69,8 +75,12 @@ def test_tight_family_is_counted_without_comparing_its_members(spark, monkeypatc
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
-    found = near_duplicate_vectors(embeddings(spark, [*enumerate(unusable), *usable, (None, [1.0, 1.0])]))
+    usable = [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])
+    ]
+    found = near_duplicate_vectors(
+        embeddings(spark, [*enumerate(unusable), *usable, (None, [1.0, 1.0])])
+    )
     assert rows(found) == [
         *[(n, 0, n, True) for n in range(12)],
         *[(20, 1, 20, True), (21, 1, 20, False), (21, 1, 20, False), (22, 0, 22, True)],

@@ -1,4 +1,4 @@
-"""The fixity audit on real files. The records, and the damage to them, are made up for the tests."""
+"""The fixity audit on real files. The records and their damage are made up for the tests."""
 
 import base64
 import gzip
@@ -19,7 +19,9 @@ FILES = "replica string, archive string, content binary"
 def record(number: int, block: bytes = b"\xff\x00 payload") -> bytes:
     digest = base64.b32encode(hashlib.sha1(block).digest())
     fields = b"WARC-Record-ID: <%03d>\r\nWARC-Block-Digest: sha1:%s\r\ncontent-length: %d"
-    return b"WARC/1.0\r\n" + fields % (number, digest, len(block)) + b"\r\n\r\n" + block + b"\r\n\r\n"
+    return b"WARC/1.0\r\n" + fields % (
+        number, digest, len(block)
+    ) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("is_gzip", [False, True])
@@ -35,7 +37,9 @@ def test_records_are_framed_exactly_even_if_one_holds_another(is_gzip):
 
 @settings(deadline=None, database=None)
 @given(st.booleans(), st.integers(0, 200), st.integers(0, 40), st.binary(max_size=9))
-def test_damage_leaves_every_byte_in_one_record_and_the_last_record_readable(is_gzip, at, lost, junk):
+def test_damage_leaves_every_byte_in_one_record_and_the_last_record_readable(
+    is_gzip, at, lost, junk
+):
     stored = [gzip.compress(record(n), mtime=0) if is_gzip else record(n) for n in range(9)]
     data = bytearray(b"".join(stored))
     data[at : at + lost] = junk
@@ -50,7 +54,9 @@ def test_audit_locates_each_kind_of_damage_and_opens_only_its_ranges(spark, tmp_
     primary = {"same.warc": whole, "rot.warc": whole, "gap.warc": whole[:3], "lost.warc": whole[:1]}
     primary["sub/z.warc.gz"] = zipped
     rotten = [*whole[:150], whole[150].replace(b"pay", b"pbx"), *whole[151:]]
-    mirror = {"same.warc": whole, "rot.warc": rotten, "gap.warc": whole[:3:2], "new.warc": whole[:1]}
+    mirror = {
+        "same.warc": whole, "rot.warc": rotten, "gap.warc": whole[:3:2], "new.warc": whole[:1]
+    }
     mirror["sub/z.warc.gz"] = [zipped[0], zipped[1][:-6] + b"??" + zipped[1][-4:], zipped[2]]
     replicas = {"primary": primary, "mirror": mirror, "twin": primary}
     for name, files in replicas.items():
@@ -69,7 +75,9 @@ def test_audit_locates_each_kind_of_damage_and_opens_only_its_ranges(spark, tmp_
         ("mirror", "rot.warc", "<150>", "altered", 150 * size, False),
         ("mirror", "sub/z.warc.gz", "<001>", "altered", len(zipped[0]), False),
     ]
-    opened = suspect_records(forest, ["primary", "mirror"]).where("archive IN ('rot.warc', 'same.warc')")
+    opened = suspect_records(forest, ["primary", "mirror"]).where(
+        "archive IN ('rot.warc', 'same.warc')"
+    )
     assert opened.count() == 2 * 4
     roots = {(archive, replica): root for replica, archive, root in rows(forest.roots())}
     assert roots["same.warc", "mirror"] == roots["rot.warc", "twin"] != roots["rot.warc", "mirror"]
@@ -80,7 +88,9 @@ def test_null_empty_and_repeated_files(spark):
     files = [twice, twice, ("mirror", "a", record(1)), (None, "a", b"x"), ("mirror", None, b"x")]
     files += [("primary", "b", b"junk"), ("mirror", "b", None), ("primary", "c", b"")]
     forest = build_forest(hash_records(with_clashing_columns(table(spark, files, FILES))))
-    assert rows(locate_damage(forest, "primary", ["mirror"]), "archive", "finding", "reference_offset") == [
+    assert rows(
+        locate_damage(forest, "primary", ["mirror"]), "archive", "finding", "reference_offset"
+    ) == [
         ("a", "missing", len(record(1))),
         ("b", "missing", 0),
     ]

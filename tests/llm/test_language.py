@@ -20,7 +20,9 @@ SYLLABLES = {
 
 
 def speak(random: Random, syllables: list[str], words: int) -> str:
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words)
+    )
 
 
 def model_of(text: str, order: int) -> CharacterModel:
@@ -54,19 +56,26 @@ def test_score_depends_neither_on_neighbours_nor_on_where_a_long_text_is_cut(mon
 @pytest.mark.parametrize("max_ngrams", [400, 100_000])
 def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark, max_ngrams):
     random = Random(1)
-    spoken = [(name, speak(random, SYLLABLES[name], random.randint(3, 60))) for name in [*SYLLABLES] * 200]
+    spoken = [
+        (name, speak(random, SYLLABLES[name], random.randint(3, 60))) for name in [*SYLLABLES] * 200
+    ]
     taught = [*spoken[:450], spoken[0], (None, "kalu"), ("mute", None), ("mute", "123")]
     labelled = with_clashing_columns(table(spark, taught, "lang string, text string"))
     identifier = fit_languages(labelled, max_ngrams=max_ngrams)
 
-    mostly_south = speak(random, SYLLABLES["north"], 5_000) + speak(random, SYLLABLES["south"], 90_000)
+    mostly_south = speak(random, SYLLABLES["north"], 5_000) + speak(
+        random, SYLLABLES["south"], 90_000
+    )
     odd = [mostly_south, speak(random, list("qwxzjph"), 40), "言語 判定 " * 20, None, "", "12 + 3?"]
     documents = corpus(spark, list(enumerate([text for _, text in spoken[450:]] + odd)))
     judged = documents.withColumn("verdict", identifier.identify(spark, "text"))
-    found = [row[1:] for row in rows(judged, "doc_id", "verdict.lang_pred", "verdict.rejected", "verdict.score")]
+    fields = ("verdict.lang_pred", "verdict.rejected", "verdict.score")
+    found = [row[1:] for row in rows(judged, "doc_id", *fields)]
     assert [row[:2] for row in found[:150]] == [(name, False) for name, _ in spoken[450:]]
     assert found[150][0] == "south"
-    assert [(name in SYLLABLES, rejected) for name, rejected, _ in found[151:153]] == [(True, True)] * 2
+    assert [
+        (name in SYLLABLES, rejected) for name, rejected, _ in found[151:153]
+    ] == [(True, True)] * 2
     assert found[153:] == [("und", True, 0.0)] * 3
     assert all(0 <= score <= 1 for *_, score in found)
     assert sum(len(model.orders[-1].grams) for model in identifier.models) <= max_ngrams

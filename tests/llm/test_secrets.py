@@ -1,4 +1,4 @@
-"""Secret scanning against Python's regexes and counters. Every credential is made up for the test."""
+"""Secret scanning against plain Python. Every credential is made up for the test."""
 
 import math
 import re
@@ -15,7 +15,9 @@ from emberlake.llm.secrets import CHARACTER_CLASSES, find_secrets, peak_entropy
 from tests.llm.support import corpus
 from tests.support import executed_plan, rows, table
 
-ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 SHAPES = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 RANDOM_KEY = "q7Zx2LmP9vRt4KbW8nYc3HdJ6sFg1TuE"
 
@@ -29,16 +31,18 @@ def test_incremental_entropy_equals_that_of_every_window_counted_afresh(spark, c
     random, width = Random(1), characters.window
     sizes = [(1, width), (2, width + 1), (9, 70), (64, width), (64, 2000)]
     runs = ["".join(random.choices(characters.alphabet[-few:], k=length)) for few, length in sizes]
-    measured = table(spark, zip(runs), "run string").withColumn("bits", peak_entropy(F.col("run"), characters))
-    assert dict(rows(measured)) == pytest.approx(
-        {run: max(entropy(run[at : at + width]) for at in range(len(run) - width + 1)) for run in runs},
-        abs=1e-9,
+    measured = table(spark, zip(runs), "run string").withColumn(
+        "bits", peak_entropy(F.col("run"), characters)
     )
+    for run, bits in rows(measured):
+        windows = (run[at : at + width] for at in range(len(run) - width + 1))
+        assert bits == pytest.approx(max(map(entropy, windows)), abs=1e-9)
 
 
 def test_known_shapes_are_found_at_their_code_points(spark):
     random = Random(2)
-    parts = ["Token", "api_key", "ſecret", "=", ": '", '"', " ", "😀", "\n", "AKIA", "Q7" * 8, "0a" * 6, "x"]
+    parts = ["Token", "api_key", "ſecret", "=", ": '", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "Q7" * 8, "0a" * 6, "x"]
     texts = ["".join(random.choices(parts, k=length)) for length in [60] * 200 + [100_000]]
     expected = [
         (doc_id, kind, *match.span(1))

@@ -33,7 +33,9 @@ def test_every_shard_has_the_size_and_mixture_it_should(spark, tmp_path):
 
 
 def test_odd_rows_keep_their_columns_and_get_places_of_their_own(spark):
-    odd = [(None, None, "old"), (None, None, "old"), (1, "a", "old"), (1, "a", "old"), (1, "b", "old")]
+    odd = [
+        (None, None, "old"), (None, None, "old"), (1, "a", "old"), (1, "a", "old"), (1, "b", "old")
+    ]
     documents = with_clashing_columns(table(spark, odd, f"{COLUMNS}, shard string"))
     sharded = assign_shards(documents, 8)
     assert sharded.columns == [*documents.columns, "slot"]

@@ -32,7 +32,9 @@ def test_repeats_at_every_alignment_are_removed_and_nothing_else(spark, width):
     parts = [passage, long, long[70_000:] + passage, ["same"] * 50, ["same"] * 14]
     for start in range(15):
         for length in (width - 1, width, width + 9):
-            parts.append(prose(random, start % 4) + passage[start : start + length] + prose(random, 3))
+            parts.append(
+                prose(random, start % 4) + passage[start : start + length] + prose(random, 3)
+            )
     parts += [edited(random, passage, 2) for _ in range(30)]
     parts += [prose(random, 60, vocabulary=2) for _ in range(30)]
     ids = random.sample(range(-500, 500), len(parts))
