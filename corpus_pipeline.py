@@ -44,7 +44,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``shard`` and ``slot``, with the same mixture of sources in every shard."""
+    """Add each document's ``shard`` and ``slot``, with one mixture of sources in all shards."""
     return assign_shards(docs, SHARDS)
 
 
