@@ -54,7 +54,9 @@ def estimate_durations(silver: DataFrame) -> DataFrame:
     if shortest != longest:
         stages = [
             HashingTF(inputCol="context_terms", outputCol="context", numFeatures=CONTEXT_BUCKETS),
-            VectorAssembler(inputCols=["context", "service_effect", *MEASURES], outputCol="features"),
+            VectorAssembler(
+                inputCols=["context", "service_effect", *MEASURES], outputCol="features"
+            ),
             LinearRegression(solver="normal", regParam=0.05),
         ]
         examples = _with_service_effect(examples, mean)

@@ -1,4 +1,4 @@
-"""Multinomial Naive Bayes whose counts stay in tables, so that no vocabulary or label list is cut."""
+"""Multinomial Naive Bayes whose counts stay in tables, so that no term or label is cut."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,10 @@ def _weights(counts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def predict_labels(examples: DataFrame, row_id: str) -> DataFrame:
-    """Learn from the distinct ``terms`` of the rows that have a ``label``, and add a ``prediction``.
+    """Learn from the distinct ``terms`` of the rows with a ``label``, and add a ``prediction``.
 
-    Rows with equal terms are scored once, against the labels seen with any of those terms. Ties go to
-    the first label, and a row without a known term gets the commonest, or null if there is none.
+    Rows with equal terms are scored once, against the labels seen with any of those terms. Ties go
+    to the first label, and a row without a known term gets the commonest, or null if there is none.
     """
     training = examples.where(F.isnotnull("label"))
     terms = F.explode("terms").alias("term")

@@ -40,8 +40,8 @@ def _labels(themed: DataFrame, topics: int) -> list[str]:
 def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> DataFrame:
     """Each incident's ``category``, ``topic_no``, and the ``topic_words`` that describe that topic.
 
-    Topics are k-means clusters of hashed TF-IDF vectors under the cosine distance, which suits texts
-    as short as these. Every word counts, however rare or common, so only an incident whose
+    Topics are k-means clusters of hashed TF-IDF vectors under the cosine distance, which suits
+    texts as short as these. Every word counts, however rare or common, so only an incident whose
     description has no word at all gets no topic.
     """
     has_words = F.size("words") > 0

@@ -83,7 +83,7 @@ def _tile_search(count: int, first_probe: int) -> Callable[[pa.Table], pa.Table]
 
 
 def _word_sets(worded: DataFrame) -> DataFrame:
-    """Keep the ``tokens`` that both sides use, and add a ``kind`` that equal sets of a side share."""
+    """Keep the ``tokens`` that both sides use, and add a ``kind`` for each side's equal sets."""
     text = ["id", "asks", "group", "size"]
     postings = worded.withColumn("size", F.size("tokens")).select(*text, F.explode("tokens"))
     on_both_sides = (
@@ -101,7 +101,7 @@ def _word_sets(worded: DataFrame) -> DataFrame:
 
 
 def _in_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
-    """Add ``row`` and ``column``, so that each question meets each text of its group in one tile."""
+    """Add ``row`` and ``column``, so that a question meets each text of its group in one tile."""
     asks = F.col("asks")
     tile_questions = max(tile_texts // _TEXTS_PER_QUESTION, 1)
     grids = sets.groupBy("group").agg(
@@ -135,9 +135,10 @@ def nearest_texts(
 ) -> DataFrame:
     """The best ``count`` matches of each question, among the other texts with its ``keys``.
 
-    Gives the string ``identity`` of the ``question`` and of its ``match``, the Jaccard ``similarity``
-    of their words, and the ``match_rank``, with ties going to the smaller identity. A question has
-    fewer matches only if fewer texts share a word with it. The last two arguments only tune the work.
+    Gives the string ``identity`` of the ``question`` and of its ``match``, the Jaccard
+    ``similarity`` of their words, and the ``match_rank``, with ties going to the smaller identity.
+    A question has fewer matches only if fewer texts share a word with it. The last two arguments
+    only tune the work.
     """
     worded = use_all_cores(texts.select(identity, *keys, text, is_question), identity).select(
         F.col(identity).alias("id"),

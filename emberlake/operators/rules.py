@@ -141,7 +141,9 @@ class RuleSet:
     def from_yaml(cls, path: str | Path) -> "RuleSet":
         """Build a set from the ``rules`` list of a YAML file, which may use shorthand checks."""
         entries = yaml.safe_load(Path(path).read_bytes())["rules"]
-        return cls.from_entries(entry | _SHORTHANDS.get(entry.get("check"), {}) for entry in entries)
+        return cls.from_entries(
+            entry | _SHORTHANDS.get(entry.get("check"), {}) for entry in entries
+        )
 
     @cached_property
     def row_rules(self) -> "RuleSet":

@@ -1,8 +1,9 @@
 """Jaccard similarity of the word sets of whole texts, without comparing all pairs.
 
 A text is reduced to its ``size`` in distinct words and the words it could have ``shared`` with a
-partner. Partners must share a rare word (Xiao et al., "Efficient similarity joins for near duplicate
-detection", 2008), and are screened inside the join (Sandes et al., "Bitmap filter", 2020).
+partner. Partners must share a rare word (Xiao et al., "Efficient similarity joins for near
+duplicate detection", 2008), and are screened inside the join (Sandes et al., "Bitmap filter",
+2020).
 """
 
 from collections.abc import Sequence
@@ -62,7 +63,7 @@ def _bitmap(hashes: str) -> Column:
 
 
 def _prefixes(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row for each ``token`` in the prefix of a word set, with the ``outline`` that is screened."""
+    """One row for each ``token`` in a word set's prefix, with the ``outline`` that is screened."""
     prefix = F.slice("shared", 1, F.greatest(prefix_length(threshold), F.lit(0)))
     outlined = texts.select(
         "place",
@@ -115,7 +116,9 @@ def _meetings(seekers: DataFrame, holders: DataFrame, tries: int, threshold: Fra
     promising = _could_reach(F.col("outline"), F.col("other.outline"), threshold)
     has_more = (F.col("other.rank") == last) & (last + 1 < F.col("rank"))
     return (
-        tiled_join(seekers.withColumn("block", F.explode(blocks)), offered, ["token", "block"], "place")
+        tiled_join(
+            seekers.withColumn("block", F.explode(blocks)), offered, ["token", "block"], "place"
+        )
         .where(F.col("other.rank").between(F.col("next"), last) & (promising | has_more))
         .withColumns({"promising": promising, "has_more": has_more, "next": last + 1})
     )

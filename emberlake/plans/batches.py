@@ -152,8 +152,8 @@ class BatchIngest:
         """Publish Bronze as it would be had that batch been empty, and never apply the batch again.
 
         An incident that a later batch has updated stays. The others return to their state in an
-        earlier batch or the full load, or go if they had none. An unknown or already withdrawn batch
-        changes nothing.
+        earlier batch or the full load, or go if they had none. An unknown or already withdrawn
+        batch changes nothing.
         """
         base = self.bronze.latest()
         old = lineage_of(base)
@@ -222,7 +222,8 @@ class BatchIngest:
     ) -> Iterator[Validation]:
         """Validate rows as one run, whose outcome is that of the block.
 
-        Whatever a failed attempt has stored under these ids makes way, as the rows may have changed.
+        Whatever a failed attempt has stored under these ids makes way, as the rows may have
+        changed.
         """
         with self._logged(run), validated(read(), self.rules, within, self.bronze.path) as checked:
             run.input_records = checked.valid_records + checked.rejected_records
@@ -259,7 +260,8 @@ class BatchIngest:
         """The current rows with one contained batch undone. Only its incidents are shuffled."""
         contained, base_sequence = current.lineage.contained, current.lineage.base_sequence
         place = contained.index(batch_id)
-        own, later = self._accepted_states([batch_id]), self._accepted_states(contained[place + 1 :])
+        own = self._accepted_states([batch_id])
+        later = self._accepted_states(contained[place + 1 :])
         undone = as_lookup(own.select(KEY).join(later, KEY, "left_anti"))
         loaded = self._rows_of(self.bronze.publication(base_sequence) if base_sequence else None)
         earlier = self._accepted_states(contained[:place]).unionByName(

@@ -73,8 +73,8 @@ def bronze_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_reload_reapply(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of five phases: full load, batches, the full load again, and reapplying twice.
 
-    The second load wipes out the batches. The first reapplication brings them back from storage, and
-    the second finds nothing to do.
+    The second load wipes out the batches. The first reapplication brings them back from storage,
+    and the second finds nothing to do.
     """
     tables, lake = Tables(spark, folder), Lake.temporary(spark)
     ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine)
@@ -86,11 +86,12 @@ def bronze_reload_reapply(spark: SparkSession, folder: str) -> DataFrame:
         return ingest.ingest_deliveries(tables.deliveries(), tables.batch_rows())
 
     def counts_after(load: LoadReport | None) -> tuple[int, ...]:
-        loaded = (load.total_records, load.valid_records, load.invalid_records) if load else (0, 0, 0)
+        valid, invalid = (load.valid_records, load.invalid_records) if load else (0, 0)
         users = F.coalesce(F.sum("affected_users"), F.lit(0))
         stored = ingest.current_rows().agg(F.count("*"), F.count_if(F.col("status") == OPEN), users)
         lineage = ingest.bronze.current().lineage
-        return *loaded, *stored.first(), len(lineage.recorded), len(lineage.contained)
+        batches = len(lineage.recorded), len(lineage.contained)
+        return valid + invalid, valid, invalid, *stored.first(), *batches
 
     phases = (full_load, merge_batches, full_load, ingest.reapply_lost, ingest.reapply_lost)
     return control_table(
@@ -102,8 +103,10 @@ def bronze_reload_reapply(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def batch_withdrawal(spark: SparkSession, folder: str, batch_id: str = WITHDRAWN_BATCH) -> DataFrame:
-    """Withdraw one batch from Bronze, and show each incident afterwards with the ``effect`` on it."""
+def batch_withdrawal(
+    spark: SparkSession, folder: str, batch_id: str = WITHDRAWN_BATCH
+) -> DataFrame:
+    """Withdraw one batch from Bronze, and show each incident afterwards with the ``effect``."""
     tables, lake = Tables(spark, folder), Lake.temporary(spark)
     ingest = BatchIngest(spark, lake.bronze, lake.batch_quarantine, stamp_batch_id=True)
     ingest.bronze.publish(tables.valid_incidents())

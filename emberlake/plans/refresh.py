@@ -104,7 +104,9 @@ def catch_up(
     """
 
     def build_if_behind(table: str) -> Run:
-        source, target = (VersionedTable(spark, at).latest() for at in source_and_target(lake, table))
+        source, target = (
+            VersionedTable(spark, at).latest() for at in source_and_target(lake, table)
+        )
         if source and lineage_of(target).source_version == source.version_id:
             return Run(layers[table].job_name, status=CURRENT)
         return build_table(spark, lake, table, layers)

@@ -55,9 +55,9 @@ def validated(
     input of any size needs no cache. Bronze has one row for each incident, so repeated ids are
     rejected even if no rule says so.
 
-    Both parts are written with a column of issues, unless the valid files must be ``publishable`` as
-    they are. The issues are then worked out again from the rejected rows alone, among which are all
-    copies of a repeated value.
+    Both parts are written with a column of issues, unless the valid files must be ``publishable``
+    as they are. The issues are then worked out again from the rejected rows alone, among which are
+    all copies of a repeated value.
     """
     spark, rules = rows.sparkSession, rules.with_unique(KEY)
     rules.require_fit(rows.schema)

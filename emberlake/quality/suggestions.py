@@ -66,7 +66,7 @@ def suggest_rules(rows: DataFrame, max_values: int = MAX_ALLOWED_VALUES) -> Rule
 
 
 def as_rule_table(spark: SparkSession, name: str, rules: RuleSet) -> DataFrame:
-    """A rule set in the form that :meth:`~emberlake.quality.proposals.Proposals.from_table` reads."""
+    """A rule set in the form that ``Proposals.from_table`` reads."""
     rows = [
         (name, number, r.id, r.check, r.column, r.start_column, r.values, r.minimum, r.maximum)
         for number, r in enumerate(rules.rules, start=1)
@@ -75,8 +75,8 @@ def as_rule_table(spark: SparkSession, name: str, rules: RuleSet) -> DataFrame:
 
 
 def try_on_batches(rule_table: DataFrame, rules: RuleSet, batches: DataFrame) -> DataFrame:
-    """Add to each rule's row how many rows and batches break it. Each ``batch_no`` is judged alone."""
-    numbers = range(len(rules.rules))
+    """Add to each rule how many rows and batches break it. Each ``batch_no`` is judged alone."""
+    counts = [F.col("broken")[number] for number in range(len(rules.rules))]
     broken = F.array(*[F.count_if(rule.violation()) for rule in rules.rules]).alias("broken")
     checked, *outcomes = (
         mark_repeats(batches, rules.unique_columns, within=["batch_no"])
@@ -84,7 +84,7 @@ def try_on_batches(rule_table: DataFrame, rules: RuleSet, batches: DataFrame) ->
         .agg(F.count("*").alias("rows"), broken)
         .agg(
             F.sum("rows"),
-            *[F.array(F.sum(F.col("broken")[n]), F.count_if(F.col("broken")[n] > 0)) for n in numbers],
+            *[F.array(F.sum(count), F.count_if(count > 0)) for count in counts],
         )
         .first()
     )

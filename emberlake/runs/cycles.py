@@ -21,8 +21,12 @@ def refresh_cycles(runs: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     state = F.when(status == SUCCESS, "succeeded").when(status == FAILED, "failed")
-    run = F.struct("started_at", "run_id", "finished_at", state.otherwise("unfinished").alias("state"))
-    last_runs = [F.max(F.when(F.col("job_name") == job, run)).alias(name) for name, job in _JOBS.items()]
+    run = F.struct(
+        "started_at", "run_id", "finished_at", state.otherwise("unfinished").alias("state")
+    )
+    last_runs = [
+        F.max(F.when(F.col("job_name") == job, run)).alias(name) for name, job in _JOBS.items()
+    ]
 
     absent = F.when(F.col("silver.state") != "succeeded", "skipped").otherwise("missing")
     complete = F.forall(_of_each_job("state"), lambda state: state.eqNullSafe("succeeded"))

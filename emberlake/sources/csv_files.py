@@ -28,8 +28,9 @@ class CsvFormat:
     cells are dropped. An empty cell, or one that is no value of its type, is null while the rest
     of its record stays. Blank lines are skipped. ``options`` are passed on to Spark's CSV source.
 
-    That source also skips lines that hold nothing but control characters. Files that need it neither
-    for a header nor for an option are therefore read as text, and such a line is a record like any.
+    That source also skips lines that hold nothing but control characters. Files that need it
+    neither for a header nor for an option are therefore read as text, and such a line is a record
+    like any.
     """
 
     schema: TableSchema

@@ -114,7 +114,7 @@ class RunLog:
 
 
 def parse_log_lines(lines: DataFrame, more: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace ``line_text`` by ``corrupt``, the ten typed fields and any ``more``; drop blank lines.
+    """Replace ``line_text`` by ``corrupt``, ten typed fields and any ``more``; drop blank lines.
 
     A line that is not a complete JSON object is corrupt, and none of its fields is trusted. In any
     other line only a field of the wrong type becomes null. Spark flags both kinds of line alike,

@@ -251,7 +251,9 @@ class VersionedTable:
             record = dict(json.loads(self._records.read_text(name)))
             if "lineage" not in record:
                 # Records written before there were lineages have one list of batches.
-                record["lineage"] = dict.fromkeys(("contained", "recorded"), record.pop("batch_ids"))
+                record["lineage"] = dict.fromkeys(
+                    ("contained", "recorded"), record.pop("batch_ids")
+                )
             publication = Publication(**record | {"lineage": Lineage(**record["lineage"])})
         except (ValueError, TypeError, KeyError, Py4JJavaError) as error:
             raise BrokenTableError(f"{path} is not a readable publication record") from error

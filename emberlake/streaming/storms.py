@@ -24,7 +24,7 @@ _PLACE = ("service", "cell")
 
 
 class IncidentStorms(RecordStreamJob):
-    """Keeps the cells of all valid records, and reports sessions with enough different incidents."""
+    """Keeps the cells of valid records, and reports sessions with enough different incidents."""
 
     output_mode = "update"
     gap = timedelta(minutes=15)

@@ -26,7 +26,7 @@ _ENRICHED_FROM = ("created_at", "resolved_at", "service", "region", "severity",
 
 
 class ValidUpdates(StreamJob):
-    """Logs some Silver ``columns`` of the valid rows in the Parquet deliveries of an :class:`Inbox`.
+    """Logs some Silver ``columns`` of the valid rows in an :class:`Inbox` of Parquet deliveries.
 
     Replayed and unsafe deliveries are left out.
     """
@@ -44,7 +44,9 @@ class ValidUpdates(StreamJob):
     def store(self, rows: DataFrame, micro_batch: int) -> None:
         # A micro-batch has no known size, and every pass over it reads all of its columns.
         needed = dict.fromkeys(["delivery_id", KEY, *_ENRICHED_FROM, *self.rules.columns])
-        valid = valid_batch_rows(materialize(rows.select(*needed)), self.inbox.deliveries(), self.rules)
+        valid = valid_batch_rows(
+            materialize(rows.select(*needed)), self.inbox.deliveries(), self.rules
+        )
         self.log.write(micro_batch, enrich(valid))
 
     def result(self) -> DataFrame:
@@ -75,7 +77,11 @@ class ReplacementJob(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, updates: ValidUpdates, target: str, derive: Callable[[DataFrame], DataFrame], columns: str
+        self,
+        updates: ValidUpdates,
+        target: str,
+        derive: Callable[[DataFrame], DataFrame],
+        columns: str,
     ):
         super().__init__(updates.spark, updates.source, target)
         self.upstream, self.derive = updates, derive
@@ -93,7 +99,9 @@ class ReplacementJob(StreamJob):
 
 def summary_changes(replaced: DataFrame) -> DataFrame:
     """What the new states add to the totals of each group, and what the old ones take away."""
-    signed = replaced.select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "state"))
+    signed = replaced.select(
+        F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "state")
+    )
     return (
         signed.where(F.isnotnull("state"))
         .select("sign", "state.*")
@@ -159,7 +167,9 @@ class StatusTransitions(ReplacementJob):
         self, spark: SparkSession, source: str, target: str, rules: RuleSet = STANDARD_RULES
     ):
         super().__init__(
-            ValidUpdates(spark, source, f"{target}/updates", rules, "status string, severity string"),
+            ValidUpdates(
+                spark, source, f"{target}/updates", rules, "status string, severity string"
+            ),
             target,
             transitions,
             f"{KEY} string, batch_id string, transition string, old_value string, "

@@ -140,7 +140,9 @@ def test_attempts_to_change_bronze_are_logged(spark, lake, monkeypatch):
         ingest.ingest_rows("two", batch)
     ingest.ingest_rows("../up", batch)
     log = ingest.run_log.read()
-    assert rows(log, "batch_id", "status", "input_records", "rejected_records", "output_records") == [
+    assert rows(
+        log, "batch_id", "status", "input_records", "rejected_records", "output_records"
+    ) == [
         ("../up", "FAILED", None, None, None),
         ("one", "SUCCESS", 2, 1, 1),
         ("two", "FAILED", 2, 1, 1),

@@ -71,7 +71,9 @@ def test_scan_and_audit_agree_on_control_lines_and_unicode_blanks(spark, tmp_pat
     archive = table(spark, lines, "file_name string, line_no long, line_text string")
     archive.write.parquet(str(tmp_path / "extract_csv_lines.parquet"))
     assert len(rows(csv_contract_scan(spark, str(tmp_path)))) == 3
-    assert rows(csv_file_shape_audit(spark, str(tmp_path)), "record_count", "blank_lines") == [(3, 3)]
+    assert rows(
+        csv_file_shape_audit(spark, str(tmp_path)), "record_count", "blank_lines"
+    ) == [(3, 3)]
 
 
 def test_written_files_read_back_unchanged(spark, tmp_path):

@@ -118,7 +118,9 @@ def test_fitted_model_ignores_held_out_labels_and_the_order_of_rows(spark, model
 
 def test_any_number_of_teams_is_routed(spark):
     owned = [
-        open_incident(2000 * day + n, created_at=at(days=day), service=f"s{n}", resolver_team=f"t{n}")
+        open_incident(
+            2000 * day + n, created_at=at(days=day), service=f"s{n}", resolver_team=f"t{n}"
+        )
         for day in range(2)
         for n in range(1001)
     ]
@@ -129,7 +131,9 @@ def test_any_number_of_teams_is_routed(spark):
 def test_dominant_theme_and_unique_words_both_get_a_topic(spark):
     texts = ["Quorum collapsed"] * 40 + [f"word{n} s3 503" for n in range(50)] + ["singular"]
     described = [incident(100 + n, description=text) for n, text in enumerate(texts)]
-    found = rows(discover_topics(silver(spark, *described), topics=3), KEY, "topic_no", "topic_words")
+    found = rows(
+        discover_topics(silver(spark, *described), topics=3), KEY, "topic_no", "topic_words"
+    )
     assert None not in {topic for _, topic, _ in found}
     assert found[0][2].startswith("collapsed quorum")
 

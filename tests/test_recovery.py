@@ -33,11 +33,15 @@ def states(spark, users: int, *numbers: int):
 
 
 def users(ingest: BatchIngest) -> dict[int, int]:
-    return {int(key[4:]): count for key, count in rows(ingest.current_rows(), KEY, "affected_users")}
+    return {
+        int(key[4:]): count for key, count in rows(ingest.current_rows(), KEY, "affected_users")
+    }
 
 
 @pytest.mark.parametrize("rejected", [[3], []])
-def test_corrected_retry_replaces_the_rejects_of_the_failed_attempt(spark, ingest, doomed, rejected):
+def test_corrected_retry_replaces_the_rejects_of_the_failed_attempt(
+    spark, ingest, doomed, rejected
+):
     with pytest.raises(StagedStop):
         doomed.ingest_rows("one", incidents(spark, incident(1), incident(2, status="?")))
     assert ingest.rejected_rows().isEmpty()

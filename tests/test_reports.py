@@ -1,4 +1,4 @@
-"""Reports on made-up cases that are small enough to work out by hand: ties, nulls and boundaries."""
+"""Reports on made-up cases small enough to work out by hand: ties, nulls and boundaries."""
 
 from datetime import date
 
@@ -127,12 +127,16 @@ def test_shorthand_or_empty_id_refuses_a_set_and_the_rest_are_compared(spark):
     assert sorted(proposals.refused) == ["nameless", "shorthand"]
     changes = [{}, {"status": "?"}, {"status": "?"}, {"resolver_team": None}]
     raw = incidents(spark, *[incident(n, source_system=None, **c) for n, c in enumerate(changes)])
-    assert rows(impact_by_source(raw, STANDARD_RULES, proposals)) == [("owned", None, 4, 1, 0, 1, 2)]
+    assert rows(impact_by_source(raw, STANDARD_RULES, proposals)) == [
+        ("owned", None, 4, 1, 0, 1, 2)
+    ]
 
 
 def test_suggested_rules_are_the_tightest_and_read_back_from_their_table(spark):
     columns = "name string, size double, blank string"
-    trusted = table(spark, [("b", 1.0, None), ("a", 3.0, None), (None, float("nan"), None)], columns)
+    trusted = table(
+        spark, [("b", 1.0, None), ("a", 3.0, None), (None, float("nan"), None)], columns
+    )
     rules = suggest_rules(trusted, max_values=2)
     stored = as_rule_table(spark, "suggested", rules)
     assert Proposals.from_table(stored, trusted.schema).usable["suggested"].rules == rules.rules

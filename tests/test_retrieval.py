@@ -87,7 +87,7 @@ def test_stored_rows_grow_linearly_with_a_templated_storm(spark, monkeypatch):
         return stored[-1]
 
     monkeypatch.setattr(similarity, "materialize", counting)
-    template = "disk latency above the limit on the primary volume of database node in zone a host{}"
+    template = "disk latency above its limit on primary volume of database node in zone a host{}"
     storm = [incident(1000 + n, description=template.format(n // 2)) for n in range(1000)]
     found = rows(repeated_reports(silver(spark, *storm)), "original_incident_id")
     assert found == [("INC-1000",)] * 999
