@@ -78,21 +78,21 @@ def suspect_records(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
     return nodes
 
 
-def locate_damage(forest: MerkleForest, reference: str, mirrors: Sequence[str]) -> DataFrame:
-    """One row for each record in which one of the ``mirrors`` departs from the ``reference``.
+def locate_damage(forest: MerkleForest, primary: str, mirrors: Sequence[str]) -> DataFrame:
+    """One row for each record in which one of the ``mirrors`` departs from the ``primary``.
 
     The ``finding`` is ``altered`` (other bytes), ``missing``, ``unexpected``, or ``shifted`` (the
     same bytes at another offset). With it come ``replica``, ``archive``, ``record_id``, the
     ``offset``, ``length`` and ``is_sound`` of the mirror's record, and the same three of the
-    reference's. An unsound side is the damaged one.
+    primary's. An unsound side is the damaged one.
 
     Records are paired by id, or by offset if an id is gone from the other side; those with a null
     or repeated id are paired in file order. A file that a replica lacks is missing record by
     record.
     """
-    suspects = materialize(suspect_records(forest, sorted({reference, *mirrors})))
+    suspects = materialize(suspect_records(forest, sorted({primary, *mirrors})))
     found = suspects.where(F.col("replica").isin(*mirrors))
-    expected = suspects.where(F.col("replica") == reference)
+    expected = suspects.where(F.col("replica") == primary)
     expected = expected.withColumn("replica", F.explode(F.lit(sorted(set(mirrors)))))
     both = expected.withColumn("is_expected", F.lit(True)).unionByName(
         found.withColumn("is_expected", F.lit(False))
@@ -130,6 +130,6 @@ def locate_damage(forest: MerkleForest, reference: str, mirrors: Sequence[str])
             finding.alias("finding"),
             F.coalesce("expected.record_id", "found.record_id").alias("record_id"),
             *[F.col("found")[name].alias(name) for name in details],
-            *[F.col("expected")[name].alias(f"reference_{name}") for name in details],
+            *[F.col("expected")[name].alias(f"primary_{name}") for name in details],
         )
     )

@@ -12,7 +12,7 @@ import numpy as np
 
 NO_FAMILY = -1
 
-_LLOYD_ROUNDS = 12
+_LLOYD_ITERATIONS = 12
 _SAMPLE_ROWS_PER_CODE = 8
 _BLOCK_ROWS = 512
 _LEAST_SAMPLED_FAMILY = 4
@@ -37,7 +37,7 @@ def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     codes = points[random.choice(len(points), count, replace=False)]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_ITERATIONS):
         nearest = _distances(points, codes).argmin(axis=1)
         sums, sizes = np.zeros_like(codes), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, points)

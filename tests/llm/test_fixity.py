@@ -89,7 +89,7 @@ def test_null_empty_and_repeated_files(spark):
     files += [("primary", "b", b"junk"), ("mirror", "b", None), ("primary", "c", b"")]
     forest = build_forest(hash_records(with_clashing_columns(table(spark, files, FILES))))
     assert rows(
-        locate_damage(forest, "primary", ["mirror"]), "archive", "finding", "reference_offset"
+        locate_damage(forest, "primary", ["mirror"]), "archive", "finding", "primary_offset"
     ) == [
         ("a", "missing", len(record(1))),
         ("b", "missing", 0),
