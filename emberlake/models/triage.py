@@ -3,7 +3,6 @@
 Each returns one row for every incident, with its ``data_split``, own label and prediction.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -20,18 +19,19 @@ from emberlake.sources.control import control_rows
 ROUTING_COLUMNS = ("service", "category", "severity", "environment")
 
 
-def _classify(examples: DataFrame, label: str, stages: list, prediction: str) -> DataFrame:
-    """Fit the stages to the labelled training rows, and give every row one of their labels."""
-    training = examples.where(teaches(label))
-    seen = control_rows(training.select(label).distinct(), f"values of {label}")
-    labels = F.lit(sorted(row[0] for row in seen)).cast("array<string>")
-    if len(seen) > 1:
-        numbered = training.withColumn("label", F.array_position(labels, F.col(label)) - 1.0)
-        scored = Pipeline(stages=stages).fit(numbered).transform(examples)
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    predicted = F.get(labels, F.col("prediction").cast("int"))
-    return scored.select(KEY, "data_split", label, predicted.alias(prediction))
+def _likeliest_class(training: DataFrame) -> Column:
+    """Fit ``label`` numbers to the measures, and return the model as a plain expression.
+
+    Spark's own scoring fails to serialise a two-class model in a session that has observed metrics.
+    """
+    vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(training)
+    model = LogisticRegression(family="multinomial", maxIter=15, regParam=1e-3).fit(vectors)
+    classes = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector, strict=True)
+    scores = [
+        sum(F.col(name) * weight for name, weight in zip(MEASURES, weights)) + float(intercept)
+        for weights, intercept in classes
+    ]
+    return F.array_position(F.array(*scores), F.greatest(*scores)).cast("int") - 1
 
 
 def _classify_terms(silver: DataFrame, terms: Column, label: str, prediction: str) -> DataFrame:
@@ -45,12 +45,15 @@ def suggest_severity(silver: DataFrame) -> DataFrame:
     """Predict severity from the six measures alone, by multinomial logistic regression."""
     measured = silver.withColumns(scaled_measures())
     examples = with_data_split(measured.select(KEY, "created_date", "severity", *MEASURES))
-    stages = [
-        VectorAssembler(inputCols=list(MEASURES), outputCol="features"),
-        LogisticRegression(maxIter=15, regParam=1e-3, rawPredictionCol="", probabilityCol=""),
-    ]
-    filled = fill_with_training_means(examples, MEASURES, "severity")
-    return _classify(filled, "severity", stages, "predicted_severity")
+    examples = fill_with_training_means(examples, MEASURES, "severity")
+    training = examples.where(teaches("severity"))
+    seen = control_rows(training.select("severity").distinct(), "severities")
+    labels, best = F.lit(sorted(row[0] for row in seen)).cast("array<string>"), F.lit(0)
+    if len(seen) > 1:
+        number = F.array_position(labels, F.col("severity")) - 1.0
+        best = _likeliest_class(training.withColumn("label", number))
+    predicted = F.get(labels, best).alias("predicted_severity")
+    return examples.select(KEY, "data_split", "severity", predicted)
 
 
 def suggest_category(silver: DataFrame) -> DataFrame:
