@@ -51,17 +51,15 @@ def applied_batches(spark: SparkSession, deliveries: Sequence[Delivery]) -> Data
 
 
 def applied_only(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Filter out, in the scan, the rows of replayed, unsafe and unlisted deliveries."""
-    return rows.where(F.col("delivery_id").isin([d.delivery_id for d in applied(deliveries)]))
+    """Leave out the rows of replayed, unsafe and unlisted deliveries."""
+    listed = applied_batches(rows.sparkSession, deliveries)
+    return rows.join(listed, "delivery_id", "left_semi").select(*rows.columns)
 
 
 def applied_rows(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
     """Rows of the applied deliveries, with ``batch_no``, ``batch_id`` and ``arrived_at``."""
-    return (
-        applied_only(rows, deliveries)
-        .join(applied_batches(rows.sparkSession, deliveries), "delivery_id")
-        .drop("delivery_id")
-    )
+    listed = applied_batches(rows.sparkSession, deliveries)
+    return rows.join(listed, "delivery_id").drop("delivery_id")
 
 
 def rows_of(rows: DataFrame, delivery: Delivery) -> DataFrame:
