@@ -21,7 +21,8 @@ STATE_STORE_SETTINGS = {
 
 # Adaptive execution splits the hot partitions of joins, even at the price of a further shuffle,
 # and skips sorting the rows of a join whose other side proves small in every partition.
-# Every batch runs the same plans, whose generated code is worth keeping.
+# Every batch runs the same plans, whose generated code is worth keeping. A task that writes to a
+# few folders keeps them open side by side instead of sorting its rows.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,7 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
