@@ -20,6 +20,8 @@ from emberlake.scratch import materialize
 _STEP_SIZES = (1.0, 1.7, 4.0, 12.0, 50.0, 300.0)
 _STEPS_PER_TABLE = 8
 _LEAST_PROGRESS = 1e-3
+# A domain's last tokens lie thinly in the documents of all others, so they cannot be had alone.
+_REACHABLE_SHARE = 0.99
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,8 @@ def fit_mixture(
     shares = [weights.get(name, 0.0) * (has >= 1) for name, has in zip(domains, available)]
     shares = [share / (sum(shares) or 1.0) for share in shares]
     if total_tokens is None:
-        limits = [max_rate * has / share for has, share in zip(available, shares) if share]
+        reach = _REACHABLE_SHARE * max_rate
+        limits = [reach * has / share for has, share in zip(available, shares) if share]
         total_tokens = min([sum(available), *limits])
     targets = [share * total_tokens for share in shares]
 

@@ -62,7 +62,7 @@ def test_targets_beyond_reach_and_odd_rows(spark):
     odd = [(1, 100, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0]), (3, None, None), (None, 5, None)]
     documents, weights = memberships(spark, odd), {"code": 1, "law": 1, "math": 1, "unknown": 1}
     largest = fit_mixture(documents, DOMAINS, weights, max_rate=1)
-    assert largest.expected == pytest.approx({"code": 10, "law": 10, "math": 0})
+    assert largest.expected == pytest.approx({"code": 9.9, "law": 9.9, "math": 0})
     nearest = fit_mixture(documents, DOMAINS, weights, total_tokens=100, max_rate=1)
     assert rows(nearest.rates, "doc_id", "rate") == [(1, pytest.approx(0.5)), (2, 1.0)]
     with pytest.raises(ValueError):
