@@ -36,6 +36,10 @@ class CharacterClass:
     window: int
     bits: float
 
+    def __post_init__(self):
+        if not (self.alphabet.isascii() and 1 <= self.window <= 255):
+            raise ValueError("Expected an ASCII alphabet and a window of 1 to 255 characters")
+
     @property
     def regex(self) -> str:
         """Matches the runs that fill at least one window."""
@@ -85,35 +89,40 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
     A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over the counts ``c`` of its
     characters. One step changes two counts, and the sum by their two terms. The sum is kept in
-    fixed point, so no rounding error builds up along the run.
+    fixed point, so no rounding error builds up along the run. The counts are the
+    code points of a string, in which Spark can replace a single entry cheaply.
     """
     width = characters.window
     terms = [round(count * math.log2(max(count, 1)) * _FIXED_POINT) for count in range(width + 2)]
     gains = F.lit([after - before for before, after in zip(terms, terms[1:])]).cast("array<long>")
 
-    def symbol_at(position: Column) -> Column:
-        character = F.substring(run.cast("binary"), position, 1).cast("string")
-        return F.instr(F.lit(characters.alphabet), character) - 1
+    def moves_over(data: Column) -> Column:
+        def symbol_at(position: Column) -> Column:
+            character = F.substring(data, position, 1).cast("string")
+            return F.instr(F.lit(characters.alphabet), character)
+
+        def move(position: Column) -> Column:
+            leaves = F.when(position > width, symbol_at(position - width)).otherwise(0)
+            return F.struct(symbol_at(position).alias("enters"), leaves.alias("leaves"))
+
+        return F.transform(F.sequence(F.lit(1), F.length(data)), move)
 
     def slide(state: Column, move: Column) -> Column:
         counts, enters, leaves = state["counts"], move["enters"], move["leaves"]
-        lost = F.when(leaves < 0, 0).otherwise(gains[counts[leaves] - 1])
-        total = state["total"] + F.when(enters == leaves, 0).otherwise(gains[counts[enters]] - lost)
-        moved = F.transform(
-            counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int")
-        )
-        lowest = F.when(leaves < 0, total).otherwise(F.least(state["lowest"], total))
-        return F.struct(moved.alias("counts"), total.alias("total"), lowest.alias("lowest"))
-
-    moves = F.transform(
-        F.sequence(F.lit(1), F.octet_length(run)),
-        lambda position: F.struct(
-            symbol_at(position).alias("enters"),
-            F.when(position > width, symbol_at(position - width)).otherwise(-1).alias("leaves"),
-        ),
-    )
+        entering, leaving = (F.ascii(F.substring(counts, at, 1)) for at in (enters, leaves))
+        is_filling = leaves == 0
+        added = F.overlay(counts, F.char(entering + 1), enters)
+        moved = F.when(is_filling, added).otherwise(F.overlay(added, F.char(leaving - 1), leaves))
+        lost = F.when(is_filling, 0).otherwise(gains[leaving - 1])
+        total = state["total"] + gains[entering] - lost
+        lowest = F.when(is_filling, total).otherwise(F.least(state["lowest"], total))
+        changed = F.struct(moved.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+        return F.when(enters == leaves, state).otherwise(changed)
+
+    # As the argument of a lambda the run's bytes are copied once, not again for each character.
+    moves = F.transform(F.array(run.cast("binary")), moves_over)[0]
     start = F.struct(
-        F.array_repeat(F.lit(0), len(characters.alphabet)).alias("counts"),
+        F.lit("\0" * len(characters.alphabet)).alias("counts"),
         F.lit(0).cast("long").alias("total"),
         F.lit(0).cast("long").alias("lowest"),
     )

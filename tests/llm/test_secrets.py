@@ -66,11 +66,11 @@ def test_entropy_finds_bare_keys_unless_they_are_allowed(spark):
         string.ascii_letters + string.digits,
         "A1" * 40,
     ]
-    texts = [f"é {RANDOM_KEY}.", "A" * 500 + RANDOM_KEY, *harmless]
+    texts = [f"é {RANDOM_KEY}.", "GH" * 50_000 + RANDOM_KEY, *harmless]
     found = find_secrets(corpus(spark, list(enumerate(texts))))
     assert rows(found) == [
         (0, "entropy_alnum", 2, 34, pytest.approx(math.log2(20))),
-        (1, "entropy_alnum", 0, 532, pytest.approx(math.log2(20))),
+        (1, "entropy_alnum", 0, 100_032, pytest.approx(math.log2(20))),
     ]
     assert "Python" not in executed_plan(found)
 
