@@ -104,9 +104,9 @@ def fit_mixture(
     ``targets`` to tell.
 
     A domain without a weight has the target 0. The weight of a domain without tokens goes to the
-    others in proportion, and if there are no others all rates are 0. Documents with equal
-    posteriors get equal rates, whatever their length. Rows with a null in these columns are left
-    out.
+    others in proportion. If there are no domains or no tokens at all, nothing can be steered and
+    every rate is 1. Documents with equal posteriors get equal rates, whatever their length. Rows
+    with a null in these columns are left out.
     """
     if max_rate <= 0 or min(weights.values(), default=-1) < 0 or not sum(weights.values()):
         raise ValueError("Expected a positive max_rate, and weights of zero or more, not all zero")
@@ -120,7 +120,7 @@ def fit_mixture(
         total_tokens = min([sum(available), *limits])
     targets = [share * total_tokens for share in shares]
 
-    even_rate = round(min(sum(targets) / max(sum(available), 1.0), max_rate), 9)
+    even_rate = round(min(sum(targets) / sum(available) if any(available) else 1, max_rate), 9)
     table = table.withColumn("rate", F.lit(float(even_rate)))
     table, totals = _descend(table, available, targets, float(max_rate), tolerance, max_steps)
     return Mixture(table, dict(zip(domains, targets)), dict(zip(domains, totals)))

@@ -67,3 +67,10 @@ def test_targets_beyond_reach_and_odd_rows(spark):
     assert rows(nearest.rates, "doc_id", "rate") == [(1, pytest.approx(0.5)), (2, 1.0)]
     with pytest.raises(ValueError):
         fit_mixture(documents, DOMAINS, {"code": -1})
+
+
+def test_without_labels_every_document_stays(spark):
+    documents = corpus(spark, [(1, "some words"), (2, None)])
+    classifier = fit_domains(documents, table(spark, [], "doc_id long, domain string"))
+    mixture = fit_mixture(classifier.posteriors(documents), classifier.domains, WEIGHTS)
+    assert rows(resample(documents, mixture)) == rows(documents)
