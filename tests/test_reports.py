@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from emberlake.analytics.outages import daily_availability, outage_periods
 from emberlake.analytics.workload import daily_backlog, peak_load
 from emberlake.history import states
-from emberlake.history.batches import merge_metrics
+from emberlake.history.batches import compare_replays, distribution_drift, merge_metrics
 from emberlake.incidents import KEY, SCHEMA, STANDARD_RULES
 from emberlake.quality.proposals import Proposals, impact_by_source
 from emberlake.quality.suggestions import RULE_TABLE, as_rule_table, suggest_rules, try_on_batches
@@ -95,6 +95,15 @@ def test_merge_metrics_tell_resends_from_changes(bronze, delivered):
     assert rows(metrics, "batch_id", *counts) == [("one", 1, 1, 1, 1), ("two", 0, 1, 0, 3)]
 
 
+def test_replay_with_other_rows_and_drift_towards_a_new_value(bronze, delivered):
+    assert rows(compare_replays(delivered, DELIVERIES)) == [(2, "one", 1, 1, 3, 1, 3, False)]
+    drift = distribution_drift(bronze, delivered, DELIVERIES, ["severity"])
+    assert rows(drift, "batch_id", "distance", "new_values") == [
+        ("one", pytest.approx(1 / 3), 1),
+        ("two", 0.0, 0),
+    ]
+
+
 def test_history_skips_resends_and_shows_the_stale_overwrite(bronze, delivered):
     every_state = states.all_states(bronze, states.valid_batch_rows(delivered, DELIVERIES))
     assert rows(states.version_history(every_state), KEY, "valid_from", "valid_to") == [
