@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emberlake.llm.arrays import Groups
 from emberlake.llm.frames import identified_texts, shuffle_partitions
 
-BLOCK_BYTES = 6 * 1024 * 1024
+BLOCK_BYTES = 3 * 1024 * 1024
 _ROW_BYTES = 32
 _SPARE_HASH_BITS = 6
 

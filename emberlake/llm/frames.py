@@ -9,10 +9,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm.texts import small_batches
+from emberlake.llm.texts import SLICE_BYTES, small_batches
 from emberlake.operators.joins import as_lookup
 
 _SALT = "_salt"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithItsCode:
@@ -41,10 +42,21 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Spark's default batches of text are held several times over outside the heap. Results are lazy,
+    so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``function`` to batches of rows that hold a bounded amount of ``text``."""
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(function, small_batches(batches)), schema)
 
 

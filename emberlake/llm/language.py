@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.llm.frames import map_texts, share
+from emberlake.llm.frames import map_texts, share, use_small_batches
 from emberlake.llm.kneser_ney import CharacterModel, Letters, cross_entropies
 from emberlake.llm.texts import Texts, slices
 from emberlake.operators.joins import as_lookup
@@ -75,6 +75,7 @@ class LanguageIdentifier:
         undetermined = F.struct(*map(F.lit, values)).cast(f"struct<{_VERDICT_TYPE}>")
         if not self.languages:
             return undetermined
+        use_small_batches(spark)
         shared = share(spark, self)
 
         @F.arrow_udf(_VERDICT_TYPE)

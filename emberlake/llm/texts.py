@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from emberlake.llm.arrays import byte_hashes, changes, offsets_of, ranges, rolling_hashes
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1536 * 1024
 
 Texts = pa.Array | pa.ChunkedArray
 
