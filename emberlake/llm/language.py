@@ -101,19 +101,21 @@ def _count_ngrams(examples: pa.RecordBatch, order: int) -> pa.RecordBatch:
 def _commonest(counts: DataFrame, max_ngrams: int) -> pa.Table:
     """The counts that fit into the models. Languages that need more than their share are pruned.
 
-    Pruning goes by count, so the table that decides it has one row for each count, not each n-gram.
+    Pruning goes by ``level``, an eighth of a doubling of the count, so a few hundred rows for each
+    language decide it at any size of the corpus.
     """
     languages = counts.select("lang").distinct().count()
-    down_to = Window.partitionBy("lang").orderBy(F.desc("count"))
+    counts = counts.withColumn("level", F.floor(8 * F.log2("count")))
+    down_to = Window.partitionBy("lang").orderBy(F.desc("level"))
     least = (
-        counts.groupBy("lang", "count")
+        counts.groupBy("lang", "level")
         .agg(F.count("*").alias("ngrams"))
         .withColumn("ngrams", F.sum("ngrams").over(down_to))
         .where(F.col("ngrams") * languages <= max_ngrams)
         .groupBy("lang")
-        .agg(F.min("count").alias("least"))
+        .agg(F.min("level").alias("least"))
     )
-    kept = counts.join(as_lookup(least), "lang").where(F.col("count") >= F.col("least")).toArrow()
+    kept = counts.join(as_lookup(least), "lang").where(F.col("level") >= F.col("least")).toArrow()
     if len(pc.unique(kept["lang"])) < languages:
         raise ValueError(f"max_ngrams={max_ngrams} is too small for {languages} languages")
     return kept
