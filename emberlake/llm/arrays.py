@@ -80,12 +80,26 @@ def rolling_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix((prefixes[ends] - prefixes[starts]) * inverses[starts])
 
 
+def _sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the hashes, and the hashes in it.
+
+    Sorting values is several times faster than ``argsort``, so positions ride in the low bits. The
+    second sort meets hashes that are all but in order already, and takes linear time.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    nearly_sorted = hashes[order]
+    rest = np.argsort(nearly_sorted, kind="stable")
+    return order[rest], nearly_sorted[rest]
+
+
 class Groups:
-    """Occurrences of keys, grouped by key. ``keys`` holds the distinct ones in ascending order."""
+    """Occurrences of unsigned hashes, grouped. ``keys`` holds the distinct ones, ascending."""
 
     def __init__(self, occurrences: np.ndarray):
-        self.order = np.argsort(occurrences)
-        ordered = occurrences[self.order]
+        self.order, ordered = _sort_hashes(occurrences)
         self.starts = np.flatnonzero(changes(ordered))
         self.keys = ordered[self.starts]
 

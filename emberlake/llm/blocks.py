@@ -7,7 +7,7 @@ arrays in the same order. However common an n-gram is, it travels once for each
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from emberlake.llm.arrays import Groups
+from emberlake.llm.arrays import Groups, changes, offsets_of, ranges
 from emberlake.llm.frames import identified_texts, shuffle_partitions
 
 BLOCK_BYTES = 3 * 1024 * 1024
+_MAX_BLOCKS_PER_TASK = 32
 _ROW_BYTES = 32
 _SPARE_HASH_BITS = 6
 
@@ -28,20 +29,35 @@ _SPARE_HASH_BITS = 6
 Aggregate = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their bytes regrouped by significance, which compresses far better."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _byte_places(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Where the first bytes of packed numbers lie, then the second bytes, and so on."""
+    places, strides = ranges(8 * offsets_of(counts)[:-1], counts), np.repeat(counts, counts)
+    for _ in range(8):
+        yield places
+        places += strides
 
 
-def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = (np.frombuffer(packed, np.uint8).reshape(8, -1) for packed in column.to_numpy())
-    return [plane.T.copy().view(np.int64).ravel() for plane in planes]
+def _pack(numbers: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Runs of 64-bit numbers, with their bytes regrouped by significance to compress far better."""
+    packed = np.empty(8 * len(numbers), np.uint8)
+    for plane, places in zip(numbers.view(np.uint8).reshape(-1, 8).T, _byte_places(counts)):
+        packed[places] = plane
+    buffers = [None, pa.py_buffer(8 * offsets_of(counts)), pa.py_buffer(packed)]
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+
+
+def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all runs, and how many each run has."""
+    packed = np.frombuffer(b"".join(column.to_numpy()), np.uint8)
+    counts = pc.binary_length(column).to_numpy() // 8
+    planes = np.column_stack([packed.take(places) for places in _byte_places(counts)])
+    return planes.ravel().view(np.int64), counts
 
 
 def answers(occurrences: np.ndarray, totals: pa.Table) -> np.ndarray:
     """The corpus-wide value of each key that a block gave to :meth:`Blocks.aggregate`."""
-    values = _unpack(totals.sort_by("range")["values"])
-    return Groups(occurrences).spread(np.concatenate([np.empty(0, np.int64), *values]))
+    values, _ = _unpack(totals.sort_by("range")["values"])
+    return Groups(occurrences).spread(values)
 
 
 class Blocks:
@@ -54,7 +70,9 @@ class Blocks:
         texts = identified_texts(documents)
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
         self.total_bytes = texts.agg(F.sum(size)).first()[0] or 0
-        self.count = max(shuffle_partitions(texts), math.ceil(self.total_bytes / block_bytes))
+        needed = max(self.total_bytes / block_bytes, 1)
+        self._tasks = max(shuffle_partitions(texts), math.ceil(needed / _MAX_BLOCKS_PER_TASK))
+        self.count = self._tasks * math.ceil(needed / self._tasks)
         self._texts = self.place(texts)
 
     def place(self, rows: DataFrame) -> DataFrame:
@@ -70,7 +88,7 @@ class Blocks:
         return np.uint64((1 << 64) - (1 << 64 - bits))
 
     def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartitionById(self.count, key).groupBy(key)
+        return rows.repartitionById(self._tasks, key).groupBy(key)
 
     def map(self, function: Callable[..., pa.Table], schema: str, *sides: DataFrame) -> DataFrame:
         """Call ``function`` with each block's documents, and with its rows of each of ``sides``."""
@@ -104,26 +122,28 @@ class Blocks:
             keys, values = occurrences(documents, *side_rows)
             groups = Groups(keys)
             values = aggregate(values[groups.order], groups.starts).astype(np.int64)
-            parts, firsts = np.unique((groups.keys >> 32) * count >> 32, return_index=True)
-            zero = np.uint64(0)
-            gaps = [_pack(np.diff(run, prepend=zero)) for run in np.split(groups.keys, firsts)[1:]]
+            range_of_key = (groups.keys >> 32) * count >> 32
+            firsts = np.flatnonzero(changes(range_of_key))
+            counts = np.diff(firsts, append=len(values))
+            gaps = np.diff(groups.keys, prepend=np.uint64(0))
+            gaps[firsts] = groups.keys[firsts]
             return pa.table(
                 {
-                    "block": pa.repeat(documents["block"][0], len(parts)),
-                    "range": parts.astype(np.int32),
-                    "gaps": pa.array(gaps, pa.binary()),
-                    "values": pa.array(map(_pack, np.split(values, firsts)[1:]), pa.binary()),
+                    "block": pa.repeat(documents["block"][0], len(firsts)),
+                    "range": range_of_key[firsts].astype(np.int32),
+                    "gaps": _pack(gaps, counts),
+                    "values": _pack(values, counts),
                 }
             )
 
         def answer(sent: pa.Table) -> pa.Table:
-            groups = Groups(np.concatenate([gaps.cumsum() for gaps in _unpack(sent["gaps"])]))
-            values = _unpack(sent["values"])
-            totals = groups.spread(aggregate(np.concatenate(values)[groups.order], groups.starts))
-            replies = np.split(totals, np.cumsum([len(run) for run in values])[:-1])
-            packed = pa.array(map(_pack, replies), pa.binary())
-            return sent.select(["block", "range"]).append_column("values", packed)
+            (gaps, counts), (values, _) = _unpack(sent["gaps"]), _unpack(sent["values"])
+            sums = offsets_of(gaps)
+            keys = sums[1:] - np.repeat(sums[offsets_of(counts)[:-1]], counts)
+            groups = Groups(keys.view(np.uint64))
+            totals = groups.spread(aggregate(values[groups.order], groups.starts))
+            return sent.select(["block", "range"]).append_column("values", _pack(totals, counts))
 
         sent = self.map(send, "block int, range int, gaps binary, values binary", *sides)
-        ranges = self._grouped(sent, "range")
-        return ranges.applyInArrow(answer, "block int, range int, values binary")
+        by_range = self._grouped(sent, "range")
+        return by_range.applyInArrow(answer, "block int, range int, values binary")
