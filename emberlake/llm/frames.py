@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import gc
 import pickle
 from collections.abc import Callable
 from typing import Any
@@ -31,6 +32,17 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free the shuffle files, broadcasts and plans of steps whose results are stored.
+
+    Spark cleans those up only after a garbage collection, and by itself asks for one every half
+    hour.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    spark.sparkContext._jvm.System.gc()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from emberlake.llm.blocks import BLOCK_BYTES, Blocks
 from emberlake.llm.components import smallest_reachable
-from emberlake.llm.frames import identified_texts, map_texts, only_documents, salted_join
+from emberlake.llm.frames import (
+    identified_texts,
+    map_texts,
+    only_documents,
+    release_finished_steps,
+    salted_join,
+)
 from emberlake.llm.shingles import BITMAP_WORDS, DIGESTS, PROFILES, Shingler
 from emberlake.operators.joins import tiled_join
 from emberlake.scratch import materialize, materialize_measuring
@@ -106,19 +112,18 @@ def _links_among(pairs: DataFrame, profiles: DataFrame, threshold: Fraction) ->
     if not count:
         return pairs.select("a", "b", F.lit(None).cast("double").alias("similarity"))
 
-    def segments_of(side: str, other: str) -> DataFrame:
-        sets = only_documents(profiles, pairs.select(F.col(side).alias("doc_id")))
-        sets = sets.select(F.col("doc_id").alias(side), "segments")
-        segments = F.posexplode("segments").alias("fragment", f"of_{side}")
-        return salted_join(pairs, sets, side, other).select(*pairs.columns, segments)
-
-    partial_overlap = F.size(F.array_intersect("of_a", "of_b"))
+    ends = pairs.withColumns({"pair": F.xxhash64("a", "b"), "doc_id": F.explode(F.array("a", "b"))})
+    sets = only_documents(profiles.select("doc_id", "segments"), ends)
+    segments = salted_join(ends, sets, "doc_id", "pair").select(
+        *pairs.columns, F.posexplode("segments").alias("fragment", "segment")
+    )
+    both_segments = F.collect_list("segment")
     overlap, both_sizes = F.col("overlap"), F.col("both_sizes")
     return (
-        segments_of("a", "b")
-        .join(segments_of("b", "a"), [*pairs.columns, "fragment"])
+        segments.groupBy(*pairs.columns, "fragment")
+        .agg(F.size(F.array_intersect(both_segments[0], both_segments[1])).alias("partial_overlap"))
         .groupBy(*pairs.columns)
-        .agg(F.sum(partial_overlap).alias("overlap"))
+        .agg(F.sum("partial_overlap").alias("overlap"))
         .where(_is_enough(overlap, both_sizes, threshold))
         .select("a", "b", (overlap / (both_sizes - overlap)).alias("similarity"))
     )
@@ -171,11 +176,14 @@ def near_duplicate_groups(
     sets, distinct, profiles, exact = _prepare(
         documents, shingle_words, threshold, fragments, block_bytes
     )
+    release_finished_steps(documents.sparkSession)
     spokes = _links_among(_pairs_with_leaders(profiles, exact), profiles, exact)
     families = smallest_reachable(spokes)
+    release_finished_steps(documents.sparkSession)
     labelled = profiles.join(families, F.col("doc_id") == F.col("node"), "left")
     labelled = labelled.withColumn("component", F.coalesce("component_id", "doc_id"))
     bridges = _links_among(_pairs_across(labelled, exact), profiles, exact)
+    release_finished_steps(documents.sparkSession)
     components = smallest_reachable(bridges.select("a", "b").union(families))
 
     labels = distinct.join(components, "node", "left").select(
