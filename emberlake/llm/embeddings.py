@@ -161,8 +161,8 @@ def near_duplicate_vectors(
     Each input row gives ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and
     whether it is that one and so ``kept``. No pair below the threshold is linked and equal vectors
     always are. The index is tuned to find the share ``recall`` of pairs right at the threshold, and
-    finds more of the closer ones. It is fitted on at most ``sample_rows`` vectors, aims at
-    ``cell_rows`` in a cell, and holds every vector.
+    finds more of the closer ones. It is fitted on at most ``sample_rows`` vectors and tuned on as
+    many others, aims at ``cell_rows`` in a cell, and holds every vector.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Rows that repeat each other under one id count once
@@ -185,8 +185,9 @@ def near_duplicate_vectors(
     placement = F.lit(None).cast("struct<family: long, cells: array<long>>")
     if count:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "digest"), 1) / 2.0**63
-        likely = distinct.where(draw * count <= 2 * sample_rows + 100)
-        sample = likely.orderBy(draw).limit(sample_rows).select("embedding")
+        both_halves = 2 * sample_rows
+        likely = distinct.where(draw * count <= 2 * both_halves + 100)
+        sample = likely.orderBy(draw).limit(both_halves).select("embedding")
         placement = _placement(sample, count / cell_rows, threshold, recall, seed)
     indexed = materialize(distinct.withColumn("at", placement)).select("*", "at.*")
     linked = materialize(_linked(indexed, threshold, tile_rows).union(_family_links(indexed)))

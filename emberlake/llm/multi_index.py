@@ -143,19 +143,26 @@ def tune_index(
 ) -> TunedIndex:
     """Fit an index to unit vectors, and find how many cells a vector must visit for ``recall``.
 
-    The codebooks learn from one vector of each family of near copies, or they would cut a large
-    family into many cells. The recall must hold both for the links within the sample and for the
-    hardest case: partners made by turning each vector until it is exactly at the threshold.
+    The codebooks learn from half of the sample, and there from one vector of each family of near
+    copies, or they would cut a large family into many cells. Those vectors lie closer to their
+    codes than the rest of a table does, so the recall is measured on the other half. It must hold
+    both for the links within that half and for the hardest case: partners made by turning each
+    vector until it is exactly at the threshold.
     """
     random = np.random.default_rng(seed)
-    copies, originals = _weakest_earlier_links(sample, threshold)
-    spread = np.delete(sample, copies, axis=0)
-    index = MultiIndex.fit(spread, cells, random)
+    training, held_out = np.array_split(random.permutation(sample), 2)
+    repeats, _ = _weakest_earlier_links(training, threshold)
+    index = MultiIndex.fit(np.delete(training, repeats, axis=0), cells, random)
+    half_angle = np.sqrt((1 + threshold) / 2) + 1e-9
+    centres = _family_centres(training[repeats], half_angle)
+    if not len(held_out):
+        return TunedIndex(index, 1, centres, half_angle)
 
+    copies, originals = _weakest_earlier_links(held_out, threshold)
+    spread = np.delete(held_out, copies, axis=0)
     aside = np.roll(spread, 1, axis=0) - np.roll(spread, 2, axis=0)
     aside = unit_rows(aside - spread * (aside * spread).sum(axis=1, keepdims=True))
     turned = threshold * spread + np.sqrt(1 - threshold**2) * aside
-    pairs = [(turned, spread), (sample[copies], sample[originals])]
+    pairs = [(turned, spread), (held_out[copies], held_out[originals])]
     probes = max(index.probes_for(queries, partners, recall) for queries, partners in pairs)
-    half_angle = np.sqrt((1 + threshold) / 2) + 1e-9
-    return TunedIndex(index, probes, _family_centres(sample[copies], half_angle), half_angle)
+    return TunedIndex(index, probes, centres, half_angle)

@@ -1,10 +1,11 @@
 """Near-duplicate embeddings against brute force."""
 
 import numpy as np
+import pytest
 
 from emberlake.llm import embeddings as operator
 from emberlake.llm.embeddings import near_duplicate_vectors
-from emberlake.llm.multi_index import MultiIndex, unit_rows
+from emberlake.llm.multi_index import MultiIndex, tune_index, unit_rows
 from tests.llm.support import components, with_clashing_columns
 from tests.support import rows, table
 
@@ -43,6 +44,18 @@ def test_recall_holds_for_pairs_barely_above_the_threshold(spark):
     assert counts.sum() >= 0.9 * true_counts.sum()
 
 
+@pytest.mark.parametrize("rows_per_code", [8, 20, 50])
+def test_recall_holds_outside_the_sample_on_a_fine_grid(rows_per_code):
+    random = np.random.default_rng(5)
+    sample, unseen, aside = (unit_rows(random.normal(size=(6000, 64))) for _ in range(3))
+    aside = unit_rows(aside - unseen * (aside * unseen).sum(axis=1, keepdims=True))
+    partners = 0.9 * unseen + np.sqrt(1 - 0.9**2) * aside
+    cells = (len(sample) / 2 / rows_per_code) ** 2
+    index = tune_index(sample, cells, threshold=0.9, recall=0.95, seed=0)
+    met = index.grid.nearest_cells(unseen, index.probes) == index.grid.nearest_cells(partners, 1)
+    assert met.any(axis=1).mean() == pytest.approx(0.95, abs=0.015)
+
+
 def test_crowded_cell_in_tiles_counts_every_link_once(spark):
     random = np.random.default_rng(3)
     centre = random.normal(size=16)
