@@ -2,7 +2,8 @@
 
 Rare word n-grams of the items serve as seeds. A join on them pairs passages of documents with
 items, and each such passage is aligned with its item by the Smith-Waterman algorithm, which
-tolerates replaced, inserted and dropped words.
+tolerates replaced, inserted and dropped words. Every stretch of an item that is long enough to be a
+leak holds a seed, however common its words and however many items share it.
 
 Rarity is judged within the benchmark, never by the corpus: an item that has leaked a million times
 is no harder to find, and a document's verdict does not depend on the other documents.
@@ -28,7 +29,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 _ALIGNMENT_COLUMNS = ("doc_id", "item_id", "score", "item_words", "start", "end")
 _RARE_SEED_BITS = 22
-_MAX_ITEMS_PER_RARE_SEED = 8
+_MAX_ITEMS_PER_DISTINCTIVE_SEED = 8
 _MIN_SEEDS_PER_ITEM = 8
 # A small benchmark makes every word look common, so its counts are taken as from this many words.
 _MIN_BENCHMARK_WORDS = 10_000
@@ -56,9 +57,38 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, start, end
 
 
-def _item_words(items: pa.RecordBatch, seed_words: int) -> pa.RecordBatch:
-    """A row for each word of each item, with the seed that starts there if there is room."""
+@dataclass(frozen=True)
+class LeakRule:
+    """When an alignment counts as a leak.
+
+    It must reach the ``similarity`` share of a perfect copy's score, but never less than the score
+    of ``min_words`` matching words and never more than that of ``enough_words``. An item of fewer
+    than ``min_words`` words must appear whole.
+    """
+
+    similarity: float = 0.4
+    min_words: int = 8
+    enough_words: int = 20
+
+    def needed_score(self, item_words: int) -> int:
+        """The lowest score that is a leak of an item of this length."""
+        words = min(
+            max(self.similarity * item_words, self.min_words), self.enough_words, item_words
+        )
+        return math.ceil(MATCH * words)
+
+    def needed_words(self, item_words: int) -> int:
+        """The fewest matching words that reach :meth:`needed_score`."""
+        return math.ceil(self.needed_score(item_words) / MATCH)
+
+
+def _item_words(items: pa.RecordBatch, seed_words: int, rule: LeakRule) -> pa.RecordBatch:
+    """A row for each word of each item, with the seed that starts there if there is room.
+
+    ``leak_seeds`` is the number of seeds in the shortest stretch of the item that is a leak.
+    """
     words = split_plain_words(items["text"])
+    needed = np.fromiter(map(rule.needed_words, words.counts()), np.int64)
     firsts = words.windows(seed_words)
     seeds, lacks_seed = np.zeros_like(words.hashes), np.ones(len(words.hashes), bool)
     seeds[firsts], lacks_seed[firsts] = words.window_hashes(firsts, seed_words), False
@@ -68,32 +98,40 @@ def _item_words(items: pa.RecordBatch, seed_words: int) -> pa.RecordBatch:
             "item_position": ranges(0, words.counts()),
             "word": words.hashes.view(np.int64),
             "seed": pa.array(seeds.view(np.int64), mask=lacks_seed),
+            "leak_seeds": np.repeat(needed - seed_words + 1, words.counts()),
         }
     )
 
 
-def _rare_seeds(wordings: DataFrame, seed_words: int) -> DataFrame:
-    """The seeds that are neither all common words nor part of a template that many items share.
+def _item_seeds(wordings: DataFrame, seed_words: int, rule: LeakRule) -> DataFrame:
+    """The seeds of rare words, each item's rarest, and all those of stretches that need them.
 
-    An item with too few such seeds keeps its rarest, so that none goes unsought.
+    A seed is distinctive if it is rare and few items hold it. A stretch that has none, yet is long
+    enough to be a leak, keeps every seed: a passage with many questions on it makes its own words
+    look common, and must be found all the same, also after edits.
     """
-    columns = "wording string, item_position long, word long, seed long"
-    words, total = materialize_measuring(
-        map_texts(wordings, partial(_item_words, seed_words=seed_words), columns), F.count("*")
-    )
+    columns = "wording string, item_position long, word long, seed long, leak_seeds long"
+    split = partial(_item_words, seed_words=seed_words, rule=rule)
+    words, total = materialize_measuring(map_texts(wordings, split, columns), F.count("*"))
     surprise = F.log2(max(total, _MIN_BENCHMARK_WORDS) / F.count("*")).alias("bits")
     items = F.count_distinct("wording").alias("items")
     in_item = Window.partitionBy("wording")
-    in_seed = in_item.orderBy("item_position").rowsBetween(0, seed_words - 1)
+    in_order = in_item.orderBy("item_position")
+    in_seed = in_order.rowsBetween(0, seed_words - 1)
+    in_stretch = Window.partitionBy("wording", "stretch")
     rarest_first = in_item.orderBy("items", F.desc("bits"), "item_position")
-    is_rare = (F.col("bits") >= _RARE_SEED_BITS) & (F.col("items") <= _MAX_ITEMS_PER_RARE_SEED)
+    is_rare = F.col("bits") >= _RARE_SEED_BITS
+    is_distinctive = is_rare & (F.col("items") <= _MAX_ITEMS_PER_DISTINCTIVE_SEED)
+    is_needed = F.col("stretch_seeds") >= F.col("leak_seeds")
     rated = salted_join(words, words.groupBy("word").agg(surprise), "word", "wording")
     return (
         salted_join(rated, words.groupBy("seed").agg(items), "seed", "wording", "left")
         .withColumn("bits", F.sum("bits").over(in_seed))
         .where(F.col("seed").isNotNull())
         .withColumn("rank", F.row_number().over(rarest_first))
-        .where(is_rare | (F.col("rank") <= _MIN_SEEDS_PER_ITEM))
+        .withColumn("stretch", F.count_if(is_distinctive).over(in_order))
+        .withColumn("stretch_seeds", F.count_if(~is_distinctive).over(in_stretch))
+        .where(is_rare | is_needed | (F.col("rank") <= _MIN_SEEDS_PER_ITEM))
         .select("seed", "wording", "item_position")
     )
 
@@ -125,41 +163,25 @@ def _possible_hits(documents: pa.RecordBatch, seed_words: int, shared: Broadcast
     )
 
 
-def _best_alignment(item: np.ndarray, text: np.ndarray, origins: list[int]) -> tuple[int, int, int]:
+def _best_alignment(
+    item: np.ndarray, text: np.ndarray, origins: list[int], needed_words: int
+) -> tuple[int, int, int]:
     """Align an item around each place where a seed says it would begin.
 
     No alignment that scores above zero spans more than three times the item, which sets the
-    margins.
+    margins. A place with fewer than ``needed_words`` of the item's words cannot be a leak, and is
+    not aligned.
     """
     origins = np.sort(origins)
     lows, highs = np.maximum(origins - 2 * len(item), 0), origins + 3 * len(item)
     opens = np.append(True, lows[1:] > highs[:-1])
     found = []
     for low, high in zip(lows[opens], highs[np.roll(opens, -1)]):
-        score, start, end = align(item, text[low:high])
-        found.append((score, low + start, low + end))
-    return max(found, key=lambda alignment: alignment[0])
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """When an alignment counts as a leak.
-
-    It must reach the ``similarity`` share of a perfect copy's score, but never less than the score
-    of ``min_words`` matching words and never more than that of ``enough_words``. An item of fewer
-    than ``min_words`` words must appear whole.
-    """
-
-    similarity: float = 0.4
-    min_words: int = 8
-    enough_words: int = 20
-
-    def needed_score(self, item_words: int) -> int:
-        """The lowest score that is a leak of an item of this length."""
-        words = min(
-            max(self.similarity * item_words, self.min_words), self.enough_words, item_words
-        )
-        return math.ceil(MATCH * words)
+        present = set(text[low:high].tolist())
+        if sum(word in present for word in item.tolist()) >= needed_words:
+            score, start, end = align(item, text[low:high])
+            found.append((score, low + start, low + end))
+    return max(found, key=lambda alignment: alignment[0], default=(0, 0, 0))
 
 
 def _leaks(suspects: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
@@ -170,7 +192,8 @@ def _leaks(suspects: pa.RecordBatch, rule: LeakRule) -> pa.RecordBatch:
         text = words.hashes[first : words.offsets[row + 1]]
         items = split_plain_words(candidates.values.field("text"))
         for candidate, item in zip(candidates.as_py(), np.split(items.hashes, items.offsets[1:])):
-            score, start, end = _best_alignment(item, text, candidate["origins"])
+            needed_words = rule.needed_words(len(item))
+            score, start, end = _best_alignment(item, text, candidate["origins"], needed_words)
             if score >= rule.needed_score(len(item)):
                 span = words.starts[first + start] - origin, words.ends[first + end - 1] - origin
                 doc_id = suspects["doc_id"][row].as_py()
@@ -196,7 +219,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
     items = items.withColumn("wording", F.md5("text"))
     seeds, count = materialize_measuring(
-        _rare_seeds(items.select("wording", "text").distinct(), seed_words), F.count("*")
+        _item_seeds(items.select("wording", "text").distinct(), seed_words, rule), F.count("*")
     )
 
     shared = spark.sparkContext.broadcast(_seed_filter(seeds, count))

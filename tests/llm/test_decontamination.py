@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -55,6 +56,34 @@ def test_leaks_are_those_of_aligning_every_document_with_every_item(spark):
     assert {doc_id for doc_id, _, _ in expected} == set(range(10, len(texts)))
 
 
+@pytest.mark.parametrize("questions", [9, 80])
+def test_a_passage_with_many_questions_is_found_for_each_of_them(spark, questions):
+    random = Random(2)
+    passage = prose(random, 50)
+    items = [passage + prose(random, 10) for _ in range(questions)]
+    copies = [passage, edited(random, passage, 8), items[3]]
+    copies += [passage[start : start + 20] for start in range(31)]
+    texts = [prose(random, 5) + copy + prose(random, 5) for copy in [*copies, passage[:19]]]
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := smith_waterman(item, text)) >= LeakRule().needed_score(len(item))
+    ]
+    documents, tests = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = find_leaks(corpus(spark, documents), benchmark(spark, tests))
+    assert len(expected) == len(copies) * questions
+    assert rows(found, "doc_id", "item_id", "score") == expected
+
+
+def test_a_stretch_of_common_words_is_found_in_an_item_that_also_has_rare_ones(spark):
+    random = Random(3)
+    items = [prose(random, 30, vocabulary=8) + prose(random, 30) for _ in range(30)]
+    documents = corpus(spark, [(1, " ".join(items[0][:20]))])
+    found = find_leaks(documents, benchmark(spark, list(enumerate(map(" ".join, items)))))
+    assert (1, 0, 20 * MATCH) in rows(found, "doc_id", "item_id", "score")
+
+
 def test_odd_rows_and_a_disguised_copy_at_the_end_of_a_long_text(spark):
     item = "Où est la gare, and when does the night train leave?"
     copy = "OÙ EST LA GARE — and “when” does the\nnight train leave"
