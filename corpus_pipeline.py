@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the corpus to the largest one with the target weights. No document is repeated."""
+    """Thin the domains that exceed their target weights. No document is repeated."""
     classifier = fit_domains(docs, domain_labels(spark, sf_dir))
     posteriors = classifier.posteriors(docs)
     return resample(docs, fit_mixture(posteriors, classifier.domains, DOMAIN_WEIGHTS, max_rate=1))

@@ -7,7 +7,7 @@ documents, from which only a few numbers for each domain return, and everything
 operation.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,6 @@ from emberlake.scratch import materialize
 _STEP_SIZES = (1.0, 1.7, 4.0, 12.0, 50.0, 300.0)
 _STEPS_PER_TABLE = 8
 _LEAST_PROGRESS = 1e-3
-# A domain's last tokens lie thinly in the documents of all others, so they cannot be had alone.
-_REACHABLE_SHARE = 0.99
 
 
 @dataclass(frozen=True)
@@ -45,10 +43,15 @@ def _domain_totals(table: DataFrame, rates: Sequence[Column], domains: int) -> l
     return [found.get(number, [0.0] * domains) for number in range(len(rates))]
 
 
+def _is_met(totals: Sequence[float], targets: Sequence[float], tolerance: float) -> bool:
+    return all(abs(got - want) <= tolerance * sum(targets) for got, want in zip(totals, targets))
+
+
 def _descend(
     table: DataFrame,
     available: Sequence[float],
-    targets: Sequence[float],
+    targets_for: Callable[[Sequence[float]], list[float]],
+    min_rate: Column,
     max_rate: float,
     tolerance: float,
     max_steps: int,
@@ -60,22 +63,24 @@ def _descend(
     """
 
     def errors(totals: Sequence[float]) -> list[float]:
+        targets = targets_for(totals)
         return [(got - want) / max(has, 1.0) for got, want, has in zip(totals, targets, available)]
 
     def loss(totals: Sequence[float]) -> float:
         return sum(error * error * max(has, 1.0) for error, has in zip(errors(totals), available))
 
-    (totals,) = _domain_totals(table, [F.col("rate")], len(targets))
+    table = table.withColumn("rate", F.greatest("rate", min_rate))
+    (totals,) = _domain_totals(table, [F.col("rate")], len(available))
     for step in range(1, max_steps + 1):
-        if all(abs(got - want) <= tolerance * sum(targets) for got, want in zip(totals, targets)):
+        if _is_met(totals, targets_for(totals), tolerance):
             break
         # Sums vary in their last digits with the order of the rows, which must not reach the rates.
         gradient = sum(F.col("posterior")[n] * round(e, 9) for n, e in enumerate(errors(totals)))
         choices = [
-            F.least(F.greatest(F.col("rate") - size * gradient, F.lit(0.0)), F.lit(max_rate))
+            F.least(F.greatest(F.col("rate") - size * gradient, min_rate), F.lit(max_rate))
             for size in _STEP_SIZES
         ]
-        outcomes = _domain_totals(table, choices, len(targets))
+        outcomes = _domain_totals(table, choices, len(available))
         gains = [round(1 - loss(outcome) / loss(totals), 9) for outcome in outcomes]
         if max(gains) < _LEAST_PROGRESS:
             break
@@ -103,6 +108,10 @@ def fit_mixture(
     target, or comes no closer because the targets cannot be met; compare ``expected`` with
     ``targets`` to tell.
 
+    A domain that limits the total keeps at ``max_rate`` every document that belongs mostly to it or
+    is richer in it than the mixture, unless the weights cannot be met that way. The total follows
+    from those and from its tokens in what is kept of the other documents.
+
     A domain without a weight has the target 0. The weight of a domain without tokens goes to the
     others in proportion. If there are no domains or no tokens at all, nothing can be steered and
     every rate is 1. Documents with equal posteriors get equal rates, whatever their length. Rows
@@ -114,15 +123,28 @@ def fit_mixture(
     (available,) = _domain_totals(table, [F.lit(1.0)], len(domains))
     shares = [weights.get(name, 0.0) * (has >= 1) for name, has in zip(domains, available)]
     shares = [share / (sum(shares) or 1.0) for share in shares]
+    limiting = None
     if total_tokens is None:
-        reach = _REACHABLE_SHARE * max_rate
-        limits = [reach * has / share for has, share in zip(available, shares) if share]
+        limits = {max_rate * available[n] / share: n for n, share in enumerate(shares) if share}
         total_tokens = min([sum(available), *limits])
+        limiting = limits.get(total_tokens)
     targets = [share * total_tokens for share in shares]
 
     even_rate = round(min(sum(targets) / sum(available) if any(available) else 1, max_rate), 9)
     table = table.withColumn("rate", F.lit(float(even_rate)))
-    table, totals = _descend(table, available, targets, float(max_rate), tolerance, max_steps)
+    bounds = float(max_rate), tolerance, max_steps
+    if limiting is not None:
+
+        def balanced(totals: Sequence[float]) -> list[float]:
+            return [share * totals[limiting] / shares[limiting] for share in shares]
+
+        enough = F.least(F.array_max("posterior"), F.lit(shares[limiting]))
+        min_rate = F.when(F.col("posterior")[limiting] >= enough, float(max_rate)).otherwise(0.0)
+        held, totals = _descend(table, available, balanced, min_rate, *bounds)
+        if any(totals) and _is_met(totals, balanced(totals), tolerance):
+            return Mixture(held, dict(zip(domains, balanced(totals))), dict(zip(domains, totals)))
+
+    table, totals = _descend(table, available, lambda _: targets, F.lit(0.0), *bounds)
     return Mixture(table, dict(zip(domains, targets)), dict(zip(domains, totals)))
 
 

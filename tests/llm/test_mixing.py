@@ -62,13 +62,31 @@ def test_targets_beyond_reach_and_odd_rows(spark):
     odd = [(1, 100, [1.0, 0.0, 0.0]), (2, 10, [0.0, 1.0, 0.0]), (3, None, None), (None, 5, None)]
     documents, weights = memberships(spark, odd), {"code": 1, "law": 1, "math": 1, "unknown": 1}
     largest = fit_mixture(documents, DOMAINS, weights, max_rate=1)
-    assert largest.expected == pytest.approx({"code": 9.9, "law": 9.9, "math": 0})
+    assert largest.expected == pytest.approx({"code": 10, "law": 10, "math": 0})
     nearest = fit_mixture(documents, DOMAINS, weights, total_tokens=100, max_rate=1)
     assert rows(nearest.rates, "doc_id", "rate") == [(1, pytest.approx(0.5)), (2, 1.0)]
     with pytest.raises(ValueError):
         fit_mixture(documents, DOMAINS, {"code": -1})
 
 
+def test_the_limiting_domain_keeps_all_its_own_documents(spark):
+    random = np.random.default_rng(3)
+    homes = np.repeat([0, 1, 2], [300, 70, 30])
+    posteriors = [random.dirichlet(0.05 + 10 * np.eye(3)[home]).tolist() for home in homes]
+    documents = memberships(spark, [(n, 100, posterior) for n, posterior in enumerate(posteriors)])
+    mixture = fit_mixture(documents, DOMAINS, {"code": 92, "law": 6, "math": 2}, max_rate=1)
+    assert {rate for _, rate in rows(mixture.rates, "doc_id", "rate")[:300]} == {1.0}
+    tokens = np.array(list(mixture.expected.values()))
+    assert tokens / tokens.sum() == pytest.approx([0.92, 0.06, 0.02], abs=1e-4)
+
+
+def test_own_documents_are_thinned_where_the_weights_demand_it(spark):
+    given = [(1, 100, [1.0, 0.0, 0.0]), (2, 100, [0.51, 0.0, 0.49]), (3, 900, [0.0, 1.0, 0.0])]
+    mixture = fit_mixture(memberships(spark, given), DOMAINS, {"code": 1, "law": 1}, max_rate=1)
+    rates = dict(rows(mixture.rates, "doc_id", "rate"))
+    assert rates[2] < rates[1] == 1
+
+
 def test_without_labels_every_document_stays(spark):
     documents = corpus(spark, [(1, "some words"), (2, None)])
     classifier = fit_domains(documents, table(spark, [], "doc_id long, domain string"))
