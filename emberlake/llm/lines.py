@@ -1,14 +1,14 @@
 """Removing repeated runs of lines, found through content-defined chunks.
 
-A rolling hash runs over the hashes of the lines, and a chunk ends wherever it is lower than at the
-line breaks around it. Boundaries thus depend only on the lines nearby: a shared passage is cut
-alike in every document, wherever it starts, apart from the chunks at its two ends.
+A rolling hash runs over the hashes of the non-blank lines, and a chunk ends wherever it is lower
+than at the breaks around it. Boundaries thus depend only on the lines nearby: a shared passage is
+cut alike in every document, wherever it starts, apart from the chunks at its two ends.
 
 Chunks are first counted by hash. Only those whose hash repeats are shuffled in full and compared
 byte for byte, so a collision never removes anything.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +23,32 @@ from emberlake.llm.texts import Units, cut_out, split_lines
 _RESULT = "doc_id long, text string, n_lines long, n_removed_lines long, n_removed_chunks long"
 
 
+def _has_content(lines: Units) -> np.ndarray:
+    return np.maximum.reduceat(lines.data, lines.starts) > 0x20
+
+
 def chunk_offsets(lines: Units, min_lines: int) -> np.ndarray:
     """The first line of every chunk, and then the end of the last chunk.
 
-    Only a text of fewer than ``min_lines`` lines gives a shorter chunk. On average a chunk has
-    ``2 * min_lines - 1`` lines.
+    Blank lines do not count: they go with the line before, or at the start of a text with the one
+    after. Only a text of fewer than ``min_lines`` lines gives a shorter chunk. On average a chunk
+    has ``2 * min_lines - 1`` lines.
     """
-    before_breaks = lines.windows(2)
-    rolled = np.zeros(len(lines.hashes), np.uint64)
-    rolled[before_breaks + 1] = lines.window_hashes(before_breaks, 2)
-    is_lowest = np.ones(len(rolled), bool)
+    places = np.flatnonzero(_has_content(lines))
+    filled = replace(
+        lines,
+        starts=lines.starts[places],
+        ends=lines.ends[places],
+        offsets=np.searchsorted(places, lines.offsets),
+        hashes=lines.hashes[places],
+    )
+    before_breaks = filled.windows(2)
+    rolled, is_lowest = np.zeros(len(places), np.uint64), np.zeros(len(places), bool)
+    rolled[before_breaks + 1] = filled.window_hashes(before_breaks, 2)
+    is_lowest[before_breaks + 1] = True
     for distance in range(1, min_lines):
         is_lowest &= (rolled < np.roll(rolled, distance)) & (rolled < np.roll(rolled, -distance))
-    return np.union1d(np.flatnonzero(is_lowest), lines.offsets)
+    return np.union1d(places[is_lowest], lines.offsets)
 
 
 @dataclass(frozen=True)
@@ -48,8 +61,7 @@ class _ChunkSearch:
     def _chunks(self, lines: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first line, end and hash of each chunk that has two or more lines with content."""
         offsets = chunk_offsets(lines, self.min_lines)
-        has_content = np.maximum.reduceat(lines.data, lines.starts) > 0x20
-        is_multiline = run_sums(has_content, offsets) > 1
+        is_multiline = run_sums(_has_content(lines), offsets) > 1
         firsts, ends = offsets[:-1][is_multiline], offsets[1:][is_multiline]
         return firsts, ends, lines.window_hashes(firsts, ends - firsts) & self.hash_mask
 

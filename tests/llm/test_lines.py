@@ -55,6 +55,21 @@ def test_only_later_chunks_with_equal_bytes_go(spark, monkeypatch, hashes_collid
     assert sum(row[3] for row in found[:60]) > 0.6 * 60 * len(footer)
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n \r\n\t\n"])
+def test_a_copy_goes_whole_although_blank_lines_part_its_paragraphs(spark, gap):
+    text = gap + gap.join(prose(Random(3), 200)) + gap
+    found = remove_repeated_chunks(corpus(spark, [(1, text), (2, gap), (3, text), (4, gap)]))
+    assert rows(found, "doc_id", "text") == [(1, text), (2, gap), (3, ""), (4, gap)]
+
+
+def test_blank_lines_move_no_boundary():
+    random = Random(4)
+    lines = prose(random, 300)
+    spaced = [part for line in lines for part in [line, *[""] * random.randrange(3)]]
+    assert [tuple(filter(None, chunk)) for chunk in chunks(["", *spaced])] == chunks(lines)
+    assert chunks(["", " ", ""]) == [("", " ", "")]
+
+
 def test_odd_rows(spark):
     texts = [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (3, None), (4, ""), (5, "a"), (6, "a")]
     assert rows(remove_repeated_chunks(corpus(spark, [*texts, (None, "a\nb")]))) == [
