@@ -1,5 +1,7 @@
 """Ready-made queries: each corpus operator over the whole tables of a folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +100,12 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes.
+
+    A known shape spans its whole match, so an assignment starts at its keyword.
+    """
     documents = read_table(spark, sf_dir, "documents")
+    patterns = [replace(rule, whole_match=True) for rule in PATTERNS]
     kinds = [rule.kind for rule in (*PATTERNS, *CHARACTER_CLASSES)]
     span = F.struct(
         "start",
@@ -112,7 +118,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = {f"n_{rule.kind}": F.count_if(F.col("kind") == rule.kind) for rule in PATTERNS}
     found = (
-        find_secrets(documents)
+        find_secrets(documents, patterns)
         .groupBy("doc_id")
         .agg(
             *[count.alias(name) for name, count in counts.items()],

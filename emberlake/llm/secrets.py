@@ -19,12 +19,16 @@ from emberlake.llm.frames import identified_texts
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A known shape. The secret is the regex's ``group``, with which the match must end."""
+    """A known shape. The secret is the regex's ``group``, with which the match must end.
+
+    It must have ``min_length`` characters. Its span is reported, or that of the ``whole_match``.
+    """
 
     kind: str
     regex: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -187,8 +191,8 @@ def find_secrets(
 
     def measure(rule: SecretPattern | CharacterClass) -> Column:
         if isinstance(rule, SecretPattern):
-            length = F.length(F.regexp_extract("match", rule.regex, rule.group))
-            value, least = length, rule.min_length
+            value = F.length(F.regexp_extract("match", rule.regex, rule.group))
+            length, least = F.length("match") if rule.whole_match else value, rule.min_length
         else:
             length = F.length("match")
             value, least = F.when(~is_allowed, peak_entropy(F.col("match"), rule)), rule.bits

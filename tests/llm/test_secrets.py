@@ -79,9 +79,18 @@ def test_report_lists_spans_in_order_and_has_a_row_for_odd_documents(spark, tmp_
     leaky = f"token=AKIA{'B' * 16} passwd=short {RANDOM_KEY}"
     texts = [(1, leaky), (1, leaky), (2, None), (3, ""), (None, leaky)]
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    base, nothing = "assign:6:26,access:6:26", sha256(b"").hexdigest()
+    base, nothing = "assign:0:26,access:6:26", sha256(b"").hexdigest()
     assert rows(secret_scan(spark, str(tmp_path))) == [
         *[(1, 1, 1, 0, sha256(base.encode()).hexdigest(), f"{base},entropy_alnum:40:72")] * 2,
         (2, 0, 0, 0, nothing, ""),
         (3, 0, 0, 0, nothing, ""),
     ]
+
+
+def test_report_spans_an_assignment_from_its_keyword_and_measures_only_its_value(spark, tmp_path):
+    text = f"😀 API_KEY = '{'0a' * 12}' password: 12345 secret=123456"
+    corpus(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:37,hex:13:37,assign:55:68"
+    assert rows(secret_scan(spark, str(tmp_path))) == [
+        (1, 2, 0, 1, sha256(base.encode()).hexdigest(), base)
+    ]
