@@ -4,28 +4,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.rows import fingerprint
-from emberlake.operators.joins import join_counted, tiled_join
+from emberlake.operators.joins import as_lookup, join_common_in_place, join_counted
 from emberlake.scratch import materialize
 
 SMOOTHING = 0.1
 _TILE_ROWS = 10_000
 
+# A block of labels is scored side by side in one row, each in the column of its slot.
+_SLOTS = range(8)
+
 
 def _exact(weight: Column) -> Column:
     """In whole billionths, whose sum does not depend on the order of the rows."""
     return F.round(weight * 1e9).cast("long")
 
 
+def _by_slot(value: Column, name: str) -> list[Column]:
+    return [F.max(F.when(F.col("slot") == n, value)).alias(f"{name}_{n}") for n in _SLOTS]
+
+
 def _weights(counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each ``term`` and ``label`` seen together: the three parts of the label's score."""
+    """What a ``term`` adds to the score of each label of a ``block`` that it was seen with."""
+    return (
+        join_counted(counts, labels, ["label"], "terms", "inner", "term")
+        .groupBy("term", "block")
+        .agg(*_by_slot(_exact(F.log1p(F.col("count") / SMOOTHING)), "weight"))
+    )
+
+
+def _baselines(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels of each ``block``, with the parts of their scores that no single term decides."""
     vocabulary = counts.select("term").distinct().count()
-    return join_counted(counts, labels, ["label"], "terms", "inner", "term").select(
-        "term",
+    baseline = F.struct(
         "label",
         _exact(F.log("examples")).alias("prior"),
         _exact(-F.log(F.col("terms") / SMOOTHING + vocabulary)).alias("for_each_term"),
-        _exact(F.log1p(F.col("count") / SMOOTHING)).alias("for_this_term"),
     )
+    return labels.groupBy("block").agg(*_by_slot(baseline, "baseline"))
+
+
+def _candidate(slot: int) -> Column:
+    """A slot's label behind its negated score, or null if it was seen with none of the terms."""
+    baseline, weight = F.col(f"baseline_{slot}"), F.col(f"weight_{slot}")
+    score = baseline["prior"] + F.col("length") * baseline["for_each_term"] + weight
+    ranked = F.struct((-score).alias("cost"), baseline["label"].alias("label"))
+    return F.when(weight.isNotNull(), ranked)
 
 
 def predict_labels(examples: DataFrame, row_id: str) -> DataFrame:
@@ -37,24 +60,29 @@ def predict_labels(examples: DataFrame, row_id: str) -> DataFrame:
     training = examples.where(F.isnotnull("label"))
     terms = F.explode("terms").alias("term")
     counts = materialize(training.select("label", terms).groupBy("term", "label").count())
-    labels = training.groupBy("label").agg(
-        F.count("*").alias("examples"), F.sum(F.size("terms")).alias("terms")
+    labels = materialize(
+        training.groupBy("label")
+        .agg(F.count("*").alias("examples"), F.sum(F.size("terms")).alias("terms"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
+    slot = F.col("number") % len(_SLOTS)
+    labels = labels.withColumns({"block": F.col("number") - slot, "slot": slot})
     commonest = labels.agg(F.min(F.struct(-F.col("examples"), "label"))["label"]).first()[0]
 
-    examples = examples.withColumn("kind", fingerprint(["terms"]))
-    kinds = materialize(examples.groupBy("kind", "terms").agg(F.count("*").alias("rows")))
-    postings = kinds.select("kind", "rows", F.size("terms").alias("length"), terms)
-    baseline = F.max(F.col("prior") + F.col("length") * F.col("for_each_term"))
+    kind = fingerprint(["terms"]).alias("kind")
+    kinds = materialize(examples.groupBy("terms").agg(F.count("*").alias("rows")))
+    described = kinds.select("*", kind, F.size("terms").alias("length"))
+    postings = described.select("kind", "rows", "length", terms)
     predictions = (
-        tiled_join(postings, _weights(counts, labels), ["term"], "kind", _TILE_ROWS)
-        .groupBy("kind", "rows", "label")
-        .agg((baseline + F.sum("for_this_term")).alias("score"))
+        join_common_in_place(postings, _weights(counts, labels), "term", "kind", _TILE_ROWS)
+        .groupBy("kind", "rows", "length", "block")
+        .agg(*[F.sum(f"weight_{n}").alias(f"weight_{n}") for n in _SLOTS])
+        .join(as_lookup(_baselines(counts, labels)), "block")
         .groupBy("kind", "rows")
-        .agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("prediction"))
+        .agg(F.min(F.least(*map(_candidate, _SLOTS)))["label"].alias("prediction"))
     )
     return (
-        join_counted(examples, predictions, ["kind"], "rows", "left", row_id)
+        join_counted(examples.select("*", kind), predictions, ["kind"], "rows", "left", row_id)
         .withColumn("prediction", F.coalesce("prediction", F.lit(commonest)))
         .drop("kind", "rows")
     )

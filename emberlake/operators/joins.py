@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.partitions import is_small, spread
-from emberlake.scratch import materialize_measuring
+from emberlake.scratch import materialize, materialize_measuring
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
@@ -122,3 +122,26 @@ def tiled_join(
     """
     salted, copied = into_tiles(left, right, keys, left_id, tile_rows)
     return spread(salted, *keys, TILE).join(copied, [*keys, TILE]).drop(TILE)
+
+
+def join_common_in_place(
+    rows: DataFrame, table: DataFrame, key: str, row_id: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Inner join for ``rows`` of which most have one of a few keys, as the words of texts do.
+
+    The part of ``table`` for the commonest keys is broadcast, as far as it fits. Only the rows of
+    the other keys are shuffled, in a :func:`tiled_join`.
+    """
+    room = MAX_BROADCAST_BYTES // 2
+    table, size_bytes = _measured(table)
+    if size_bytes <= room:
+        return rows.join(F.broadcast(table), key)
+    levels = rows.groupBy(key).agg(F.floor(F.log2(F.count("*"))).alias("_level"))
+    used = materialize(table.join(levels, key))
+    sizes = used.groupBy("_level").agg(F.sum(hashed_bytes(table.columns))).collect()
+    fitting = [low for low, _ in sizes if sum(size for at, size in sizes if at >= low) <= room]
+    is_common = F.col("_level").isin(fitting)
+    common, rare = (used.where(part).drop("_level") for part in (is_common, ~is_common))
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    shuffled = tiled_join(others, rare, [key], row_id, tile_rows)
+    return rows.join(F.broadcast(common), key).unionByName(shuffled)
