@@ -13,6 +13,9 @@ HOT_KEY_ROWS = 100_000
 TILE = "_tile"
 TILE_ROWS = 256
 _HASH_ENTRY_BYTES = 96
+_FILTER_WORD_BYTES = 128
+_KEYS_PER_FILTER_WORD = 4
+_TYPES_HASHED_AS_COMPARED = {"string", "binary", "int", "bigint", "date", "timestamp"}
 
 
 def hashed_bytes(columns: Sequence[str]) -> Column:
@@ -145,3 +148,33 @@ def join_common_in_place(
     others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
     shuffled = tiled_join(others, rare, [key], row_id, tile_rows)
     return rows.join(F.broadcast(common), key).unionByName(shuffled)
+
+
+def _bloom_filter(listed: DataFrame, words: int) -> tuple[DataFrame, Column]:
+    """A table of at most ``words`` longs, and a join condition that every listed key meets."""
+    digest, bits = F.xxhash64(*listed.columns), F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    word = F.pmod(F.shiftright(digest, 18), F.lit(words))
+    table = materialize(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return F.broadcast(table), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+
+def filter_by_keys(rows: DataFrame, listed: DataFrame, size_bytes: int, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``listed``, which has ``size_bytes``.
+
+    Keys that fit are broadcast. Of more keys a Bloom filter is, and only the rows that it cannot
+    rule out are shuffled for the exact join.
+    """
+    keys = listed.columns
+    words = min(size_bytes // _KEYS_PER_FILTER_WORD, MAX_BROADCAST_BYTES) // _FILTER_WORD_BYTES
+    hash_alike = rows.select(*keys).dtypes == listed.dtypes and all(
+        kind in _TYPES_HASHED_AS_COMPARED for _, kind in listed.dtypes
+    )
+    if size_bytes <= MAX_BROADCAST_BYTES or words < 1 or not hash_alike:
+        return rows.join(broadcast_if_fits(listed, size_bytes), keys, how).select(*rows.columns)
+    bloom, may_be_listed = _bloom_filter(listed, words)
+    suspects = rows.join(bloom, may_be_listed, "left_semi")
+    checked = suspects.join(listed, keys, how).select(*rows.columns)
+    return rows.join(bloom, may_be_listed, how).union(checked) if how == "left_anti" else checked

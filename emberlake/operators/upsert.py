@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.rows import fingerprint, names_where
-from emberlake.operators.joins import as_lookup, broadcast_if_fits, hashed_bytes
+from emberlake.operators.joins import filter_by_keys, hashed_bytes
 from emberlake.scratch import materialize_measuring
 
 
@@ -56,11 +56,11 @@ def untouched_rows(
     """The snapshot rows whose key is not among the incoming ones.
 
     Keys that were measured to fit are broadcast, so that a large snapshot is never shuffled for
-    the sake of a modest batch. Beyond that size both sides are shuffled.
+    the sake of a modest batch. Beyond that size, a filter spares most untouched rows the shuffle.
     """
     incoming_keys = incoming.select(*keys)
     if profile:
-        incoming_keys = broadcast_if_fits(incoming_keys, profile.size_bytes)
+        return filter_by_keys(snapshot, incoming_keys, profile.size_bytes, "left_anti")
     return snapshot.join(incoming_keys, list(keys), "left_anti").select(*snapshot.columns)
 
 
@@ -88,24 +88,31 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
     """
     _require_same_columns(old, new)
     values = [name for name in old.columns if name not in keys]
-    differing = as_lookup(
+    changes = ("inserted", "updated", "deleted")
+    change_type = (
+        F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    )
+    key_bytes = [F.when(F.col("change_type") == change, hashed_bytes(keys)) for change in changes]
+    differing, sizes = materialize_measuring(
         old.select(*keys, fingerprint(values).alias("old"))
         .join(new.select(*keys, fingerprint(values).alias("new")), list(keys), "full")
         .where(~F.equal_null("old", "new"))
-        .select(*keys)
-    )
-    old, new = (side.join(differing, list(keys), "left_semi") for side in (old, new))
-    paired = old.select(*keys, F.struct(*values).alias("old")).join(
-        new.select(*keys, F.struct(*values).alias("new")), list(keys), "full"
-    )
-    change_type = (
-        F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+        .select(*keys, change_type.alias("change_type")),
+        F.array(*map(F.sum, key_bytes)),
     )
+
+    def rows_of(snapshot: DataFrame, name: str, change: str) -> DataFrame:
+        listed = differing.where(F.col("change_type") == change).select(*keys)
+        found = filter_by_keys(snapshot, listed, sizes[changes.index(change)] or 0, "left_semi")
+        row = F.struct(*values).alias(name)
+        return found.select(*keys, F.lit(change).alias("change_type"), row)
+
     changed = names_where({name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in values})
-    return paired.select(
-        *keys,
-        change_type.alias("change_type"),
-        F.when(change_type == "updated", changed).alias("changed_columns"),
-        "old",
-        "new",
+    # Inserts and deletions stay out of the join, so only the columns that are read of them move.
+    return (
+        rows_of(old, "old", "updated")
+        .join(rows_of(new, "new", "updated").drop("change_type"), list(keys))
+        .select(*keys, "change_type", changed.alias("changed_columns"), "old", "new")
+        .unionByName(rows_of(new, "new", "inserted"), allowMissingColumns=True)
+        .unionByName(rows_of(old, "old", "deleted"), allowMissingColumns=True)
     )

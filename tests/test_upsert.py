@@ -3,10 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberlake.operators import joins
 from emberlake.operators.upsert import MergeError, aligned_union, diff_snapshots, upsert
-from tests.support import executed_plan, rows, table
+from emberlake.scratch import materialize
+from tests.support import executed_plan, rows, shuffled_bytes, table
 
 COLUMNS = "key long, name string"
 
@@ -56,3 +58,24 @@ def test_diff_names_what_changed(spark):
         (3, "deleted", None),
         (4, "inserted", None),
     ]
+
+
+def test_unchanged_rows_stay_in_place_when_the_keys_do_not_fit(spark, large_inputs, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    digests = [F.sha2(F.format_string(f"{n} %d", "id"), 512) for n in range(8)]
+    wide = spark.range(5_100).select(F.col("id").alias("key"), F.concat(*digests).alias("name"))
+    old = materialize(wide.where("key < 5000"))
+    incoming = materialize(wide.where("key >= 4900").withColumn("name", F.upper("name")))
+    merged = upsert(old, incoming, ["key"])
+    changes = diff_snapshots(old, materialize(merged), ["key"])
+    assert rows(changes, "key", "change_type") == [
+        (key, "updated" if key < 5_000 else "inserted") for key in range(4_900, 5_100)
+    ]
+    assert merged.count() == 5_100
+    assert max(shuffled_bytes(merged), shuffled_bytes(changes)) < 5_000 * 1_024 / 5
+
+
+def test_keys_of_another_type_still_replace_rows_when_they_do_not_fit(spark, snapshot, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    incoming = table(spark, [(key, "new") for key in range(2, 20)], "key int, name string")
+    assert rows(upsert(snapshot, incoming, ["key"])) == [(1, "kept"), *rows(incoming)]
