@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from emberlake.functions.times import micros
 from emberlake.incidents import KEY
 from emberlake.operators.sessions import with_sessions
-from emberlake.operators.similarity import earliest_similar, prefix_length, with_shared_words
+from emberlake.operators.similarity import (
+    earliest_similar,
+    prefix_length,
+    with_possible_partner,
+    with_shared_words,
+)
 from emberlake.scratch import materialize
 
 _PLACE = ("service", "region")
@@ -17,7 +22,17 @@ _PLACE = ("service", "region")
 
 def _comparable_reports(silver: DataFrame, within: timedelta, threshold: Fraction) -> DataFrame:
     """Reports that have company in time and share enough words with it."""
-    reports = silver.select(KEY, *_PLACE, "created_at", "description")
+    reports = materialize(
+        with_possible_partner(
+            silver.select(KEY, *_PLACE, "created_at", "description"),
+            _PLACE,
+            text="description",
+            identity=KEY,
+            time=F.unix_micros("created_at"),
+            reach=micros(within),
+            threshold=threshold,
+        )
+    )
     in_bursts = (
         with_sessions(
             reports, _PLACE, time="created_at", gap=within, label="created_at", name="burst"

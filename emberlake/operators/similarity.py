@@ -20,6 +20,7 @@ from emberlake.scratch import materialize, materialize_measuring
 
 _FIRST_TRIES = 4
 _TRIES_GROWTH = 8
+_SCREENED_NEIGHBOURS = 4_096
 
 
 def with_shared_words(texts: DataFrame, keys: Sequence[str], text: str, identity: str) -> DataFrame:
@@ -90,6 +91,58 @@ def _could_reach(left: Column, right: Column, threshold: Fraction) -> Column:
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
+def with_possible_partner(
+    texts: DataFrame,
+    keys: Sequence[str],
+    *,
+    text: str,
+    identity: str,
+    time: Column,
+    reach: int,
+    threshold: Fraction,
+) -> DataFrame:
+    """Drop the texts that surely have no partner with their ``keys`` within ``reach`` in ``time``.
+
+    Only sizes and bitmaps are compared, so no word is shuffled. Time is cut into cells, and the
+    texts of a cell too crowded to compare pair by pair are all kept.
+    """
+    marks = {
+        "_doc": F.monotonically_increasing_id(),
+        "_size": F.size("_tokens").cast("long"),
+        "_bitmap": _bitmap("_tokens"),
+    }
+    worded = use_all_cores(texts, identity).withColumn("_tokens", word_hashes(text, []))
+    marked = materialize(worded.withColumns(marks).drop("_tokens")).where(F.col("_size") > 0)
+
+    def period(shift: int) -> Column:
+        return F.floor((time + shift) / max(2 * reach, 1))
+
+    def outline(side: str) -> Column:
+        size, bitmap = F.col(f"{side}_size"), F.col(f"{side}_bitmap").alias("bitmap")
+        position = F.lit(0).alias("position")
+        return F.struct(size.alias("size"), size.alias("shared"), bitmap, position)
+
+    neighbours = marked.withColumn(
+        "_period", F.explode(F.sequence(period(-reach), period(reach)))
+    ).select(
+        F.xxhash64(*keys, "_period").alias("_cell"),
+        time.alias("_other_time"),
+        *[F.col(name).alias(f"_other{name}") for name in marks],
+    )
+    counts = neighbours.groupBy("_cell").count()
+    crowded = as_lookup(counts.where(F.col("count") > _SCREENED_NEIGHBOURS).select("_cell"))
+    few = neighbours.join(crowded, "_cell", "left_anti").withColumnRenamed("_cell", "_other_cell")
+    could_match = (
+        (F.col("_cell") == F.col("_other_cell"))
+        & (F.col("_doc") != F.col("_other_doc"))
+        & (F.abs(time - F.col("_other_time")) <= reach)
+        & _could_reach(outline(""), outline("_other"), threshold)
+    )
+    placed = marked.withColumn("_cell", F.xxhash64(*keys, period(0)))
+    screened = placed.join(crowded, "_cell", "left_anti").join(few, could_match, "left_semi")
+    return screened.unionByName(placed.join(crowded, "_cell", "left_semi")).select(*texts.columns)
+
+
 def _ranked_holders(prefixes: DataFrame, reach: int) -> DataFrame:
     """Add each holder's ``rank`` in time among its token's, and that of the ``next`` one to try."""
     is_holder = F.col("is_holder")

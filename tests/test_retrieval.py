@@ -127,3 +127,20 @@ def test_draft_quotes_the_fix_with_most_support(spark):
     drafts = dict(rows(draft_resolutions(history, similar_resolved(history)), KEY, "suggestion"))
     assert drafts["INC-4"] == "Likely cause: log growth. What resolved INC-2,INC-3: Added disk."
     assert drafts["INC-5"].startswith("No similar resolved incident")
+
+
+@pytest.mark.parametrize(("neighbours", "indexed"), [(1_000, 2), (50, 102)])
+def test_only_reports_with_a_possible_partner_are_indexed(spark, monkeypatch, neighbours, indexed):
+    counts = []
+
+    def counting(reports, *more):
+        counts.append(reports.count())
+        return similarity.with_shared_words(reports, *more)
+
+    monkeypatch.setattr("emberlake.analytics.repeats.with_shared_words", counting)
+    monkeypatch.setattr(similarity, "_SCREENED_NEIGHBOURS", neighbours)
+    unlike = [incident(n, description=f"disk a{n} b{n} c{n} d{n} e{n}") for n in range(101)]
+    again = incident(500, created_at=at(15), description=unlike[7]["description"])
+    found = repeated_reports(silver(spark, *unlike, again))
+    assert rows(found, KEY, "original_incident_id") == [("INC-500", "INC-7")]
+    assert counts == [indexed]
