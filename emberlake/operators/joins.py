@@ -161,20 +161,32 @@ def _bloom_filter(listed: DataFrame, words: int) -> tuple[DataFrame, Column]:
     return F.broadcast(table), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
 
-def filter_by_keys(rows: DataFrame, listed: DataFrame, size_bytes: int, how: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join on all columns of ``listed``, which has ``size_bytes``.
+def sift_by_keys(
+    rows: DataFrame, listed: DataFrame, size_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key surely is not, without a shuffle.
 
-    Keys that fit are broadcast. Of more keys a Bloom filter is, and only the rows that it cannot
-    rule out are shuffled for the exact join.
+    The key is all columns of ``listed``, and ``size_bytes`` the sum of their :func:`hashed_bytes`.
+    A Bloom filter that fits a broadcast decides. Without one, no row is ruled out.
     """
-    keys = listed.columns
     words = min(size_bytes // _KEYS_PER_FILTER_WORD, MAX_BROADCAST_BYTES) // _FILTER_WORD_BYTES
-    hash_alike = rows.select(*keys).dtypes == listed.dtypes and all(
+    hash_alike = rows.select(*listed.columns).dtypes == listed.dtypes and all(
         kind in _TYPES_HASHED_AS_COMPARED for _, kind in listed.dtypes
     )
-    if size_bytes <= MAX_BROADCAST_BYTES or words < 1 or not hash_alike:
-        return rows.join(broadcast_if_fits(listed, size_bytes), keys, how).select(*rows.columns)
-    bloom, may_be_listed = _bloom_filter(listed, words)
-    suspects = rows.join(bloom, may_be_listed, "left_semi")
-    checked = suspects.join(listed, keys, how).select(*rows.columns)
-    return rows.join(bloom, may_be_listed, how).union(checked) if how == "left_anti" else checked
+    if MAX_BROADCAST_BYTES < _FILTER_WORD_BYTES or not hash_alike:
+        return rows, rows.limit(0)
+    bloom, passes = _bloom_filter(listed, max(words, 1))
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def filter_by_keys(rows: DataFrame, listed: DataFrame, size_bytes: int, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``listed``, which has ``size_bytes``.
+
+    Keys that fit are broadcast. Otherwise only the rows that :func:`sift_by_keys` cannot rule out
+    are shuffled for the exact join.
+    """
+    if size_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(listed), listed.columns, how).select(*rows.columns)
+    suspects, cleared = sift_by_keys(rows, listed, size_bytes)
+    checked = suspects.join(listed, listed.columns, how).select(*rows.columns)
+    return cleared.union(checked) if how == "left_anti" else checked

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.incidents import INCIDENT_CSV, KEY, STANDARD_RULES
-from emberlake.operators.joins import as_lookup
+from emberlake.operators.duplicates import repeated_keys
+from emberlake.operators.joins import as_lookup, sift_by_keys
 from emberlake.operators.ranking import first_per_group
 from emberlake.operators.rules import ISSUES, RuleSet, tagged_schema
-from emberlake.operators.upsert import store_distinct, untouched_rows, upsert
+from emberlake.operators.upsert import profile_keys, store_distinct, untouched_rows, upsert
 from emberlake.plans.bronze import LoadReport
 from emberlake.plans.validation import Validation, validated
 from emberlake.session import concurrently
@@ -53,6 +54,13 @@ def _latest(states: DataFrame) -> DataFrame:
     return first_per_group(states, [KEY], [F.desc("batch_no")])
 
 
+def _latest_of_backlog(states: DataFrame) -> DataFrame:
+    """:func:`_latest`, shuffling little more than the incidents that have several states."""
+    repeated, profile = store_distinct(repeated_keys(states, [KEY]).select(KEY), [KEY])
+    contested, single = sift_by_keys(states, repeated, profile.size_bytes)
+    return single.unionByName(_latest(contested))
+
+
 class BatchIngest:
     """Applies batches to one Bronze table, in the order in which they are offered.
 
@@ -117,7 +125,7 @@ class BatchIngest:
         read = partial(applied_only, rows, due)
         with self._attempt(run, batch_ids, read, within=["delivery_id"]) as batches:
             snapshot = self._rows_of(base)
-            latest = _latest(applied_rows(batches.valid, due)).select(*snapshot.columns)
+            latest = _latest_of_backlog(applied_rows(batches.valid, due)).select(*snapshot.columns)
             version, *_ = concurrently(
                 self.spark,
                 lambda: self.bronze.stage(upsert(snapshot, latest, [KEY], batches.valid_keys)),
@@ -137,7 +145,8 @@ class BatchIngest:
             return None
         with self._logged(Run(REAPPLY_JOB)) as run:
             snapshot, states = self._rows_of(base), self._accepted_states(lost)
-            latest, keys = store_distinct(_latest(states).select(*snapshot.columns), [KEY])
+            latest = _latest_of_backlog(states).select(*snapshot.columns)
+            keys = profile_keys(latest, [KEY])
             version, valid, run.rejected_records = concurrently(
                 self.spark,
                 lambda: self.bronze.stage(upsert(snapshot, latest, [KEY], keys)),
