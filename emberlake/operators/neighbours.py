@@ -1,11 +1,14 @@
 """The most similar texts to each of many questions, found exactly at every size.
 
-Words that only one side uses are dropped first, which makes texts that differ in a trace id or the
-like equal. Equal word sets are then searched once. A crowded key is cut into tiles of bounded size,
-and each tile returns only its best few for each question, so no pairs are ever shuffled.
+Equal word sets are searched once, and travel as one row each. A crowded key is cut into tiles of
+bounded size, and each tile returns only its best few for each question, so no pairs are ever
+shuffled. Within a tile, the words in common are counted for all texts at once, on sets of bits
+(Rinfret et al., "Bit-sliced index arithmetic", 2001).
 """
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -14,68 +17,140 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.rows import fingerprint
-from emberlake.functions.text import word_hashes
-from emberlake.operators.joins import as_lookup, join_counted, join_groups, tiled_join
+from emberlake.functions.text import distinct_words
+from emberlake.operators.joins import as_lookup, join_groups, tiled_join
 from emberlake.operators.partitions import spread, use_all_cores
 from emberlake.operators.ranking import top_k
 from emberlake.scratch import materialize
 
 TILE_TEXTS = 200_000
 _TEXTS_PER_QUESTION = 20
-_FIRST_PROBE_POSTINGS = 1_024
-_PROBE_GROWTH = 16
+_FIRST_PROBE_POSTINGS = 8
+_COLLAPSED_FROM = 500
+_CACHED_WORDS = 2_048
+_REUSED_WORDS = 32
 
 
 def _tile_search(count: int, first_probe: int) -> Callable[[pa.Table], pa.Table]:
-    """The search of one tile. As a closure it runs on executors that lack this package."""
-
-    def best_of(similarity: np.ndarray) -> np.ndarray:
-        floor = np.partition(similarity, -count)[-count] if len(similarity) > count else 0
-        close = np.flatnonzero((similarity >= floor) & (similarity > 0))
-        return close[np.argsort(-similarity[close], kind="stable")[:count]]
-
-    def answer(size: int, postings: list[np.ndarray], sizes: np.ndarray) -> tuple:
-        """Score the holders of ever commoner words, until no text beyond them can do as well."""
-        postings.sort(key=len)
-        costs, budget = np.cumsum([len(holders) for holders in postings]), first_probe
-        while budget * _PROBE_GROWTH < costs[-1]:
-            probed = np.searchsorted(costs, budget, side="right")
-            budget *= _PROBE_GROWTH
-            if not probed:
+    """The search of one tile. As a closure it runs on executors that lack this package.
+
+    A set of texts is an integer with a bit for each, the shortest text with the smallest id on top.
+    A count for every text is a list of such sets, one for each of its binary ``digits``.
+    """
+
+    def raised(digits: list[int], texts: int) -> list[int]:
+        """The counts after adding one to those of ``texts``."""
+        sums = []
+        for digit in digits:
+            sums.append(digit ^ texts if texts else digit)
+            texts &= digit
+        return [*sums, texts] if texts else sums
+
+    def contenders(size: int, digits: list[int], sizes: list[int]) -> dict[int, float]:
+        """Score the top texts of ever lower counts, until no text beyond them can do as well."""
+        scores, floor = {}, 0.0
+        # Each branch holds the texts whose counts agree above a place; None stands for all texts.
+        branches = [(None, 0, 0, len(digits))]
+        while branches:
+            texts, seen, common, place = branches.pop()
+            most = common + (1 << place) - 1
+            if not most or most / size < floor:
+                break
+            if seen:
+                texts = (texts or (1 << len(sizes)) - 1) ^ seen
+            if texts == 0:
                 continue
-            texts, common = np.unique(np.concatenate(postings[:probed]), return_counts=True)
-            for holders in postings[probed:]:
-                common += holders.take(np.searchsorted(holders, texts), mode="clip") == texts
-            similarity = common / (size + sizes[texts] - common)
-            best = best_of(similarity)
-            if len(best) == count and similarity[best[-1]] > (len(postings) - probed) / size:
-                return texts[best], similarity[best]
-        common = np.bincount(np.concatenate(postings), minlength=len(sizes))
-        similarity = common / (size + sizes - common)
-        best = best_of(similarity)
-        return best, similarity[best]
+            for place in reversed(range(place)):
+                if higher := texts & digits[place] if texts else digits[place]:
+                    branches.append((texts, higher, common, place))
+                    texts, common = higher, common + (1 << place)
+            for left in reversed(range(count if common else 0)):
+                text = texts.bit_length() - 1
+                if not texts or (score := common / (size + sizes[text] - common)) < floor:
+                    break
+                scores[text] = score
+                if left:
+                    texts ^= 1 << text
+            if len(scores) >= count:
+                floor = sorted(scores.values())[-count]
+        return scores
+
+    def relevant(corpus: pa.Table, questions: pa.Table) -> pa.Table:
+        """The texts with only the words that are asked for, and the first few of equal ones."""
+        offered = pc.split_pattern(corpus["words"].combine_chunks(), " ")
+        asked = pc.list_flatten(pc.split_pattern(questions["words"], " ")).unique()
+        is_asked = pc.is_in(offered.flatten(), asked)
+        kept = np.append(0, np.cumsum(is_asked.to_numpy(zero_copy_only=False)))
+        offsets = pa.array(kept[offered.offsets.to_numpy()], pa.int32())
+        words = pa.ListArray.from_arrays(offsets, offered.flatten().filter(is_asked))
+        texts = corpus.select(["id", "size"]).append_column("words", pc.binary_join(words, " "))
+        texts = texts.sort_by([(name, "ascending") for name in ("size", "words", "id")])
+        later = texts[count:]
+        differs = (pc.not_equal(later[at], texts[at][: len(later)]) for at in ("size", "words"))
+        return pa.concat_tables([texts[:count], later.filter(pc.or_(*differs))])
+
+    def index(words: pa.Array) -> tuple[dict[str, int], np.ndarray, list[int]]:
+        """Words numbered from the commonest, their holders in that order, and where each starts."""
+        offered = pc.split_pattern(words, " ")
+        coded = offered.flatten().dictionary_encode()
+        uses = np.bincount(coded.indices.to_numpy())
+        order = np.argsort(-uses, kind="stable")
+        by_word = np.argsort(np.argsort(order)[coded.indices.to_numpy()])
+        numbers = {word: n for n, word in enumerate(coded.dictionary.take(order).to_pylist())}
+        holders = offered.value_parent_indices().to_numpy()[by_word]
+        return numbers, holders, [0, *np.cumsum(uses[order]).tolist()]
 
     def search(tile: pa.Table) -> pa.Table:
         questions = tile.filter(tile["asks"])
-        corpus = tile.filter(pc.invert(tile["asks"])).sort_by("id")
-        offered, sizes = corpus["tokens"].combine_chunks(), corpus["size"].to_numpy()
-        by_token = np.argsort(offered.flatten().to_numpy(), kind="stable")
-        tokens = offered.flatten().to_numpy()[by_token]
-        holders = offered.value_parent_indices().to_numpy()[by_token]
-
-        askers, matches, scores = [], [], []
-        for asker, (size, asked) in enumerate(zip(questions["size"], questions["tokens"])):
-            bounds = (np.searchsorted(tokens, asked.values, side) for side in ("left", "right"))
-            postings = [holders[start:end] for start, end in zip(*bounds)]
-            best, similarity = answer(size.as_py(), postings, sizes)
-            askers += [asker] * len(best)
-            matches += best.tolist()
-            scores += similarity.tolist()
+        corpus = tile.filter(pc.invert(tile["asks"]))
+        if len(corpus) > _COLLAPSED_FROM:
+            corpus = relevant(corpus, questions)
+        corpus = corpus.sort_by([("size", "descending"), ("id", "descending")])
+        ids, sizes, offered = (corpus[name].to_pylist() for name in ("id", "size", "words"))
+        numbers, holders, starts = index(corpus["words"].combine_chunks())
+
+        @lru_cache(_CACHED_WORDS)
+        def texts_with(word: int) -> int:
+            holds = np.zeros(len(ids), bool)
+            holds[holders[starts[word] : starts[word + 1]]] = True
+            return int.from_bytes(np.packbits(holds, bitorder="little").tobytes(), "little")
+
+        def probed(words: str) -> tuple[list[int], int, list[int], str]:
+            """The words to count, the size, and the few holders of the rarest words."""
+            counted, probe = sorted(numbers[w] for w in words.split(" ") if w in numbers), []
+            while counted:
+                start, end = starts[counted[-1] : counted[-1] + 2]
+                if len(probe) + end - start > first_probe:
+                    break
+                probe += holders[start:end].tolist()
+                counted.pop()
+            return counted, words.count(" ") + 1, probe, words
+
+        # In this order a question can go on from the counts of the first words of the one before.
+        plans = sorted((*probed(w), n) for n, w in enumerate(questions["words"].to_pylist()))
+        askers, matches, similarities, before, trail, answered = [], [], [], [], [[]], None
+        for counted, size, probe, words, asker in plans:
+            if (counted, size) != answered:
+                reused = len(commonprefix([before, counted]))
+                before, trail, digits = counted[:_REUSED_WORDS], trail[: reused + 1], trail[reused]
+                for word in counted[reused:]:
+                    digits = raised(digits, texts_with(word))
+                    if len(trail) <= _REUSED_WORDS:
+                        trail.append(digits)
+                answered, answer = (counted, size), contenders(size, digits, sizes)
+            asked, scores = set(words.split(" ")), dict(answer)
+            for text in set(probe):
+                common = len(asked.intersection(offered[text].split(" ")))
+                scores[text] = common / (size + sizes[text] - common)
+            for text in sorted(scores, key=lambda text: (-scores[text], ids[text]))[:count]:
+                askers.append(asker)
+                matches.append(text)
+                similarities.append(scores[text])
         return pa.table(
             {
                 "kind": questions["kind"].take(np.array(askers, int)),
                 "match": corpus["id"].take(np.array(matches, int)),
-                "similarity": np.array(scores, float),
+                "similarity": np.array(similarities, float),
             }
         )
 
@@ -83,21 +158,9 @@ def _tile_search(count: int, first_probe: int) -> Callable[[pa.Table], pa.Table]
 
 
 def _word_sets(worded: DataFrame) -> DataFrame:
-    """Keep the ``tokens`` that both sides use, and add a ``kind`` for each side's equal sets."""
-    text = ["id", "asks", "group", "size"]
-    postings = worded.withColumn("size", F.size("tokens")).select(*text, F.explode("tokens"))
-    on_both_sides = (
-        postings.groupBy("col")
-        .agg(F.count("*").alias("uses"), F.count_if("asks").alias("asked"))
-        .where(F.col("asked").between(1, F.col("uses") - 1))
-        .drop("asked")
-    )
-    return (
-        join_counted(postings, on_both_sides, ["col"], "uses", "inner", "id")
-        .groupBy(*text)
-        .agg(F.sort_array(F.collect_list("col")).alias("tokens"))
-        .withColumn("kind", fingerprint(["asks", "size", "tokens"]))
-    )
+    """Add the ``size`` of each set of ``words``, and join them in order by spaces."""
+    joined = F.array_join(F.sort_array("words"), " ")
+    return worded.withColumns({"size": F.size("words"), "words": joined})
 
 
 def _in_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
@@ -110,7 +173,7 @@ def _in_tiles(sets: DataFrame, tile_texts: int) -> DataFrame:
     )
 
     def places(count: str, has_one: Column) -> Column:
-        last = F.coalesce(count, F.lit(1)) - 1
+        last = F.greatest(count, F.lit(1)) - 1
         own = F.array(F.pmod(F.xxhash64("id"), last + 1))
         return F.explode(F.when(has_one, own).otherwise(F.sequence(F.lit(0), last)))
 
@@ -144,11 +207,13 @@ def nearest_texts(
         F.col(identity).alias("id"),
         F.col(is_question).alias("asks"),
         F.xxhash64(*keys).alias("group"),
-        word_hashes(text, keys).alias("tokens"),
+        distinct_words(text).alias("words"),
     )
-    sets = materialize(_word_sets(materialize(worded)))
+    sets = materialize(_word_sets(worded)).where(F.col("size") > 0)
     needed = F.when(F.col("asks"), 1).otherwise(count)
-    distinct = top_k(sets, ["kind"], ["id"], count, "copy").where(F.col("copy") <= needed)
+    copies = top_k(sets, ["group", "asks", "words"], ["id"], count, "copy")
+    kind = F.when(F.col("asks"), fingerprint(["group", "words"])).alias("kind")
+    distinct = copies.where(F.col("copy") <= needed).select(*sets.columns, kind)
 
     tile = ["group", "row", "column"]
     scores = (
@@ -160,5 +225,5 @@ def nearest_texts(
         )
     )
     best = top_k(scores, ["kind"], [F.desc("similarity"), "match"], count, "match_rank")
-    questions = sets.where("asks").select("kind", F.col("id").alias("question"))
+    questions = sets.where("asks").select(kind, F.col("id").alias("question"))
     return tiled_join(questions, best, ["kind"], "question", tile_texts).drop("kind")
