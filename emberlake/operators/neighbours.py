@@ -24,7 +24,7 @@ from emberlake.operators.ranking import top_k
 from emberlake.scratch import materialize
 
 TILE_TEXTS = 200_000
-_TEXTS_PER_QUESTION = 20
+_TEXTS_PER_QUESTION = 2
 _FIRST_PROBE_POSTINGS = 8
 _COLLAPSED_FROM = 500
 _CACHED_WORDS = 2_048

@@ -4,6 +4,7 @@ from random import Random
 from time import process_time
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from emberlake.operators import neighbours
 from tests.test_retrieval import best_matches, search
@@ -31,3 +32,8 @@ def test_keys_with_only_questions_or_only_texts_give_no_matches(spark):
     texts = [(f"{key}{n}", key, f"disk w{n}", key == "asked") for key in keys for n in range(5)]
     texts += [("question", "both", "disk full", True), ("text", "both", "full", False)]
     assert search(spark, texts, tile_texts=2) == [("question", 1, "text", 0.5)]
+
+
+def test_texts_of_a_crowded_key_are_copied_to_few_tiles(spark):
+    sets = spark.range(5_000).withColumns({"group": F.lit(1), "asks": F.col("id") % 5 == 0})
+    assert neighbours._in_tiles(sets, tile_texts=1_000).count() < 3 * 5_000
