@@ -1,5 +1,7 @@
 """Recurring themes in incident descriptions."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
@@ -12,10 +14,14 @@ from emberlake.incidents import KEY
 from emberlake.operators.partitions import use_all_cores
 from emberlake.operators.ranking import top_k
 from emberlake.scratch import materialize, materialize_measuring
+from emberlake.session import defaults
 
 HASHED_WORDS = 1 << 15
 LABEL_WORDS = 5
 
+# Vectors are several times larger in memory than in the files by which Spark would size its tasks.
+TASK_WORDS = 6_000_000
+
 # A description opens with the symptom and goes on with remarks that could follow any. A word of the
 # first sentence counts this many times, or else the commonest remarks would become the themes.
 LEAD_WEIGHT = 3
@@ -45,11 +51,11 @@ def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> Da
     description has no word at all gets no topic.
     """
     has_words = F.size("words") > 0
-    described, total = materialize_measuring(
+    described, (total, words) = materialize_measuring(
         use_all_cores(incidents, KEY).select(
             KEY, "category", _weighted_words("description").alias("words")
         ),
-        F.count_if(has_words),
+        F.array(F.count_if(has_words), F.sum(F.size("words"))),
     )
     no_topic = {"topic_no": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("string")}
     wordless = described.where(~has_words).drop("words").withColumns(no_topic)
@@ -61,11 +67,15 @@ def discover_topics(incidents: DataFrame, topics: int = 24, seed: int = 1) -> Da
     # ln(1 + N / n) in place of ln(N / n), so that a word in every description still has a weight.
     rarity = Vectors.dense(np.logaddexp(0, IDF(inputCol="counts").fit(counted).idf.toArray()))
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
-    vectors = materialize(weighting.transform(counted).drop("counts"))
+    tasks = math.ceil(words / TASK_WORDS)
+    vectors = materialize(weighting.transform(counted).drop("counts"), math.ceil(total / tasks))
 
-    model = KMeans(
-        k=topics, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="topic_no"
-    ).fit(vectors)
+    spark = incidents.sparkSession
+    splits = max(tasks, spark.sparkContext.defaultParallelism)
+    with defaults(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        model = KMeans(
+            k=topics, seed=seed, maxIter=10, distanceMeasure="cosine", predictionCol="topic_no"
+        ).fit(vectors)
     themed = model.transform(vectors)
     label = F.get(F.lit(_labels(themed, topics)), "topic_no").alias("topic_words")
     return themed.select(KEY, "category", "topic_no", label).unionByName(wordless)

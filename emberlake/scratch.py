@@ -60,11 +60,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table and return that table."""
+def materialize(rows: DataFrame, file_rows: int | None = None) -> DataFrame:
+    """Compute ``rows`` once into a working table, with at most ``file_rows`` in each file."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
+    writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

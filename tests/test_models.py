@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from emberlake.definitions import definition
@@ -203,3 +204,22 @@ def test_description_without_words_has_no_topic(spark, awkward):
     valid = valid_incidents(awkward)
     assert len(topics) == len(valid)
     assert {topics[row[KEY]] for row in valid if row["description"] in (None, "?!")} == {None}
+
+
+def test_topics_are_fitted_in_more_tasks_as_the_words_grow(spark, monkeypatch):
+    task_rows, fit = [], KMeans.fit
+
+    def counting(estimator, vectors):
+        task_rows.extend(size for _, size in rows(vectors.groupBy(F.spark_partition_id()).count()))
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", counting)
+    monkeypatch.setattr("emberlake.models.topics.TASK_WORDS", 300)
+    described = spark.range(200 * spark.sparkContext.defaultParallelism).select(
+        F.col("id").alias(KEY),
+        F.lit("data").alias("category"),
+        F.format_string("disk w%d", F.col("id") % 5).alias("description"),
+    )
+    assert discover_topics(described, topics=2).dropna().count() == described.count()
+    assert sum(task_rows) == described.count()
+    assert max(task_rows) <= 100
